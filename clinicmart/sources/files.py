@@ -1,0 +1,76 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class MissingInputError(FileNotFoundError):
+    """A job's input is not where it should be."""
+
+
+class Files:
+    """File operations with the session's own file system settings."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self.locate(path)
+        return system.exists(location)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
+        system, location = self.locate(folder)
+        if not system.exists(location):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+    def stamp(self, path: str) -> str:
+        """Size and modification time of a file or folder, to tell whether it has changed."""
+        system, location = self.locate(path)
+        size = system.getContentSummary(location).getLength()
+        return f"{size}@{system.getFileStatus(location).getModificationTime()}"
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents."""
+        system, location = self.locate(folder)
+        system.mkdirs(location)
+
+    def rename(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is not taken."""
+        system, location = self.locate(target)
+        if system.exists(location):
+            raise FileExistsError(target)
+        system.mkdirs(location.getParent())
+        if not system.rename(self._path(source), location):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        """The text of a small file."""
+        system, location = self.locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.{uuid4().hex}"
+        system, location = self.locate(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system and path objects for a path."""
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location

@@ -1,0 +1,15 @@
+"""Tables made from values written in code."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A table of the given rows. Passed as Arrow, it has a known size and needs no Python worker to scan."""
+    fields = StructType.fromDDL(schema)
+    rows = list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

@@ -1,0 +1,155 @@
+"""Declared column types of the input tables.
+
+Schemas are open and bind by name: a table may lack declared columns, hold them in any order and
+have others, which pass through as text.
+"""
+
+ROW_ORDER = "row_ord"
+
+# Headers of the booking system's exports, and the column that each one fills.
+EXPORT_HEADERS = {
+    "PatientId": "patient_id",
+    "AppointmentID": "appointment_id",
+    "Gender": "gender",
+    "ScheduledDay": "scheduled_day",
+    "AppointmentDay": "appointment_day",
+    "Age": "age",
+    "Neighbourhood": "neighbourhood",
+    "Scholarship": "scholarship",
+    "No-show": "no_show",
+}
+
+TIME_COLUMNS = ("scheduled_day", "appointment_day")
+
+APPOINTMENTS_RAW = {
+    "row_ord": "bigint",
+    "patient_id": "bigint",
+    "appointment_id": "bigint",
+    "gender": "string",
+    "scheduled_day": "string",
+    "appointment_day": "string",
+    "age": "int",
+    "neighbourhood": "string",
+    "scholarship": "int",
+    "chronic_condition": "int",
+    "known_allergy": "int",
+    "mobility_level": "int",
+    "reminder_sent": "int",
+    "booking_note": "string",
+    "no_show": "string",
+}
+
+ENRICHED_COLUMNS = {
+    "clinic_id": "string",
+    "clinic_name": "string",
+    "clinic_tier": "string",
+    "treatment_id": "string",
+    "treatment_name": "string",
+    "treatment_category": "string",
+    "revenue_usd": "double",
+    "acquisition_channel": "string",
+    "is_first_visit": "boolean",
+    "satisfaction_score": "double",
+    "booking_lead_days": "int",
+    "first_name": "string",
+    "last_name": "string",
+    "email": "string",
+}
+
+APPOINTMENTS = {
+    **APPOINTMENTS_RAW,
+    **dict.fromkeys(TIME_COLUMNS, "timestamp_ntz"),
+    **ENRICHED_COLUMNS,
+    "loaded_on": "date",
+}
+
+# Counts of days that are cut toward zero when they arrive with decimals. Other integers must be whole.
+TRUNCATED_COLUMNS = ("booking_lead_days",)
+
+TABLES = {
+    "appointments_raw": APPOINTMENTS_RAW,
+    "appointments": APPOINTMENTS,
+    "clinics": {
+        "clinic_id": "string",
+        "clinic_name": "string",
+        "city": "string",
+        "state": "string",
+        "tier": "string",
+        "opened_date": "string",
+        "capacity_chairs": "int",
+        "monthly_rent_usd": "int",
+    },
+    "treatments": {
+        "treatment_id": "string",
+        "treatment_name": "string",
+        "category": "string",
+        "base_price": "int",
+        "duration_min": "int",
+        "catalog_pos": "int",
+    },
+    "channels": {
+        "channel": "string",
+        "lead_share": "double",
+        "consult_rate": "double",
+        "close_rate": "double",
+        "cost_per_lead": "double",
+    },
+    "choice_weights": {
+        "weight_id": "bigint",
+        "kind": "string",
+        "segment": "string",
+        "item": "string",
+        "weight": "double",
+    },
+    "patients": {
+        "patient_id": "string",
+        "first_name": "string",
+        "last_name": "string",
+        "email": "string",
+        "age": "int",
+        "gender": "string",
+        "clinic_id": "string",
+        "city": "string",
+        "state": "string",
+        "acquisition_channel": "string",
+        "first_visit_date": "date",
+    },
+    "visits": {
+        "visit_id": "string",
+        "patient_id": "string",
+        "clinic_id": "string",
+        "treatment_id": "string",
+        "visit_date": "date",
+        "revenue_usd": "double",
+        "satisfaction": "int",
+        "is_first_visit": "boolean",
+    },
+    "care_plans": {
+        "plan_id": "bigint",
+        "patient_id": "string",
+        "treatment_id": "string",
+        "start_date": "date",
+        "gap_days": "array<int>",
+    },
+    "campaigns": {
+        "campaign_id": "bigint",
+        "clinic_id": "string",
+        "start_date": "date",
+        "end_date": "date",
+        "base_leads": "int",
+    },
+    "marketing_funnel": {
+        "campaign_id": "bigint",
+        "yearmonth": "string",
+        "clinic_id": "string",
+        "channel": "string",
+        "leads": "bigint",
+        "consultations": "bigint",
+        "new_patients": "bigint",
+        "ad_spend_usd": "double",
+    },
+    "export_files": {"file_id": "bigint", "folder": "string", "file_name": "string", "body": "string"},
+}
+
+# Another file name under which a table is also found.
+OTHER_NAMES = {"appointments": "appointments_enriched"}

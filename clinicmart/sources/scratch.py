@@ -1,0 +1,74 @@
+"""Intermediate results that survive the loss of any executor.
+
+They are kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import atexit
+import shutil
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clinicmart.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = (spark.conf.get(SHARED_FOLDER_SETTING, None) or "").rstrip("/")
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None or configured.split("://")[-1] not in current:
+            context.setCheckpointDir(configured)
+        return configured
+    if current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        own_folder = tempfile.mkdtemp(prefix="clinicmart-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables materialized inside the block at its end, so that a long-lived job leaves none behind."""
+    own_folder = scratch_folder(spark, "scope")
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system, location = Files(spark).locate(own_folder)
+        system.delete(location, True)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them, partition for partition, in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table lets readers skip columns, and Spark knows its real size. It is
+    read with ``spark``, by default the rows' own session.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{_scope_folder.get() or shared_folder(spark)}/table-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
