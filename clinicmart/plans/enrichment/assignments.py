@@ -99,12 +99,17 @@ def first_sightings(log: DataFrame) -> DataFrame:
     )
 
 
+def email_number(seed: int = DEFAULT_SEED) -> Column:
+    """The number in a patient's stand-in address."""
+    return draws.uniform_int("patient_id", "email number", 10, 999, seed)
+
+
 def with_pseudonym(patients: DataFrame, choice_weights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a stand-in ``first_name``, ``last_name`` and ``email`` to rows with ``patient_id`` and ``name_pool``."""
     for kind, segment in (("first_name", F.col("name_pool")), ("last_name", None), ("domain", None)):
         patients = draw_weighted(patients, _lists(choice_weights, kind), kind, "patient_id", seed, segment)
-    number = draws.uniform_int("patient_id", "email number", 10, 999, seed)
-    return patients.withColumn("email", compose_email("first_name", "last_name", number, "domain")).drop("domain")
+    email = compose_email("first_name", "last_name", email_number(seed), "domain")
+    return patients.withColumn("email", email).drop("domain")
 
 
 def pseudonymize(log: DataFrame, choice_weights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
