@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -44,6 +44,11 @@ def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once and ``body`` kept out of Spark's generated code."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def literal_array(values: Sequence[object], element_type: str) -> Column:
     """A constant array, handed to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

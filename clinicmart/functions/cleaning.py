@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clinicmart.functions.base import ColumnOrName, as_column, first_match
 
 # Spark's own cast would also take "NaN", "Infinity", "12d" and hexadecimal floats.
-_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_WHOLE = r"^ *[+-]?([0-9]+\.?0*|\.0+) *\z"
+_DECIMAL = r"^ *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_PLAIN_WHOLE = r"^ *[+-]?[0-9]++(\.0*)? *\z"
 
 
 def is_no_show(answer: ColumnOrName = "no_show") -> Column:
@@ -55,13 +55,11 @@ def parse_whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
     Plain digits never pass through a double, so long ids keep every digit.
     """
     text = as_column(text)
-    digits = F.regexp_replace(F.trim(text), r"^([+-]?)([0-9]*).*", r"$1\0$2")
-    number = parse_number(text)
+    number = text.try_cast("double")
     return first_match(
         [
-            (text.rlike(r"^[0-9]{1,18}\z"), text.try_cast(data_type)),
-            (text.rlike(_WHOLE), digits.try_cast(data_type)),
-            (text.rlike("[eE]") & (number == F.rint(number)), number.try_cast(data_type)),
+            (text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast(data_type)),
+            (text.rlike(_DECIMAL) & (number % 1 == 0), number.try_cast(data_type)),
         ]
     )
 

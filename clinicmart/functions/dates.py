@@ -29,7 +29,7 @@ def parse_time(text: ColumnOrName, fractions: bool = False) -> Column:
     """
     text = as_column(text)
     shape = rf"^{_DATE}({_CLOCK}{_FRACTION if fractions else ''}Z?)?\z"
-    return F.when(text.rlike(shape), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(shape), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
 
 
 def is_unreadable_time(text: ColumnOrName) -> Column:
@@ -55,6 +55,11 @@ def midnight(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def epoch() -> Column:
+    """The start of 1970 as wall time. Subtracting it turns a time into an interval."""
+    return midnight(date(1970, 1, 1))
+
+
 def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The difference of two calendar dates, whatever the time of day."""
     return F.datediff(day_of(later), day_of(earlier))

@@ -1,13 +1,9 @@
 """Row numbers, running sums and neighbours for groups of any size.
 
 A window sends each group to one task, which fails when the group is the whole table or a shared
-account with a third of all rows. Here the rows are sorted across the cluster instead, which cuts
-them into consecutive *slices* of about equal size and splits a large group over many. Each slice
-is windowed alone. Only a group that opens a slice can have begun in an earlier one, so what must
-be carried between slices is at most two rows per slice, and is broadcast.
-
-Spark picks the slice bounds from a sample. The slices are therefore checkpointed, so that the
-carries and the rows agree on them even after an executor is lost.
+account with a third of all rows. Here a large group is cut into consecutive slices, and each slice
+is windowed alone. What a slice needs from the others, such as the sum before it, is aggregated on
+the side. That is one row per slice, a number that the sampling bounds, and it is broadcast.
 """
 
 from __future__ import annotations
@@ -19,12 +15,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clinicmart.functions.base import ColumnOrName, as_column, literal_array
+from clinicmart.functions.base import ColumnOrName, aliased, as_column, literal_array
 from clinicmart.operators.joins import join_null_safe
+from clinicmart.operators.slicing import slice_groups
 from clinicmart.sources.scratch import checkpoint
 
 _SLICE = "_slice"
-_POSITION = "_position"
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1
 
@@ -35,10 +31,15 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, stated so that it can be computed slice by slice."""
+    """A window function, stated so that it can be computed slice by slice.
+
+    ``within_slice`` is its value from the row's own slice. ``slice_summary`` aggregates a slice, given
+    the rows' sort key, and ``across_slices`` turns the summaries of a group into what each slice is
+    owed. ``combine`` joins the two; what is owed is null if there is nothing.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
-    slice_summary: Column
+    slice_summary: Callable[[Column], Column]
     across_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -48,9 +49,9 @@ def running_sum(value: ColumnOrName) -> Measure:
     value = F.coalesce(as_column(value), F.lit(0))
     return Measure(
         within_slice=lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
-        slice_summary=F.sum(value),
+        slice_summary=lambda _: F.sum(value),
         across_slices=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_BEFORE)),
-        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+        combine=lambda own, owed: own + F.coalesce(owed, F.lit(0)),
     )
 
 
@@ -63,9 +64,9 @@ def group_sum(value: ColumnOrName) -> Measure:
     """The sum over the whole group."""
     return Measure(
         within_slice=lambda rows: F.sum(value).over(rows.rowsBetween(*_ALL)),
-        slice_summary=F.sum(value),
+        slice_summary=lambda _: F.sum(value),
         across_slices=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_ALL)),
-        combine=lambda own, carried: F.coalesce(carried, own),
+        combine=lambda own, owed: F.coalesce(owed, own),
     )
 
 
@@ -74,7 +75,7 @@ def previous(*columns: str) -> Measure:
     value = F.struct(*columns)
     return Measure(
         within_slice=lambda rows: F.lag(value).over(rows),
-        slice_summary=F.max_by(value, _POSITION),
+        slice_summary=lambda order: F.max_by(value, order),
         across_slices=lambda summary, slices: F.lag(summary).over(slices),
         combine=F.coalesce,
     )
@@ -85,7 +86,7 @@ def following(*columns: str) -> Measure:
     value = F.struct(*columns)
     return Measure(
         within_slice=lambda rows: F.lead(value).over(rows),
-        slice_summary=F.min_by(value, _POSITION),
+        slice_summary=lambda order: F.min_by(value, order),
         across_slices=lambda summary, slices: F.lead(summary).over(slices),
         combine=F.coalesce,
     )
@@ -95,7 +96,7 @@ def last_known(value: Column) -> Measure:
     """The latest non-null value up to and including this row."""
     return Measure(
         within_slice=lambda rows: F.last(value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR)),
-        slice_summary=F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
+        slice_summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
         across_slices=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_BEFORE)),
         combine=F.coalesce,
     )
@@ -103,27 +104,32 @@ def last_known(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in a fixed order within their groups. Later steps reuse the one sort."""
+    """Rows in a fixed order within their groups. All steps share one shuffle and one sort."""
 
     sliced: DataFrame
-    keys: tuple[str, ...]
-    split_groups: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_cut: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> OrderedRows:
-        """Sort the rows. ``order_by`` should end in a unique column, so that any group can be cut."""
-        sliced = _sort_into_slices(rows, [*partition_by, *order_by])
-        opening_groups = sliced.where(F.col(_POSITION) == 0).select(*partition_by)
-        one_task_per_slice = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
-        return cls(one_task_per_slice, tuple(partition_by), opening_groups)
+    def of(cls, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> OrderedRows:
+        """Order ascending, nulls first, by columns that tell a group's rows apart.
+
+        Beside the main pass, ``rows`` is read for a sample and for its large groups. Spark pushes both
+        filters through a ``distinct``, but the result of a costly aggregation should be materialized.
+        """
+        slices = slice_groups(rows, partition_by, order_by)
+        return cls(rows.withColumn(_SLICE, slices.number), partition_by, order_by, slices.is_cut)
 
     def add(self, **measures: Measure) -> OrderedRows:
         """Add one column per measure. A later call may build on the columns of an earlier one."""
-        rows_of_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(_POSITION)
+        rows_of_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         local = self.sliced.withColumns({name: each.within_slice(rows_of_slice) for name, each in measures.items()})
-        joined = join_null_safe(local, F.broadcast(self._carries(measures)), [_SLICE, *self.keys])
-        combined = {name: each.combine(F.col(name), F.col("_carried")[name]) for name, each in measures.items()}
-        return replace(self, sliced=joined.withColumns(combined).drop("_carried"))
+        if self.is_cut is None:
+            return replace(self, sliced=local)
+        joined = join_null_safe(local, F.broadcast(self._owed(measures)), [*self.keys, _SLICE])
+        combined = {name: each.combine(F.col(name), F.col("_owed")[name]) for name, each in measures.items()}
+        return replace(self, sliced=joined.withColumns(combined).drop("_owed"))
 
     def where(self, condition: Column) -> OrderedRows:
         """Keep some rows, in their order. Later measures see only these."""
@@ -131,29 +137,25 @@ class OrderedRows:
 
     def rows(self) -> DataFrame:
         """The rows with the measures added so far."""
-        return self.sliced.drop(_SLICE, _POSITION)
-
-    def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        rows = self.sliced
-        if self.keys:
-            rows = join_null_safe(rows, F.broadcast(self.split_groups), self.keys, "left_semi")
-        summaries = rows.groupBy(_SLICE, *self.keys).agg(
-            *(each.slice_summary.alias(name) for name, each in measures.items())
-        )
+        return self.sliced.drop(_SLICE)
+
+    def _owed(self, measures: dict[str, Measure]) -> DataFrame:
+        summaries = {name: each.slice_summary(F.struct(*self.order)) for name, each in measures.items()}
+        slices = self.sliced.where(self.is_cut).groupBy(*self.keys, _SLICE).agg(*aliased(summaries))
         slices_of_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = (each.across_slices(F.col(name), slices_of_group).alias(name) for name, each in measures.items())
-        return summaries.select(_SLICE, *self.keys, F.struct(*carried).alias("_carried"))
+        owed = {name: each.across_slices(F.col(name), slices_of_group) for name, each in measures.items()}
+        return slices.select(*self.keys, _SLICE, F.struct(*aliased(owed)).alias("_owed"))
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, with one sort and no window. The result is in that order."""
-    sliced = _sort_into_slices(rows, order_by)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_number = F.get(literal_array(list(first_numbers), "bigint"), F.col(_SLICE))
-    return sliced.withColumn(name, first_number + F.col(_POSITION)).drop(_SLICE, _POSITION)
-
+    """Sort all rows across the cluster and number them from 1 without gaps. The result stays in that order.
 
-def _sort_into_slices(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    A row's number is its position in its partition plus the sizes of the partitions before. Spark
+    samples the partition bounds anew for each action, so the sorted rows are checkpointed first.
+    """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return checkpoint(rows.orderBy(*order_by).withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
+    in_order = checkpoint(rows.orderBy(*order_by).withColumns({_SLICE: F.spark_partition_id(), name: position}))
+    sizes = dict(in_order.groupBy(_SLICE).count().collect())
+    first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    first_number = F.get(literal_array(list(first_numbers), "bigint"), F.col(_SLICE))
+    return in_order.withColumn(name, first_number + F.col(name)).drop(_SLICE)

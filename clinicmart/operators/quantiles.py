@@ -4,13 +4,17 @@ Spark's ``percentile`` holds a group's distinct values in one task's memory, and
 the whole table in one task.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import stack_columns
-from clinicmart.operators.ordering import OrderedRows, group_sum, number_rows, running_sum
+from clinicmart.operators.ordering import OrderedRows, group_sum, running_sum
+from clinicmart.operators.slicing import slice_groups
+from clinicmart.sources.scratch import materialize
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -20,7 +24,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     linearly. Equal values are counted before anything is sorted.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = OrderedRows.of(histogram, keys, [value]).add(_through=running_sum("_copies"), n=group_sum("_copies"))
+    in_order = OrderedRows.of(materialize(histogram), keys, [value])
+    ranked = in_order.add(_through=running_sum("_copies"), n=group_sum("_copies"))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_through") > position, F.col(value).cast("double")))
@@ -38,32 +43,45 @@ def rank_bins(rows: DataFrame, metrics: Sequence[str], tie_break: str, bins: int
 
     The non-null values are ranked ascending, ties by the unique column ``tie_break``, and the ranks
     are cut at their interpolated quantiles: six rows get 1, 1, 2, 3, 4, 4. A lone value gets the
-    upper middle bin. Only the row that closes each bin is fetched, so ranks are never joined back.
-    ``rows`` is read several times and should be cheap to read.
-    """
-    counts = rows.agg(*(F.count(metric).alias(metric) for metric in metrics)).first()
-    closing_ranks, earlier = {}, 0
-    for metric in sorted(metrics):
-        cuts = range(1, bins) if counts[metric] > 1 else ()
-        closing_ranks[metric] = [earlier + cut * (counts[metric] - 1) // bins + 1 for cut in cuts]
-        earlier += counts[metric]
+    upper middle bin.
 
+    Only the row that closes each bin matters. So the values are counted per slice, just the slices that
+    hold a closing row are sorted, and no rank is joined back. ``rows`` is read three times.
+    """
     values = stack_columns(rows, "_metric", "_value", {m: F.col(m).cast("double") for m in metrics}, tie_break)
-    ranked = number_rows(values, ["_metric", "_value", tie_break], "_rank")
-    wanted = [rank for ranks in closing_ranks.values() for rank in ranks]
-    closing_rows = {row["_rank"]: row for row in ranked.where(F.col("_rank").isin(wanted)).collect()}
+    sliced = values.withColumn("_slice", slice_groups(values, ["_metric"], ["_value", tie_break]).number)
+    sizes = {metric: {} for metric in metrics}
+    for metric, number, size in sliced.groupBy("_metric", "_slice").count().collect():
+        sizes[metric][number] = size
+
+    wanted = [(metric, *place) for metric in metrics for place in _closing_places(sizes[metric], bins)]
+    in_order = Window.partitionBy("_slice", "_metric").orderBy("_value", tie_break)
+    ranked = sliced.where(F.col("_slice").isin([number for _, number, _ in wanted])).select(
+        F.struct("_metric", "_slice", F.row_number().over(in_order).alias("rank")).alias("place"), "_value", tie_break
+    )
+    closing_rows = ranked.where(F.col("place.rank").isin([rank for _, _, rank in wanted])).collect()
+    closing = {tuple(place): (value, tie) for place, value, tie in closing_rows}
 
     def bin_of(metric: str) -> Column:
         value = F.col(metric).cast("double")
-        number = F.lit(1 if counts[metric] > 1 else bins // 2 + 1)
-        for row in map(closing_rows.get, closing_ranks[metric]):
-            beyond = (value > row["_value"]) | ((value == row["_value"]) & (F.col(tie_break) > row[tie_break]))
-            number += beyond.cast("int")
-        return F.when(value.isNotNull(), number)
+        cuts = (closing[place] for place in wanted if place[0] == metric)
+        passed = (((value > cut) | ((value == cut) & (F.col(tie_break) > tie))).cast("int") for cut, tie in cuts)
+        is_alone = sum(sizes[metric].values()) == 1
+        return F.when(value.isNotNull(), F.lit(bins // 2 + 1) if is_alone else sum(passed, F.lit(1)))
 
     return {metric: bin_of(metric) for metric in metrics}
 
 
+def _closing_places(slice_sizes: Mapping[int, int], bins: int) -> Iterator[tuple[int, int]]:
+    """For each bin but the last, the slice that holds its last row and that row's rank in the slice."""
+    numbers = sorted(slice_sizes)
+    before = list(accumulate((slice_sizes[number] for number in numbers), initial=0))
+    for cut in range(1, bins) if numbers else ():
+        rank = cut * (before[-1] - 1) // bins + 1
+        index = bisect_left(before, rank) - 1
+        yield numbers[index], rank - before[index]
+
+
 def approximate_bins(rows: DataFrame, metrics: Sequence[str], bins: int = 4, accuracy: int = 2000) -> dict[str, Column]:
     """Like :func:`rank_bins`, from one pass and no sort. Equal values always share a bin.
 

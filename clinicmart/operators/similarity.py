@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicmart.sources.scratch import materialize
+
 
 def one_edit_pairs(rows: DataFrame, within: Sequence[str], text: str, other_text: str) -> DataFrame:
     """Every two texts of a group that are exactly one insertion, deletion or replacement apart.
@@ -12,15 +14,19 @@ def one_edit_pairs(rows: DataFrame, within: Sequence[str], text: str, other_text
     Such texts become equal when at most one character is deleted from each (Bocek, Hunt and Stiller,
     "Fast Similarity Search in Large Dictionaries", 2007), so an equi-join on these variants misses
     none. ``rows`` must hold each text once per group. Then the texts that share a variant are limited
-    by length and alphabet, however large the group. The smaller text of a pair is in ``text``.
+    by length and alphabet, however large the group. A pair is listed once, in either direction.
     """
-    value = F.col(text)
+    # A text has as many variants as characters, so only a hash and a number are shuffled for each.
+    texts = materialize(rows.select(*within, text, F.monotonically_increasing_id().alias("_number")))
     # Deleting at the place just past the end leaves the text whole.
-    variants = F.transform(
-        F.sequence(F.lit(1), F.length(value) + 1),
-        lambda place: F.xxhash64(*within, F.overlay(value, F.lit(""), place, 1)),
+    places = texts.withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    variants = places.select(F.xxhash64(*within, F.overlay(text, F.lit(""), "_place", 1)).alias("_variant"), "_number")
+    candidates = (
+        variants.join(variants.withColumnRenamed("_number", "_other").hint("merge"), "_variant")
+        .where(F.col("_number") < F.col("_other"))
+        .select("_number", "_other")
+        .distinct()
     )
-    indexed = rows.select(*within, text, F.explode(F.array_distinct(variants)).alias("_variant"))
-    candidates = indexed.join(indexed.withColumnRenamed(text, other_text).hint("merge"), ["_variant", *within])
-    is_match = (value < F.col(other_text)) & (F.levenshtein(value, other_text) == 1)
-    return candidates.where(is_match).select(*within, text, other_text).distinct()
+    others = texts.withColumnsRenamed({"_number": "_other", text: other_text})
+    compared = candidates.join(texts, "_number").join(others, ["_other", *within])
+    return compared.where(F.levenshtein(text, other_text) == 1).select(*within, text, other_text)

@@ -10,9 +10,10 @@ from clinicmart.operators.columns import require_columns, trim_headers
 from clinicmart.operators.joins import broadcast_if_small, lookup
 from clinicmart.plans.enrichment import assignments
 from clinicmart.plans.enrichment.catalogs import Catalogs, preset_catalogs
-from clinicmart.plans.enrichment.reports import enrichment_reports
-from clinicmart.sources.outputs import JobResult, table_manifest, write_reports, write_tables
+from clinicmart.plans.enrichment.reports import REPORTED_COLUMNS, enrichment_reports
+from clinicmart.sources.outputs import JobResult, manifest_line, table_manifest, write_reports, write_tables
 from clinicmart.sources.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, ROW_ORDER, TIME_COLUMNS
+from clinicmart.sources.scratch import materialize
 from clinicmart.sources.tables import read_path
 
 REQUIRED_COLUMNS = (ROW_ORDER, "patient_id", "gender", *TIME_COLUMNS, "age", "scholarship", "no_show")
@@ -80,5 +81,7 @@ def run_enrichment(
     }
     tables = write_tables(outputs, output_folder, file_format)
     enriched = tables["appointments_enriched"]
-    reports = {"manifest": table_manifest({"raw": raw, "enriched": enriched}), **enrichment_reports(enriched)}
-    return JobResult(tables, write_reports(reports, output_folder))
+    # Every scan of a CSV table parses all of it, so the reports share one.
+    reported = materialize(enriched.select(*REPORTED_COLUMNS)) if file_format == "csv" else enriched
+    manifest = table_manifest({"raw": raw}).unionByName(manifest_line("enriched", reported, len(enriched.columns)))
+    return JobResult(tables, write_reports({"manifest": manifest, **enrichment_reports(reported)}, output_folder))

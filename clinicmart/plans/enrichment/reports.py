@@ -14,6 +14,18 @@ from clinicmart.operators.grouping import label_distribution
 from clinicmart.sources.outputs import Tables
 from clinicmart.sources.schemas import ROW_ORDER
 
+REPORTED_COLUMNS = (
+    ROW_ORDER,
+    "no_show",
+    "is_first_visit",
+    "revenue_usd",
+    "booking_lead_days",
+    "clinic_id",
+    "clinic_tier",
+    "treatment_category",
+    "acquisition_channel",
+)
+
 
 def enrichment_reports(log: DataFrame) -> Tables:
     """All reports of this module, by name."""

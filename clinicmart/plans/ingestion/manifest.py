@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.base import filled, literal_array
 from clinicmart.operators.joins import lookup
-from clinicmart.sources.landing import Delivery, header_of, is_csv_name
+from clinicmart.sources.landing import Delivery, is_csv_name, with_header
 from clinicmart.sources.schemas import EXPORT_HEADERS
 from clinicmart.sources.scratch import materialize
 
@@ -20,14 +20,8 @@ def list_files(files: DataFrame) -> DataFrame:
     Repeats are found by the SHA-256 of the whole body.
     """
     body = F.when(is_csv_name(), F.col("body"))
-    shapes = materialize(
-        files.select(
-            "file_id",
-            is_csv_name().alias("is_csv"),
-            header_of(body).alias("header"),
-            F.when(body != "", F.sha2(body, 256)).alias("digest"),
-        )
-    )
+    digest = F.when(body != "", F.sha2(body, 256))
+    shapes = materialize(with_header(files, body).select("file_id", is_csv_name().alias("is_csv"), "header", digest.alias("digest")))
     originals = shapes.where(filled("digest")).groupBy("digest").agg(F.min("file_id").alias("original"))
     counts = (
         Delivery.from_bodies(files)

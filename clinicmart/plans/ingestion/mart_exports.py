@@ -1,18 +1,13 @@
 """From delivered exports of the enriched log to an input for the marts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.base import filled, first_match
-from clinicmart.functions.dates import is_unreadable_time
 from clinicmart.operators.joins import broadcast_if_small
-from clinicmart.operators.ordering import number_rows
-from clinicmart.plans.ingestion.raw_exports import RECORD_KEY, bound_rows, overlong_records, read_records, with_file_name
-from clinicmart.sources.csv_format import cast_by_name
+from clinicmart.plans.ingestion.records import parse_exports
 from clinicmart.sources.landing import Delivery
 from clinicmart.sources.outputs import JobResult, write_reports, write_tables
-from clinicmart.sources.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.scratch import materialize
+from clinicmart.sources.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER
 
 _NOT_UNDER_OWN_NAME = {ROW_ORDER, "loaded_on", *EXPORT_HEADERS.values()}
 ENRICHED_HEADERS = {**EXPORT_HEADERS, **{name: name for name in APPOINTMENTS if name not in _NOT_UNDER_OWN_NAME}}
@@ -36,28 +31,16 @@ def load_exports(delivery: Delivery, output_folder: str, fail_on_rejects: bool =
     One unreadable time rejects its whole file, since the others may be in a wrong format too. With
     ``fail_on_rejects`` the list of rejected files is written and the log is not.
     """
-    records = read_records(delivery, ENRICHED_HEADERS)
-    rows = bound_rows(records)
-    rejected = materialize(first_unreadable_times(rows))
-    reports = write_reports({"rejected_files": with_file_name(rejected, delivery)}, output_folder)
-    if fail_on_rejects and (example := reports["rejected_files"].orderBy("file_id").first()):
+    exports = parse_exports(delivery, ENRICHED_HEADERS, APPOINTMENTS)
+    reports = write_reports({"rejected_files": exports.first_unreadable_times()}, output_folder)
+    rejected = reports["rejected_files"]
+    if fail_on_rejects and (example := rejected.orderBy("file_id").first()):
         raise RejectedFilesError(
             f"{rejected.count()} file(s) rejected, such as {example.file_name}: "
             f"record {example.record_no} has {example.column_name} {example.text!r}"
         )
 
-    accepted = rows.join(broadcast_if_small(rejected.select("file_id")), "file_id", "left_anti")
-    defaults = {name: F.coalesce(name, F.lit(value)) for name, value in DEFAULTS.items()}
-    log = number_rows(cast_by_name(accepted, APPOINTMENTS).withColumns(defaults), RECORD_KEY, ROW_ORDER)
-    outputs = {"appointments": log, "overlong_records": overlong_records(records, delivery)}
+    accepted = exports.rows().join(broadcast_if_small(rejected.select("file_id")), "file_id", "left_anti")
+    log = accepted.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in DEFAULTS.items()})
+    outputs = {"appointments": log, "overlong_records": exports.overlong_records()}
     return JobResult(write_tables(outputs, output_folder, "parquet"), reports)
-
-
-def first_unreadable_times(rows: DataFrame) -> DataFrame:
-    """One row per file with an unreadable time: the first such ``record_no``, ``column_name`` and ``text``."""
-    fault = first_match(
-        (is_unreadable_time(name), F.struct("record_no", F.lit(name).alias("column_name"), F.col(name).alias("text")))
-        for name in TIME_COLUMNS
-    )
-    faults = rows.select("file_id", fault.alias("fault")).where(filled("fault"))
-    return faults.groupBy("file_id").agg(F.min("fault").alias("fault")).select("file_id", "fault.*")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.cleaning import as_flag, is_no_show
 from clinicmart.plans.ingestion import manifest, mart_exports, raw_exports
+from clinicmart.plans.ingestion.records import RECORD_KEY
 from clinicmart.sources.landing import Delivery
 from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.tables import read_table
@@ -18,14 +19,14 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw exports into a working copy in a scratch folder and return its declared columns."""
     result = raw_exports.ingest(_delivery(spark, data_dir, "raw"), scratch_folder(spark, "raw-exports"))
-    return result.tables["appointments_raw"].select(*raw_exports.RECORD_KEY, *raw_exports.RAW_TYPES)
+    return result.tables["appointments_raw"].select(*RECORD_KEY, *raw_exports.RAW_TYPES)
 
 
 def load_mart_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the enriched exports into a scratch folder and return the measures that the marts use."""
     result = mart_exports.load_exports(_delivery(spark, data_dir, "processed"), scratch_folder(spark, "mart-exports"))
     return result.tables["appointments"].select(
-        *raw_exports.RECORD_KEY,
+        *RECORD_KEY,
         "appointment_day",
         as_flag(is_no_show()).alias("no_show"),
         as_flag("is_first_visit").alias("is_first_visit"),

@@ -9,7 +9,7 @@ from clinicmart.functions.dates import parse_time_strictly
 from clinicmart.operators.columns import require_columns
 from clinicmart.plans.marts.cohorts import build_cohort_retention
 from clinicmart.plans.marts.dimensions import PATIENT_ATTRIBUTES, build_dim_clinics, build_dim_patients
-from clinicmart.plans.marts.fact import build_fact_appointments
+from clinicmart.plans.marts.fact import build_fact_appointments, clean_appointments
 from clinicmart.plans.marts.funnel import build_monthly_funnel
 from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts
 from clinicmart.sources.outputs import JobResult, Tables, run_together, table_manifest, write_reports, write_table
@@ -48,7 +48,7 @@ def run_mart_build(
         # Parse the text once, here, rather than in each of the four tables that read the log.
         appointments = materialize(appointments.withColumns({n: parse_time_strictly(n) for n in times_as_text}))
     tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format)
-    return JobResult(tables, write_reports(mart_reports(tables), output_folder))
+    return JobResult(tables, write_reports(mart_reports(tables, appointments), output_folder))
 
 
 def write_marts(
@@ -77,9 +77,12 @@ def write_marts(
     return run_together(appointments.sparkSession, {name: partial(build_and_write, name) for name in builders})
 
 
-def mart_reports(tables: Tables) -> Tables:
-    """The figures to look at after a build, taken from the tables as written."""
-    fact, patients = tables["fact_appointments"], tables["dim_patients"]
+def mart_reports(tables: Tables, appointments: DataFrame) -> Tables:
+    """The figures to look at after a build.
+
+    The written fact table is only counted. Its totals come from the log, of which they read four columns.
+    """
+    fact, patients = clean_appointments(appointments), tables["dim_patients"]
     return {
         "manifest": table_manifest(tables),
         "mart_kpis": summarize_marts(fact, patients, tables["agg_monthly_funnel"]),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import is_attended, nan_to_null
-from clinicmart.functions.dates import days_between
+from clinicmart.functions.dates import days_between, epoch
 from clinicmart.operators.ordering import OrderedRows, following, group_sum, last_known, previous, row_number
 from clinicmart.sources.schemas import ROW_ORDER
 
@@ -37,19 +37,20 @@ def returns_after_no_shows(appointments: DataFrame) -> DataFrame:
     At equal times the no-shows are passed first, so a return is always strictly later.
     """
     rows = appointments.where(filled("patient_id", "appointment_day")).select(
-        ROW_ORDER,
         "patient_id",
-        "appointment_day",
+        (epoch() - F.col("appointment_day")).alias("latest_first"),
         is_attended().alias("attended"),
+        (-F.col(ROW_ORDER)).alias("last_row_first"),
         F.coalesce(nan_to_null("revenue_usd"), F.lit(0.0)).alias("revenue"),
     )
-    backwards = [F.desc("appointment_day"), "attended", F.desc(ROW_ORDER)]
-    visit = F.when(F.col("attended"), F.struct(ROW_ORDER, "appointment_day", "revenue"))
-    linked = OrderedRows.of(rows, ["patient_id"], backwards).add(next_visit=last_known(visit)).rows()
-    return linked.where(~F.col("attended")).select(
-        ROW_ORDER,
+    row, time = -F.col("last_row_first"), epoch() - F.col("latest_first")
+    visit = F.when(F.col("attended"), F.struct(row.alias("row"), time.alias("time"), "revenue"))
+    backwards = OrderedRows.of(rows, ["patient_id"], ["latest_first", "attended", "last_row_first"])
+    no_shows = backwards.add(next_visit=last_known(visit)).rows().where(~F.col("attended"))
+    return no_shows.select(
+        row.alias(ROW_ORDER),
         "patient_id",
-        F.col("next_visit")[ROW_ORDER].alias("return_row_ord"),
-        days_between("appointment_day", F.col("next_visit.appointment_day")).alias("days_to_return"),
+        F.col("next_visit.row").alias("return_row_ord"),
+        days_between(time, F.col("next_visit.time")).alias("days_to_return"),
         F.col("next_visit.revenue").alias("return_revenue"),
     )

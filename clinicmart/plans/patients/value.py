@@ -17,8 +17,8 @@ from clinicmart.sources.scratch import materialize
 def rank_by_revenue(visits: DataFrame) -> DataFrame:
     """All patients from the highest lifetime revenue down, with the running total and its share."""
     paid = distinct_visits(visits.where(filled("patient_id")), "patient_id", "revenue_usd")
-    totals = paid.groupBy("patient_id").agg(F.sum(cents()).alias("cents"))
-    ranked = OrderedRows.of(totals, [], [F.desc("cents"), "patient_id"]).add(
+    totals = materialize(paid.groupBy("patient_id").agg(F.sum(cents()).alias("cents")))
+    ranked = OrderedRows.of(totals.withColumn("highest_first", -F.col("cents")), [], ["highest_first", "patient_id"]).add(
         revenue_rank=row_number(), so_far=running_sum("cents"), total=group_sum("cents")
     )
     return ranked.rows().select(

@@ -11,6 +11,7 @@ from clinicmart.operators.joins import lookup
 from clinicmart.plans.quality.reconciliation import ReconciliationError
 from clinicmart.sources.outputs import JobResult, write_reports, write_table
 from clinicmart.sources.schemas import ROW_ORDER, TIME_COLUMNS
+from clinicmart.sources.scratch import materialize
 
 CHECKED_COLUMNS = (
     ROW_ORDER,
@@ -28,7 +29,7 @@ CHECKED_COLUMNS = (
 def with_broken_rules(appointments: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the names of the rules that each row breaks, none for a clean row."""
     require_columns(appointments, CHECKED_COLUMNS, "the appointment log")
-    repeated = (
+    repeated = materialize(
         appointments.where(filled("appointment_id"))
         .groupBy("appointment_id")
         .agg(F.min(ROW_ORDER).alias("_first_delivery"), F.count("*").alias("_deliveries"))

@@ -10,6 +10,8 @@ from clinicmart.functions.base import filled
 from clinicmart.operators.joins import lookup
 from clinicmart.sources.scratch import materialize
 
+SPAN_DAYS = 180
+
 
 def planned_visits(care_plans: DataFrame, horizon: date) -> DataFrame:
     """One row per planned visit. The first is on the start date and is always kept.
@@ -44,29 +46,25 @@ def plan_adherence(care_plans: DataFrame, visits: DataFrame, horizon: date, tole
     """Per plan that starts by the horizon, how many of its visits were due and how many were kept.
 
     A due visit is kept if the patient had the treatment within the tolerance, either way. To avoid a
-    range join, time is cut into spans as long as that window. A window then covers the end of one span
-    and the start of the next, so the last visit of the one and the first of the other decide.
+    range join, visit days are gathered per patient, treatment and span of time, each span reaching a
+    tolerance beyond its ends. A due visit then looks at exactly one short list.
     """
-    span_days = 2 * tolerance_days + 1
     keys = ["patient_id", "treatment_id", "span"]
     day = F.unix_date("visit_date")
-    nearest_visits = (
+    spans = F.sequence(F.floor((day - tolerance_days) / SPAN_DAYS), F.floor((day + tolerance_days) / SPAN_DAYS))
+    visit_days = (
         visits.where(filled("patient_id", "treatment_id", "visit_date"))
-        .withColumn("spans_back", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("span", F.floor(day / span_days) - F.col("spans_back"))
+        .withColumn("span", F.explode(spans))
         .groupBy(*keys)
-        .agg(
-            F.max(F.when(F.col("spans_back") == 0, day)).alias("last_in_span"),
-            F.min(F.when(F.col("spans_back") == 1, day)).alias("first_in_next"),
-        )
+        .agg(F.collect_set(day).alias("visit_days"))
     )
 
-    opens, closes = F.unix_date("planned_date") - tolerance_days, F.unix_date("planned_date") + tolerance_days
+    due_day = F.unix_date("planned_date")
     due = planned_visits(care_plans.where(F.col("start_date") <= horizon), horizon)
-    due = materialize(due.withColumn("span", F.floor(opens / span_days)))
-    kept = ((F.col("last_in_span") >= opens) | (F.col("first_in_next") <= closes)).eqNullSafe(True)
+    due = materialize(due.withColumn("span", F.floor(due_day / SPAN_DAYS)))
+    kept = F.arrays_overlap("visit_days", F.sequence(due_day - tolerance_days, due_day + tolerance_days)).eqNullSafe(True)
     return (
-        lookup(due, nearest_visits, keys, ["plan_id", "visit_no"])
+        lookup(due, visit_days, keys, ["plan_id", "visit_no"])
         .groupBy("plan_id")
         .agg(
             F.count("*").alias("due_visits"),

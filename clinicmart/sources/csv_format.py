@@ -1,12 +1,13 @@
 """Well-formed CSV tables: the dialect, and the conversion between text and declared types."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, TimestampNTZType
 
-from clinicmart.functions.base import named
+from clinicmart.functions.base import let, named
 from clinicmart.functions.cleaning import parse_boolean, parse_number, parse_truncated_int, parse_whole_number
 from clinicmart.functions.dates import day_of, parse_time, parse_time_strictly
 from clinicmart.sources.schemas import TRUNCATED_COLUMNS
@@ -23,13 +24,35 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
 
 
-def cast_by_name(text: DataFrame, types: Mapping[str, str], strict_times: bool = True) -> DataFrame:
+def cast_by_name(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give the declared columns of an all-text table their types, leaving the others as they are.
 
-    Unreadable values become null. With ``strict_times`` an unreadable time fails the job instead,
-    because a row without its time would silently vanish from every monthly figure.
+    Unreadable values become null, but an unreadable time fails the job, because a row without its
+    time would silently vanish from every monthly figure.
     """
-    return text.select(*(_parse(name, types.get(name, "string"), strict_times).alias(name) for name in text.columns))
+
+    def typed(name: str) -> Column:
+        is_time = types.get(name) == "timestamp_ntz"
+        return parse_time_strictly(name, fractions=True) if is_time else parse_field(name, named(name), types)
+
+    return text.select(*(typed(name).alias(name) for name in text.columns))
+
+
+def parse_field(name: str, text: Column, types: Mapping[str, str]) -> Column:
+    """The text of the column ``name`` as its declared type, or null if it is unreadable."""
+    data_type = types.get(name, "string")
+    if data_type == "string":
+        return text
+    parsers = {
+        "bigint": parse_whole_number,
+        "int": parse_truncated_int if name in TRUNCATED_COLUMNS else partial(parse_whole_number, data_type="int"),
+        "double": parse_number,
+        "boolean": parse_boolean,
+        "timestamp_ntz": parse_time,
+        "date": lambda value: day_of(parse_time(value)),
+    }
+    # Generated together, the parsers of a wide table make one method too long for the JVM to compile.
+    return let(text, parsers.get(data_type, partial(F.from_json, schema=data_type)))
 
 
 def as_csv_value(field: StructField) -> Column:
@@ -46,23 +69,3 @@ def from_csv_value(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType):
         return F.from_json(value, field.dataType).alias(field.name)
     return value.cast(field.dataType)
-
-
-def _parse(name: str, data_type: str, strict_times: bool) -> Column:
-    match data_type:
-        case "string":
-            return named(name)
-        case "int" if name in TRUNCATED_COLUMNS:
-            return parse_truncated_int(name)
-        case "int" | "bigint":
-            return parse_whole_number(name, data_type)
-        case "double":
-            return parse_number(name)
-        case "boolean":
-            return parse_boolean(name)
-        case "timestamp_ntz":
-            return parse_time_strictly(name, fractions=True) if strict_times else parse_time(name)
-        case "date":
-            return day_of(parse_time(name))
-        case _:
-            return F.from_json(named(name), data_type)

@@ -40,16 +40,15 @@ def is_csv_name(file_name: str = "file_name") -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
+    """A record's fields, out of their quotes. Most records have no quote and are simply split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def header_of(body: Column) -> Column:
-    """The space-trimmed names in a file's first record; none for a null or empty file."""
-    record = F.regexp_extract(_without_mark(body), _RECORD, 0)
-    names = F.transform(split_fields(record), lambda field: F.trim(_unquote(field)))
-    return F.when(record != "", names).otherwise(F.array().cast("array<string>"))
+def with_header(files: DataFrame, body: Column) -> DataFrame:
+    """Add ``header``: the space-trimmed names in the body's first record; none for a null or empty body."""
+    first_record = F.regexp_extract(body, rf"^{_BYTE_ORDER_MARK}?+(?:\r?\n)*+({_RECORD})", 1)
+    return files.withColumn("header", first_record).withColumn("header", _header_names(F.col("header")))
 
 
 @dataclass(frozen=True)
@@ -66,16 +65,15 @@ class Delivery:
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> Delivery:
         """The CSV files of a table with one row per file: ``file_id``, ``file_name`` and ``body``."""
-        bodies = bodies.where(is_csv_name()).withColumn("header", header_of(F.col("body")))
-        split = bodies.select("file_id", "header", _split_records(_without_mark(F.col("body"))).alias("records"))
-        last_block = F.floor((F.size("records") - 2) / RECORDS_PER_BLOCK).cast("int")
-        blocks = F.transform(
-            number_range(0, last_block), lambda block: F.slice("records", 2 + block * RECORDS_PER_BLOCK, RECORDS_PER_BLOCK)
-        )
-        return cls(
-            bodies.select("file_id", "file_name", "header"),
-            split.select("file_id", "header", F.posexplode(blocks).alias("block", "records")).repartition("file_id", "block"),
+        bodies = bodies.where(is_csv_name())
+        split = bodies.select("file_id", _split_records(_without_mark(F.col("body"))).alias("all_records"))
+        numbers = number_range(0, F.floor((F.size("all_records") - 2) / RECORDS_PER_BLOCK).cast("int"))
+        pieces = F.transform(numbers, lambda block: F.slice("all_records", 2 + block * RECORDS_PER_BLOCK, RECORDS_PER_BLOCK))
+        blocks = split.withColumn("header", _header_names(F.get("all_records", 0))).select(
+            "file_id", "header", F.posexplode(pieces).alias("block", "records")
         )
+        files = with_header(bodies, F.col("body")).select("file_id", "file_name", "header")
+        return cls(files, blocks.repartition("file_id", "block"))
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> Delivery:
@@ -113,7 +111,7 @@ class Delivery:
         is_blank = _without_mark(F.col("value")).isin("", "\r")
         starts_record = ((F.col("quotes_so_far") - quotes) % 2 == 0) & ~is_blank
         numbered = (
-            OrderedRows.of(lines, ["file_id"], ["file_block_start", "line"])
+            OrderedRows.of(materialize(lines), ["file_id"], ["file_block_start", "line"])
             .add(quotes_so_far=running_sum(quotes))
             .add(records_so_far=running_sum(starts_record.cast("int")))
             .rows()
@@ -123,7 +121,7 @@ class Delivery:
         text = F.concat(F.array_join(lines_in_order, "\n"), F.lit("\n"))
         texts = materialize(numbered.groupBy("file_id", block.alias("block")).agg(text.alias("text")))
 
-        headers = materialize(texts.where(F.col("block") < 0).select("file_id", header_of(F.col("text")).alias("header")))
+        headers = materialize(with_header(texts.where(F.col("block") < 0), F.col("text")).select("file_id", "header"))
         blocks = texts.where(F.col("block") >= 0).join(broadcast_if_small(headers), "file_id")
         return cls(
             headers.join(names, "file_id").select("file_id", "file_name", "header"),
@@ -164,7 +162,7 @@ class Delivery:
 
         places = F.transform(literal_array(list(columns), "string"), lambda header: F.array_position("header", header) - 1)
         fields = (
-            F.nullif(_unquote(F.get("cells", F.col("places")[index].cast("int"))), F.lit("")).alias(name)
+            F.nullif(F.get("cells", F.get("places", index).cast("int")), F.lit("")).alias(name)
             for index, name in enumerate(columns.values())
         )
         return self.records(places.alias("places")).select(
@@ -181,6 +179,11 @@ class Delivery:
         return [name for _, name in sorted(collect_parameters(places, "distinct CSV headers", MAX_DISTINCT_HEADERS))]
 
 
+def _header_names(record: Column) -> Column:
+    names = F.transform(split_fields(record), lambda name: F.trim(name))
+    return F.when(record != "", names).otherwise(F.array().cast("array<string>"))
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 

@@ -94,10 +94,9 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 def table_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row and column count of each table."""
-    lines = (
-        table.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.lit(len(table.columns)).alias("n_columns")
-        )
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.unionByName, lines)
+    return reduce(DataFrame.unionByName, (manifest_line(name, rows, len(rows.columns)) for name, rows in tables.items()))
+
+
+def manifest_line(name: str, rows: DataFrame, n_columns: int) -> DataFrame:
+    """One line of a manifest. ``rows`` may be a narrow copy of the table, which is quicker to count."""
+    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.lit(n_columns).alias("n_columns"))

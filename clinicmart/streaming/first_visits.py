@@ -15,6 +15,7 @@ from clinicmart.operators.ordering import OrderedRows, last_known, row_number, r
 from clinicmart.plans.incremental.patients import PATIENT_PARTS
 from clinicmart.sources.literals import literal_table
 from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.sources.scratch import materialize
 from clinicmart.sources.store import StoreState, TableStore, hash_part
 from clinicmart.streaming.sinks import start_updating
 
@@ -36,14 +37,14 @@ def start_first_visits(raw_log: DataFrame, store: TableStore, interval: str | No
 
 def flag_batch(state: StoreState, batch: DataFrame) -> None:
     """Flag one batch of ``row_ord``, ``patient_id`` and ``missed``. Null ids form one patient."""
-    counted = (
-        OrderedRows.of(batch, ["patient_id"], [ROW_ORDER])
+    history = state.read(HISTORY, like=literal_table(batch.sparkSession, [], _HISTORY_SCHEMA))
+    known = materialize(lookup(batch, history.withColumnRenamed(ROW_ORDER, "last_row"), ["patient_id"], [ROW_ORDER]))
+    continued = (
+        OrderedRows.of(known, ["patient_id"], [ROW_ORDER])
         .add(place=row_number(), missed_so_far=running_sum("missed"))
         .add(last_attended=last_known(F.when(F.col("missed") == 0, F.col("place"))))
         .rows()
     )
-    history = state.read(HISTORY, like=literal_table(batch.sparkSession, [], _HISTORY_SCHEMA))
-    continued = lookup(counted, history.withColumnRenamed(ROW_ORDER, "last_row"), ["patient_id"], [ROW_ORDER])
     out_of_order = F.raise_error(F.format_string("Row %d arrived after row %d of its patient", ROW_ORDER, "last_row"))
     visit_no = F.when(F.col(ROW_ORDER) <= F.col("last_row"), out_of_order).otherwise(F.col("visits") + F.col("place"))
     flagged = continued.fillna(0, ["visits", "no_shows", "streak"]).select(

@@ -5,7 +5,7 @@ in every batch. Here the sessions are stored by month, and a batch rewrites only
 that it starts, extends or joins.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import as_flag
-from clinicmart.functions.dates import midnight, month_label, month_of
+from clinicmart.functions.dates import epoch, month_label, month_of
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 
@@ -36,7 +36,7 @@ def add_bookings(state: StoreState, bookings: DataFrame, gap: timedelta = SESSIO
     Bookings in one slot of the clock as long as ``gap`` always share a session, so they are combined
     first. The window over a patient then holds at most two pieces per slot, however busy the account.
     """
-    slot = F.floor((F.col("session_start") - midnight(date(1970, 1, 1))).cast("bigint") / gap.total_seconds())
+    slot = F.floor((F.col("session_start") - epoch()).cast("bigint") / gap.total_seconds())
     single = bookings.select(
         "patient_id",
         F.col("scheduled_day").alias("session_start"),
