@@ -30,7 +30,7 @@ def cluster_patients(visits: DataFrame, clusters: int = 4, seed: int = DEFAULT_S
     latest, *moments = totals.agg(F.max("last_day"), *(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments, strict=True)]
 
-    centres = _fit_centres(totals, point, clusters, seed) if latest else [[0.0] * len(point)]
+    centres = _fit_centres(totals, point, clusters, seed)
     distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre, strict=True)) for centre in centres))
     assigned = totals.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
     spend = assigned.groupBy("nearest").agg(F.avg("monetary")).take(clusters)
@@ -53,5 +53,7 @@ def _fit_centres(patients: DataFrame, point: list[Column], clusters: int, seed:
     cells = checkpoint(
         patients.groupBy(cell.alias("cell")).count().repartition(CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
     ).withColumn("features", array_to_vector("cell"))
+    if len(few := cells.select("cell").take(clusters + 1)) <= clusters:
+        return [row.cell for row in few] or [[0.0] * len(point)]
     runs = (KMeans(k=clusters, weightCol="count", tol=0.005, maxIter=100, seed=seed + run).fit(cells) for run in range(RESTARTS))
     return [centre.tolist() for centre in min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()]

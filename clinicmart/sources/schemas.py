@@ -153,3 +153,8 @@ TABLES = {
 
 # Another file name under which a table is also found.
 OTHER_NAMES = {"appointments": "appointments_enriched"}
+
+
+def schema_of(table: str) -> str:
+    """A table's declared columns as a Spark schema string."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in TABLES[table].items())

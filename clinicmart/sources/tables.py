@@ -12,6 +12,7 @@ from clinicmart.sources.csv_format import READ_OPTIONS, cast_by_name
 from clinicmart.sources.files import Files, MissingInputError
 from clinicmart.sources.landing import Delivery
 from clinicmart.sources.schemas import EXPORT_HEADERS, OTHER_NAMES, ROW_ORDER, TABLES
+from clinicmart.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv")
 MAX_UNSPLIT_CSV_BYTES = 2**30
@@ -53,9 +54,8 @@ def read_path(
     Column names are trimmed and export headers such as ``No-show`` take their column names. A log
     that does not record its row order is numbered by file name and place in the file.
     """
-    if not Files(spark).exists(path):
-        raise MissingInputError(f"Input not found: {path}")
-    is_parquet = path.rstrip("/").endswith(".parquet")
+    _require(spark, path)
+    is_parquet = _is_parquet(path)
     scan = spark.read.parquet(path) if is_parquet else spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False)
     needs_order = ROW_ORDER in types and ROW_ORDER not in trim_headers(scan).columns
 
@@ -73,6 +73,23 @@ def read_path(
     return table.drop(_PLACE) if _PLACE in table.columns else table
 
 
+def read_unknown(spark: SparkSession, path: str) -> DataFrame:
+    """A table about which nothing is declared, for profiling. CSV types are inferred, at the cost of a pass."""
+    _require(spark, path)
+    if _is_parquet(path):
+        return spark.read.parquet(path)
+    return materialize(spark.read.options(**READ_OPTIONS).csv(path, inferSchema=True))
+
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not Files(spark).exists(path):
+        raise MissingInputError(f"Input not found: {path}")
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
     return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
 

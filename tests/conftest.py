@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from clinicmart.session import build_session
-from tests.support import session_settings
+from tests.awkward_tables import awkward_tables
+from tests.support import session_settings, store_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,19 @@ def tiny_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return store_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones on the code paths of a cluster."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Make small tables take the paths of large ones: nothing is broadcast unasked, and sorts have many slices."""

@@ -1,15 +1,27 @@
 """Helpers for comparing results and building small tables."""
 
 import math
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clinicmart.sources.literals import literal_table
-from clinicmart.sources.schemas import TABLES
-
+from clinicmart.sources.schemas import TABLES, schema_of
+
+ARROW_TYPES = {
+    "array<int>": pa.list_(pa.int32()),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 DUCKDB_TYPES = {
     "BIGINT": "bigint",
     "BIGINT[]": "array<bigint>",
@@ -53,9 +65,20 @@ def stored_rows(folder, name):
 
 def make_table(spark, name, rows):
     """An input table from dicts. Absent values are null, and a log's rows are numbered in the order given."""
-    types = TABLES[name]
-    values = [[{"row_ord": number, **row}.get(column) for column in types] for number, row in enumerate(rows, start=1)]
-    return literal_table(spark, values, ", ".join(f"{column} {data_type}" for column, data_type in types.items()))
+    numbered = ({"row_ord": number, **row} for number, row in enumerate(rows, start=1))
+    return literal_table(spark, ([row.get(column) for column in TABLES[name]] for row in numbered), schema_of(name))
+
+
+def store_tables(folder, tables):
+    """Write input tables, given as lists of dicts, as Parquet files without Spark."""
+    for name, rows in tables.items():
+        schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in TABLES[name].items()})
+        pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}.parquet")
+    return str(folder)
+
+
+def final_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def tuples(frame):
@@ -76,6 +99,32 @@ def assert_matches_sql(frame, sql, folder):
     assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def assert_follows_weights(items, weights):
+    """Each item was drawn as often as its weight says, within five standard deviations."""
+    counts, total = Counter(items), sum(weights.values())
+    shares = {item: weight / total for item, weight in weights.items() if weight > 0} or {None: 1}
+    assert set(counts) <= set(shares)
+    for item, share in shares.items():
+        assert abs(counts[item] - len(items) * share) <= 5 * math.sqrt(len(items) * share * (1 - share)) + 3
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def edit_distance(one, other):
+    above = list(range(len(other) + 1))
+    for line, a in enumerate(one, start=1):
+        row = [line]
+        for place, b in enumerate(other):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (a != b)))
+        above = row
+    return above[-1]
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]
