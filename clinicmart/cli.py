@@ -24,6 +24,7 @@ from clinicmart.session import build_session
 from clinicmart.sources.files import MissingInputError
 from clinicmart.sources.outputs import Tables, write_table
 from clinicmart.sources.schemas import APPOINTMENTS, schema_of
+from clinicmart.sources.scratch import scratch_scope
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import FORMATS, read_path, read_table, read_unknown
 from clinicmart.streaming import appointments, cohorts, first_visits, sessions, visits
@@ -42,10 +43,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in sorted(all_queries().items()):
             print(f"{name:32}{query.__doc__}")
         return 0
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.log_level)
     try:
-        for name, report in args.job(build_session(args.master), args).items():
-            print(name)
-            report.show(SHOWN_ROWS, truncate=40)
+        with scratch_scope(spark):
+            for name, report in args.job(spark, args).items():
+                print(name)
+                report.show(SHOWN_ROWS, truncate=40)
     except (MissingInputError, MissingColumnsError, RejectedFilesError, ReconciliationError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -102,7 +106,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:
     folder, store, every = args.output, TableStore(spark, args.output), args.interval
     match args.name:
         case "fact":
-            running = appointments.start_fact_append(feed("appointments"), read_table(spark, args.input, "clinics"), folder, every)
+            clinics = read_table(spark, args.input, "clinics")
+            running = appointments.start_fact_append(feed("appointments"), clinics, folder, every)
         case "attendance":
             running = appointments.start_daily_attendance(feed("appointments"), store, every)
         case "sessions":
@@ -137,11 +142,12 @@ def _parser() -> argparse.ArgumentParser:
         "--ids-as-floats": {"action": "store_true", "help": "hash patient ids as if they had been read as floats"},
         "--fail-on-rejects": {"action": "store_true", "help": "fail if any file holds an unreadable time"},
         "--load-id": {"required": True, "help": "name of the load; one that was merged before is skipped"},
-        "--interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: catch up and stop)"},
+        "--interval": {"help": "time between batches, such as '5 minutes' (default: catch up and stop)"},
         "--max-batch-bytes": {"type": int, "help": "limit on the input of one batch"},
     }
     parser = argparse.ArgumentParser(prog="clinicmart", description="Clinic analytics on Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or all local cores)")
+    parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: ERROR)")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 

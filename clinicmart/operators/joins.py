@@ -67,7 +67,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Dat
     return counts.select(*keys, splits.alias("_splits")).where(F.col("_splits") > 1)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Left- or inner-join a table that grows with the data, such as one row per patient. Null matches null.
 
     While Spark would broadcast the table anyway, this is a plain join. Beyond that the rows of each

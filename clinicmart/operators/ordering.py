@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.base import ColumnOrName, aliased, as_column, literal_array
 from clinicmart.operators.joins import join_null_safe
-from clinicmart.operators.slicing import slice_groups
+from clinicmart.operators.slicing import SLICE, slice_groups
 from clinicmart.sources.scratch import checkpoint
 
-_SLICE = "_slice"
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1
 
@@ -118,16 +117,16 @@ class OrderedRows:
         Beside the main pass, ``rows`` is read for a sample and for its large groups. Spark pushes both
         filters through a ``distinct``, but the result of a costly aggregation should be materialized.
         """
-        slices = slice_groups(rows, partition_by, order_by)
-        return cls(rows.withColumn(_SLICE, slices.number), partition_by, order_by, slices.is_cut)
+        sliced, is_cut = slice_groups(rows, partition_by, order_by)
+        return cls(sliced, partition_by, order_by, is_cut)
 
     def add(self, **measures: Measure) -> OrderedRows:
         """Add one column per measure. A later call may build on the columns of an earlier one."""
-        rows_of_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        rows_of_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
         local = self.sliced.withColumns({name: each.within_slice(rows_of_slice) for name, each in measures.items()})
         if self.is_cut is None:
             return replace(self, sliced=local)
-        joined = join_null_safe(local, F.broadcast(self._owed(measures)), [*self.keys, _SLICE])
+        joined = join_null_safe(local, F.broadcast(self._owed(measures)), [*self.keys, SLICE])
         combined = {name: each.combine(F.col(name), F.col("_owed")[name]) for name, each in measures.items()}
         return replace(self, sliced=joined.withColumns(combined).drop("_owed"))
 
@@ -137,14 +136,14 @@ class OrderedRows:
 
     def rows(self) -> DataFrame:
         """The rows with the measures added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(SLICE)
 
     def _owed(self, measures: dict[str, Measure]) -> DataFrame:
         summaries = {name: each.slice_summary(F.struct(*self.order)) for name, each in measures.items()}
-        slices = self.sliced.where(self.is_cut).groupBy(*self.keys, _SLICE).agg(*aliased(summaries))
-        slices_of_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        slices = self.sliced.where(self.is_cut).groupBy(*self.keys, SLICE).agg(*aliased(summaries))
+        slices_of_group = Window.partitionBy(*self.keys).orderBy(SLICE)
         owed = {name: each.across_slices(F.col(name), slices_of_group) for name, each in measures.items()}
-        return slices.select(*self.keys, _SLICE, F.struct(*aliased(owed)).alias("_owed"))
+        return slices.select(*self.keys, SLICE, F.struct(*aliased(owed)).alias("_owed"))
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -154,8 +153,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) ->
     samples the partition bounds anew for each action, so the sorted rows are checkpointed first.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    in_order = checkpoint(rows.orderBy(*order_by).withColumns({_SLICE: F.spark_partition_id(), name: position}))
-    sizes = dict(in_order.groupBy(_SLICE).count().collect())
+    in_order = checkpoint(rows.orderBy(*order_by).withColumns({SLICE: F.spark_partition_id(), name: position}))
+    sizes = dict(in_order.groupBy(SLICE).count().collect())
     first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_number = F.get(literal_array(list(first_numbers), "bigint"), F.col(_SLICE))
-    return in_order.withColumn(name, first_number + F.col(name)).drop(_SLICE)
+    first_number = F.get(literal_array(list(first_numbers), "bigint"), F.col(SLICE))
+    return in_order.withColumn(name, first_number + F.col(name)).drop(SLICE)

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import stack_columns
+from clinicmart.operators.joins import join_null_safe
 from clinicmart.operators.ordering import OrderedRows, group_sum, running_sum
-from clinicmart.operators.slicing import slice_groups
+from clinicmart.operators.slicing import SLICE, slice_groups
+from clinicmart.sources.literals import literal_table
 from clinicmart.sources.scratch import materialize
 
 
@@ -49,22 +51,24 @@ def rank_bins(rows: DataFrame, metrics: Sequence[str], tie_break: str, bins: int
     hold a closing row are sorted, and no rank is joined back. ``rows`` is read three times.
     """
     values = stack_columns(rows, "_metric", "_value", {m: F.col(m).cast("double") for m in metrics}, tie_break)
-    sliced = values.withColumn("_slice", slice_groups(values, ["_metric"], ["_value", tie_break]).number)
+    sliced = slice_groups(values, ["_metric"], ["_value", tie_break]).rows
     sizes = {metric: {} for metric in metrics}
-    for metric, number, size in sliced.groupBy("_metric", "_slice").count().collect():
+    for metric, number, size in sliced.groupBy("_metric", SLICE).count().collect():
         sizes[metric][number] = size
 
-    wanted = [(metric, *place) for metric in metrics for place in _closing_places(sizes[metric], bins)]
-    in_order = Window.partitionBy("_slice", "_metric").orderBy("_value", tie_break)
-    ranked = sliced.where(F.col("_slice").isin([number for _, number, _ in wanted])).select(
-        F.struct("_metric", "_slice", F.row_number().over(in_order).alias("rank")).alias("place"), "_value", tie_break
+    places = [(metric, *place) for metric in metrics for place in _closing_places(sizes[metric], bins)]
+    wanted = literal_table(rows.sparkSession, set(places), f"_metric string, {SLICE} int, _rank bigint")
+    rank = F.row_number().over(Window.partitionBy(*wanted.columns).orderBy("_value", tie_break))
+    closing_rows = (
+        join_null_safe(sliced, F.broadcast(wanted), ["_metric", SLICE], "inner")
+        .select(*wanted.columns, "_value", tie_break, (rank == F.col("_rank")).alias("_closes"))
+        .where("_closes")
     )
-    closing_rows = ranked.where(F.col("place.rank").isin([rank for _, _, rank in wanted])).collect()
-    closing = {tuple(place): (value, tie) for place, value, tie in closing_rows}
+    closing = {row[:3]: row[3:5] for row in closing_rows.collect()}
 
     def bin_of(metric: str) -> Column:
         value = F.col(metric).cast("double")
-        cuts = (closing[place] for place in wanted if place[0] == metric)
+        cuts = (closing[place] for place in places if place[0] == metric)
         passed = (((value > cut) | ((value == cut) & (F.col(tie_break) > tie))).cast("int") for cut, tie in cuts)
         is_alone = sum(sizes[metric].values()) == 1
         return F.when(value.isNotNull(), F.lit(bins // 2 + 1) if is_alone else sum(passed, F.lit(1)))

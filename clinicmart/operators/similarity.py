@@ -22,9 +22,10 @@ def one_edit_pairs(rows: DataFrame, within: Sequence[str], text: str, other_text
     places = texts.withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
     variants = places.select(F.xxhash64(*within, F.overlay(text, F.lit(""), "_place", 1)).alias("_variant"), "_number")
     candidates = (
-        variants.join(variants.withColumnRenamed("_number", "_other").hint("merge"), "_variant")
+        variants.alias("one")
+        .join(variants.alias("other").hint("merge"), "_variant")
+        .select("one._number", F.col("other._number").alias("_other"))
         .where(F.col("_number") < F.col("_other"))
-        .select("_number", "_other")
         .distinct()
     )
     others = texts.withColumnsRenamed({"_number": "_other", text: other_text})

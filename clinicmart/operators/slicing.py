@@ -1,66 +1,70 @@
 """Salting that keeps the order: large groups are cut into consecutive slices at sampled rows."""
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from clinicmart.functions.base import ColumnOrName, as_column, let, literal_array
+SLICE = "_slice"
 
 SAMPLE_STRIDE = 128
 SAMPLES_PER_PARTITION = 16
 MAX_SAMPLES = 50_000
 MIN_SAMPLES_OF_LARGE_GROUP = 3
 
+_PLACE = "_place"
 
-class Slices(NamedTuple):
-    """Expressions for a row's slice ``number``, and for whether its group ``is_cut``, if any group is."""
 
-    number: Column
+class Sliced(NamedTuple):
+    """The ``rows`` with a :data:`SLICE` column, and whether a row's group ``is_cut``, if any group is."""
+
+    rows: DataFrame
     is_cut: Column | None
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> Slices:
-    """Find the groups that would overfill a shuffle partition, and where to cut them.
+def slice_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Sliced:
+    """Cut the groups that would overfill a shuffle partition. All other groups have the one slice 0.
 
     Within a group the slice number rises with ``order_by``, which is ascending with nulls first and
     must tell the group's rows apart. One pass draws at most :data:`MAX_SAMPLES` rows. They become
     constants, so a row's slice depends on that row alone and is the same when a task runs again.
     """
     group = F.xxhash64(F.lit(0), *keys)
-    order = [as_column(column).alias(f"order_{index}") for index, column in enumerate(order_by)]
-    place = F.struct(group.alias("group"), *order)
-    places = rows.select(place.alias("place"))
+    place = F.struct(group.alias("group"), *(F.col(name).alias(f"key_{index}") for index, name in enumerate(order_by)))
+    places = rows.select(place.alias(_PLACE))
 
-    sampled = [(json.loads(text)["group"], text) for text in _sample(places)]
-    large = {name for name, n in Counter(name for name, _ in sampled).items() if n >= MIN_SAMPLES_OF_LARGE_GROUP}
+    sample = _sorted_sample(places)
+    sizes = Counter(row.group for row in sample)
+    large = {name for name, size in sizes.items() if size >= MIN_SAMPLES_OF_LARGE_GROUP}
     if not large:
-        return Slices(F.lit(0), None)
-    cut_texts = [text for name, text in sampled if name in large]
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_texts)}]"), ArrayType(places.schema["place"].dataType)))
+        return Sliced(rows.withColumn(SLICE, F.lit(0)), None)
+
     is_cut = group.isin(sorted(large))
-    return Slices(F.when(is_cut, _cuts_up_to(place, cuts, len(cut_texts))).otherwise(0), is_cut)
+    place_type = places.schema[_PLACE].dataType.simpleString()
+    placed = rows.withColumn(_PLACE, F.when(is_cut, place.cast(place_type)))
+    return Sliced(_count_cuts_passed(placed, [row.text for row in sample if row.group in large], place_type), is_cut)
 
 
-def _sample(places: DataFrame) -> list[str]:
-    """A uniform sample as JSON: the rows are thinned and dealt into a fixed number of lots, and one of each is kept."""
+def _sorted_sample(places: DataFrame) -> list[Row]:
+    """A uniform sample as JSON. The rows are thinned, dealt into a fixed number of lots, and one per lot is kept."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lots = min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLES)
-    draw = F.xxhash64("place")
-    thinned = places.where(draw % SAMPLE_STRIDE == 0)
-    kept = thinned.groupBy(F.pmod(F.hash(draw), F.lit(lots))).agg(F.to_json(F.min_by("place", draw)).alias("text"))
-    return [row.text for row in kept.collect()]
+    draw = F.xxhash64(_PLACE)
+    kept = places.where(draw % SAMPLE_STRIDE == 0).groupBy(F.pmod(F.hash(draw), F.lit(lots)))
+    in_order = kept.agg(F.min_by(_PLACE, draw).alias(_PLACE)).orderBy(_PLACE)
+    return in_order.select(F.col(_PLACE)["group"].alias("group"), F.to_json(_PLACE).alias("text")).take(lots)
 
 
-def _cuts_up_to(place: Column, cuts: Column, n_cuts: int) -> Column:
-    """How many of the sorted cuts are not after ``place``, by binary search."""
-    steps = literal_array([2**power for power in reversed(range(n_cuts.bit_length()))], "int")
+def _count_cuts_passed(placed: DataFrame, cuts: Sequence[str], place_type: str) -> DataFrame:
+    """Set the slice to the number of cuts at or before the row's place, or to 0 for a row without one.
 
-    def search(target: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= target, n + step).otherwise(n))
-
-    return let(place, search)
+    This is a binary search, unrolled so that Spark compiles it: each step settles one bit of the number.
+    """
+    rows = placed.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        deciding_cuts = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{deciding_cuts}]"), f"array<{place_type}>"), F.col(SLICE))
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(cut <= F.col(_PLACE), 1).otherwise(0))
+    return rows.drop(_PLACE)

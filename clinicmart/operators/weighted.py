@@ -40,7 +40,7 @@ def assign_by_hash(rows: DataFrame, items: DataFrame, name: str, key_text: Colum
 
 def _point_ranges(lists: DataFrame, scale: int, unweighted_end: int | None) -> DataFrame:
     """One row per item and cell in which it owns points, from ``_first`` through ``_last``."""
-    whole_list = Window.partitionBy("kind", "segment")
+    whole_list = Window.partitionBy("segment")
     in_order = whole_list.orderBy("weight_id")
     weight = F.col("weight").cast("decimal(16,6)")
     running, total = (F.sum(weight).over(window).cast("decimal(22,6)") for window in (in_order, whole_list))
@@ -50,11 +50,17 @@ def _point_ranges(lists: DataFrame, scale: int, unweighted_end: int | None) -> D
     )
     cells = number_range(_cell(F.col("_first"), scale), _cell(F.col("_last"), scale))
     return ranges.select(
-        F.col("segment").alias("_segment"), F.explode(cells).alias("_cell"), "_first", "_last", F.col("item").alias("_item")
+        F.col("segment").alias("_segment"),
+        F.explode(cells).alias("_cell"),
+        "_first",
+        "_last",
+        F.col("item").alias("_item"),
     )
 
 
-def _attach_owner(rows: DataFrame, owners: DataFrame, name: str, point: Column, scale: int, in_list: Column) -> DataFrame:
+def _attach_owner(
+    rows: DataFrame, owners: DataFrame, name: str, point: Column, scale: int, in_list: Column
+) -> DataFrame:
     drawn = F.col("_point")
     owns = in_list & (F.col("_cell") == _cell(drawn, scale)) & drawn.between(F.col("_first"), F.col("_last"))
     joined = rows.withColumn("_point", point).join(broadcast_if_small(owners), owns, "left")

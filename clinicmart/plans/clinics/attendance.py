@@ -17,7 +17,8 @@ def no_show_rates(appointments: DataFrame) -> DataFrame:
     Rows are first reduced to one per patient and cell, so it is those, not the log, that the
     subtotals multiply.
     """
-    per_patient = appointments.groupBy(lead_time_bucket().alias("lead_time_bucket"), age_band().alias("age_band"), "patient_id").agg(
+    banded = appointments.withColumns({"lead_time_bucket": lead_time_bucket(), "age_band": age_band()})
+    per_patient = banded.groupBy("lead_time_bucket", "age_band", "patient_id").agg(
         F.count("*").alias("booked"), F.count_if(is_no_show()).alias("missed")
     )
     cells = with_subtotals(
@@ -39,7 +40,8 @@ def trailing_activity(appointments: DataFrame, days: int = 28) -> DataFrame:
     +1 and -1 at the ends of these spans turns the distinct count into a running sum, without copying
     any row into each of the windows that hold it.
     """
-    rows = appointments.where(filled("clinic_id", "appointment_day")).withColumn("day", F.unix_date(day_of("appointment_day")))
+    day = F.unix_date(day_of("appointment_day"))
+    rows = appointments.where(filled("clinic_id", "appointment_day")).withColumn("day", day)
     daily = rows.groupBy("clinic_id", "day").agg(
         F.count("*").alias("booked"), F.count_if(is_no_show()).alias("missed"), F.sum(cents()).alias("cents")
     )

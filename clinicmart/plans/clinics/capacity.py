@@ -30,6 +30,7 @@ def chair_load(appointments: DataFrame, treatments: DataFrame, clinics: DataFram
     )
 
     day = ["clinic_id", "appt_date"]
+    day_so_far = Window.partitionBy(*day).orderBy("instant")
     is_start = F.col("event") == "starts"
     instants = (
         slots.unpivot([*day, "duration_min"], ["starts", "ends"], "event", "instant")
@@ -39,7 +40,7 @@ def chair_load(appointments: DataFrame, treatments: DataFrame, clinics: DataFram
             F.count_if(~is_start).alias("ended"),
             sum_or_zero("duration_min", is_start).alias("minutes"),
         )
-        .withColumn("in_use", F.sum(F.col("started") - F.col("ended")).over(Window.partitionBy(*day).orderBy("instant")))
+        .withColumn("in_use", F.sum(F.col("started") - F.col("ended")).over(day_so_far))
     )
     days = instants.groupBy(*day).agg(
         F.sum("started").alias("appointments"),

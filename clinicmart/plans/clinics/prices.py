@@ -25,7 +25,16 @@ def unusual_bills(visits: DataFrame, low_percent: int = 75, high_percent: int =
             (F.col("cents") * 100 > F.col("median") * high_percent, "high"),
         ]
     )
-    outliers = lookup(billed, medians, group, ["visit_id"]).withColumn("direction", direction).where(filled("direction"))
+    outliers = (
+        lookup(billed, medians, group, ["visit_id"])
+        .withColumn("direction", direction)
+        .where(filled("direction"))
+    )
     return distinct_visits(
-        outliers, *group, "revenue_usd", dollars("median").alias("median_usd"), F.col("n").alias("group_visits"), "direction"
+        outliers,
+        *group,
+        "revenue_usd",
+        dollars("median").alias("median_usd"),
+        F.col("n").alias("group_visits"),
+        "direction",
     )

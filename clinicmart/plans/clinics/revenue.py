@@ -62,11 +62,14 @@ def compare_months(appointments: DataFrame) -> DataFrame:
 
 def best_treatments(visits: DataFrame, top: int = 3) -> DataFrame:
     """Each clinic's best-earning treatments of every quarter, with their share of the quarter's revenue."""
-    used = visits.where(filled("clinic_id", "treatment_id", "visit_date")).withColumn("quarter", F.trunc("visit_date", "quarter"))
+    used = visits.where(filled("clinic_id", "treatment_id", "visit_date"))
+    used = used.withColumn("quarter", F.trunc("visit_date", "quarter"))
     totals = (
         distinct_visits(used, "clinic_id", "quarter", "treatment_id", "revenue_usd", "satisfaction")
         .groupBy("clinic_id", "quarter", "treatment_id")
-        .agg(F.count("*").alias("visits"), F.sum(cents()).alias("cents"), F.avg("satisfaction").alias("avg_satisfaction"))
+        .agg(
+            F.count("*").alias("visits"), F.sum(cents()).alias("cents"), F.avg("satisfaction").alias("avg_satisfaction")
+        )
     )
     quarter = Window.partitionBy("clinic_id", "quarter")
     return totals.select(

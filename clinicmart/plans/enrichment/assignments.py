@@ -50,7 +50,8 @@ def patient_slots(log: DataFrame, weights: Sequence[float] = CLINIC_WEIGHTS) ->
 
 def with_clinic(rows: DataFrame, choice_weights: DataFrame, ids_as_floats: bool = False) -> DataFrame:
     """Add ``clinic_id`` by a hash of the patient id, so that a patient always stays at one clinic."""
-    return assign_by_hash(rows, _lists(choice_weights, "clinic"), "clinic_id", draws.key_text("patient_id", ids_as_floats))
+    key = draws.key_text("patient_id", ids_as_floats)
+    return assign_by_hash(rows, _lists(choice_weights, "clinic"), "clinic_id", key)
 
 
 def with_treatment(log: DataFrame, choice_weights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -60,12 +61,14 @@ def with_treatment(log: DataFrame, choice_weights: DataFrame, seed: int = DEFAUL
 
 def with_channel(log: DataFrame, choice_weights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``acquisition_channel``, drawn per appointment with the weights of its marketing segment."""
-    return draw_weighted(log, _lists(choice_weights, "channel"), "acquisition_channel", ROW_ORDER, seed, channel_segment())
+    lists = _lists(choice_weights, "channel")
+    return draw_weighted(log, lists, "acquisition_channel", ROW_ORDER, seed, channel_segment())
 
 
 def satisfaction_score(seed: int = DEFAULT_SEED) -> Column:
     """A drawn score for an attended appointment, and null for a no-show."""
-    return unless_no_show(draws.pick(draws.ticket(ROW_ORDER, "satisfaction", seed), SATISFACTION_CHANCES, draws.TICKETS))
+    ticket = draws.ticket(ROW_ORDER, "satisfaction", seed)
+    return unless_no_show(draws.pick(ticket, SATISFACTION_CHANCES, draws.TICKETS))
 
 
 def list_price() -> Column:

@@ -20,7 +20,11 @@ REQUIRED_COLUMNS = (ROW_ORDER, "patient_id", "gender", *TIME_COLUMNS, "age", "sc
 
 
 def enrich_log(
-    raw: DataFrame, catalogs: Catalogs, seed: int = DEFAULT_SEED, ids_as_floats: bool = False, calendar_days: bool = False
+    raw: DataFrame,
+    catalogs: Catalogs,
+    seed: int = DEFAULT_SEED,
+    ids_as_floats: bool = False,
+    calendar_days: bool = False,
 ) -> DataFrame:
     """The raw log, unchanged, with fourteen business columns after its own.
 
@@ -45,8 +49,9 @@ def enrich_log(
     )
     # The log's other columns travel in a struct, where no working column can clash with them.
     others = [name for name in raw.columns if name not in REQUIRED_COLUMNS]
+    packed = raw.select(*REQUIRED_COLUMNS, F.struct(*map(named, others)).alias("_others"))
     rows = (
-        lookup(raw.select(*REQUIRED_COLUMNS, F.struct(*map(named, others)).alias("_others")), patients, ["patient_id"], [ROW_ORDER])
+        lookup(packed, patients, ["patient_id"], [ROW_ORDER])
         .transform(assignments.with_treatment, weights, seed)
         .transform(assignments.with_channel, weights, seed)
         .join(broadcast_if_small(treatments), "treatment_id", "left")

@@ -31,4 +31,6 @@ def merge_appointments(store: TableStore, load_id: str, load: DataFrame, ids_per
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    return latest_versions(versions, "appointment_id", versions=F.sum("versions"), first_loaded_on=F.min("first_loaded_on"))
+    return latest_versions(
+        versions, "appointment_id", versions=F.sum("versions"), first_loaded_on=F.min("first_loaded_on")
+    )

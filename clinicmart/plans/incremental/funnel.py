@@ -43,8 +43,9 @@ def refresh_funnel(store: TableStore, load_id: str, load: DataFrame, ids_per_par
         state.replace(CONTRIBUTIONS, versions.where(F.col("is_current") == 1).select(*arrived.columns), part, touched)
 
         sign = F.col("is_current") - F.col("was_current")
-        signed = versions.where((sign != 0) & filled(*_CELL)).withColumns({name: sign * F.col(name) for name in _MEASURES})
-        state.merge(FUNNEL, _add_up(signed), month_label("month"), lambda cells, deltas: _add_up(cells.unionByName(deltas)))
+        moved = versions.where((sign != 0) & filled(*_CELL))
+        deltas = _add_up(moved.withColumns({name: sign * F.col(name) for name in _MEASURES}))
+        state.merge(FUNNEL, deltas, month_label("month"), lambda old, new: _add_up(old.unionByName(new)))
 
     return store.apply(load_id, change)
 
@@ -90,5 +91,9 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 def _present(cells: DataFrame, *more: str) -> DataFrame:
     return cells.select(
-        month_label("month").alias("yearmonth"), *FUNNEL_LABELS, *_COUNTS, dollars("revenue_cents").alias("total_revenue"), *more
+        month_label("month").alias("yearmonth"),
+        *FUNNEL_LABELS,
+        *_COUNTS,
+        dollars("revenue_cents").alias("total_revenue"),
+        *more,
     )

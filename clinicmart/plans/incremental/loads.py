@@ -27,10 +27,11 @@ def late_arrivals(appointments: DataFrame) -> DataFrame:
     A row is on time up to the day after its appointment, and a month closes on the first of the next.
     The percentile is exact: it is read off a count per month and day of delay.
     """
+    delay = days_between("appointment_day", "loaded_on")
     after_close = F.col("loaded_on") > F.date_add(F.last_day(day_of("appointment_day")), 1)
     delays = (
         appointments.where(filled("appointment_day"))
-        .groupBy(month_of("appointment_day").alias("month"), days_between("appointment_day", "loaded_on").alias("delay"))
+        .groupBy(month_of("appointment_day").alias("month"), delay.alias("delay"))
         .agg(
             F.count("*").alias("rows"),
             F.count_if(after_close).alias("after_close"),

@@ -12,11 +12,16 @@ from clinicmart.sources.store import TableStore
 
 def merge_nightly_load(load: DataFrame, load_id: str, folder: str) -> JobResult:
     """Merge a load into the three stores under a folder. After a failure, running it again finishes the rest."""
-    current, totals, funnel = (TableStore(load.sparkSession, f"{folder}/{name}") for name in ("current", "totals", "funnel"))
+    spark = load.sparkSession
+    current, totals, funnel = (TableStore(spark, f"{folder}/{name}") for name in ("current", "totals", "funnel"))
     merge_appointments(current, load_id, load)
     merge_patient_totals(totals, load_id, load)
     refresh_funnel(funnel, load_id, load)
 
-    tables = {"appointments": current.read(CURRENT), "patient_totals": read_patient_totals(totals), "funnel": read_funnel(funnel)}
+    tables = {
+        "appointments": current.read(CURRENT),
+        "patient_totals": read_patient_totals(totals),
+        "funnel": read_funnel(funnel),
+    }
     changes = funnel_changes(funnel).groupBy("change_type").agg(F.count("*").alias("cells"))
     return JobResult(tables, {"manifest": table_manifest(tables), "funnel_changes": changes})

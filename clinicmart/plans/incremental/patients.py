@@ -13,18 +13,22 @@ from clinicmart.functions.cleaning import is_attended
 from clinicmart.functions.dates import day_of
 from clinicmart.plans.marts.dimensions import SCORE_SCALE, scaled_satisfaction
 from clinicmart.sources.schemas import ROW_ORDER
-from clinicmart.sources.store import TableStore, hash_part
+from clinicmart.sources.store import StoreState, TableStore
 
 TOTALS = "patient_totals"
-PATIENT_PARTS = 8
 
 _ATTRIBUTES = ("email", "clinic_id")
 _SUMS = ("total_appointments", "attended_visits", "revenue_cents", "score_sum", "score_count")
 
 
-def merge_patient_totals(store: TableStore, load_id: str, load: DataFrame, parts: int = PATIENT_PARTS) -> bool:
-    """Add a load to the stored totals. ``parts`` must not change between loads."""
-    return store.apply(load_id, lambda state: state.merge(TOTALS, _summarize(load), hash_part("patient_id", parts), _combine))
+def merge_patient_totals(store: TableStore, load_id: str, load: DataFrame) -> bool:
+    """Add a load to the stored totals. The cost is that of the load and of one row per patient."""
+
+    def change(state: StoreState) -> None:
+        arrived = _summarize(load)
+        state.overwrite(TOTALS, _combine(state.read(TOTALS, like=arrived), arrived))
+
+    return store.apply(load_id, change)
 
 
 def read_patient_totals(store: TableStore) -> DataFrame:

@@ -1,5 +1,8 @@
 """The incremental jobs, run over a stored log cut into loads. Each uses a new store in a scratch folder."""
 
+from collections.abc import Callable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.periods import LOAD_CUTS
@@ -9,40 +12,25 @@ from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import read_table
 
+VERSIONED_COLUMNS = ("row_ord", "patient_id", "clinic_id", "appointment_day", "no_show", "revenue_usd", "loaded_on")
+
 
 def upsert_latest_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every appointment after all loads."""
-    store = TableStore(spark, scratch_folder(spark, "current-appointments"))
-    for load_id, load in loads.split_into_loads(read_table(spark, data_dir, "appointments"), LOAD_CUTS).items():
-        appointments.merge_appointments(store, load_id, load)
-    return store.read(appointments.CURRENT).select(
-        "appointment_id",
-        "row_ord",
-        "patient_id",
-        "clinic_id",
-        "appointment_day",
-        "no_show",
-        "revenue_usd",
-        "loaded_on",
-        "versions",
-        "first_loaded_on",
-    )
+    log = read_table(spark, data_dir, "appointments").select("appointment_id", *VERSIONED_COLUMNS)
+    return _merge_all(log, LOAD_CUTS, appointments.merge_appointments).read(appointments.CURRENT)
 
 
 def refresh_monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel's cells after the last load, with how that load changed each."""
-    store = TableStore(spark, scratch_folder(spark, "stored-funnel"))
-    for load_id, load in loads.split_into_loads(read_table(spark, data_dir, "appointments"), LOAD_CUTS[-1:]).items():
-        funnel.refresh_funnel(store, load_id, load)
-    return funnel.funnel_changes(store)
+    log = read_table(spark, data_dir, "appointments")
+    return funnel.funnel_changes(_merge_all(log, LOAD_CUTS[-1:], funnel.refresh_funnel))
 
 
 def refresh_patient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's totals after all loads."""
-    store = TableStore(spark, scratch_folder(spark, "patient-totals"))
-    for load_id, load in loads.split_into_loads(read_table(spark, data_dir, "appointments"), LOAD_CUTS).items():
-        patients.merge_patient_totals(store, load_id, load)
-    return patients.read_patient_totals(store)
+    log = read_table(spark, data_dir, "appointments")
+    return patients.read_patient_totals(_merge_all(log, LOAD_CUTS, patients.merge_patient_totals))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +43,10 @@ def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = active_patients.sketch_active_patients(read_table(spark, data_dir, "appointments"))
     stored = write_table(sketches, scratch_folder(spark, "sketches"), "active_patients", "parquet")
     return active_patients.roll_up_active_patients(stored)
+
+
+def _merge_all(log: DataFrame, cuts: Sequence[date], merge: Callable[[TableStore, str, DataFrame], bool]) -> TableStore:
+    store = TableStore(log.sparkSession, scratch_folder(log.sparkSession, "store"))
+    for load_id, load in loads.split_into_loads(log, cuts).items():
+        merge(store, load_id, load)
+    return store

@@ -21,7 +21,9 @@ def list_files(files: DataFrame) -> DataFrame:
     """
     body = F.when(is_csv_name(), F.col("body"))
     digest = F.when(body != "", F.sha2(body, 256))
-    shapes = materialize(with_header(files, body).select("file_id", is_csv_name().alias("is_csv"), "header", digest.alias("digest")))
+    shapes = materialize(
+        with_header(files, body).select("file_id", is_csv_name().alias("is_csv"), "header", digest.alias("digest"))
+    )
     originals = shapes.where(filled("digest")).groupBy("digest").agg(F.min("file_id").alias("original"))
     counts = (
         Delivery.from_bodies(files)

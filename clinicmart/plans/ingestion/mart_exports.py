@@ -40,7 +40,7 @@ def load_exports(delivery: Delivery, output_folder: str, fail_on_rejects: bool =
             f"record {example.record_no} has {example.column_name} {example.text!r}"
         )
 
-    accepted = exports.rows().join(broadcast_if_small(rejected.select("file_id")), "file_id", "left_anti")
+    accepted = exports.log().join(broadcast_if_small(rejected.select("file_id")), "file_id", "left_anti")
     log = accepted.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in DEFAULTS.items()})
     outputs = {"appointments": log, "overlong_records": exports.overlong_records()}
     return JobResult(write_tables(outputs, output_folder, "parquet"), reports)

@@ -36,7 +36,9 @@ def attribute_revenue(appointments: DataFrame) -> DataFrame:
         F.sum(F.col("all_shares") - F.col("shares_so_far") + share).alias("linear_cents"),
     )
 
-    roles = paths.unpivot(["touches", "cents", "linear_cents"], ["first_channel", "channel"], "role", "acquisition_channel")
+    roles = paths.unpivot(
+        ["touches", "cents", "linear_cents"], ["first_channel", "channel"], "role", "acquisition_channel"
+    )
     own = F.col("role") == "channel"
     return roles.groupBy("acquisition_channel").agg(
         sum_or_zero("touches", own).alias("touches"),

@@ -53,13 +53,19 @@ def plan_funnel(
     )
 
 
-def reporting_grid(clinics: DataFrame, channels: DataFrame, funnel: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def reporting_grid(
+    clinics: DataFrame, channels: DataFrame, funnel: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Every month, clinic and channel with what was reported for it, so that gaps in reporting show."""
     cell = ["yearmonth", "clinic_id", "channel"]
     reported = (
         distinct_reports(funnel)
         .groupBy(*cell)
-        .agg(F.count("*").alias("reports"), F.sum("leads").alias("leads"), sum_dollars("ad_spend_usd").alias("ad_spend_usd"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum("leads").alias("leads"),
+            sum_dollars("ad_spend_usd").alias("ad_spend_usd"),
+        )
     )
     grid = (
         expand_over(clinics.select("clinic_id"), channels.select("channel"), "channels")
@@ -68,7 +74,12 @@ def reporting_grid(clinics: DataFrame, channels: DataFrame, funnel: DataFrame, f
     )
     so_far = Window.partitionBy("clinic_id", "channel").orderBy("month")
     last_reported = F.max(F.when(F.col("reports") > 0, F.col("month"))).over(so_far)
-    return grid.join(reported, cell, "left").fillna(0).withColumn("months_since_report", F.col("month") - last_reported).drop("month")
+    return (
+        grid.join(reported, cell, "left")
+        .fillna(0)
+        .withColumn("months_since_report", F.col("month") - last_reported)
+        .drop("month")
+    )
 
 
 def compare_with_plan(plan: DataFrame, funnel: DataFrame) -> DataFrame:
@@ -83,7 +94,10 @@ def compare_with_plan(plan: DataFrame, funnel: DataFrame) -> DataFrame:
     both = totals(plan, "planned").join(totals(distinct_reports(funnel).where(filled(*cell)), "actual"), cell, "full")
     coverage = first_match([(~filled("actual_leads"), "plan_only"), (~filled("planned_leads"), "actual_only")], "both")
     return both.select(
-        *cell, coverage.alias("coverage"), *both.drop(*cell).columns, ratio("actual_leads", "planned_leads").alias("lead_attainment")
+        *cell,
+        coverage.alias("coverage"),
+        *both.drop(*cell).columns,
+        ratio("actual_leads", "planned_leads").alias("lead_attainment"),
     )
 
 

@@ -14,7 +14,9 @@ def project_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planning_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported results on the full grid of months, clinics and channels."""
-    return planning.reporting_grid(*read_tables(spark, data_dir, "clinics", "channels", "marketing_funnel"), FIRST_DAY, LAST_DAY)
+    return planning.reporting_grid(
+        *read_tables(spark, data_dir, "clinics", "channels", "marketing_funnel"), FIRST_DAY, LAST_DAY
+    )
 
 
 def plan_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:

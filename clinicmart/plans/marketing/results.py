@@ -51,7 +51,10 @@ def payback(
         .select("channel", parse_month("yearmonth").alias("month"), "ad_spend_usd")
     )
     registered = patients.where(filled("acquisition_channel", "first_visit_date")).select(
-        "patient_id", "first_visit_date", F.col("acquisition_channel").alias("channel"), month_of("first_visit_date").alias("month")
+        "patient_id",
+        "first_visit_date",
+        F.col("acquisition_channel").alias("channel"),
+        month_of("first_visit_date").alias("month"),
     )
     acquired = registered.groupBy(*cell).agg(F.count("*").alias("acquired_patients"))
     paid = distinct_visits(visits.where(filled("patient_id", "visit_date")), "patient_id", "visit_date", "revenue_usd")

@@ -15,7 +15,7 @@ from clinicmart.plans.marketing.results import distinct_reports
 def reports_with_baseline(
     funnel: DataFrame, campaigns: DataFrame, channels: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """The distinct reports of the period for known channels, with their ``month`` number and a positive ``base_leads``."""
+    """The period's distinct reports for known channels, with ``month`` number and a positive ``base_leads``."""
     reports = (
         distinct_reports(funnel)
         .withColumn("month", parse_month("yearmonth"))
@@ -26,7 +26,9 @@ def reports_with_baseline(
     return lookup(reports, baselines, ["campaign_id"], funnel.columns, "inner")
 
 
-def fit_seasons(funnel: DataFrame, campaigns: DataFrame, channels: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def fit_seasons(
+    funnel: DataFrame, campaigns: DataFrame, channels: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Per channel, a least-squares fit of ``ln(leads / baseline)`` to a level per calendar month and one trend.
 
     With a level per calendar month the trend is the pooled slope within those months, so the fit has
@@ -47,8 +49,9 @@ def fit_seasons(funnel: DataFrame, campaigns: DataFrame, channels: DataFrame, fi
         F.regr_sxx(level, years).alias("sxx"),
     )
     channel = Window.partitionBy("channel")
+    pooled_slope = ratio(F.sum("sxy").over(channel), F.sum("sxx").over(channel))
     return (
-        calendar_months.withColumn("trend", F.coalesce(ratio(F.sum("sxy").over(channel), F.sum("sxx").over(channel)), F.lit(0.0)))
+        calendar_months.withColumn("trend", F.coalesce(pooled_slope, F.lit(0.0)))
         .withColumn("season", F.exp(F.col("mean_level") - F.col("trend") * F.col("mean_years")))
         .select(
             "channel",

@@ -15,7 +15,16 @@ from clinicmart.plans.marts.rfm import METRICS, SCORES, rfm_totals, score_patien
 
 PATIENT_ATTRIBUTES = ("first_name", "last_name", "email", "gender", "age", "clinic_id", "acquisition_channel")
 OPTIONAL_CLINIC_COLUMNS = {"opened_date": "string", "capacity_chairs": "int", "monthly_rent_usd": "int"}
-CLINIC_COLUMNS = ("clinic_id", "clinic_name", "city", "state", "tier", "monthly_rent_usd", "capacity_chairs", "opened_date")
+CLINIC_COLUMNS = (
+    "clinic_id",
+    "clinic_name",
+    "city",
+    "state",
+    "tier",
+    "monthly_rent_usd",
+    "capacity_chairs",
+    "opened_date",
+)
 TIER_ORDER = ("premium", "standard")
 SCORE_SCALE = 10**6
 

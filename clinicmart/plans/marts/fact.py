@@ -34,7 +34,12 @@ def clean_appointments(appointments: DataFrame) -> DataFrame:
         "lead_time_bucket": lead_time_bucket(),
         "age_band": age_band(),
     }
-    return drop_identity(appointments).withColumnRenamed("no_show", "_answer").withColumns(repaired | derived).drop("_answer")
+    return (
+        drop_identity(appointments)
+        .withColumnRenamed("no_show", "_answer")
+        .withColumns(repaired | derived)
+        .drop("_answer")
+    )
 
 
 def drop_identity(appointments: DataFrame) -> DataFrame:

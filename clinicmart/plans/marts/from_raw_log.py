@@ -40,6 +40,9 @@ def run_raw_log_to_marts(
     raw = read_table(spark, input_folder, "appointments_raw")
     catalogs = read_catalogs(spark, input_folder)
 
+    def enrich() -> None:
+        write_table(enrich_log(raw, catalogs, seed), output_folder, "appointments_enriched", "parquet")
+
     def build_marts() -> None:
         enriched = read_back(spark, f"{output_folder}/appointments_enriched.parquet")
         readable, unreadable = split_by_readable_times(enriched)
@@ -47,7 +50,7 @@ def run_raw_log_to_marts(
         write_marts(readable, catalogs.clinics, catalogs.treatments, output_folder, as_of, file_format)
 
     progress.run("profile", lambda: write_reports(profile_reports(raw), output_folder))
-    progress.run("enrich", lambda: write_table(enrich_log(raw, catalogs, seed), output_folder, "appointments_enriched", "parquet"))
+    progress.run("enrich", enrich)
     progress.run("marts", build_marts)
 
     funnel = read_back(spark, f"{output_folder}/agg_monthly_funnel.{file_format}")

@@ -30,7 +30,8 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores against estimated cut points, which give equal patients equal scores."""
-    return rfm.segment_patients(read_table(spark, data_dir, "appointments"), rfm.approximate_quartiles).drop("rfm_score")
+    log = read_table(spark, data_dir, "appointments")
+    return rfm.segment_patients(log, rfm.approximate_quartiles).drop("rfm_score")
 
 
 def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,9 @@ def cohort_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the star schema, in one row."""
     log = read_table(spark, data_dir, "appointments")
-    return reports.summarize_marts(fact.clean_appointments(log), rfm.segment_patients(log), funnel.build_monthly_funnel(log))
+    return reports.summarize_marts(
+        fact.clean_appointments(log), rfm.segment_patients(log), funnel.build_monthly_funnel(log)
+    )
 
 
 def ltv_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,11 @@ def fit_scorer(totals: DataFrame, quartiles: Quartiles = exact_quartiles) -> Cal
     latest = F.lit(totals.agg(F.max("last_appointment").cast("string")).first()[0]).cast("timestamp_ntz")
     recency = elapsed_days("last_appointment", latest)
     quartile = quartiles(totals.where(filled("patient_id")).withColumn("recency_days", recency))
-    scores = {"r_score": 5 - quartile["recency_days"], "f_score": quartile["frequency"], "m_score": quartile["monetary"]}
+    scores = {
+        "r_score": 5 - quartile["recency_days"],
+        "f_score": quartile["frequency"],
+        "m_score": quartile["monetary"],
+    }
 
     def score(patients: DataFrame) -> DataFrame:
         return (

@@ -35,6 +35,7 @@ def respond_to_spend(reports: DataFrame, holdout_start: date, max_change: float
     """
     curves = checkpoint(fit_curves(_campaign_months(reports, month_number(holdout_start))))
     proposal = curves.join(split_budget(curves, max_change), "channel")
+    from_next_dollar = _new_patients(F.col("spend") + 1) - _new_patients(F.col("spend"))
     return proposal.select(
         "channel",
         "training_months",
@@ -43,7 +44,7 @@ def respond_to_spend(reports: DataFrame, holdout_start: date, max_change: float
         "holdout_r2",
         round_half_even("spend", 2).alias("current_spend"),
         _new_patients(F.col("spend")).alias("current_new_patients"),
-        ratio(F.lit(1), _new_patients(F.col("spend") + 1) - _new_patients(F.col("spend"))).alias("marginal_cost_per_patient"),
+        ratio(F.lit(1), from_next_dollar).alias("marginal_cost_per_patient"),
         round_half_even("proposed_spend", 2).alias("proposed_spend"),
         _new_patients(F.col("proposed_spend")).alias("proposed_new_patients"),
     )
@@ -56,7 +57,9 @@ def fit_curves(months: DataFrame) -> DataFrame:
     every candidate. A channel whose results do not rise with spend gets a flat curve.
     """
     usual = materialize(months.where(~F.col("held_out")).groupBy("channel").agg(F.avg("pressure_0").alias("usual")))
-    candidates = F.array(*(F.struct(F.lit(c).alias("carry_over"), F.lit(h).alias("scale")) for c, h in product(CARRY_OVERS, HALF_POINTS)))
+    candidates = F.array(
+        *(F.struct(F.lit(c).alias("carry_over"), F.lit(h).alias("scale")) for c, h in product(CARRY_OVERS, HALF_POINTS))
+    )
     lags = [(F.pow("carry_over", lag), F.col(f"pressure_{lag}")) for lag in range(CARRY_OVER_MONTHS + 1)]
     pressure = sum(weight * value for weight, value in lags) / sum(weight for weight, _ in lags)
     effect = F.coalesce(ratio(pressure, pressure + F.col("half_point")), F.lit(0.0))
@@ -68,7 +71,8 @@ def fit_curves(months: DataFrame) -> DataFrame:
     )
 
     held_out = F.col("held_out")
-    (x, y), (later_x, later_y) = ((F.when(side, F.col("effect")), F.when(side, F.col("yield"))) for side in (~held_out, held_out))
+    x, y = F.when(~held_out, F.col("effect")), F.when(~held_out, F.col("yield"))
+    later_x, later_y = F.when(held_out, F.col("effect")), F.when(held_out, F.col("yield"))
     lift = F.greatest(F.regr_slope(y, x), F.lit(0.0))
     floor = F.avg(y) - lift * F.avg(x)
 

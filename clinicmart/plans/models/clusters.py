@@ -27,8 +27,9 @@ def cluster_patients(visits: DataFrame, clusters: int = 4, seed: int = DEFAULT_S
         .agg(F.max("visit_date").alias("last_day"), F.count("*").alias("frequency"), sum_dollars().alias("monetary"))
     )
     axes = (-F.unix_date("last_day"), F.log1p("frequency"), F.log1p(F.greatest("monetary", F.lit(0))))
-    latest, *moments = totals.agg(F.max("last_day"), *(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments, strict=True)]
+    means, spreads = F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    latest, *moments = totals.agg(F.max("last_day"), means, spreads).first()
+    point = list(map(_standardize, axes, *moments))
 
     centres = _fit_centres(totals, point, clusters, seed)
     distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre, strict=True)) for centre in centres))
@@ -44,6 +45,10 @@ def cluster_patients(visits: DataFrame, clusters: int = 4, seed: int = DEFAULT_S
     )
 
 
+def _standardize(axis: Column, mean: float, spread: float) -> Column:
+    return (axis - mean) / spread if spread else F.lit(0.0)
+
+
 def _fit_centres(patients: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
     """The best centres of several k-means runs on a fine grid, each cell weighted by its patients.
 
@@ -55,5 +60,8 @@ def _fit_centres(patients: DataFrame, point: list[Column], clusters: int, seed:
     ).withColumn("features", array_to_vector("cell"))
     if len(few := cells.select("cell").take(clusters + 1)) <= clusters:
         return [row.cell for row in few] or [[0.0] * len(point)]
-    runs = (KMeans(k=clusters, weightCol="count", tol=0.005, maxIter=100, seed=seed + run).fit(cells) for run in range(RESTARTS))
+    runs = (
+        KMeans(k=clusters, weightCol="count", tol=0.005, maxIter=100, seed=seed + run).fit(cells)
+        for run in range(RESTARTS)
+    )
     return [centre.tolist() for centre in min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()]

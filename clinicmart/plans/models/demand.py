@@ -45,7 +45,12 @@ def forecast_demand(appointments: DataFrame, clinics: DataFrame, cutoff: date, m
         )
         for month in range(now, now + months)
     )
-    per_clinic = clinics.select("clinic_id").join(monthly, "clinic_id", "left").groupBy("clinic_id").agg(F.array(*lines).alias("lines"))
+    per_clinic = (
+        clinics.select("clinic_id")
+        .join(monthly, "clinic_id", "left")
+        .groupBy("clinic_id")
+        .agg(F.array(*lines).alias("lines"))
+    )
     return per_clinic.select("clinic_id", F.inline("lines"))
 
 

@@ -37,8 +37,13 @@ def run_no_show_model(appointments: DataFrame, cutoff: date, folder: str) -> Job
 
 def train_no_show_model(appointments: DataFrame, cutoff: date, folder: str) -> None:
     """Learn from the clearly answered appointments before the cut-off; save coefficients and patient records."""
-    past = appointments.withColumn("label", _label()).where((F.col("appointment_day") < midnight(cutoff)) & filled("label"))
-    records = past.where(filled("patient_id")).groupBy("patient_id").agg(F.count("*").alias("booked"), F.sum("label").alias("missed"))
+    labelled = appointments.withColumn("label", _label()).where(filled("label"))
+    past = labelled.where(F.col("appointment_day") < midnight(cutoff))
+    records = (
+        past.where(filled("patient_id"))
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("booked"), F.sum("label").alias("missed"))
+    )
     records = write_table(records, folder, "patient_records", "parquet")
 
     # A training row must not see its own outcome in its patient's record.

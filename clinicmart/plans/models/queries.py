@@ -24,7 +24,8 @@ def patient_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's chance of coming back within half a year, and in how many of its months."""
     visits, patients = read_tables(spark, data_dir, "visits", "patients")
     folder = scratch_folder(spark, "return-model")
-    return returns.run_return_model(visits, patients, HOLDOUT_START, HOLDOUT_MONTHS, folder).tables["return_predictions"]
+    result = returns.run_return_model(visits, patients, HOLDOUT_START, HOLDOUT_MONTHS, folder)
+    return result.tables["return_predictions"]
 
 
 def next_treatment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,20 @@ def run_recommender(visits: DataFrame, treatments: DataFrame, cutoff: date, fold
         visits.withColumn("item", F.array_position(catalogue, F.col("treatment_id")).cast("int") - 1)
         .where(filled("patient_id", "visit_date") & (F.col("item") >= 0))
         .groupBy("patient_id")
-        .agg(*(F.collect_set(F.when(side, F.col("item"))).alias(name) for name, side in (("had", earlier), ("later", ~earlier))))
+        .agg(
+            F.collect_set(F.when(earlier, F.col("item"))).alias("had"),
+            F.collect_set(F.when(~earlier, F.col("item"))).alias("later"),
+        )
         .where(F.size("had") > 0)
     )
     together = _patients_per_pair(baskets, len(ids))
     by_popularity = np.argsort(-np.diag(together), kind="stable").tolist()
     picks = materialize(
         _with_picks(baskets, _item_weights(together), top).withColumns(
-            {"popular": F.slice(F.array_except(literal_array(by_popularity, "int"), "had"), 1, top), "new": F.array_except("later", "had")}
+            {
+                "popular": F.slice(F.array_except(literal_array(by_popularity, "int"), "had"), 1, top),
+                "new": F.array_except("later", "had"),
+            }
         )
     )
 
@@ -70,7 +76,13 @@ def _patients_per_pair(baskets: DataFrame, size: int) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "patients": total.flat[cells]})
 
-    sums = baskets.select("had").mapInPandas(count, "cell bigint, patients double").groupBy("cell").sum("patients").toArrow()
+    sums = (
+        baskets.select("had")
+        .mapInPandas(count, "cell bigint, patients double")
+        .groupBy("cell")
+        .sum("patients")
+        .toArrow()
+    )
     together = np.zeros((size, size))
     together.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     return together

@@ -26,7 +26,9 @@ MAX_VISITS = 100
 
 def run_return_model(visits: DataFrame, patients: DataFrame, cutoff: date, months: int, folder: str) -> JobResult:
     """Write the predictions and their quality on the months from the cut-off on."""
-    predictions = write_table(predict_returns(visits, patients, cutoff, months), folder, "return_predictions", "parquet")
+    predictions = write_table(
+        predict_returns(visits, patients, cutoff, months), folder, "return_predictions", "parquet"
+    )
     squared_error = F.avg((F.col("expected_months") - F.col("active_months")) ** 2)
     quality = side_by_side(
         ranking_quality(predictions, "return_probability", F.col("active_months") > 0),

@@ -13,8 +13,9 @@ from clinicmart.sources.schemas import ROW_ORDER
 def clinic_periods(appointments: DataFrame) -> DataFrame:
     """A versioned patient dimension: one row per unbroken run of appointments at one clinic."""
     columns = ("patient_id", "clinic_id", "appointment_day")
+    rows = appointments.where(filled(*columns)).select(*columns, ROW_ORDER)
     run_starts = (
-        OrderedRows.of(appointments.where(filled(*columns)).select(*columns, ROW_ORDER), ["patient_id"], ["appointment_day", ROW_ORDER])
+        OrderedRows.of(rows, ["patient_id"], ["appointment_day", ROW_ORDER])
         .add(place=row_number(), n_rows=group_sum(F.lit(1)), before=previous("clinic_id"))
         .where(~F.col("clinic_id").eqNullSafe(F.col("before.clinic_id")))
         .add(version_no=row_number(), next_run=following("appointment_day", "place"))

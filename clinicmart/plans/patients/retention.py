@@ -18,7 +18,9 @@ _FLOWS = ("new_patients", "retained", "reactivated", "lapsed")
 def patient_flow(visits: DataFrame) -> DataFrame:
     """Each clinic's monthly patients as new, retained or reactivated, and those of last month who stayed away."""
     month = F.col("value")
-    arrival = first_match([(~filled("before"), "new_patients"), (F.col("before") == month - 1, "retained")], "reactivated")
+    arrival = first_match(
+        [(~filled("before"), "new_patients"), (F.col("before") == month - 1, "retained")], "reactivated"
+    )
     departure = F.when(~F.col("after").eqNullSafe(month + 1), "lapsed")
     flows = (
         visits.where(filled("patient_id", "clinic_id", "visit_date"))

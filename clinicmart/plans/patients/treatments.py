@@ -20,17 +20,24 @@ MAX_TREATMENTS = 2000
 
 def catalogue_ids(treatments: DataFrame) -> list[str]:
     """The sorted ids of the treatment catalogue, for models with one parameter per two treatments."""
-    return sorted(row.treatment_id for row in collect_parameters(treatments.select("treatment_id"), "treatments", MAX_TREATMENTS))
+    return sorted(
+        row.treatment_id for row in collect_parameters(treatments.select("treatment_id"), "treatments", MAX_TREATMENTS)
+    )
 
 
 def treatment_steps(visits: DataFrame, treatments: DataFrame, within: Sequence[str], attribute: str) -> DataFrame:
-    """One row per two neighbouring visits of a group: the catalogue ``attribute`` as ``source`` and ``target``, and ``gap_days``."""
+    """Each two neighbouring visits of a group: their ``attribute`` as ``source`` and ``target``, and ``gap_days``."""
     catalogue = treatments.select("treatment_id", F.col(attribute).alias("target"))
     known = visits.where(filled(*within, "visit_date")).join(broadcast_if_small(catalogue), "treatment_id")
-    ordered = OrderedRows.of(distinct_visits(known, *within, "visit_date", "target"), within, ["visit_date", "visit_id"])
+    ordered = OrderedRows.of(
+        distinct_visits(known, *within, "visit_date", "target"), within, ["visit_date", "visit_id"]
+    )
     steps = ordered.add(before=previous("target", "visit_date")).rows().where(filled("before"))
     return steps.select(
-        *within, F.col("before.target").alias("source"), "target", F.datediff("visit_date", "before.visit_date").alias("gap_days")
+        *within,
+        F.col("before.target").alias("source"),
+        "target",
+        F.datediff("visit_date", "before.visit_date").alias("gap_days"),
     )
 
 
@@ -76,10 +83,19 @@ def settled_mix(visits: DataFrame, treatments: DataFrame) -> DataFrame:
         chances = (counts + 1 / size) / (steps_from[:, None] + 1)
         shares = np.linalg.solve((np.eye(size) - chances + 1).T, np.ones(size))
         return pd.DataFrame(
-            {"clinic_id": moves["clinic_id"].iloc[0], "treatment_id": ids, "steps_from": steps_from, "long_run_share": shares}
+            {
+                "clinic_id": moves["clinic_id"].iloc[0],
+                "treatment_id": ids,
+                "steps_from": steps_from,
+                "long_run_share": shares,
+            }
         )
 
-    moves = treatment_steps(visits, treatments, ["patient_id", "clinic_id"], "treatment_id").groupBy("clinic_id", "source", "target").count()
+    moves = (
+        treatment_steps(visits, treatments, ["patient_id", "clinic_id"], "treatment_id")
+        .groupBy("clinic_id", "source", "target")
+        .count()
+    )
     return moves.groupBy("clinic_id").applyInPandas(
         solve, "clinic_id string, treatment_id string, steps_from bigint, long_run_share double"
     )
@@ -92,7 +108,10 @@ def frequent_bundles(visits: DataFrame, one_in: int = 200, min_patients: int = 5
     FP-growth finds the sets without listing the subsets of any basket.
     """
     baskets = materialize(
-        visits.where(filled("patient_id", "treatment_id")).groupBy("patient_id").agg(F.collect_set("treatment_id").alias("items")).select("items")
+        visits.where(filled("patient_id", "treatment_id"))
+        .groupBy("patient_id")
+        .agg(F.collect_set("treatment_id").alias("items"))
+        .select("items")
     )
     n_baskets = baskets.count()
     threshold = max(min_patients, -(-n_baskets // one_in))
@@ -100,8 +119,12 @@ def frequent_bundles(visits: DataFrame, one_in: int = 200, min_patients: int = 5
     support = (threshold - 0.5) / max(n_baskets, threshold)
     itemsets = materialize(FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= threshold))
 
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("takers"))
-    members = itemsets.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), "freq", F.explode("items").alias("item"))
+    singles = itemsets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("item"), F.col("freq").alias("takers")
+    )
+    members = itemsets.where(F.size("items") > 1).select(
+        F.sort_array("items").alias("items"), "freq", F.explode("items").alias("item")
+    )
     return (
         members.join(broadcast_if_small(singles), "item")
         .groupBy("items", "freq")

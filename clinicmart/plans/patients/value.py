@@ -18,9 +18,8 @@ def rank_by_revenue(visits: DataFrame) -> DataFrame:
     """All patients from the highest lifetime revenue down, with the running total and its share."""
     paid = distinct_visits(visits.where(filled("patient_id")), "patient_id", "revenue_usd")
     totals = materialize(paid.groupBy("patient_id").agg(F.sum(cents()).alias("cents")))
-    ranked = OrderedRows.of(totals.withColumn("highest_first", -F.col("cents")), [], ["highest_first", "patient_id"]).add(
-        revenue_rank=row_number(), so_far=running_sum("cents"), total=group_sum("cents")
-    )
+    in_order = OrderedRows.of(totals.withColumn("highest_first", -F.col("cents")), [], ["highest_first", "patient_id"])
+    ranked = in_order.add(revenue_rank=row_number(), so_far=running_sum("cents"), total=group_sum("cents"))
     return ranked.rows().select(
         "patient_id",
         dollars("cents").alias("revenue"),
@@ -36,9 +35,10 @@ def value_curves(patients: DataFrame, visits: DataFrame, horizon: date) -> DataF
     members = patients.where(filled("first_visit_date", "acquisition_channel")).select(
         "patient_id", month_of("first_visit_date").alias("cohort"), "acquisition_channel"
     )
+    dated = visits.where(filled("patient_id", "visit_date")).withColumn("month", month_of("visit_date"))
     # Totalling per patient and month first leaves a shared account with one row a month to join.
     patient_months = (
-        distinct_visits(visits.where(filled("patient_id", "visit_date")), "patient_id", month_of("visit_date").alias("month"), "revenue_usd")
+        distinct_visits(dated, "patient_id", "month", "revenue_usd")
         .groupBy("patient_id", "month")
         .agg(F.sum(cents()).alias("cents"))
     )

@@ -37,7 +37,8 @@ def audit_relation(table: DataFrame, dimension: DataFrame, key: str) -> DataFram
 
     Both sides are counted per key in one aggregation, so there is no join for a hot key to skew.
     """
-    sides = table.select(key, F.lit(True).alias("refers")).unionByName(dimension.select(key, F.lit(False).alias("refers")))
+    uses = table.select(key, F.lit(True).alias("refers"))
+    sides = uses.unionByName(dimension.select(key, F.lit(False).alias("refers")))
     keys = sides.groupBy(key).agg(F.count_if("refers").alias("uses"), F.count_if(~F.col("refers")).alias("entries"))
     is_orphan = filled(key) & (F.col("entries") == 0)
     return keys.agg(

@@ -28,7 +28,11 @@ def reconcile(log: DataFrame, fact: DataFrame, patients: DataFrame, funnel: Data
         "dim_patients": (patients, _totals(F.col("total_appointments"), F.col("attended_visits"), "lifetime_revenue")),
         "agg_monthly_funnel": (funnel, _totals(F.col("total_leads"), F.col("attended"), "total_revenue")),
     }
-    left_out = {"fact_appointments": F.lit(False), "dim_patients": ~filled("patient_id"), "agg_monthly_funnel": ~in_funnel()}
+    left_out = {
+        "fact_appointments": F.lit(False),
+        "dim_patients": ~filled("patient_id"),
+        "agg_monthly_funnel": ~in_funnel(),
+    }
 
     def log_totals(where: Column | None = None) -> Column:
         return _totals(as_flag(filled("appointment_id")), as_flag(is_attended()), "revenue_usd", where)

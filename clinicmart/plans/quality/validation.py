@@ -37,7 +37,11 @@ def with_broken_rules(appointments: DataFrame) -> DataFrame:
         .drop("_deliveries")
     )
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in _rules().items())))
-    return lookup(appointments, repeated, ["appointment_id"], [ROW_ORDER]).withColumn("broken_rules", broken).drop("_first_delivery")
+    return (
+        lookup(appointments, repeated, ["appointment_id"], [ROW_ORDER])
+        .withColumn("broken_rules", broken)
+        .drop("_first_delivery")
+    )
 
 
 def validate(appointments: DataFrame, output_folder: str) -> JobResult:
@@ -55,7 +59,9 @@ def validate(appointments: DataFrame, output_folder: str) -> JobResult:
     if n_clean + n_quarantined != n_input:
         raise ReconciliationError(f"{n_clean} clean and {n_quarantined} quarantined rows from an input of {n_input}")
     rule_counts = rule_breaches(quarantine).groupBy("rule").agg(F.count("*").alias("n_rows"))
-    return JobResult({"clean": clean, "quarantine": quarantine}, write_reports({"broken_rules": rule_counts}, output_folder))
+    return JobResult(
+        {"clean": clean, "quarantine": quarantine}, write_reports({"broken_rules": rule_counts}, output_folder)
+    )
 
 
 def rule_breaches(checked: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def resolve_persons(patients: DataFrame) -> DataFrame:
         F.when(F.col("email").contains("@"), F.array("email")),
         F.when(filled(*identity), F.array(*(F.col(name).cast("string") for name in identity))),
     )
-    roots = connected_components(link_by_key(cleaned.select(F.col("patient_id").alias("node"), F.explode(keys).alias("key"))))
+    members = cleaned.select(F.col("patient_id").alias("node"), F.explode(keys).alias("key"))
+    roots = connected_components(link_by_key(members))
 
     registrations = materialize(
         patients.join(roots, F.col("patient_id") == F.col("node"), "left").select(

@@ -31,7 +31,9 @@ def break_down_network(visits: DataFrame, patients: DataFrame) -> DataFrame:
 
     def count(rows: DataFrame, column: str, breakdown: str, *order: Column) -> DataFrame:
         counts = rows.where(filled(column)).groupBy(F.col(column).alias("label")).agg(F.count("*").alias("n_rows"))
-        return counts.select(F.lit(breakdown).alias("breakdown"), "*", report_position(*order, "label").alias("sort_pos"))
+        return counts.select(
+            F.lit(breakdown).alias("breakdown"), "*", report_position(*order, "label").alias("sort_pos")
+        )
 
     return count(visits, "clinic_id", "visits_per_clinic").unionByName(
         count(patients, "acquisition_channel", "patients_per_channel", F.desc("n_rows"))

@@ -11,12 +11,16 @@ from clinicmart.operators.ordering import OrderedRows, group_sum, row_number
 STRATA = ("clinic_id", "acquisition_channel")
 
 
-def mark_sample(patients: DataFrame, one_in: int = 10, strata: Sequence[str] = STRATA, seed: int = DEFAULT_SEED) -> DataFrame:
+def mark_sample(
+    patients: DataFrame, one_in: int = 10, strata: Sequence[str] = STRATA, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Every patient with ``in_sample``, true for exactly ``ceil(stratum_size / one_in)`` of each stratum.
 
     The patients with the lowest repeatable draws are taken. Null is a stratum value of its own.
     """
     drawn = patients.select("patient_id", *strata, ticket("patient_id", "sample", seed).alias("draw"))
-    ranked = OrderedRows.of(drawn, strata, ["draw", "patient_id"]).add(place=row_number(), stratum_size=group_sum(F.lit(1)))
+    ranked = OrderedRows.of(drawn, strata, ["draw", "patient_id"]).add(
+        place=row_number(), stratum_size=group_sum(F.lit(1))
+    )
     in_sample = (F.col("place") - 1) * one_in < F.col("stratum_size")
     return ranked.rows().select("patient_id", *strata, "stratum_size", in_sample.alias("in_sample"))

@@ -62,7 +62,8 @@ def plan_adherence(care_plans: DataFrame, visits: DataFrame, horizon: date, tole
     due_day = F.unix_date("planned_date")
     due = planned_visits(care_plans.where(F.col("start_date") <= horizon), horizon)
     due = materialize(due.withColumn("span", F.floor(due_day / SPAN_DAYS)))
-    kept = F.arrays_overlap("visit_days", F.sequence(due_day - tolerance_days, due_day + tolerance_days)).eqNullSafe(True)
+    near_days = F.sequence(due_day - tolerance_days, due_day + tolerance_days)
+    kept = F.arrays_overlap("visit_days", near_days).eqNullSafe(True)
     return (
         lookup(due, visit_days, keys, ["plan_id", "visit_no"])
         .groupBy("plan_id")

@@ -21,8 +21,9 @@ def widen_visits(visits: DataFrame, clinics: DataFrame, treatments: DataFrame, p
     registered = patients.select("patient_id", "acquisition_channel", F.col("clinic_id").alias("home_clinic_id"))
     places = clinics.select("clinic_id", "clinic_name", F.col("tier").alias("clinic_tier"), "city", "state")
     services = treatments.select("treatment_id", "treatment_name", "category", "base_price")
+    once = distinct_visits(visits, "patient_id", "clinic_id", "treatment_id")
     return (
-        lookup(distinct_visits(visits, "patient_id", "clinic_id", "treatment_id"), registered, ["patient_id"], ["visit_id"])
+        lookup(once, registered, ["patient_id"], ["visit_id"])
         .join(broadcast_if_small(places), "clinic_id", "left")
         .join(broadcast_if_small(services), "treatment_id", "left")
         .select(

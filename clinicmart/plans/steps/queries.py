@@ -31,8 +31,17 @@ def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in clinics, each with the number of the raw log's patients that it would be given."""
     network = catalogs.preset_catalogs(spark)
-    patients = read_table(spark, data_dir, "appointments_raw").where(filled("patient_id")).select("patient_id").distinct()
-    given = assignments.with_clinic(patients, network.choice_weights).groupBy("clinic_id").agg(F.count("*").alias("patients"))
+    patients = (
+        read_table(spark, data_dir, "appointments_raw")
+        .where(filled("patient_id"))
+        .select("patient_id")
+        .distinct()
+    )
+    given = (
+        assignments.with_clinic(patients, network.choice_weights)
+        .groupBy("clinic_id")
+        .agg(F.count("*").alias("patients"))
+    )
     return network.clinics.select("clinic_id", "tier").join(given, "clinic_id", "left").fillna(0)
 
 
@@ -48,7 +57,9 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's no-show answer and first-visit tick as 0 or 1."""
     missed = cleaning.is_no_show()
-    return _per_row(spark, data_dir, no_show=cleaning.as_flag(missed), is_first_visit=cleaning.as_flag("is_first_visit"))
+    return _per_row(
+        spark, data_dir, no_show=cleaning.as_flag(missed), is_first_visit=cleaning.as_flag("is_first_visit")
+    )
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +75,9 @@ def clamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log with the load date that it lacks, as nulls and with a warning."""
-    return columns.add_missing_columns(read_table(spark, data_dir, "appointments_raw"), {"loaded_on": "date"}, "the raw log")
+    return columns.add_missing_columns(
+        read_table(spark, data_dir, "appointments_raw"), {"loaded_on": "date"}, "the raw log"
+    )
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +95,10 @@ def mask_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's revenue and score, with no fee and no score on a no-show."""
     revenue, score = cleaning.nan_to_null("revenue_usd"), cleaning.nan_to_null("satisfaction_score")
     return _per_row(
-        spark, data_dir, revenue_usd=cleaning.unless_no_show(revenue, 0.0), satisfaction_score=cleaning.unless_no_show(score)
+        spark,
+        data_dir,
+        revenue_usd=cleaning.unless_no_show(revenue, 0.0),
+        satisfaction_score=cleaning.unless_no_show(score),
     )
 
 
@@ -166,7 +182,9 @@ def years_open(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's appointment month, and how many months later the row was loaded."""
     month = dates.month_of("appointment_day")
-    return _per_row(spark, data_dir, yearmonth=dates.month_label(month), months_to_load=dates.month_of("loaded_on") - month)
+    return _per_row(
+        spark, data_dir, yearmonth=dates.month_label(month), months_to_load=dates.month_of("loaded_on") - month
+    )
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,12 +265,16 @@ def recency_tenure_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's rows, rows with an appointment id, and revenue."""
-    return _per_patient(spark, data_dir, n_rows=F.count("*"), appointments=F.count("appointment_id"), revenue=amounts.sum_dollars())
+    return _per_patient(
+        spark, data_dir, n_rows=F.count("*"), appointments=F.count("appointment_id"), revenue=amounts.sum_dollars()
+    )
 
 
 def conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's attended and missed appointments."""
-    return _per_patient(spark, data_dir, attended=F.count_if(cleaning.is_attended()), no_shows=F.count_if(cleaning.is_no_show()))
+    return _per_patient(
+        spark, data_dir, attended=F.count_if(cleaning.is_attended()), no_shows=F.count_if(cleaning.is_no_show())
+    )
 
 
 def conditional_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +289,9 @@ def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percent_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's show-up rate in percent."""
-    return _per_patient(spark, data_dir, show_up_rate_pct=amounts.percent_rate(F.count_if(cleaning.is_attended()), F.count("*")))
+    return _per_patient(
+        spark, data_dir, show_up_rate_pct=amounts.percent_rate(F.count_if(cleaning.is_attended()), F.count("*"))
+    )
 
 
 def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +304,9 @@ def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each spelling of the no-show answer, gender and tier occurs in the log."""
-    return grouping.label_distribution(read_table(spark, data_dir, "appointments"), ["no_show", "gender", "clinic_tier"])
+    return grouping.label_distribution(
+        read_table(spark, data_dir, "appointments"), ["no_show", "gender", "clinic_tier"]
+    )
 
 
 def global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,8 +329,12 @@ def multi_key_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per recorded tier and clinic, premium first and standard second."""
-    counts = read_table(spark, data_dir, "appointments").groupBy("clinic_tier", "clinic_id").agg(F.count("*").alias("n_rows"))
-    order = bands.priority("clinic_tier", dimensions.TIER_ORDER), F.asc_nulls_last("clinic_id"), F.asc_nulls_last("clinic_tier")
+    counts = (
+        read_table(spark, data_dir, "appointments")
+        .groupBy("clinic_tier", "clinic_id")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    order = bands.priority("clinic_tier", dimensions.TIER_ORDER), *map(F.asc_nulls_last, ("clinic_id", "clinic_tier"))
     return counts.withColumn("sort_pos", grouping.report_position(*order))
 
 

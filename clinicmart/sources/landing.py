@@ -68,7 +68,9 @@ class Delivery:
         bodies = bodies.where(is_csv_name())
         split = bodies.select("file_id", _split_records(_without_mark(F.col("body"))).alias("all_records"))
         numbers = number_range(0, F.floor((F.size("all_records") - 2) / RECORDS_PER_BLOCK).cast("int"))
-        pieces = F.transform(numbers, lambda block: F.slice("all_records", 2 + block * RECORDS_PER_BLOCK, RECORDS_PER_BLOCK))
+        pieces = F.transform(
+            numbers, lambda block: F.slice("all_records", 2 + block * RECORDS_PER_BLOCK, RECORDS_PER_BLOCK)
+        )
         blocks = split.withColumn("header", _header_names(F.get("all_records", 0))).select(
             "file_id", "header", F.posexplode(pieces).alias("block", "records")
         )
@@ -160,7 +162,9 @@ class Delivery:
                 taken.add(name.lower())
                 columns[header] = name
 
-        places = F.transform(literal_array(list(columns), "string"), lambda header: F.array_position("header", header) - 1)
+        places = F.transform(
+            literal_array(list(columns), "string"), lambda header: F.array_position("header", header) - 1
+        )
         fields = (
             F.nullif(F.get("cells", F.get("places", index).cast("int")), F.lit("")).alias(name)
             for index, name in enumerate(columns.values())

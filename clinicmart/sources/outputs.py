@@ -7,6 +7,7 @@ damages what readers see. The table that it replaces is kept in ``_previous`` fo
 import json
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -60,8 +61,8 @@ def write_table(
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> Tables:
     """Write several tables at once and return them as read back."""
-    spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, {name: partial(write_table, table, folder, name, file_format) for name, table in tables.items()})
+    writes = {name: partial(write_table, table, folder, name, file_format) for name, table in tables.items()}
+    return run_together(next(iter(tables.values())).sparkSession, writes)
 
 
 def write_reports(reports: Mapping[str, DataFrame], output_folder: str) -> Tables:
@@ -71,8 +72,9 @@ def write_reports(reports: Mapping[str, DataFrame], output_folder: str) -> Table
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]) -> Tables:
     """Submit independent jobs side by side, so that the tail of one does not leave the cluster idle."""
+    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {name: pool.submit(copy_context().run, in_thread(job)) for name, job in jobs.items()}
     return {name: job.result() for name, job in running.items()}
 
 
@@ -94,7 +96,8 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 def table_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row and column count of each table."""
-    return reduce(DataFrame.unionByName, (manifest_line(name, rows, len(rows.columns)) for name, rows in tables.items()))
+    lines = (manifest_line(name, rows, len(rows.columns)) for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, lines)
 
 
 def manifest_line(name: str, rows: DataFrame, n_columns: int) -> DataFrame:

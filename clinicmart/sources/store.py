@@ -82,10 +82,11 @@ class StoreState:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without touching those it has, and return them as read back."""
-        folder = f"{table}/{uuid4().hex}"
-        rows.write.parquet(f"{self._store.folder}/{folder}")
-        self._record(table, rows, {**self.parts(table), folder: folder})
-        return self.read(table, [folder])
+        return self._write_whole(table, rows, kept=self.parts(table))
+
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a whole table, as suits one whose keys are touched at random. Returns it as read back."""
+        return self._write_whole(table, rows, kept={})
 
     def merge(
         self, table: str, changes: DataFrame, part: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -104,20 +105,22 @@ class StoreState:
         folder = f"{table}/{uuid4().hex}"
         path = f"{self._store.folder}/{folder}"
         rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-        prefix = f"{_PART}="
-        written = {n.removeprefix(prefix): f"{folder}/{n}" for n in self._store.files.names(path) if n.startswith(prefix)}
+        names = (name for name in self._store.files.names(path) if name.startswith(_PART))
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         replaced = set(touched)
-        self._record(table, rows, {k: v for k, v in self.parts(table).items() if k not in replaced} | written)
+        kept = {name: place for name, place in self.parts(table).items() if name not in replaced}
+        self._record(table, rows, kept | written)
+
+    def _write_whole(self, table: str, rows: DataFrame, kept: dict[str, str]) -> DataFrame:
+        folder = f"{table}/{uuid4().hex}"
+        rows.write.parquet(f"{self._store.folder}/{folder}")
+        self._record(table, rows, {**kept, folder: folder})
+        return self.read(table, [folder])
 
     def _record(self, table: str, rows: DataFrame, parts: dict[str, str]) -> None:
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
 
-def hash_part(key: str, parts: int) -> Column:
-    """The part of a key that says nothing about when it is used, such as a patient id."""
-    return F.pmod(F.xxhash64(key), F.lit(parts))
-
-
 def range_part(key: str, width: int) -> Column:
     """The part of a key that is issued in sequence, so that a load touches only its recent ranges."""
     return F.pmod(F.floor(F.col(key) / width), F.lit(MAX_RANGE_PARTS))
@@ -125,4 +128,5 @@ def range_part(key: str, width: int) -> Column:
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The names of the parts that the rows fall in."""
-    return [name for (name,) in collect_parameters(rows.select(part.cast("string")).distinct(), "parts of a stored table")]
+    names = rows.select(part.cast("string")).distinct()
+    return [name for (name,) in collect_parameters(names, "parts of a stored table")]

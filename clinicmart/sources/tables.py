@@ -1,4 +1,4 @@
-"""Reading input tables. A table ``name`` in a folder is ``name.parquet`` or ``name.csv``, a file or a folder of parts."""
+"""Reading input tables. A table ``name`` is ``name.parquet`` or ``name.csv``, a file or a folder of parts."""
 
 from collections.abc import Mapping, Sequence
 
@@ -59,7 +59,7 @@ def read_path(
     scan = spark.read.parquet(path) if is_parquet else spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False)
     needs_order = ROW_ORDER in types and ROW_ORDER not in trim_headers(scan).columns
 
-    if not is_parquet and estimated_bytes(scan) > max_unsplit_bytes and _has_larger_file(spark, path, max_unsplit_bytes):
+    if not is_parquet and _has_larger_file(scan, path, max_unsplit_bytes):
         scan = _scan_in_pieces(spark, path, max_unsplit_bytes)
     elif needs_order:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
@@ -90,8 +90,10 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+def _has_larger_file(scan: DataFrame, path: str, size: int) -> bool:
+    if estimated_bytes(scan) <= size:
+        return False
+    return not scan.sparkSession.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
 
 
 def _scan_in_pieces(spark: SparkSession, path: str, max_unsplit_bytes: int) -> DataFrame:

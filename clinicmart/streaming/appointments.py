@@ -17,7 +17,9 @@ DAILY_ATTENDANCE = "daily_attendance"
 _DAY = ["clinic_id", "appt_date"]
 
 
-def start_fact_append(appointments: DataFrame, clinics: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_fact_append(
+    appointments: DataFrame, clinics: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each appointment to a fact table stored by month, cleaned exactly as the batch build does."""
     return start_appending(build_fact_appointments(appointments, clinics), folder, ["appt_yearmonth"], interval)
 
@@ -42,4 +44,6 @@ def start_daily_attendance(appointments: DataFrame, store: TableStore, interval:
 
 
 def _upsert_days(state: StoreState, days: DataFrame) -> None:
-    state.merge(DAILY_ATTENDANCE, days, F.year("appt_date"), lambda old, new: old.join(new, _DAY, "left_anti").unionByName(new))
+    state.merge(
+        DAILY_ATTENDANCE, days, F.year("appt_date"), lambda old, new: old.join(new, _DAY, "left_anti").unionByName(new)
+    )

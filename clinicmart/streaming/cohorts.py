@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.functions.base import filled
-from clinicmart.functions.dates import month_label, month_of, year_of_month
+from clinicmart.functions.dates import month_label, month_of
 from clinicmart.sources.scratch import materialize
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
@@ -16,7 +16,7 @@ PATIENT_MONTHS = "patient_months"
 
 def start_cohort_activity(visits: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Bring the stored cohort table up to date after each batch."""
-    months = visits.where(filled("patient_id", "visit_date")).select("patient_id", month_of("visit_date").alias("month"))
+    months = visits.select("patient_id", month_of("visit_date").alias("month")).where(filled("patient_id", "month"))
     return start_updating(months, store, add_activity, interval)
 
 
@@ -42,7 +42,7 @@ def add_activity(state: StoreState, batch: DataFrame) -> None:
         F.explode("months").alias("month"),
         F.when(F.col("side") == "new", 1).otherwise(-1).alias("active_patients"),
     )
-    state.merge(CELLS, _add_up(moves), year_of_month("cohort"), lambda cells, deltas: _add_up(cells.unionByName(deltas)))
+    state.overwrite(CELLS, _add_up(state.read(CELLS, like=moves).unionByName(moves)))
 
 
 def read_cohort_activity(store: TableStore) -> DataFrame:

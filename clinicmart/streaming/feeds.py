@@ -13,7 +13,9 @@ from clinicmart.sources.scratch import scratch_folder
 _DELIVERY = "delivery"
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive under a folder, as a stream.
 
     A batch is everything that has arrived since the last one, or at most about ``max_batch_bytes``.
@@ -43,6 +45,9 @@ class ReplayedTable:
         names = (name for name in self._files.names(f"{self._folder}/waiting") if name.startswith(_DELIVERY))
         self.waiting = sorted(names, key=lambda name: int(name.partition("=")[2]))
         self._files.make_folder(f"{self._folder}/feed")
+        if not self.waiting:
+            # An empty table is still delivered, so that the job runs a batch and creates its output.
+            table.write.parquet(f"{self._folder}/feed/empty")
         self.stream = read_feed(spark, f"{self._folder}/feed", table.schema)
 
     def deliver_next(self) -> None:

@@ -12,11 +12,10 @@ from clinicmart.functions.cleaning import as_flag, is_no_show
 from clinicmart.operators.grouping import latest_versions
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.ordering import OrderedRows, last_known, row_number, running_sum
-from clinicmart.plans.incremental.patients import PATIENT_PARTS
 from clinicmart.sources.literals import literal_table
 from clinicmart.sources.schemas import ROW_ORDER
 from clinicmart.sources.scratch import materialize
-from clinicmart.sources.store import StoreState, TableStore, hash_part
+from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 
 FLAGGED_ROWS = "flagged_rows"
@@ -63,9 +62,4 @@ def flag_batch(state: StoreState, batch: DataFrame) -> None:
         (F.col("prior_no_shows") + as_flag(F.col("no_show_streak") > 0)).alias("no_shows"),
         F.col("no_show_streak").alias("streak"),
     )
-    state.merge(
-        HISTORY,
-        latest_versions(so_far, "patient_id"),
-        hash_part("patient_id", PATIENT_PARTS),
-        lambda old, new: latest_versions(old.unionByName(new), "patient_id"),
-    )
+    state.overwrite(HISTORY, latest_versions(history.unionByName(so_far), "patient_id"))

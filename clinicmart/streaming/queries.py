@@ -4,14 +4,17 @@ Each table is replayed in several deliveries, with the job stopped and resumed b
 new output in a scratch folder. What is returned is that output as read back.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.periods import LOAD_CUTS
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.sources.schemas import ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.store import TableStore
-from clinicmart.sources.tables import read_table
+from clinicmart.sources.tables import read_table, read_tables
 from clinicmart.streaming import appointments, cohorts, first_visits, sessions, visits
 from clinicmart.streaming.feeds import ReplayedTable, by_ranges, in_turn, replay
 from clinicmart.streaming.sinks import read_appended
@@ -21,69 +24,66 @@ DELIVERIES = 3
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of a fact table that was appended to load by load."""
-    log, clinics, folder = _nightly_loads(spark, data_dir), read_table(spark, data_dir, "clinics"), scratch_folder(spark, "fact")
-    replay(lambda: appointments.start_fact_append(log.stream, clinics, folder), log)
-    return read_appended(spark, folder).select(
-        ROW_ORDER,
-        "patient_id",
-        "clinic_id",
-        "appt_date",
-        "appt_yearmonth",
-        "no_show",
-        "is_first_visit",
-        "revenue_usd",
-        "monthly_rent_usd",
-    )
+    log, clinics = read_tables(spark, data_dir, "appointments", "clinics")
+    fact = _appended(lambda feed, folder: appointments.start_fact_append(feed, clinics, folder), _nightly(log))
+    keys = (ROW_ORDER, "patient_id", "clinic_id", "appt_date", "appt_yearmonth")
+    return fact.select(*keys, "no_show", "is_first_visit", "revenue_usd", "monthly_rent_usd")
 
 
 def stream_daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily appointments, no-shows and revenue per clinic, corrected for late rows."""
-    log, store = _nightly_loads(spark, data_dir), TableStore(spark, scratch_folder(spark, "attendance"))
-    replay(lambda: appointments.start_daily_attendance(log.stream, store), log)
-    return store.read(appointments.DAILY_ATTENDANCE)
+    columns = ("loaded_on", "clinic_id", "appointment_day", "no_show", "is_first_visit", "revenue_usd")
+    log = read_table(spark, data_dir, "appointments").select(*columns)
+    return _updated(appointments.start_daily_attendance, _nightly(log)).read(appointments.DAILY_ATTENDANCE)
 
 
 def stream_booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's bookings grouped into sittings."""
-    log, store = _nightly_loads(spark, data_dir), TableStore(spark, scratch_folder(spark, "sessions"))
-    replay(lambda: sessions.start_booking_sessions(log.stream, store), log)
-    return store.read(sessions.SESSIONS)
+    log = read_table(spark, data_dir, "appointments").select("loaded_on", "patient_id", *TIME_COLUMNS)
+    return _updated(sessions.start_booking_sessions, _nightly(log)).read(sessions.SESSIONS)
 
 
 def stream_first_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its visit number and its patient's no-show history."""
-    raw, store = read_table(spark, data_dir, "appointments_raw"), TableStore(spark, scratch_folder(spark, "first-visits"))
+    raw = read_table(spark, data_dir, "appointments_raw").select(ROW_ORDER, "patient_id", "no_show")
     (cuts,) = raw.agg(F.percentile_approx(ROW_ORDER, [cut / DELIVERIES for cut in range(1, DELIVERIES)], 100)).first()
-    log = ReplayedTable(raw, by_ranges(ROW_ORDER, cuts or ()))
-    replay(lambda: first_visits.start_first_visits(log.stream, store), log)
-    return store.read(first_visits.FLAGGED_ROWS)
+    in_order = ReplayedTable(raw, by_ranges(ROW_ORDER, cuts or ()))
+    return _updated(first_visits.start_first_visits, in_order).read(first_visits.FLAGGED_ROWS)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit feed with each visit once."""
-    feed, folder = _dealt_out(spark, data_dir, "visits"), scratch_folder(spark, "unique-visits")
-    replay(lambda: visits.start_unique_visits(feed.stream, folder), feed)
-    return read_appended(spark, folder)
+    return _appended(visits.start_unique_visits, _dealt_out(read_table(spark, data_dir, "visits")))
 
 
 def stream_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active patients per cohort and month, with patients moved when an older visit arrives."""
-    feed, store = _dealt_out(spark, data_dir, "visits"), TableStore(spark, scratch_folder(spark, "cohorts"))
-    replay(lambda: cohorts.start_cohort_activity(feed.stream, store), feed)
-    return cohorts.read_cohort_activity(store)
+    seen = read_table(spark, data_dir, "visits").select("patient_id", "visit_date")
+    return cohorts.read_cohort_activity(_updated(cohorts.start_cohort_activity, _dealt_out(seen)))
 
 
 def stream_plan_visit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit that falls in the first 90 days of a care plan."""
-    plans, feed = _dealt_out(spark, data_dir, "care_plans"), _dealt_out(spark, data_dir, "visits")
-    folder = scratch_folder(spark, "plan-matches")
-    replay(lambda: visits.start_plan_matches(plans.stream, feed.stream, folder), plans, feed)
-    return read_appended(spark, folder)
+    return _appended(visits.start_plan_matches, *map(_dealt_out, read_tables(spark, data_dir, "care_plans", "visits")))
+
 
+def _nightly(log: DataFrame) -> ReplayedTable:
+    return ReplayedTable(log, by_ranges("loaded_on", LOAD_CUTS))
 
-def _nightly_loads(spark: SparkSession, data_dir: str) -> ReplayedTable:
-    return ReplayedTable(read_table(spark, data_dir, "appointments"), by_ranges("loaded_on", LOAD_CUTS))
+
+def _dealt_out(table: DataFrame) -> ReplayedTable:
+    return ReplayedTable(table, in_turn(DELIVERIES))
+
+
+def _appended(start: Callable[..., StreamingQuery], *tables: ReplayedTable) -> DataFrame:
+    spark = tables[0].stream.sparkSession
+    folder = scratch_folder(spark, "stream")
+    replay(lambda: start(*(table.stream for table in tables), folder), *tables)
+    return read_appended(spark, folder)
 
 
-def _dealt_out(spark: SparkSession, data_dir: str, name: str) -> ReplayedTable:
-    return ReplayedTable(read_table(spark, data_dir, name), in_turn(DELIVERIES))
+def _updated(start: Callable[[DataFrame, TableStore], StreamingQuery], table: ReplayedTable) -> TableStore:
+    spark = table.stream.sparkSession
+    store = TableStore(spark, scratch_folder(spark, "stream"))
+    replay(lambda: start(table.stream, store), table)
+    return store

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import as_flag
 from clinicmart.functions.dates import epoch, month_label, month_of
+from clinicmart.sources.schemas import TIME_COLUMNS
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 
@@ -26,7 +27,7 @@ def start_booking_sessions(
     appointments: DataFrame, store: TableStore, gap: timedelta = SESSION_GAP, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the sessions current. A pause longer than ``gap`` ends one; a late row can join two."""
-    bookings = appointments.where(filled("patient_id", "scheduled_day")).select("patient_id", "scheduled_day", "appointment_day")
+    bookings = appointments.where(filled("patient_id", "scheduled_day")).select("patient_id", *TIME_COLUMNS)
     return start_updating(bookings, store, partial(add_bookings, gap=gap), interval)
 
 
@@ -45,7 +46,8 @@ def add_bookings(state: StoreState, bookings: DataFrame, gap: timedelta = SESSIO
         F.col("appointment_day").alias("furthest_appointment"),
     )
     arrived = _combine(single, slot)
-    stored = state.read(SESSIONS, like=arrived).join(bookings.select("patient_id").distinct(), "patient_id", "left_semi")
+    patients = bookings.select("patient_id").distinct()
+    stored = state.read(SESSIONS, like=arrived).join(patients, "patient_id", "left_semi")
 
     in_order = Window.partitionBy("patient_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

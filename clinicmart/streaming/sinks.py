@@ -8,19 +8,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clinicmart.session import session_settings
 from clinicmart.sources.files import Files
 from clinicmart.sources.outputs import read_back, record_schema
 from clinicmart.sources.scratch import materialize, scratch_scope
 from clinicmart.sources.store import StoreState, TableStore
 
 _APPENDED = "rows.parquet"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
+# Without a watermark, state grows with the feed and would soon fill the heap, where Spark keeps it by default.
+STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def start_appending(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), interval: str | None = None) -> StreamingQuery:
+
+def start_appending(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), interval: str | None = None
+) -> StreamingQuery:
     """Append a stream to a Parquet table, whose own log hides the files of unfinished batches."""
     path = f"{folder}/{_APPENDED}"
     record_schema(Files(rows.sparkSession), path, rows.schema)
-    return _start(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), folder, interval)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    return _start(rows.sparkSession, writer, folder, interval)
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +53,16 @@ def start_updating(
             arrived = materialize(batch, store.spark)
             store.apply(f"batch {batch_id}", lambda state: update(state, arrived))
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), store.folder, interval)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return _start(rows.sparkSession, writer, store.folder, interval)
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+    """Start a stream with its state on disk. It copies the session's settings, which are then put back."""
+    settings = dict(STATE_ON_DISK) if "HDFSBacked" in spark.conf.get(_PROVIDER) else {}
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens its own state stores, which on one machine gains nothing beyond its cores.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()
+    with session_settings(spark, settings):
+        return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()

@@ -41,12 +41,20 @@ def match_plans(care_plans: DataFrame, visits: DataFrame, window_days: int = PLA
     keys = ["patient_id", "treatment_id"]
     start = F.unix_date("start_date")
     spans = F.sequence(F.floor(start / SPAN_DAYS), F.floor((start + window_days) / SPAN_DAYS))
-    plans = care_plans.where(filled(*keys, "start_date")).select("plan_id", *keys, "start_date", F.explode(spans).alias("span"))
+    plans = care_plans.where(filled(*keys, "start_date")).select(
+        "plan_id", *keys, "start_date", F.explode(spans).alias("span")
+    )
     seen = drop_resends(visits.where(filled(*keys, "visit_date")).select("visit_id", *keys, "visit_date"))
     return (
         seen.withColumn("span", F.floor(F.unix_date("visit_date") / SPAN_DAYS))
         .join(plans, [*keys, "span"])
-        .select("plan_id", "visit_id", "patient_id", "visit_date", F.datediff("visit_date", "start_date").alias("days_since_start"))
+        .select(
+            "plan_id",
+            "visit_id",
+            "patient_id",
+            "visit_date",
+            F.datediff("visit_date", "start_date").alias("days_since_start"),
+        )
         .where(F.col("days_since_start").between(0, window_days))
     )
 
@@ -56,6 +64,8 @@ def start_unique_visits(visits: DataFrame, folder: str, interval: str | None = N
     return start_appending(drop_resends(without_nans(visits)), folder, interval=interval)
 
 
-def start_plan_matches(care_plans: DataFrame, visits: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_plan_matches(
+    care_plans: DataFrame, visits: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each match of a plan and a visit to a stored table once."""
     return start_appending(match_plans(care_plans, visits), folder, interval=interval)

@@ -12,18 +12,48 @@ CLINICS = ["C1", "C1", "C1", "C2", "C3", "Ç4", "c1", "C2 ", "unknown"]
 TREATMENTS = ["T1", "T1", "T2", "T3", "T4", "T5", "T6", "t1", "unknown"]
 CHANNELS = ["Search", "Search", "Flyer", "Café", " Search", "\uff5e", "\U0001f642"]
 AMOUNTS = [0.0, 0.01, 75.0, 100.0, 100.0, 100.0, 130.0, 130.01, 74.99, 1.01, 1.02, -100.0, 99999.99, NAN]
-NOTES = ["", " padded ", 'a "quote", a comma', "two\nlines", "return\r\nfeed", "lone\rreturn", "back\\slash\\", "# hash", '"', "予約"]
+NOTES = [
+    "",
+    " padded ",
+    'a "quote", a comma',
+    "two\nlines",
+    "return\r\nfeed",
+    "lone\rreturn",
+    "back\\slash\\",
+    "# hash",
+    '"',
+    "予約",
+]
 ANSWERS = ["No", "No", "No", "Yes", "Yes", "yes", "Yes ", ""]
 AGES = [-1, 0, 17, 18, 29, 30, 39, 40, 44, 45, 59, 60, 120, 121, 999]
-TIME_TEXTS = ["", "unknown", "2023-02-30", "31/12/2023", "2023-1-5", "2023-04-01T24:00:00", " 2023-04-01", "2023-04-01Z"]
+TIME_TEXTS = [
+    "",
+    "unknown",
+    "2023-02-30",
+    "31/12/2023",
+    "2023-1-5",
+    "2023-04-01T24:00:00",
+    " 2023-04-01",
+    "2023-04-01Z",
+]
 NAMES = ["Ann", "ann ", "Anne", "Anna", "Nan", "Änn", "ÄNN", "An n", "A\U0001f642n", " ", "Bo"]
 
-RAW_HEADER = "PatientId,AppointmentID,Gender,ScheduledDay,AppointmentDay,Age,Neighbourhood,Scholarship,booking_note,No-show"
-ENRICHED_HEADER = "AppointmentDay,ScheduledDay,No-show,is_first_visit,revenue_usd,satisfaction_score,booking_lead_days,Till"
+RAW_HEADER = (
+    "PatientId,AppointmentID,Gender,ScheduledDay,AppointmentDay,Age,Neighbourhood,Scholarship,booking_note,No-show"
+)
+ENRICHED_HEADER = (
+    "AppointmentDay,ScheduledDay,No-show,is_first_visit,revenue_usd,satisfaction_score,booking_lead_days,Till"
+)
 RAW_BODIES = [
-    f"{RAW_HEADER}\n1,2.0,F,2023-04-01 09:00:00,2023-04-02T00:00:00Z, 29 ,\"Old, Quarter\",1,\"say \"\"hi\"\"\n\nbye\",Yes\n",
-    "\ufeff\r\n No-show ,Age,Age,age,a.b,\r\n\r\nNo,3.7,5,6,7,8\r\nYes ,29.0\r\n1,2,3,4,5,6,7\r\n \r\n\"\"\r\n\"x\r\ny\",-0",
-    f"{RAW_HEADER}\n9007199254740993,9223372036854775808,\\,2023-02-30,2023-04-01,2147483648,,+1,ends\\,\"\"\n1e3,1.5e0,\" \",x,y,.0,z,1.,a\rb,No",
+    f'{RAW_HEADER}\n1,2.0,F,2023-04-01 09:00:00,2023-04-02T00:00:00Z, 29 ,"Old, Quarter",1,"say ""hi""\n\nbye",Yes\n',
+    (
+        "\N{BYTE ORDER MARK}\r\n No-show ,Age,Age,age,a.b,\r\n\r\n"
+        'No,3.7,5,6,7,8\r\nYes ,29.0\r\n1,2,3,4,5,6,7\r\n \r\n""\r\n"x\r\ny",-0'
+    ),
+    (
+        f'{RAW_HEADER}\n9007199254740993,9223372036854775808,\\,2023-02-30,2023-04-01,2147483648,,+1,ends\\,""\n'
+        '1e3,1.5e0," ",x,y,.0,z,1.,a\rb,No'
+    ),
     "PatientId,booking_note\n" + "".join(f'{number},"line\n{number}"\n' for number in range(2500)),
     f"{RAW_HEADER}\n",
     "\n\n",
@@ -31,7 +61,10 @@ RAW_BODIES = [
     None,
 ]
 ENRICHED_BODIES = [
-    f"{ENRICHED_HEADER}\n2023-04-01,,Yes,TRUE, 1.5e2 ,4.5,-3.9,a\n,2023-04-01,yes,1,$310.00,NaN,1e10,b\n2023-04-01,,No, true,\"1,240.50\",12d,.5\n",
+    (
+        f"{ENRICHED_HEADER}\n2023-04-01,,Yes,TRUE, 1.5e2 ,4.5,-3.9,a\n"
+        ',2023-04-01,yes,1,$310.00,NaN,1e10,b\n2023-04-01,,No, true,"1,240.50",12d,.5\n'
+    ),
     f"{ENRICHED_HEADER}\n2023-04-01,,No,0,1,1,1,a\n2023-04-01,31/12/2023,No,0,1,1,1,a\nunknown,,No,0,1,1,1,a\n",
     f"{ENRICHED_HEADER}\nunknown,,No,0,1,1,1,a,overlong\n2023-03-12 02:30:00,,No,false,Infinity,0x10,2147483647.9,a\n",
     "Till\nonly\n",
@@ -47,7 +80,9 @@ def awkward_tables(seed=1, size=3000):
     days = [date(2021, 11, 1) + timedelta(days=rng.randrange(1200)) for _ in range(90)]
     days += [day + timedelta(days=gap) for day in days[:12] for gap in (7, 8, 27, 28, 90, 91, 364, 365)]
     days += [date(2023, 3, 12), date(2023, 12, 31), date(2024, 1, 1), date(2024, 7, 1), date(2024, 12, 31)] * 3
-    clock = [timedelta(minutes=m) for m in (0, 150, 540, 540, 570, 600, 1430)] + [timedelta(minutes=600, microseconds=1)]
+    clock = [timedelta(minutes=m) for m in (0, 150, 540, 540, 570, 600, 1430)] + [
+        timedelta(minutes=600, microseconds=1)
+    ]
     times = [datetime.combine(day, datetime.min.time()) + offset for day in days for offset in clock]
     log_patients = [*range(-5, 300), 2**62, 2**62 + 1] + [7] * 170
     people = [f"p{number}" for number in range(400)] + ["p\uff5e", "p\U0001f642"]
@@ -90,7 +125,13 @@ def awkward_tables(seed=1, size=3000):
     def raw_appointment(row_ord):
         def text():
             time = rng.choice(times)
-            return some([f"{time:%Y-%m-%dT%H:%M:%SZ}", f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%Y-%m-%d}"] * 3 + [rng.choice(TIME_TEXTS)])
+            return some(
+                [
+                    f"{time:%Y-%m-%dT%H:%M:%SZ}",
+                    f"{time:%Y-%m-%d %H:%M:%S}",
+                    f"{time:%Y-%m-%d}",
+                ] * 3 + [rng.choice(TIME_TEXTS)]
+            )
 
         return booking(row_ord) | {"scheduled_day": text(), "appointment_day": text()}
 
@@ -168,9 +209,14 @@ def awkward_tables(seed=1, size=3000):
         "marketing_funnel": reports + reports[:100],
         "export_files": _rows(
             "file_id folder file_name body",
-            *((100 - number, folder, f"export {number}.{ending}", body) for number, (folder, ending, body) in enumerate(files)),
+            *(
+                (100 - number, folder, f"export {number}.{ending}", body)
+                for number, (folder, ending, body) in enumerate(files)
+            ),
+        ),
+        "choice_weights": _rows(
+            "weight_id kind segment item weight", *((number, *entry) for number, entry in enumerate(entries))
         ),
-        "choice_weights": _rows("weight_id kind segment item weight", *((number, *entry) for number, entry in enumerate(entries))),
         "clinics": _rows(
             "clinic_id clinic_name tier opened_date capacity_chairs monthly_rent_usd",
             ("C2", "Second", "premium", "2026-01-01", 0, 0),

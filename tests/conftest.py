@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from clinicmart.session import build_session
+from clinicmart.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, store_tables
+from tests.support import store_tables
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -36,18 +35,6 @@ DUCKDB_TYPES = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def open_duckdb(folder):
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

@@ -17,10 +17,16 @@ def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
         "1,11,F,2024-02-01T09:00:00Z,2024-02-05T00:00:00Z,29,0,No,b\n"
         "4,12,M,2024-01-08T09:00:00Z,2024-01-15T00:00:00Z,61,1,No,c\n"
     )
-    for job, source, target in (("ingest", "landing", "raw"), ("enrich", "raw/appointments_raw.csv", "rich"), ("marts", "rich", "marts")):
+    for job, source, target in (
+        ("ingest", "landing", "raw"),
+        ("enrich", "raw/appointments_raw.csv", "rich"),
+        ("marts", "rich", "marts"),
+    ):
         assert main([job, str(tmp_path / source), str(tmp_path / target)]) == 0
 
-    fact, cohorts = (read_table(spark, str(tmp_path / "marts"), name) for name in ("fact_appointments", "agg_cohort_retention"))
+    fact, cohorts = (
+        read_table(spark, str(tmp_path / "marts"), name) for name in ("fact_appointments", "agg_cohort_retention")
+    )
     assert sorted((row.Till, row.clinic_id) for row in fact.collect()) == [("a", "C06"), ("b", "C06"), ("c", "C04")]
     assert sorted(float(row.retention_rate) for row in cohorts.collect()) == [50, 100]
     assert "revenue_leaderboard" in capsys.readouterr().out

@@ -18,7 +18,15 @@ from clinicmart.sources.files import MissingInputError
 from clinicmart.sources.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS
 from clinicmart.sources.tables import read_table
 from clinicmart.sqltext import load_sql
-from tests.support import assert_follows_weights, assert_same_rows, grouped, make_table, open_duckdb, stored_rows, tuples
+from tests.support import (
+    assert_follows_weights,
+    assert_same_rows,
+    grouped,
+    make_table,
+    open_duckdb,
+    stored_rows,
+    tuples,
+)
 
 
 def weights_of(data_dir, kind, segment):
@@ -43,10 +51,15 @@ def test_deterministic_columns_equal_brute_force(spark, any_dir):
     for row in rows:
         key = "nan" if row.patient_id is None else str(row.patient_id)
         bucket = int.from_bytes(hashlib.md5(key.encode()).digest()) % 100_000
-        assert row.clinic_id == next(item for item in running if running[item] * 100_000 >= bucket * sum(weights.values()))
+        assert row.clinic_id == next(
+            item for item in running if running[item] * 100_000 >= bucket * sum(weights.values())
+        )
         clinic, treatment = clinics.get(row.clinic_id, {}), treatments.get(row.treatment_id, {})
         assert (row.clinic_name, row.clinic_tier) == (clinic.get("clinic_name"), clinic.get("tier"))
-        assert (row.treatment_name, row.treatment_category) == (treatment.get("treatment_name"), treatment.get("category"))
+        assert (row.treatment_name, row.treatment_category) == (
+            treatment.get("treatment_name"),
+            treatment.get("category"),
+        )
         assert row.is_first_visit == (row.patient_id not in seen)
         assert row.booking_lead_days == lead_days[row.row_ord]
         seen.add(row.patient_id)
@@ -59,7 +72,9 @@ def test_deterministic_columns_equal_brute_force(spark, any_dir):
             assert row.revenue_usd is None
 
 
-@pytest.mark.parametrize(("query", "kind"), [(queries.assign_treatment, "treatment"), (queries.assign_channel, "channel")])
+@pytest.mark.parametrize(
+    ("query", "kind"), [(queries.assign_treatment, "treatment"), (queries.assign_channel, "channel")]
+)
 def test_draws_follow_the_weights_of_their_segment(spark, any_dir, query, kind):
     rows = tuples(query(spark, any_dir))
     assert sorted(row[0] for row in rows) == sorted(by_id(any_dir, "appointments_raw"))
@@ -105,7 +120,9 @@ def test_pseudonyms_come_from_the_pools(spark, any_dir):
         if row["patient_id"] is not None and genders.get(row["patient_id"]) is None:
             genders[row["patient_id"]] = row["gender"]
     rows = queries.pseudonymize_patients(spark, any_dir).collect()
-    assert_same_rows([row[:2] for row in rows], [(key, "F" if gender == "F" else "other") for key, gender in genders.items()])
+    assert_same_rows(
+        [row[:2] for row in rows], [(key, "F" if gender == "F" else "other") for key, gender in genders.items()]
+    )
 
     for pool, named in grouped(rows, lambda row: row.name_pool).items():
         assert_follows_weights([row.first_name for row in named], weights_of(any_dir, "first_name", pool))
@@ -119,7 +136,9 @@ def test_trial_addresses_need_both_names(spark, awkward_dir):
     patients = by_id(awkward_dir, "patients")
     for patient_id, email in compose_email(spark, awkward_dir).collect():
         names = [patients[patient_id][part] for part in ("first_name", "last_name")]
-        assert email is None if None in names else re.fullmatch(re.escape(".".join(names).lower()) + r"\d{2,3}@example\.com", email)
+        assert email is None if None in names else re.fullmatch(
+            re.escape(".".join(names).lower()) + r"\d{2,3}@example\.com", email
+        )
 
 
 def test_draws_depend_on_the_seed_and_not_on_other_rows(spark, tiny_dir):
@@ -157,7 +176,9 @@ def test_the_job_trims_headers_and_passes_unknown_columns_through(spark, tmp_pat
         "4,F,2024-01-01,unknown,29,0,Yes,,\n"
     )
     result = run_enrichment(spark, str(source), str(tmp_path / "out"))
-    rows = result.tables["appointments_enriched"].select("base_price", "`a.b`", "clinic_id", "is_first_visit", "booking_lead_days")
+    rows = result.tables["appointments_enriched"].select(
+        "base_price", "`a.b`", "clinic_id", "is_first_visit", "booking_lead_days"
+    )
     assert_same_rows(tuples(rows), [("kept", "too", "C04", True, 1), (None, None, "C04", False, 0)])
     assert_same_rows(tuples(result.reports["manifest"]), [("raw", 2, 10), ("enriched", 2, 24)])
     assert result.reports["enrichment_kpis"].first().show_up_rate == 0.5

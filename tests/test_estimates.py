@@ -66,7 +66,9 @@ def test_active_patients(spark, folder):
     rows = approx_active_patients(spark, folder).collect()
     assert sorted(row[1:4] for row in rows) == sorted(patients)
     for row in rows:
-        assert row.grain == ["clinic_month", "clinic", "month", "total"][2 * (row.clinic_id == "ALL") + (row.yearmonth == "ALL")]
+        assert row.grain == ["clinic_month", "clinic", "month", "total"][
+            2 * (row.clinic_id == "ALL") + (row.yearmonth == "ALL")
+        ]
         assert row.approx_patients == pytest.approx(patients[row[1:4]], rel=0.04)
 
 
@@ -80,10 +82,16 @@ def test_repeated_rows_do_not_change_an_estimate(spark, data_root):
 
 def test_rfm_scores_share_cut_points_near_the_quartiles(spark, folder):
     rows = approx_rfm_scores(spark, folder).collect()
-    assert_same_rows([row[:4] for row in rows], [row[:4] for row in open_duckdb(folder).sql(load_sql("rfm_segments")).fetchall()])
+    assert_same_rows(
+        [row[:4] for row in rows], [row[:4] for row in open_duckdb(folder).sql(load_sql("rfm_segments")).fetchall()]
+    )
     assert all((row.ltv_tier is None) == (row.recency_days is None) for row in rows)
     recency = [(row.recency_days, 5 - row.r_score) for row in rows if row.recency_days is not None]
-    for pairs in (recency, [(row.frequency, row.f_score) for row in rows], [(row.monetary, row.m_score) for row in rows]):
+    for pairs in (
+        recency,
+        [(row.frequency, row.f_score) for row in rows],
+        [(row.monetary, row.m_score) for row in rows],
+    ):
         values, quartiles = np.array(pairs).T
         for quartile in (1, 2, 3):
             cut = values[quartiles <= quartile].max()

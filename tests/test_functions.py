@@ -16,7 +16,17 @@ CASES = {
     "whole numbers": (
         lambda value: cleaning.parse_whole_number(value, "int"),
         "string",
-        {"29": 29, " 29.0 ": 29, "-0": 0, "+7.": 7, "2e1": 20, "3.7": None, "2147483648": None, "\t1": None, "1\n": None},
+        {
+            "29": 29,
+            " 29.0 ": 29,
+            "-0": 0,
+            "+7.": 7,
+            "2e1": 20,
+            "3.7": None,
+            "2147483648": None,
+            "\t1": None,
+            "1\n": None,
+        },
     ),
     "long ids keep their digits": (cleaning.parse_whole_number, "string", {"9007199254740993.0": 9007199254740993}),
     "decimals": (
@@ -41,7 +51,9 @@ CASES = {
             "2024-02-29": datetime(2024, 2, 29),
             "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
             "2023-04-01T23:59:59Z": datetime(2023, 4, 1, 23, 59, 59),
-            **dict.fromkeys(["2023-02-29", "0000-01-01", "2023-04", "2023-04-01Z", "2023-04-01 10:00", "2023-04-01\n", ""]),
+            **dict.fromkeys(
+                ["2023-02-29", "0000-01-01", "2023-04", "2023-04-01Z", "2023-04-01 10:00", "2023-04-01\n", ""]
+            ),
         },
     ),
     "months": (
@@ -55,14 +67,20 @@ CASES = {
         {-1: "nan", None: "Same day", 0: "Same day", 7: "1–7 days", 30: "8–30 days", 31: "30+ days", 10000: "nan"},
     ),
     "age bands": (bands.age_band, "int", {17: "nan", 18: "18–29", 44: "30–44", 45: "45–59", 120: "60+", 121: "nan"}),
-    "age segments are open": (bands.age_segment, "int", {-1: "18-29", 30: "30-44", 59: "45-59", 999: "60+", None: "60+"}),
+    "age segments are open": (
+        bands.age_segment,
+        "int",
+        {-1: "18-29", 30: "30-44", 59: "45-59", 999: "60+", None: "60+"},
+    ),
     "value tiers": (
         bands.value_tier,
         "int",
         {4: "Lost", 5: "At-Risk", 6: "At-Risk", 7: "Loyalist", 9: "Loyalist", 10: "Champion", None: None},
     ),
     "labels": (text.capitalize, "string", {"ultra PREMIUM": "Ultra premium", "élite": "Élite", "": "", None: None}),
-    "keys are never cut": (lambda value: text.surrogate_key("P", value, 5), "bigint", {7: "P00007", 123456: "P123456", None: None}),
+    "keys are never cut": (
+        lambda value: text.surrogate_key("P", value, 5), "bigint", {7: "P00007", 123456: "P123456", None: None}
+    ),
     "a point on a bound belongs to the earlier item": (
         lambda value: draws.pick(value, dict(enumerate((1.6, 1.8, 1.0, 1.0, 0.9, 1.7), 1)), draws.HASH_BUCKETS),
         "int",
@@ -98,7 +116,9 @@ def test_lead_days_floor_before_taking_the_size(spark):
     booked = [datetime(2023, 3, 13, 9), datetime(2023, 3, 12, 9), datetime(2023, 3, 12), None]
     slot = dates.midnight(date(2023, 3, 13))
     assert evaluate(spark, lambda time: dates.booking_lead_days(time, slot), "timestamp_ntz", booked) == [1, 0, 1, 0]
-    assert evaluate(spark, lambda time: dates.booking_lead_days(time, slot, True), "timestamp_ntz", booked) == [0, 1, 1, 0]
+    assert evaluate(
+        spark, lambda time: dates.booking_lead_days(time, slot, True), "timestamp_ntz", booked
+    ) == [0, 1, 1, 0]
 
 
 def test_strict_parsing_names_the_unreadable_value(spark):

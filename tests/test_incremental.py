@@ -29,7 +29,10 @@ def test_cuts_order_and_replays_of_loads_do_not_matter(spark, tiny_dir, tmp_path
 def test_a_correction_moves_an_appointment_and_rewrites_only_its_months(spark, tmp_path):
     def load(*versions):
         cell = {"clinic_id": "C1", "clinic_tier": "premium", "acquisition_channel": "Search", "revenue_usd": 10.0}
-        rows = [{"row_ord": row, "appointment_id": key, "appointment_day": datetime(2024, month, 1), **cell} for row, key, month in versions]
+        rows = [
+            {"row_ord": row, "appointment_id": key, "appointment_day": datetime(2024, month, 1), **cell}
+            for row, key, month in versions
+        ]
         return make_table(spark, "appointments", rows)
 
     store = TableStore(spark, str(tmp_path))
@@ -39,7 +42,12 @@ def test_a_correction_moves_an_appointment_and_rewrites_only_its_months(spark, t
 
     assert_same_rows(
         tuples(funnel.funnel_changes(store).select("yearmonth", "total_leads", "total_revenue", "change_type")),
-        [("2024-01", 0, 0.0, "deleted"), ("2024-02", 1, 10.0, "unchanged"), ("2024-03", 2, 20.0, "updated"), ("2024-04", 1, 10.0, "inserted")],
+        [
+            ("2024-01", 0, 0.0, "deleted"),
+            ("2024-02", 1, 10.0, "unchanged"),
+            ("2024-03", 2, 20.0, "updated"),
+            ("2024-04", 1, 10.0, "inserted"),
+        ],
     )
     before, after = (store.state(changes_ago).parts(funnel.FUNNEL) for changes_ago in (1, 0))
     assert sorted(after) == ["2024-02", "2024-03", "2024-04"]

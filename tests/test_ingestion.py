@@ -11,10 +11,11 @@ import pytest
 from clinicmart.plans.ingestion import queries
 from clinicmart.plans.ingestion.mart_exports import RejectedFilesError, run_export_load
 from clinicmart.plans.ingestion.raw_exports import run_ingestion
+from clinicmart.session import session_settings
 from clinicmart.sources.files import MissingInputError
 from clinicmart.sources.landing import Delivery
 from tests.awkward_tables import ENRICHED_BODIES, RAW_BODIES
-from tests.support import assert_same_rows, session_settings, stored_rows, tuples
+from tests.support import assert_same_rows, stored_rows, tuples
 
 REQUIRED = "PatientId AppointmentID Gender ScheduledDay AppointmentDay Age Scholarship No-show".split()
 
@@ -34,7 +35,9 @@ def records_by_file(data_dir, folder):
         if file["folder"] == folder and file["file_name"].endswith(".csv"):
             header, records = parse_file(file["body"])
             fitting = ((number, row) for number, row in enumerate(records, start=1) if len(row) <= len(header))
-            yield file["file_id"], {n: {name: row[header.index(name)] or None for name in header[: len(row)]} for n, row in fitting}
+            yield file["file_id"], {
+                n: {name: row[header.index(name)] or None for name in header[: len(row)]} for n, row in fitting
+            }
 
 
 def number(text):
@@ -43,7 +46,9 @@ def number(text):
 
 def whole(text, bits):
     value = number(text)
-    return int(value) if value is not None and value == int(value) and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+    return int(value) if value is not None and value == int(value) and -(
+        2 ** (bits - 1)
+    ) <= value < 2 ** (bits - 1) else None
 
 
 def time(text):
@@ -108,7 +113,9 @@ def test_manifest(spark, any_dir):
         header, records = parse_file(file["body"])
         misfits = sum(len(row) < len(header) for row in records), sum(len(row) > len(header) for row in records)
         missing = ",".join(name for name in REQUIRED if name not in header)
-        expected.append((file["file_id"], True, len(header), len(records), *misfits, missing, first_with_body.get(file["body"])))
+        expected.append(
+            (file["file_id"], True, len(header), len(records), *misfits, missing, first_with_body.get(file["body"]))
+        )
         if file["body"]:
             first_with_body.setdefault(file["body"], file["file_id"])
     assert_same_rows(tuples(queries.export_manifest(spark, any_dir)), expected)

@@ -36,7 +36,9 @@ def log(spark):
         (6, "2024-05-03", "Yes", 0.0, True),
     ]
     names = ("patient_id", "appointment_day", "no_show", "revenue_usd", "is_first_visit")
-    return make_table(spark, "appointments", [dict(zip(names, (key, datetime.fromisoformat(day), *rest))) for key, day, *rest in rows])
+    return make_table(
+        spark, "appointments", [dict(zip(names, (key, datetime.fromisoformat(day), *rest))) for key, day, *rest in rows]
+    )
 
 
 def test_six_patients_fall_into_interpolated_quartiles(log):
@@ -67,7 +69,10 @@ def test_retention_can_exceed_100_run_backwards_or_lack_a_size(log):
 
 
 def test_the_funnel_is_ordered_by_month_clinic_and_channel(spark, tiny_dir):
-    keys = [(row.yearmonth, row.clinic_id, row.acquisition_channel) for row in queries.monthly_funnel(spark, tiny_dir).collect()]
+    keys = [
+        (row.yearmonth, row.clinic_id, row.acquisition_channel)
+        for row in queries.monthly_funnel(spark, tiny_dir).collect()
+    ]
     assert keys == sorted(keys)
 
 
@@ -107,7 +112,10 @@ def test_years_open_run_to_today_by_default(spark):
 
 
 def test_marts_built_from_csv_equal_those_from_parquet(spark, awkward_dir, tmp_path):
-    write_tables({name: read_table(spark, awkward_dir, name) for name in ("appointments", "clinics", "treatments")}, str(tmp_path))
+    write_tables(
+        {name: read_table(spark, awkward_dir, name) for name in ("appointments", "clinics", "treatments")},
+        str(tmp_path),
+    )
     result = run_mart_build(spark, str(tmp_path), str(tmp_path / "marts"), as_of=date(2025, 1, 1))
     assert result.tables.pop("dim_treatments").count() == 7
     assert_matches_sql(result.reports.pop("manifest"), load_sql("build_star_schema"), awkward_dir)
@@ -121,7 +129,10 @@ def test_nothing_is_written_if_inputs_are_missing_or_a_time_is_unreadable(spark,
     with pytest.raises(MissingInputError, match="appointments, treatments"):
         run_mart_build(spark, str(tmp_path), str(out))
 
-    write_tables({"treatments": catalogs.treatments, "appointments": log.withColumn("scheduled_day", F.lit("soon"))}, str(tmp_path))
+    write_tables(
+        {"treatments": catalogs.treatments, "appointments": log.withColumn("scheduled_day", F.lit("soon"))},
+        str(tmp_path),
+    )
     with pytest.raises(Exception, match="Unreadable time in scheduled_day: soon"):
         run_mart_build(spark, str(tmp_path), str(out))
     assert not out.exists()
@@ -144,8 +155,10 @@ def test_the_chained_job_resumes_where_it_stopped(spark, tiny_dir, tmp_path, mon
     checked = tmp_path / "checked"
     shutil.copytree(tmp_path / "appointments_enriched.parquet", checked / "appointments_raw.parquet")
     enriched = open_duckdb(checked).sql(load_sql("raw_log_with_times"))
-    unreadable = "((scheduled_day <> '' AND scheduled_at IS NULL) OR (appointment_day <> '' AND appointment_at IS NULL))"
-    expected = enriched.filter(f"{unreadable} IS NOT TRUE AND appointment_at IS NOT NULL AND clinic_tier IS NOT NULL").aggregate(
+    unreadable = "(scheduled_day <> '' AND scheduled_at IS NULL OR appointment_day <> '' AND appointment_at IS NULL)"
+    expected = enriched.filter(
+        f"{unreadable} IS NOT TRUE AND appointment_at IS NOT NULL AND clinic_tier IS NOT NULL"
+    ).aggregate(
         "strftime(appointment_at, '%Y-%m'), clinic_id, count(appointment_id), count(*) FILTER (is_first_visit), "
         "count(*) FILTER (no_show IS DISTINCT FROM 'Yes'), count(*) FILTER (no_show = 'Yes'), sum(revenue_usd)"
     )

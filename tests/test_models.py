@@ -56,8 +56,8 @@ def test_patient_returns(spark, data_dir, tmp_path):
     result = run_return_model(visits, patients, HOLDOUT_START, 6, str(tmp_path))
     predictions = result.tables["return_predictions"]
     facts = f"""SELECT patient_id, count(*) FILTER (visit_date < '2024-07-01') AS past_visits,
-                       (count(DISTINCT month(visit_date)) FILTER (visit_date BETWEEN '2024-07-01' AND '2024-12-31'))::INT
-                           AS active_months
+                       (count(DISTINCT month(visit_date))
+                           FILTER (visit_date BETWEEN '2024-07-01' AND '2024-12-31'))::INT AS active_months
                 FROM {DATED_VISITS} GROUP BY patient_id HAVING past_visits > 0"""
     assert_matches_sql(predictions.select(predictions.columns[:3]), facts, data_dir)
     rows = predictions.toPandas()
@@ -100,7 +100,9 @@ def test_recommendations_beat_popularity(spark, data_dir, tmp_path):
     assert hits > 1.2 * popular_hits
     assert report.hit_rate / report.popularity_hit_rate == pytest.approx(hits / popular_hits)
 
-    blind = run_recommender(visits.where(F.col("visit_date") < HOLDOUT_START), treatments, HOLDOUT_START, str(tmp_path / "blind"))
+    blind = run_recommender(
+        visits.where(F.col("visit_date") < HOLDOUT_START), treatments, HOLDOUT_START, str(tmp_path / "blind")
+    )
     assert sorted(tuples(blind.tables["recommendations"])) == rows
 
 
@@ -117,7 +119,9 @@ def test_the_demand_forecast_beats_last_year(spark, data_dir):
 
     log, clinics = read_tables(spark, data_dir, "appointments", "clinics")
     past = log.where(F.col("appointment_day").cast("date") < HOLDOUT_START)
-    assert_same_rows(tuples(forecast_demand(past, clinics, HOLDOUT_START, 6).drop("actual")), tuples(forecast.drop("actual")))
+    assert_same_rows(
+        tuples(forecast_demand(past, clinics, HOLDOUT_START, 6).drop("actual")), tuples(forecast.drop("actual"))
+    )
     assert ((rows.forecast > 0) == rows.clinic_id.isin(past.toPandas().clinic_id)).all()
 
 
@@ -150,11 +154,17 @@ def test_ad_response_recovers_known_curves_and_moves_the_budget(spark):
             spend = [rng.uniform(0, 2e6) for _ in range(36)]
             weights = [carry_over**lag for lag in range(4)]
             for month in range(36):
-                pressure = sum(w * spend[month - lag if lag <= month else month] for lag, w in enumerate(weights)) / sum(weights) / 1e6
+                pressure = sum(
+                    w * spend[month - lag if lag <= month else month] for lag, w in enumerate(weights)
+                ) / sum(weights) / 1e6
                 new_patients = round(1e6 * (0.01 + lift * pressure / (pressure + 1)))
-                reports.append((channel, campaign, 10**6, month_number(date(2022, 1, 1)) + month, spend[month], new_patients))
+                reports.append(
+                    (channel, campaign, 10**6, month_number(date(2022, 1, 1)) + month, spend[month], new_patients)
+                )
     schema = "channel string, campaign_id bigint, base_leads int, month int, ad_spend_usd double, new_patients bigint"
-    lines = {line.channel: line for line in respond_to_spend(literal_table(spark, reports, schema), HOLDOUT_START).collect()}
+    lines = {
+        line.channel: line for line in respond_to_spend(literal_table(spark, reports, schema), HOLDOUT_START).collect()
+    }
 
     for channel in ("lasting", "instant"):
         assert lines[channel].carry_over == truth[channel][0]

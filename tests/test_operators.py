@@ -14,7 +14,7 @@ from clinicmart.operators import joins, ordering
 from clinicmart.operators.components import connected_components, link_by_key
 from clinicmart.operators.quantiles import exact_quantiles, rank_bins
 from clinicmart.operators.similarity import one_edit_pairs
-from clinicmart.operators.slicing import slice_groups
+from clinicmart.operators.slicing import SLICE, slice_groups
 from clinicmart.sources.literals import literal_table
 from tests.support import assert_same_rows, edit_distance, final_plan, tuples
 
@@ -75,7 +75,7 @@ def test_measures_reach_over_slices_that_a_filter_has_emptied(skewed):
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed):
-    assert largest_share(skewed, "key", slice_groups(skewed, ["key"], ["day", "id"]).number) < 0.07
+    assert largest_share(slice_groups(skewed, ["key"], ["day", "id"]).rows, "key", SLICE) < 0.07
 
 
 def test_small_groups_are_left_whole(skewed):
@@ -123,7 +123,9 @@ def test_exact_quantiles_equal_numpy(skewed):
 
 def test_rank_bins_equal_interpolated_quartiles_of_the_ranks(spark):
     sizes = {f"of_{size}": size for size in (0, 1, 2, 3, 5, 6, 7, 10, 11, 19_999)}
-    table = spark.range(20_000).withColumns({name: F.when(F.col("id") < n, F.col("id") * 5 % 3) for name, n in sizes.items()})
+    table = spark.range(20_000).withColumns(
+        {name: F.when(F.col("id") < n, F.col("id") * 5 % 3) for name, n in sizes.items()}
+    )
     scored = table.withColumns(rank_bins(table, list(sizes), "id")).orderBy("id").toPandas()
     for name, size in sizes.items():
         ranks = pd.Series(np.arange(size) * 5 % 3).rank(method="first")
@@ -148,5 +150,7 @@ def test_one_edit_pairs_equal_comparing_everything(spark):
     rng = random.Random(2)
     texts = sorted({(rng.randrange(2), "".join(rng.choices("aé\U0001f642", k=rng.randrange(7)))) for _ in range(500)})
     found = one_edit_pairs(literal_table(spark, texts, "desk int, name string"), ["desk"], "name", "other")
-    expected = [(desk, a, b) for (desk, a), (other, b) in combinations(texts, 2) if desk == other and edit_distance(a, b) == 1]
+    expected = [
+        (desk, a, b) for (desk, a), (other, b) in combinations(texts, 2) if desk == other and edit_distance(a, b) == 1
+    ]
     assert_same_rows([(desk, *sorted(pair)) for desk, *pair in tuples(found)], expected)

@@ -15,7 +15,9 @@ def test_every_row_is_written_once_as_clean_or_quarantined(spark, tiny_dir, tmp_
     clean, quarantine = validate(log, str(tmp_path)).tables.values()
     assert clean.dtypes == log.dtypes
     assert all(row.broken_rules for row in quarantine.collect())
-    assert sorted(row.row_ord for row in clean.collect() + quarantine.collect()) == sorted(row.row_ord for row in log.collect())
+    assert sorted(row.row_ord for row in clean.collect() + quarantine.collect()) == sorted(
+        row.row_ord for row in log.collect()
+    )
 
 
 def test_absent_columns_are_named(spark, tiny_dir, tmp_path):
@@ -24,7 +26,9 @@ def test_absent_columns_are_named(spark, tiny_dir, tmp_path):
 
 
 def test_a_mart_that_is_off_by_a_cent_is_caught(spark, tiny_dir):
-    fact, patients, funnel = (build(spark, tiny_dir) for build in (marts.fact_appointments, marts.dim_patients, marts.monthly_funnel))
+    fact, patients, funnel = (
+        build(spark, tiny_dir) for build in (marts.fact_appointments, marts.dim_patients, marts.monthly_funnel)
+    )
     one_cent = F.when(F.col("patient_id") == patients.first().patient_id, 0.01).otherwise(0)
     tampered = patients.withColumn("lifetime_revenue", F.col("lifetime_revenue") + one_cent)
     with pytest.raises(ReconciliationError, match="dim_patients has revenue_cents"):

@@ -17,10 +17,14 @@ def test_fuzzy_matches_equal_comparing_everybody(spark, any_dir):
         names = [(row[part] or "").strip(" ").lower() for part in ("first_name", "last_name")]
         return " ".join(names) if all(names) else None
 
-    usable = [row for row in stored_rows(any_dir, "patients") if None not in (row["age"], row["clinic_id"], full_name(row))]
+    usable = [
+        row for row in stored_rows(any_dir, "patients") if None not in (row["age"], row["clinic_id"], full_name(row))
+    ]
     expected = []
     for desk in grouped(usable, lambda row: (row["clinic_id"], row["age"])).values():
-        for (one, name), (other, other_name) in combinations(sorted((row["patient_id"], full_name(row)) for row in desk), 2):
+        for (one, name), (other, other_name) in combinations(
+            sorted((row["patient_id"], full_name(row)) for row in desk), 2
+        ):
             if (edits := edit_distance(name, other_name)) <= 1:
                 expected.append((one, other, edits))
     assert_same_rows(tuples(queries.fuzzy_patient_matches(spark, any_dir)), expected)
@@ -54,7 +58,9 @@ def test_the_long_run_mix_is_where_repeated_moves_lead(spark, any_dir):
     counts = {}
     for earlier, later in pairwise(sorted(visit for visit in visits if None not in visit and visit[-1] in ids)):
         if earlier[:2] == later[:2]:
-            counts.setdefault(earlier[0], np.zeros((len(ids), len(ids))))[ids.index(earlier[-1]), ids.index(later[-1])] += 1
+            counts.setdefault(earlier[0], np.zeros((len(ids), len(ids))))[
+                ids.index(earlier[-1]), ids.index(later[-1])
+            ] += 1
 
     expected = []
     for clinic, steps in counts.items():

@@ -54,7 +54,10 @@ def test_a_late_booking_joins_two_sessions_across_a_month_end(spark, tmp_path, s
     def sessions_after(*minutes):
         feed.deliver(*({"patient_id": 1, "scheduled_day": start + timedelta(minutes=each)} for each in minutes))
         sessions.start_booking_sessions(feed.stream, store).awaitTermination()
-        return [((row.session_start - start) / timedelta(minutes=1), row.n_rows) for row in sorted(store.read(sessions.SESSIONS).collect())]
+        return [
+            ((row.session_start - start) / timedelta(minutes=1), row.n_rows)
+            for row in sorted(store.read(sessions.SESSIONS).collect())
+        ]
 
     assert sessions_after(0, 60, 90.5) == [(0, 1), (60, 1), (90.5, 1)]
     assert sessions_after(30) == [(0, 3), (90.5, 1)]
@@ -65,7 +68,9 @@ def test_an_older_visit_moves_a_patient_to_an_earlier_cohort(spark, tmp_path, st
     for day in (date(2024, 2, 1), date(2023, 12, 31)):
         feed.deliver({"visit_id": str(day), "patient_id": "p", "visit_date": day})
         cohorts.start_cohort_activity(feed.stream, store).awaitTermination()
-    assert_same_rows(tuples(cohorts.read_cohort_activity(store)), [("2023-12", "2023-12", 0, 1, 1), ("2023-12", "2024-02", 2, 1, 1)])
+    assert_same_rows(
+        tuples(cohorts.read_cohort_activity(store)), [("2023-12", "2023-12", 0, 1, 1), ("2023-12", "2024-02", 2, 1, 1)]
+    )
 
 
 def test_a_streak_runs_on_over_batches_and_rows_out_of_order_fail(spark, tmp_path, store):
