@@ -84,7 +84,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """build the six reporting tables from a folder with the enriched log and catalogues"""
-    return run_mart_build(spark, args.input, args.output, args.as_of, args.format).reports
+    return run_mart_build(spark, args.input, args.output, args.as_of, args.format, args.export_headers).reports
 
 
 def _raw_to_marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -140,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of": {"type": date.fromisoformat, "help": "day to which years open are counted (default: today)"},
         "--catalogs": {"help": "folder with choice_weights, clinics and treatments (default: built in)"},
         "--ids-as-floats": {"action": "store_true", "help": "hash patient ids as if they had been read as floats"},
+        "--export-headers": {"action": "store_true", "help": "spell columns as the exports do, such as PatientId"},
         "--fail-on-rejects": {"action": "store_true", "help": "fail if any file holds an unreadable time"},
         "--load-id": {"required": True, "help": "name of the load; one that was merged before is skipped"},
         "--interval": {"help": "time between batches, such as '5 minutes' (default: catch up and stop)"},
@@ -164,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile)
     add("enrich", _enrich, "output", "--seed", "--catalogs", "--ids-as-floats", "--format")
     add("validate", _validate, "output")
-    add("marts", _marts, "output", "--as-of", "--format")
+    add("marts", _marts, "output", "--as-of", "--format", "--export-headers")
     add("raw-to-marts", _raw_to_marts, "output", "--seed", "--as-of", "--format")
     add("merge-load", _merge_load, "output", "--load-id")
     add("stream", _stream, "output", "--interval", "--max-batch-bytes", names=STREAMS)

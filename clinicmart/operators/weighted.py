@@ -42,7 +42,7 @@ def _point_ranges(lists: DataFrame, scale: int, unweighted_end: int | None) -> D
     """One row per item and cell in which it owns points, from ``_first`` through ``_last``."""
     whole_list = Window.partitionBy("segment")
     in_order = whole_list.orderBy("weight_id")
-    weight = F.col("weight").cast("decimal(16,6)")
+    weight = F.col("weight").cast("decimal(20,6)")
     running, total = (F.sum(weight).over(window).cast("decimal(22,6)") for window in (in_order, whole_list))
     last = F.call_function("div", running * F.lit(scale).cast("decimal(13,0)"), F.nullif(total, F.lit(0)))
     ranges = lists.withColumn("_last", F.coalesce(last, F.lit(unweighted_end))).withColumn(

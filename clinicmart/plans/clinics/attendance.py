@@ -33,6 +33,34 @@ def no_show_rates(appointments: DataFrame) -> DataFrame:
     return cells.withColumn("relative_risk", ratio("no_show_rate", overall)).drop("grain")
 
 
+def reminder_differences(appointments: DataFrame) -> DataFrame:
+    """Per clinic, the no-show rate of reminded bookings, and what it would have been without a reminder.
+
+    Reminders mostly go to bookings made far ahead, which are missed more often anyway, so the plain
+    rates mislead. ``expected_rate`` is therefore that of unreminded bookings of the same lead time and
+    age band. Bookings without such a counterpart are left out.
+    """
+    reminded = F.col("reminder_sent") == 1
+    missed = is_no_show().cast("int")
+    strata = (
+        appointments.where(filled("clinic_id") & F.col("reminder_sent").isin(0, 1))
+        .groupBy("clinic_id", lead_time_bucket(), age_band())
+        .agg(
+            F.count_if(reminded).alias("reminded"),
+            F.sum(F.when(reminded, missed)).alias("missed"),
+            F.avg(F.when(~reminded, missed)).alias("unreminded_rate"),
+        )
+        .where(filled("missed", "unreminded_rate"))
+    )
+    observed, expected = F.sum("missed"), F.sum(F.col("reminded") * F.col("unreminded_rate"))
+    return strata.groupBy("clinic_id").agg(
+        F.sum("reminded").alias("reminded"),
+        ratio(observed, F.sum("reminded")).alias("no_show_rate"),
+        ratio(expected, F.sum("reminded")).alias("expected_rate"),
+        (expected - observed).alias("no_shows_avoided"),
+    )
+
+
 def trailing_activity(appointments: DataFrame, days: int = 28) -> DataFrame:
     """Appointments, no-show rate, revenue and exact distinct patients over each clinic's trailing days.
 

@@ -41,6 +41,11 @@ def no_show_by_lead_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.no_show_rates(read_table(spark, data_dir, "appointments"))
 
 
+def reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many no-shows each clinic's reminders avoid, comparing like with like."""
+    return attendance.reminder_differences(read_table(spark, data_dir, "appointments"))
+
+
 def rolling_clinic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's trailing 28-day appointments, no-show rate, revenue and distinct patients."""
     return attendance.trailing_activity(read_table(spark, data_dir, "appointments"))

@@ -5,7 +5,11 @@ from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinicmart.functions.bands import age_segment, channel_segment
+from clinicmart.functions.base import filled
+from clinicmart.operators.grouping import report_position
 from clinicmart.plans.enrichment import presets
 from clinicmart.sources.literals import literal_table
 from clinicmart.sources.tables import read_tables
@@ -36,6 +40,26 @@ def preset_catalogs(spark: SparkSession) -> Catalogs:
     )
 
 
+def observed_weights(appointments: DataFrame) -> DataFrame:
+    """Clinic, treatment and channel lists weighted by how often a real log chose each item.
+
+    The result has the layout of ``choice_weights``, so enrichment can draw as the business behaves.
+    """
+    choices = {
+        "clinic": (F.lit("all"), "clinic_id"),
+        "treatment": (age_segment(), "treatment_id"),
+        "channel": (channel_segment(), "acquisition_channel"),
+    }
+    cells = [cell for kind, (segment, item) in choices.items() for cell in (F.lit(kind), segment, F.col(item))]
+    counts = (
+        appointments.select(F.stack(F.lit(len(choices)), *cells).alias("kind", "segment", "item"))
+        .where(filled("item"))
+        .groupBy("kind", "segment", "item")
+        .agg(F.count("*").alias("weight"))
+    )
+    return counts.select(report_position("kind", "segment", "item").alias("weight_id"), "*")
+
+
 def _preset_weights() -> Iterator[tuple[str, str, str, float]]:
     treatment_ids = [treatment[0] for treatment in presets.TREATMENTS]
     lists = [

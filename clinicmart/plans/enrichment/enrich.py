@@ -41,7 +41,7 @@ def enrich_log(
         "treatment_id", "treatment_name", F.col("category").alias("treatment_category"), "base_price"
     )
 
-    patients = (
+    patients = materialize(
         assignments.first_sightings(raw)
         .transform(assignments.with_pseudonym, weights, seed)
         .transform(assignments.with_clinic, weights, ids_as_floats)

@@ -52,6 +52,11 @@ def pseudonymize_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.pseudonymize(*read_tables(spark, data_dir, "appointments_raw", "choice_weights"))
 
 
+def observed_choice_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights for the enrichment's draws, learned from the business log."""
+    return catalogs.observed_weights(read_table(spark, data_dir, "appointments"))
+
+
 def enrichment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline quality figures of the enriched log, in one row."""
     return reports.summarize_log(read_table(spark, data_dir, "appointments"))

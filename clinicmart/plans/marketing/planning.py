@@ -30,11 +30,13 @@ def plan_funnel(
     season_factors: Sequence[float] = SEASON_FACTORS,
     yearly_growth: float = YEARLY_GROWTH,
 ) -> DataFrame:
-    """Planned leads, consultations, new patients and spend per campaign, month and channel, without a shuffle.
+    """Planned leads, consultations, new patients and spend per campaign, month and channel.
 
-    Each stage is cut to whole people before the next is worked out from it.
+    Each stage is cut to whole people before the next is worked out from it. A campaign grows into
+    hundreds of rows, so the campaigns are dealt out to all cores first; the plan itself is not shuffled.
     """
-    months = campaign_months(campaigns.where(filled("base_leads")), horizon).select(
+    cores = campaigns.sparkSession.sparkContext.defaultParallelism
+    months = campaign_months(campaigns.where(filled("base_leads")).repartition(cores, "campaign_id"), horizon).select(
         "campaign_id",
         "clinic_id",
         "base_leads",

@@ -38,7 +38,7 @@ def build_dim_patients(appointments: DataFrame) -> DataFrame:
     """One row per patient: first known attributes, visit and spend totals, RFM scores and value tier.
 
     The log is read once and shuffled once. Every aggregate combines on the map side, so a shared
-    account costs one row per input partition.
+    account costs one row per input partition. Its set of categories holds each label once.
     """
     mean_score = ratio(F.sum(scaled_satisfaction()) / SCORE_SCALE, F.count(scaled_satisfaction()))
     totals = appointments.groupBy("patient_id").agg(

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.functions.dates import parse_time_strictly
-from clinicmart.operators.columns import require_columns
+from clinicmart.operators.columns import rename_exactly, require_columns
 from clinicmart.plans.marts.cohorts import build_cohort_retention
 from clinicmart.plans.marts.dimensions import PATIENT_ATTRIBUTES, build_dim_clinics, build_dim_patients
 from clinicmart.plans.marts.fact import build_fact_appointments, clean_appointments
 from clinicmart.plans.marts.funnel import build_monthly_funnel
 from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts
 from clinicmart.sources.outputs import JobResult, Tables, run_together, table_manifest, write_reports, write_table
-from clinicmart.sources.schemas import ROW_ORDER, TIME_COLUMNS
+from clinicmart.sources.schemas import EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.scratch import materialize
 from clinicmart.sources.tables import find_tables, read_tables
 
@@ -33,9 +33,19 @@ REQUIRED_LOG_COLUMNS = (
     "booking_lead_days",
 )
 
+_EXPORT_SPELLINGS = {
+    "fact_appointments": {column: header for header, column in EXPORT_HEADERS.items() if column != "no_show"},
+    "dim_patients": {"patient_id": "PatientId"},
+}
+
 
 def run_mart_build(
-    spark: SparkSession, input_folder: str, output_folder: str, as_of: date | None = None, file_format: str = "csv"
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    as_of: date | None = None,
+    file_format: str = "csv",
+    export_headers: bool = False,
 ) -> JobResult:
     """Build the marts from a folder with the enriched log and both catalogues, as Parquet or CSV.
 
@@ -47,7 +57,7 @@ def run_mart_build(
     if times_as_text or not log_path.endswith(".parquet"):
         # Parse the text once, here, rather than in each of the four tables that read the log.
         appointments = materialize(appointments.withColumns({n: parse_time_strictly(n) for n in times_as_text}))
-    tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format)
+    tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format, export_headers)
     return JobResult(tables, write_reports(mart_reports(tables, appointments), output_folder))
 
 
@@ -58,8 +68,13 @@ def write_marts(
     folder: str,
     as_of: date | None = None,
     file_format: str = "csv",
+    export_headers: bool = False,
 ) -> Tables:
-    """Write the six tables side by side, replacing earlier ones, and return them as read back."""
+    """Write the six tables side by side, replacing earlier ones, and return them as read back.
+
+    ``export_headers`` spells columns as the booking system does, such as ``PatientId``, for dashboards
+    that were built on those names.
+    """
     require_columns(appointments, REQUIRED_LOG_COLUMNS, "the appointment log")
     require_columns(clinics, ("clinic_id", "tier"), "clinics")
     builders = {
@@ -72,7 +87,8 @@ def write_marts(
     }
 
     def build_and_write(name: str) -> DataFrame:
-        return write_table(builders[name](), folder, name, file_format)
+        spellings = _EXPORT_SPELLINGS.get(name, {}) if export_headers else {}
+        return write_table(rename_exactly(builders[name](), spellings), folder, name, file_format)
 
     return run_together(appointments.sparkSession, {name: partial(build_and_write, name) for name in builders})
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicmart.plans.marts.dimensions import build_dim_patients
 from clinicmart.plans.marts.fact import build_fact_appointments
 from clinicmart.plans.marts.funnel import build_monthly_funnel
-from clinicmart.plans.quality import audits, reconciliation, validation
+from clinicmart.plans.quality import audits, distortions, reconciliation, validation
 from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
@@ -27,6 +27,21 @@ def first_visit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_first_visits(read_table(spark, data_dir, "appointments"))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that differ from the usual spelling only in case or spaces."""
+    return distortions.misspelled_labels(read_table(spark, data_dir, "appointments"))
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic and treatment attributes in the log that disagree with the catalogues."""
+    return distortions.stale_attributes(*read_tables(spark, data_dir, "appointments", "clinics", "treatments"))
+
+
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much re-sent and corrected rows inflate each month's figures."""
+    return distortions.double_counting(read_table(spark, data_dir, "appointments"))
+
+
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the fact table, patient dimension and funnel, checked against the log."""
     log, clinics = read_tables(spark, data_dir, "appointments", "clinics")

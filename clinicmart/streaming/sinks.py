@@ -23,6 +23,7 @@ STATE_ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "1024",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -58,7 +59,10 @@ def start_updating(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a stream with its state on disk. It copies the session's settings, which are then put back."""
+    """Start a stream, with its state on disk unless the session has chosen a state store of its own.
+
+    A stream copies the session's settings when it starts, so they can be put back at once.
+    """
     settings = dict(STATE_ON_DISK) if "HDFSBacked" in spark.conf.get(_PROVIDER) else {}
     if spark.sparkContext.master.startswith("local"):
         # Each partition opens its own state stores, which on one machine gains nothing beyond its cores.

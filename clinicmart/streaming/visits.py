@@ -13,7 +13,7 @@ from clinicmart.operators.columns import without_nans
 from clinicmart.streaming.sinks import start_appending
 
 PLAN_WINDOW_DAYS = 90
-SPAN_DAYS = 15
+SPAN_DAYS = 45
 
 
 def drop_resends(visits: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_resends(visits: DataFrame) -> DataFrame:
 def match_plans(care_plans: DataFrame, visits: DataFrame, window_days: int = PLAN_WINDOW_DAYS) -> DataFrame:
     """Each visit with the plans of its patient and treatment that began at most ``window_days`` before it.
 
-    Either side may arrive first. The join key includes a short span of days, and a plan is entered
+    Either side may arrive first. The join key includes a span of days, and a plan is entered
     once for each span of its window. That spreads a shared account over many tasks and compares a
     visit only with the plans that are near it in time.
     """

@@ -22,12 +22,14 @@ def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
         ("enrich", "raw/appointments_raw.csv", "rich"),
         ("marts", "rich", "marts"),
     ):
-        assert main([job, str(tmp_path / source), str(tmp_path / target)]) == 0
+        options = ["--export-headers"] if job == "marts" else []
+        assert main([job, str(tmp_path / source), str(tmp_path / target), *options]) == 0
 
     fact, cohorts = (
         read_table(spark, str(tmp_path / "marts"), name) for name in ("fact_appointments", "agg_cohort_retention")
     )
     assert sorted((row.Till, row.clinic_id) for row in fact.collect()) == [("a", "C06"), ("b", "C06"), ("c", "C04")]
+    assert {"PatientId", "AppointmentDay", "no_show"} < set(fact.columns)
     assert sorted(float(row.retention_rate) for row in cohorts.collect()) == [50, 100]
     assert "revenue_leaderboard" in capsys.readouterr().out
 
