@@ -27,7 +27,7 @@ from clinicmart.sources.schemas import APPOINTMENTS, schema_of
 from clinicmart.sources.scratch import scratch_scope
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import FORMATS, read_path, read_table, read_unknown
-from clinicmart.streaming import appointments, cohorts, first_visits, sessions, visits
+from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
 
 SHOWN_ROWS = 100
@@ -119,7 +119,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:
         case "cohorts":
             running = cohorts.start_cohort_activity(feed("visits"), store, every)
         case _:
-            running = visits.start_plan_matches(feed("care_plans"), feed("visits"), folder, every)
+            running = plan_matches.start_plan_matches(feed("care_plans"), feed("visits"), store, interval=every)
     running.awaitTermination()
     return {}
 

@@ -17,23 +17,19 @@ def unusual_bills(visits: DataFrame, low_percent: int = 75, high_percent: int =
     Amounts are compared in cents, so one exactly on a bound is not an outlier.
     """
     group = ["clinic_id", "treatment_id"]
-    billed = visits.where(filled(*group) & (cents() > 0)).withColumn("cents", cents())
-    medians = materialize(exact_quantiles(distinct_visits(billed, *group, "cents"), group, "cents", {"median": 0.5}))
+    billed = materialize(distinct_visits(visits.where(filled(*group) & (cents() > 0)), *group, cents().alias("cents")))
+    medians = materialize(exact_quantiles(billed, group, "cents", {"median": 0.5}))
     direction = first_match(
         [
             (F.col("cents") * 100 < F.col("median") * low_percent, "low"),
             (F.col("cents") * 100 > F.col("median") * high_percent, "high"),
         ]
     )
-    outliers = (
-        lookup(billed, medians, group, ["visit_id"])
-        .withColumn("direction", direction)
-        .where(filled("direction"))
-    )
-    return distinct_visits(
-        outliers,
+    compared = lookup(billed, medians, group, ["visit_id"]).withColumn("direction", direction)
+    return compared.where(filled("direction")).select(
+        "visit_id",
         *group,
-        "revenue_usd",
+        dollars("cents").alias("revenue_usd"),
         dollars("median").alias("median_usd"),
         F.col("n").alias("group_visits"),
         "direction",

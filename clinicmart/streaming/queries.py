@@ -15,7 +15,7 @@ from clinicmart.sources.schemas import ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import read_table, read_tables
-from clinicmart.streaming import appointments, cohorts, first_visits, sessions, visits
+from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import ReplayedTable, by_ranges, in_turn, replay
 from clinicmart.streaming.sinks import read_appended
 
@@ -64,7 +64,8 @@ def stream_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_plan_visit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit that falls in the first 90 days of a care plan."""
-    return _appended(visits.start_plan_matches, *map(_dealt_out, read_tables(spark, data_dir, "care_plans", "visits")))
+    feeds = map(_dealt_out, read_tables(spark, data_dir, "care_plans", "visits"))
+    return _updated(plan_matches.start_plan_matches, *feeds).read(plan_matches.MATCHES)
 
 
 def _nightly(log: DataFrame) -> ReplayedTable:
@@ -75,15 +76,15 @@ def _dealt_out(table: DataFrame) -> ReplayedTable:
     return ReplayedTable(table, in_turn(DELIVERIES))
 
 
-def _appended(start: Callable[..., StreamingQuery], *tables: ReplayedTable) -> DataFrame:
-    spark = tables[0].stream.sparkSession
+def _appended(start: Callable[[DataFrame, str], StreamingQuery], table: ReplayedTable) -> DataFrame:
+    spark = table.stream.sparkSession
     folder = scratch_folder(spark, "stream")
-    replay(lambda: start(*(table.stream for table in tables), folder), *tables)
+    replay(lambda: start(table.stream, folder), table)
     return read_appended(spark, folder)
 
 
-def _updated(start: Callable[[DataFrame, TableStore], StreamingQuery], table: ReplayedTable) -> TableStore:
-    spark = table.stream.sparkSession
+def _updated(start: Callable[..., StreamingQuery], *tables: ReplayedTable) -> TableStore:
+    spark = tables[0].stream.sparkSession
     store = TableStore(spark, scratch_folder(spark, "stream"))
-    replay(lambda: start(table.stream, store), table)
+    replay(lambda: start(*(table.stream for table in tables), store), *tables)
     return store

@@ -1,20 +1,15 @@
-"""The visit feed without its resends, and matched against the feed of care plans."""
+"""The visit feed without its resends."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicmart.functions.base import filled
 from clinicmart.operators.columns import without_nans
 from clinicmart.streaming.sinks import start_appending
 
-PLAN_WINDOW_DAYS = 90
-SPAN_DAYS = 45
-
 
 def drop_resends(visits: DataFrame) -> DataFrame:
     """Each visit once, when it is first seen. The state is the ids seen so far.
@@ -31,41 +26,6 @@ def drop_resends(visits: DataFrame) -> DataFrame:
     return visits.mapInArrow(first_copies, visits.schema).dropDuplicates(["visit_id"])
 
 
-def match_plans(care_plans: DataFrame, visits: DataFrame, window_days: int = PLAN_WINDOW_DAYS) -> DataFrame:
-    """Each visit with the plans of its patient and treatment that began at most ``window_days`` before it.
-
-    Either side may arrive first. The join key includes a span of days, and a plan is entered
-    once for each span of its window. That spreads a shared account over many tasks and compares a
-    visit only with the plans that are near it in time.
-    """
-    keys = ["patient_id", "treatment_id"]
-    start = F.unix_date("start_date")
-    spans = F.sequence(F.floor(start / SPAN_DAYS), F.floor((start + window_days) / SPAN_DAYS))
-    plans = care_plans.where(filled(*keys, "start_date")).select(
-        "plan_id", *keys, "start_date", F.explode(spans).alias("span")
-    )
-    seen = drop_resends(visits.where(filled(*keys, "visit_date")).select("visit_id", *keys, "visit_date"))
-    return (
-        seen.withColumn("span", F.floor(F.unix_date("visit_date") / SPAN_DAYS))
-        .join(plans, [*keys, "span"])
-        .select(
-            "plan_id",
-            "visit_id",
-            "patient_id",
-            "visit_date",
-            F.datediff("visit_date", "start_date").alias("days_since_start"),
-        )
-        .where(F.col("days_since_start").between(0, window_days))
-    )
-
-
 def start_unique_visits(visits: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each visit to a stored table once, so that it is billed once."""
     return start_appending(drop_resends(without_nans(visits)), folder, interval=interval)
-
-
-def start_plan_matches(
-    care_plans: DataFrame, visits: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each match of a plan and a visit to a stored table once."""
-    return start_appending(match_plans(care_plans, visits), folder, interval=interval)

@@ -4,7 +4,7 @@ import shutil
 
 from clinicmart.catalog import all_queries
 from clinicmart.cli import main
-from clinicmart.sources.tables import read_table
+from clinicmart.sources.outputs import read_back
 from clinicmart.streaming.sinks import read_appended
 from tests.support import stored_rows
 
@@ -26,7 +26,7 @@ def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
         assert main([job, str(tmp_path / source), str(tmp_path / target), *options]) == 0
 
     fact, cohorts = (
-        read_table(spark, str(tmp_path / "marts"), name) for name in ("fact_appointments", "agg_cohort_retention")
+        read_back(spark, f"{tmp_path}/marts/{name}.csv") for name in ("fact_appointments", "agg_cohort_retention")
     )
     assert sorted((row.Till, row.clinic_id) for row in fact.collect()) == [("a", "C06"), ("b", "C06"), ("c", "C04")]
     assert {"PatientId", "AppointmentDay", "no_show"} < set(fact.columns)

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from clinicmart.sources.schemas import schema_of
 from clinicmart.sources.store import TableStore
-from clinicmart.streaming import appointments, cohorts, first_visits, sessions, visits
+from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
 from clinicmart.streaming.sinks import read_appended
 from tests.support import assert_same_rows, make_table, tuples
@@ -88,6 +88,21 @@ def test_a_streak_runs_on_over_batches_and_rows_out_of_order_fail(spark, tmp_pat
     assert tuples(flagged) == [(1, True, 0, 0), (2, False, 0, 1), (3, False, 1, 2), (4, False, 2, 0), (5, False, 2, 1)]
 
 
+def test_a_flood_of_plans_and_visits_that_miss_each_other_is_not_compared_pair_by_pair(spark, tmp_path, store):
+    plans, given = Feed(spark, tmp_path, "care_plans"), Feed(spark, tmp_path, "visits")
+    course, start, flood = {"patient_id": "guest", "treatment_id": "T1"}, date(2024, 1, 2), range(50_000)
+
+    def visit(visit_id, days):
+        return {**course, "visit_id": visit_id, "visit_date": start + timedelta(days=days)}
+
+    given.deliver(visit("last day", 90), visit("too late", 91), *(visit(f"early {number}", -1) for number in flood))
+    plan_matches.start_plan_matches(plans.stream, given.stream, store).awaitTermination()
+    plans.deliver(*({**course, "plan_id": number, "start_date": start} for number in flood))
+    given.deliver(visit("last day", 90))
+    plan_matches.start_plan_matches(plans.stream, given.stream, store).awaitTermination()
+    assert tuples(store.read(plan_matches.MATCHES).groupBy("visit_id").count()) == [("last day", len(flood))]
+
+
 def test_a_running_job_drops_a_resend_from_a_later_batch(spark, tmp_path):
     feed, folder = Feed(spark, tmp_path, "visits"), str(tmp_path / "out")
     running = visits.start_unique_visits(feed.stream, folder, interval="100 milliseconds")
