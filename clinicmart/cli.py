@@ -32,6 +32,7 @@ from clinicmart.streaming.feeds import read_feed
 
 SHOWN_ROWS = 100
 STREAMS = ("fact", "attendance", "sessions", "first-visits", "unique-visits", "cohorts", "plan-matches")
+USER_ERRORS = (MissingInputError, MissingColumnsError, RejectedFilesError, ReconciliationError, FileExistsError)
 
 Job = Callable[[SparkSession, argparse.Namespace], Tables]
 
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             for name, report in args.job(spark, args).items():
                 print(name)
                 report.show(SHOWN_ROWS, truncate=40)
-    except (MissingInputError, MissingColumnsError, RejectedFilesError, ReconciliationError) as error:
+    except USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -120,7 +120,7 @@ def month_start(month: ColumnOrName) -> Column:
 
 def month_label(month: ColumnOrName) -> Column:
     """A month number as ``2023-04``."""
-    return _year_and_month(month_start(month))
+    return _year_and_month(year_of_month(month), month_of_year(month))
 
 
 def months_of_period(first_day: date, last_day: date) -> Column:
@@ -137,11 +137,11 @@ def calendar_parts(time: ColumnOrName) -> dict[str, Column]:
         "month_num": F.month(day),
         "month_name": F.get(literal_array(MONTH_NAMES, "string"), F.month(day) - 1),
         "quarter": F.concat(F.lit("Q"), F.quarter(day).cast("string")),
-        "yearmonth": _year_and_month(day),
+        "yearmonth": _year_and_month(F.year(day), F.month(day)),
         "week": F.weekofyear(day),
         "dayofweek": F.get(literal_array(DAY_NAMES, "string"), F.weekday(day)),
     }
 
 
-def _year_and_month(day: Column) -> Column:
-    return F.substring(day.cast("string"), 1, 7)
+def _year_and_month(year: Column, month: Column) -> Column:
+    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))

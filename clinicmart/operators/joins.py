@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clinicmart.functions.base import all_of
+from clinicmart.operators.skew import find_hot_keys
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_PARAMETER_ROWS = 10_000
 
-# A key is hot if it holds more than 1 / MAX_HOT_KEYS of a one-in-SAMPLE_STRIDE sample.
-SAMPLE_STRIDE = 64
-MAX_HOT_KEYS = 20_000
-MIN_HOT_SAMPLES = 16
-
 
 class TooManyRowsError(ValueError):
     """A table of parameters is too large to be one."""
@@ -53,20 +49,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    """The keys that hold a large share of the rows, each with the number of ``_splits`` it needs.
-
-    Shares add up to one, so there are fewer than :data:`MAX_HOT_KEYS` of them whatever the size of
-    the table. The sample is picked by hash, so a recomputation finds the same keys.
-    """
-    sample = rows.where(F.pmod(F.xxhash64(F.lit("sample"), *row_id), F.lit(SAMPLE_STRIDE)) == 0)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_samples"))
-    total = counts.agg(F.sum("_samples")).scalar()
-    per_split = F.greatest(total / MAX_HOT_KEYS, F.lit(MIN_HOT_SAMPLES))
-    splits = F.ceil(F.col("_samples") / per_split).cast("int")
-    return counts.select(*keys, splits.alias("_splits")).where(F.col("_splits") > 1)
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -77,11 +59,13 @@ def lookup(
     ``table`` are repeated.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold:
+    hot = estimated_bytes(table) > threshold and find_hot_keys(rows, keys, row_id)
+    if not hot:
         return join_null_safe(rows, table, keys, how)
 
-    hot = F.broadcast(hot_keys(rows, keys, row_id))
-    splits = F.coalesce("_splits", F.lit(1))
-    salted = join_null_safe(rows, hot, keys).withColumn("_salt", F.pmod(F.hash(*row_id), splits))
-    copies = join_null_safe(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return join_null_safe(salted.drop("_splits"), copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+    # A hash depends on the type, so both sides must agree on it.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    splits = hot.splits()
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), splits))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,18 +1,14 @@
 """Salting that keeps the order: large groups are cut into consecutive slices at sampled rows."""
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
+from clinicmart.operators.skew import find_hot_keys, place_of
 
-SAMPLE_STRIDE = 128
-SAMPLES_PER_PARTITION = 16
-MAX_SAMPLES = 50_000
-MIN_SAMPLES_OF_LARGE_GROUP = 3
+SLICE = "_slice"
 
 _PLACE = "_place"
 
@@ -25,36 +21,19 @@ class Sliced(NamedTuple):
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Sliced:
-    """Cut the groups that would overfill a shuffle partition. All other groups have the one slice 0.
+    """Cut each hot group at its sampled rows. All other groups have the one slice 0.
 
     Within a group the slice number rises with ``order_by``, which is ascending with nulls first and
-    must tell the group's rows apart. One pass draws at most :data:`MAX_SAMPLES` rows. They become
-    constants, so a row's slice depends on that row alone and is the same when a task runs again.
+    must tell the group's rows apart.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("group"), *(F.col(name).alias(f"key_{index}") for index, name in enumerate(order_by)))
-    places = rows.select(place.alias(_PLACE))
-
-    sample = _sorted_sample(places)
-    sizes = Counter(row.group for row in sample)
-    large = {name for name, size in sizes.items() if size >= MIN_SAMPLES_OF_LARGE_GROUP}
-    if not large:
+    hot = find_hot_keys(rows, keys, order_by)
+    if not hot:
         return Sliced(rows.withColumn(SLICE, F.lit(0)), None)
-
-    is_cut = group.isin(sorted(large))
-    place_type = places.schema[_PLACE].dataType.simpleString()
-    placed = rows.withColumn(_PLACE, F.when(is_cut, place.cast(place_type)))
-    return Sliced(_count_cuts_passed(placed, [row.text for row in sample if row.group in large], place_type), is_cut)
-
-
-def _sorted_sample(places: DataFrame) -> list[Row]:
-    """A uniform sample as JSON. The rows are thinned, dealt into a fixed number of lots, and one per lot is kept."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lots = min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLES)
-    draw = F.xxhash64(_PLACE)
-    kept = places.where(draw % SAMPLE_STRIDE == 0).groupBy(F.pmod(F.hash(draw), F.lit(lots)))
-    in_order = kept.agg(F.min_by(_PLACE, draw).alias(_PLACE)).orderBy(_PLACE)
-    return in_order.select(F.col(_PLACE)["group"].alias("group"), F.to_json(_PLACE).alias("text")).take(lots)
+    place = place_of(keys, order_by)
+    place_type = rows.select(place).schema[0].dataType.simpleString()
+    placed = rows.withColumn(_PLACE, F.when(hot.is_hot(), place.cast(place_type)))
+    cuts = [cut for own in hot.samples.values() for cut in own]
+    return Sliced(_count_cuts_passed(placed, cuts, place_type), hot.is_hot())
 
 
 def _count_cuts_passed(placed: DataFrame, cuts: Sequence[str], place_type: str) -> DataFrame:

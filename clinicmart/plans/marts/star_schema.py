@@ -15,7 +15,7 @@ from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue,
 from clinicmart.sources.outputs import JobResult, Tables, run_together, table_manifest, write_reports, write_table
 from clinicmart.sources.schemas import EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.scratch import materialize
-from clinicmart.sources.tables import find_tables, read_tables
+from clinicmart.sources.tables import find_tables, is_parquet, read_tables
 
 INPUTS = ("appointments", "clinics", "treatments")
 REQUIRED_LOG_COLUMNS = (
@@ -54,7 +54,7 @@ def run_mart_build(
     log_path, *_ = find_tables(spark, input_folder, INPUTS)
     appointments, clinics, treatments = read_tables(spark, input_folder, *INPUTS)
     times_as_text = [name for name, kind in appointments.dtypes if name in TIME_COLUMNS and kind == "string"]
-    if times_as_text or not log_path.endswith(".parquet"):
+    if times_as_text or not is_parquet(log_path):
         # Parse the text once, here, rather than in each of the four tables that read the log.
         appointments = materialize(appointments.withColumns({n: parse_time_strictly(n) for n in times_as_text}))
     tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format, export_headers)

@@ -2,6 +2,7 @@
 
 A table is written under a draft name and renamed when it is complete, so a failed run never
 damages what readers see. The table that it replaces is kept in ``_previous`` for rolling back.
+Anything in the way that this library did not write is left alone, and the write fails.
 """
 
 import json
@@ -43,9 +44,11 @@ def write_table(
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
     files = Files(table.sparkSession)
-    stored_name = f"{name}.{file_format}"
-    unique_name = f"{stored_name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    path, draft = f"{folder}/{stored_name}", f"{folder}/_draft-{unique_name}"
+    path, run = f"{folder}/{name}.{file_format}", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    draft = f"{folder}/_draft-{name}-{run}"
+    earlier_formats = [kind for kind in FORMATS if files.exists(f"{folder}/{name}.{kind}/{_SCHEMA_FILE}")]
+    if files.exists(path) and file_format not in earlier_formats:
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
     if file_format == "csv":
         writer = table.select(*map(as_csv_value, table.schema)).write.options(**WRITE_OPTIONS)
@@ -53,8 +56,8 @@ def write_table(
         writer = table.write
     writer.partitionBy(*partition_by).format(file_format).save(draft)
     record_schema(files, draft, table.schema)
-    if files.exists(path):
-        files.rename(path, f"{folder}/_previous/{unique_name}")
+    for kind in earlier_formats:
+        files.rename(f"{folder}/{name}.{kind}", f"{folder}/_previous/{name}-{run}.{kind}")
     files.rename(draft, path)
     return read_back(table.sparkSession, path)
 

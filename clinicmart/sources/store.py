@@ -9,6 +9,7 @@ One job writes to a store at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from uuid import uuid4
 
@@ -35,33 +36,47 @@ class TableStore:
 
     def state(self, changes_ago: int = 0) -> StoreState:
         """The tables as the last finished change left them, or as they were some changes earlier."""
-        finished = [name for name in self.files.names(f"{self.folder}/_states") if not name.startswith(".")]
-        if len(finished) <= changes_ago:
-            return StoreState(self, applied=[], tables={})
-        recorded = self.files.read_text(f"{self.folder}/_states/{finished[-1 - changes_ago]}")
-        return StoreState(self, **json.loads(recorded))
+        number = self._count_states() - changes_ago
+        if number <= 0:
+            return StoreState(self, number=0, applied=[], tables={})
+        return StoreState(self, number, **json.loads(self.files.read_text(self._state_file(number))))
 
     def read(self, table: str) -> DataFrame:
         """A table as the last finished change left it."""
         return self.state().read(table)
 
-    def apply(self, change_id: str, change: Callable[[StoreState], None]) -> bool:
-        """Run ``change`` on the current state and record the result. False if it was applied before."""
+    def apply(self, change_id: str, change: Callable[[StoreState], None], forget_earlier: bool = False) -> bool:
+        """Run ``change`` on the current state and record the result. False if it was applied before.
+
+        ``forget_earlier`` keeps only this id, which is enough for a stream: it repeats only its last batch.
+        """
         state = self.state()
         if change_id in state.applied:
             return False
         with scratch_scope(self.spark):
             change(state)
-        recorded = json.dumps({"applied": [*state.applied, change_id], "tables": state.tables})
-        self.files.create_text(f"{self.folder}/_states/{len(state.applied):010d}.json", recorded)
+        applied = [change_id] if forget_earlier else [*state.applied, change_id]
+        recorded = json.dumps({"applied": applied, "tables": state.tables})
+        self.files.create_text(self._state_file(state.number + 1), recorded)
         return True
 
+    def _state_file(self, number: int) -> str:
+        return f"{self.folder}/_states/{number:010d}.json"
+
+    def _count_states(self) -> int:
+        """States are numbered from 1 without gaps, so a few probes find the last without listing them all."""
+        absent = 1
+        while self.files.exists(self._state_file(absent)):
+            absent *= 2
+        return bisect_left(range(1, absent), True, key=lambda number: not self.files.exists(self._state_file(number)))
+
 
 class StoreState:
     """One state of a store. Writes made here stay invisible to others until the change is recorded."""
 
-    def __init__(self, store: TableStore, applied: list[str], tables: dict[str, dict]):
+    def __init__(self, store: TableStore, number: int, applied: list[str], tables: dict[str, dict]):
         self._store = store
+        self.number = number
         self.applied = applied
         self.tables = tables
 

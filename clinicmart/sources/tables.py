@@ -52,21 +52,25 @@ def read_path(
     """The table at ``path``: Parquet if its name ends ``.parquet``, otherwise CSV with the given types.
 
     Column names are trimmed and export headers such as ``No-show`` take their column names. A log
-    that does not record its row order is numbered by file name and place in the file.
+    that does not record its row order is numbered by file name and place in the file. CSV must be
+    well formed; files with misfitting records are a case for the ingestion job.
     """
     _require(spark, path)
-    is_parquet = _is_parquet(path)
-    scan = spark.read.parquet(path) if is_parquet else spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False)
+    is_text = not is_parquet(path)
+    if is_text:
+        scan = spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False, mode="FAILFAST")
+    else:
+        scan = spark.read.parquet(path)
     needs_order = ROW_ORDER in types and ROW_ORDER not in trim_headers(scan).columns
 
-    if not is_parquet and _has_larger_file(scan, path, max_unsplit_bytes):
+    if is_text and _has_larger_file(scan, path, max_unsplit_bytes):
         scan = _scan_in_pieces(spark, path, max_unsplit_bytes)
     elif needs_order:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         scan = scan.withColumn(_PLACE, place)
 
     table = rename_exactly(trim_headers(scan), EXPORT_HEADERS)
-    if not is_parquet:
+    if is_text:
         table = cast_by_name(table, types)
     if needs_order:
         table = number_rows(table, [_PLACE], ROW_ORDER)
@@ -76,20 +80,21 @@ def read_path(
 def read_unknown(spark: SparkSession, path: str) -> DataFrame:
     """A table about which nothing is declared, for profiling. CSV types are inferred, at the cost of a pass."""
     _require(spark, path)
-    if _is_parquet(path):
+    if is_parquet(path):
         return spark.read.parquet(path)
     return materialize(spark.read.options(**READ_OPTIONS).csv(path, inferSchema=True))
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a table is Parquet. Every scan of any other parses all of it, so a job should scan it once."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not Files(spark).exists(path):
         raise MissingInputError(f"Input not found: {path}")
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _has_larger_file(scan: DataFrame, path: str, size: int) -> bool:
     if estimated_bytes(scan) <= size:
         return False
@@ -99,4 +104,6 @@ def _has_larger_file(scan: DataFrame, path: str, size: int) -> bool:
 def _scan_in_pieces(spark: SparkSession, path: str, max_unsplit_bytes: int) -> DataFrame:
     """Read CSV files that are too large for the one task that Spark's reader would give each."""
     records = Delivery.from_path(spark, path, max_whole_file_bytes=max_unsplit_bytes // 16).bind({})
-    return records.select("fields.*", F.struct("file_id", "record_no").alias(_PLACE))
+    failure = F.raise_error(F.concat(F.lit("More fields than headers in the record "), "overlong_record"))
+    fitting = records.where(F.when(F.col("overlong_record").isNull(), True).otherwise(failure))
+    return fitting.select("fields.*", F.struct("file_id", "record_no").alias(_PLACE))

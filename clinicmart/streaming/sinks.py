@@ -52,7 +52,7 @@ def start_updating(
         with scratch_scope(store.spark):
             # A stateful batch must be read exactly once, even one that the store will skip.
             arrived = materialize(batch, store.spark)
-            store.apply(f"batch {batch_id}", lambda state: update(state, arrived))
+            store.apply(f"batch {batch_id}", lambda state: update(state, arrived), forget_earlier=True)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
     return _start(rows.sparkSession, writer, store.folder, interval)

@@ -99,6 +99,11 @@ def test_lookup_spreads_hot_and_null_keys(skewed):
     assert max(Counter(row.task for row in rows).values()) < ROWS / 4
 
 
+def test_lookup_finds_hot_keys_of_a_narrower_type(spark, skewed):
+    days = spark.range(50).select(F.col("id").cast("int").alias("day"))
+    assert joins.lookup(skewed, days, ["day"], ["id"], "inner").count() == skewed.where("day IS NOT NULL").count()
+
+
 def test_only_small_tables_are_broadcast(spark):
     def plan(size):
         return final_plan(spark.range(10**9).join(joins.broadcast_if_small(spark.range(size)), "id"))

@@ -54,6 +54,24 @@ def test_a_rerun_replaces_a_table_and_a_failed_run_does_not(spark, tmp_path):
     assert len(list((tmp_path / "_previous").iterdir())) == 1
 
 
+def test_an_output_in_the_other_format_is_replaced_but_a_foreign_file_is_not(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers", "parquet")
+    write_table(spark.range(2), str(tmp_path), "numbers", "csv")
+    assert read_table(spark, str(tmp_path), "numbers").count() == 2
+
+    (tmp_path / "own.csv").write_text("mine\n")
+    with pytest.raises(FileExistsError, match="own.csv"):
+        write_table(spark.range(2), str(tmp_path), "own")
+    assert (tmp_path / "own.csv").read_text() == "mine\n"
+
+
+@pytest.mark.parametrize("max_unsplit_bytes", [2**30, 1])
+def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, max_unsplit_bytes):
+    (tmp_path / "log.csv").write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception, match="3,4"):
+        read_path(spark, str(tmp_path / "log.csv"), {}, max_unsplit_bytes).collect()
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
