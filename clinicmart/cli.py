@@ -18,13 +18,13 @@ from clinicmart.plans.ingestion.raw_exports import run_ingestion
 from clinicmart.plans.marts.from_raw_log import run_raw_log_to_marts
 from clinicmart.plans.marts.star_schema import run_mart_build
 from clinicmart.plans.profiling.exact import profile_reports
-from clinicmart.plans.quality.reconciliation import ReconciliationError
+from clinicmart.plans.quality.reconciliation import ReconciliationError, reconcile_written
 from clinicmart.plans.quality.validation import validate
+from clinicmart.runtime.files import MissingInputError
+from clinicmart.runtime.scratch import scratch_scope
+from clinicmart.schemas import APPOINTMENTS, schema_of
 from clinicmart.session import build_session
-from clinicmart.sources.files import MissingInputError
 from clinicmart.sources.outputs import Tables, write_table
-from clinicmart.sources.schemas import APPOINTMENTS, schema_of
-from clinicmart.sources.scratch import scratch_scope
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import FORMATS, read_path, read_table, read_unknown
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
@@ -88,6 +88,11 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return run_mart_build(spark, args.input, args.output, args.as_of, args.format, args.export_headers).reports
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """check the marts that were built from an input folder against its log"""
+    return {"reconciliation": reconcile_written(read_table(spark, args.input, "appointments"), args.marts)}
+
+
 def _raw_to_marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """profile, enrich and build the marts as one restartable job"""
     return {"funnel": run_raw_log_to_marts(spark, args.input, args.output, args.seed, args.as_of, args.format)}
@@ -135,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "input": {"help": "input file or folder"},
         "output": {"help": "output folder"},
+        "marts": {"help": "folder of the written marts"},
         "--output": {"help": "folder to write the result to"},
         "--format": {"choices": FORMATS, "default": "csv", "help": "format of the written tables (default: csv)"},
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": f"seed of all draws (default: {DEFAULT_SEED})"},
@@ -167,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     add("enrich", _enrich, "output", "--seed", "--catalogs", "--ids-as-floats", "--format")
     add("validate", _validate, "output")
     add("marts", _marts, "output", "--as-of", "--format", "--export-headers")
+    add("reconcile", _reconcile, "marts")
     add("raw-to-marts", _raw_to_marts, "output", "--seed", "--as-of", "--format")
     add("merge-load", _merge_load, "output", "--load-id")
     add("stream", _stream, "output", "--interval", "--max-batch-bytes", names=STREAMS)

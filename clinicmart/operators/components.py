@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.operators.joins import lookup
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 
 def link_by_key(members: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.amounts import ratio
 from clinicmart.functions.base import ColumnOrName, aliased, as_column, filled, named
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 ALL = "ALL"
 

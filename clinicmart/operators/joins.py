@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clinicmart.functions.base import all_of
@@ -69,3 +69,12 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), splits))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def within_reach(rows: DataFrame, start: Column, end: Column, others: DataFrame, moment: str) -> DataFrame:
+    """The rows whose span from ``start`` to ``end`` overlaps the period that ``moment`` covers in ``others``.
+
+    Applied to a stored table before it is joined with a batch, this keeps old history out of the shuffle.
+    """
+    earliest, latest = (others.agg(extreme(moment)).scalar() for extreme in (F.min, F.max))
+    return rows.where((end >= earliest) & (start <= latest))

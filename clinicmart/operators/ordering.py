@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.base import ColumnOrName, aliased, as_column, literal_array
 from clinicmart.operators.joins import join_null_safe
 from clinicmart.operators.slicing import SLICE, slice_groups
-from clinicmart.sources.scratch import checkpoint
+from clinicmart.runtime.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1

@@ -15,8 +15,8 @@ from clinicmart.operators.columns import stack_columns
 from clinicmart.operators.joins import join_null_safe
 from clinicmart.operators.ordering import OrderedRows, group_sum, running_sum
 from clinicmart.operators.slicing import SLICE, slice_groups
-from clinicmart.sources.literals import literal_table
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.literals import literal_table
+from clinicmart.runtime.scratch import materialize
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 
 def one_edit_pairs(rows: DataFrame, within: Sequence[str], text: str, other_text: str) -> DataFrame:

@@ -8,7 +8,7 @@ from clinicmart.functions.base import filled
 from clinicmart.functions.dates import day_of
 from clinicmart.operators.grouping import latest_versions
 from clinicmart.operators.joins import broadcast_if_small
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 
 def chair_load(appointments: DataFrame, treatments: DataFrame, clinics: DataFrame) -> DataFrame:

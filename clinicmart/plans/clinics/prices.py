@@ -8,7 +8,7 @@ from clinicmart.functions.base import filled, first_match
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.quantiles import exact_quantiles
 from clinicmart.plans.registry.visits import distinct_visits
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 
 def unusual_bills(visits: DataFrame, low_percent: int = 75, high_percent: int = 130) -> DataFrame:

@@ -8,7 +8,7 @@ from clinicmart.functions.base import filled
 from clinicmart.functions.dates import month_label, month_of, year_of_month
 from clinicmart.operators.joins import expand_over
 from clinicmart.plans.registry.visits import distinct_visits
-from clinicmart.sources.scratch import checkpoint
+from clinicmart.runtime.scratch import checkpoint
 
 
 def rent_coverage(appointments: DataFrame, clinics: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from clinicmart.operators.grouping import first_known
 from clinicmart.operators.joins import broadcast_if_small
 from clinicmart.operators.weighted import assign_by_hash, draw_weighted
 from clinicmart.plans.enrichment.presets import CLINIC_WEIGHTS
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 PREMIUM_SURCHARGE = 1.15
 PRICE_SPREAD = 0.08

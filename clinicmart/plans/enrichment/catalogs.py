@@ -11,7 +11,7 @@ from clinicmart.functions.bands import age_segment, channel_segment
 from clinicmart.functions.base import filled
 from clinicmart.operators.grouping import report_position
 from clinicmart.plans.enrichment import presets
-from clinicmart.sources.literals import literal_table
+from clinicmart.runtime.literals import literal_table
 from clinicmart.sources.tables import read_tables
 
 CATALOG_TABLES = ("choice_weights", "clinics", "treatments")

@@ -11,9 +11,9 @@ from clinicmart.operators.joins import broadcast_if_small, lookup
 from clinicmart.plans.enrichment import assignments
 from clinicmart.plans.enrichment.catalogs import Catalogs, preset_catalogs
 from clinicmart.plans.enrichment.reports import REPORTED_COLUMNS, enrichment_reports
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.outputs import JobResult, manifest_line, table_manifest, write_reports, write_tables
-from clinicmart.sources.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.scratch import materialize
 from clinicmart.sources.tables import is_parquet, read_path
 
 REQUIRED_COLUMNS = (ROW_ORDER, "patient_id", "gender", *TIME_COLUMNS, "age", "scholarship", "no_show")

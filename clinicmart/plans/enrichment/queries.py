@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicmart.functions.bands import age_segment, channel_segment
 from clinicmart.functions.cleaning import is_attended
 from clinicmart.plans.enrichment import assignments, catalogs, enrich, reports
-from clinicmart.sources.schemas import ROW_ORDER
-from clinicmart.sources.scratch import scratch_folder
+from clinicmart.runtime.scratch import scratch_folder
+from clinicmart.schemas import ROW_ORDER
 from clinicmart.sources.tables import find_tables, read_table, read_tables
 
 

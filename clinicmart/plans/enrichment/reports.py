@@ -11,8 +11,8 @@ from clinicmart.functions.amounts import ratio, sum_dollars
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import nan_to_null
 from clinicmart.operators.grouping import label_distribution
+from clinicmart.schemas import ROW_ORDER
 from clinicmart.sources.outputs import Tables
-from clinicmart.sources.schemas import ROW_ORDER
 
 REPORTED_COLUMNS = (
     ROW_ORDER,

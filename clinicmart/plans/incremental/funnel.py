@@ -15,8 +15,8 @@ from clinicmart.functions.dates import month_label, month_of
 from clinicmart.operators.grouping import latest_versions
 from clinicmart.plans.incremental.appointments import IDS_PER_PART
 from clinicmart.plans.marts.funnel import FUNNEL_LABELS
-from clinicmart.sources.schemas import ROW_ORDER
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import ROW_ORDER
 from clinicmart.sources.store import StoreState, TableStore, parts_of, range_part
 
 FUNNEL = "funnel"

@@ -12,7 +12,7 @@ from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import is_attended
 from clinicmart.functions.dates import day_of
 from clinicmart.plans.marts.dimensions import SCORE_SCALE, scaled_satisfaction
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 from clinicmart.sources.store import StoreState, TableStore
 
 TOTALS = "patient_totals"

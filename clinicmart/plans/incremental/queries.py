@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.periods import LOAD_CUTS
 from clinicmart.plans.incremental import active_patients, appointments, funnel, loads, patients
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.outputs import write_table
-from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import read_table
 

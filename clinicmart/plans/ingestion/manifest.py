@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.base import filled, literal_array
 from clinicmart.operators.joins import lookup
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import EXPORT_HEADERS
 from clinicmart.sources.landing import Delivery, is_csv_name, with_header
-from clinicmart.sources.schemas import EXPORT_HEADERS
-from clinicmart.sources.scratch import materialize
 
 REQUIRED_HEADERS = tuple(header for header in EXPORT_HEADERS if header != "Neighbourhood")
 _COUNTS = ("n_records", "short_records", "long_records")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.operators.joins import broadcast_if_small
 from clinicmart.plans.ingestion.records import parse_exports
+from clinicmart.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER
 from clinicmart.sources.landing import Delivery
 from clinicmart.sources.outputs import JobResult, write_reports, write_tables
-from clinicmart.sources.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER
 
 _NOT_UNDER_OWN_NAME = {ROW_ORDER, "loaded_on", *EXPORT_HEADERS.values()}
 ENRICHED_HEADERS = {**EXPORT_HEADERS, **{name: name for name in APPOINTMENTS if name not in _NOT_UNDER_OWN_NAME}}

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clinicmart.functions.cleaning import as_flag, is_no_show
 from clinicmart.plans.ingestion import manifest, mart_exports, raw_exports
 from clinicmart.plans.ingestion.records import RECORD_KEY
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.landing import Delivery
-from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.tables import read_table
 
 

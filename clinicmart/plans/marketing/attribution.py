@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import cents, dollars, sum_or_zero
 from clinicmart.functions.base import filled
 from clinicmart.operators.ordering import OrderedRows, group_sum, last_known, row_number, running_sum
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 
 def attribute_revenue(appointments: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from clinicmart.plans.enrichment.catalogs import CATALOG_TABLES, read_catalogs
 from clinicmart.plans.enrichment.enrich import enrich_log
 from clinicmart.plans.marts.star_schema import write_marts
 from clinicmart.plans.profiling.exact import profile_reports
-from clinicmart.sources.files import Files
+from clinicmart.runtime.files import Files
+from clinicmart.schemas import TIME_COLUMNS
 from clinicmart.sources.outputs import read_back, write_reports, write_table
-from clinicmart.sources.schemas import TIME_COLUMNS
 from clinicmart.sources.tables import find_tables, read_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.periods import AS_OF
 from clinicmart.plans.marts import cohorts, dimensions, fact, from_raw_log, funnel, reports, rfm, star_schema
-from clinicmart.sources.scratch import scratch_folder
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
 

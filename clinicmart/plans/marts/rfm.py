@@ -11,7 +11,7 @@ from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import is_attended
 from clinicmart.functions.dates import elapsed_days
 from clinicmart.operators.quantiles import approximate_bins, rank_bins
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 METRICS = ("recency_days", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score", "rfm_score", "ltv_tier")

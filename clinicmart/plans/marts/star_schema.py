@@ -12,9 +12,9 @@ from clinicmart.plans.marts.dimensions import PATIENT_ATTRIBUTES, build_dim_clin
 from clinicmart.plans.marts.fact import build_fact_appointments, clean_appointments
 from clinicmart.plans.marts.funnel import build_monthly_funnel
 from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.outputs import JobResult, Tables, run_together, table_manifest, write_reports, write_table
-from clinicmart.sources.schemas import EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.scratch import materialize
 from clinicmart.sources.tables import find_tables, is_parquet, read_tables
 
 INPUTS = ("appointments", "clinics", "treatments")

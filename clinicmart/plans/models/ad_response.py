@@ -17,7 +17,7 @@ from clinicmart.functions.amounts import ratio, round_half_even, sum_or_zero
 from clinicmart.functions.cleaning import clamp
 from clinicmart.functions.dates import month_number
 from clinicmart.operators.joins import broadcast_if_small
-from clinicmart.sources.scratch import checkpoint, materialize
+from clinicmart.runtime.scratch import checkpoint, materialize
 
 CARRY_OVER_MONTHS = 3
 # The curves that are tried: the weight of the month before, and the half point in mean pressures.

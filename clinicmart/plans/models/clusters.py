@@ -9,7 +9,7 @@ from clinicmart.functions.amounts import sum_dollars
 from clinicmart.functions.base import filled, literal_array
 from clinicmart.functions.draws import DEFAULT_SEED
 from clinicmart.plans.registry.visits import distinct_visits
-from clinicmart.sources.scratch import checkpoint, materialize
+from clinicmart.runtime.scratch import checkpoint, materialize
 
 CELLS_PER_DEVIATION = 20
 CELL_PARTITIONS = 4

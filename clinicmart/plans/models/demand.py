@@ -14,7 +14,7 @@ from clinicmart.functions.amounts import sum_or_zero
 from clinicmart.functions.base import filled
 from clinicmart.functions.dates import month_label, month_number, month_of
 from clinicmart.operators.joins import broadcast_if_small, collect_parameters
-from clinicmart.sources.scratch import checkpoint
+from clinicmart.runtime.scratch import checkpoint
 
 GROWTH_MONTHS = 3
 GROWTH_FADE = 0.85

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import ratio, sum_or_zero
 from clinicmart.functions.base import aliased
 from clinicmart.operators.joins import collect_parameters
-from clinicmart.sources.literals import literal_table
-from clinicmart.sources.scratch import checkpoint
+from clinicmart.runtime.literals import literal_table
+from clinicmart.runtime.scratch import checkpoint
 
 _INTERCEPT = "(intercept)"
 # Sums arrive from the executors in any order. Cutting off that noise makes a refit give the same model.

@@ -15,8 +15,8 @@ from clinicmart.functions.cleaning import as_flag, clamp
 from clinicmart.functions.dates import days_between, midnight
 from clinicmart.operators.joins import lookup
 from clinicmart.plans.models.logistic import LogisticModel, ranking_quality
+from clinicmart.schemas import ROW_ORDER
 from clinicmart.sources.outputs import JobResult, read_back, write_reports, write_table
-from clinicmart.sources.schemas import ROW_ORDER
 
 # A patient's record is read as if it began with this many bookings, missed at the usual rate.
 PRIOR_BOOKINGS = 10

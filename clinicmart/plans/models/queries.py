@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicmart.periods import FIRST_DAY, HOLDOUT_MONTHS, HOLDOUT_START, LAST_DAY
 from clinicmart.plans.marketing.seasonality import reports_with_baseline
 from clinicmart.plans.models import ad_response, clusters, demand, no_shows, recommendations, returns
-from clinicmart.sources.scratch import scratch_folder
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import ratio
 from clinicmart.functions.base import filled, literal_array
 from clinicmart.plans.patients.treatments import catalogue_ids
+from clinicmart.runtime.scratch import materialize
 from clinicmart.sources.outputs import JobResult, write_reports, write_table
-from clinicmart.sources.scratch import materialize
 
 # The ridge penalty, in units of the mean number of patients per treatment.
 PENALTY = 2.0

@@ -16,8 +16,8 @@ from clinicmart.functions.dates import month_number, month_of, month_start
 from clinicmart.operators.columns import side_by_side
 from clinicmart.plans.models.logistic import LogisticModel, ranking_quality
 from clinicmart.plans.registry.visits import distinct_visits
+from clinicmart.runtime.scratch import materialize
 from clinicmart.sources.outputs import JobResult, write_reports, write_table
-from clinicmart.sources.scratch import materialize
 
 USUAL_GAP_DAYS = 60
 USUAL_SATISFACTION = 4

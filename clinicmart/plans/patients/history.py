@@ -7,7 +7,7 @@ from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import is_attended, nan_to_null
 from clinicmart.functions.dates import days_between, epoch
 from clinicmart.operators.ordering import OrderedRows, following, group_sum, last_known, previous, row_number
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 
 def clinic_periods(appointments: DataFrame) -> DataFrame:

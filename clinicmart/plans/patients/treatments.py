@@ -13,7 +13,7 @@ from clinicmart.functions.base import filled
 from clinicmart.operators.joins import broadcast_if_small, collect_parameters
 from clinicmart.operators.ordering import OrderedRows, previous
 from clinicmart.plans.registry.visits import distinct_visits
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 MAX_TREATMENTS = 2000
 

@@ -11,7 +11,7 @@ from clinicmart.functions.dates import midnight, month_label, month_number, mont
 from clinicmart.operators.ordering import OrderedRows, group_sum, row_number, running_sum
 from clinicmart.plans.marts.rfm import fit_scorer, rfm_totals
 from clinicmart.plans.registry.visits import distinct_visits
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 
 def rank_by_revenue(visits: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.amounts import sum_or_zero
 from clinicmart.functions.base import filled, first_match
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 # Each relation of the reporting model: the referring table, the shared column and the dimension.
 RELATIONS = (

@@ -13,7 +13,7 @@ from clinicmart.functions.text import normalize
 from clinicmart.operators.columns import stack_columns
 from clinicmart.operators.grouping import latest_versions
 from clinicmart.operators.joins import broadcast_if_small
-from clinicmart.sources.schemas import ROW_ORDER
+from clinicmart.schemas import ROW_ORDER
 
 LABEL_COLUMNS = ("gender", "no_show", "clinic_id", "clinic_tier", "treatment_category", "acquisition_channel")
 

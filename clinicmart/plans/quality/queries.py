@@ -6,7 +6,7 @@ from clinicmart.plans.marts.dimensions import build_dim_patients
 from clinicmart.plans.marts.fact import build_fact_appointments
 from clinicmart.plans.marts.funnel import build_monthly_funnel
 from clinicmart.plans.quality import audits, distortions, reconciliation, validation
-from clinicmart.sources.scratch import scratch_folder
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
 

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import cents, dollars, sum_or_zero
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import as_flag, is_attended
-from clinicmart.operators.columns import aggregate_to_rows
+from clinicmart.operators.columns import aggregate_to_rows, rename_exactly
 from clinicmart.plans.marts.funnel import in_funnel
-from clinicmart.sources.scratch import checkpoint
+from clinicmart.runtime.scratch import checkpoint
+from clinicmart.schemas import EXPORT_HEADERS
+from clinicmart.sources.outputs import read_back
+from clinicmart.sources.tables import find_tables
 
 
 class ReconciliationError(RuntimeError):
     """An output and the rows left out of it do not add up to the input."""
 
 
+def reconcile_written(log: DataFrame, marts_folder: str) -> DataFrame:
+    """Reconcile the marts that a build wrote into a folder with the log that they were built from."""
+    spark = log.sparkSession
+    paths = find_tables(spark, marts_folder, ("fact_appointments", "dim_patients", "agg_monthly_funnel"))
+    return reconcile(log, *(rename_exactly(read_back(spark, path), EXPORT_HEADERS) for path in paths))
+
+
 def reconcile(log: DataFrame, fact: DataFrame, patients: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per mart, with its own totals and what it leaves out of the log.
 

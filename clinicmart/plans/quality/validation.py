@@ -9,9 +9,9 @@ from clinicmart.functions.dates import day_of
 from clinicmart.operators.columns import require_columns
 from clinicmart.operators.joins import lookup
 from clinicmart.plans.quality.reconciliation import ReconciliationError
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.outputs import JobResult, write_reports, write_table
-from clinicmart.sources.schemas import ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.scratch import materialize
 
 CHECKED_COLUMNS = (
     ROW_ORDER,

@@ -8,7 +8,7 @@ from clinicmart.functions.text import normalize
 from clinicmart.operators.components import connected_components, link_by_key
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.similarity import one_edit_pairs
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 _SAME_DESK = ["clinic_id", "age"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import ratio
 from clinicmart.functions.base import filled
 from clinicmart.operators.joins import lookup
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 
 SPAN_DAYS = 180
 

@@ -10,9 +10,9 @@ from clinicmart.periods import LAST_DAY
 from clinicmart.plans.enrichment import assignments, catalogs
 from clinicmart.plans.marketing import planning
 from clinicmart.plans.marts import cohorts, dimensions, fact, rfm, star_schema
+from clinicmart.runtime.scratch import scratch_folder
+from clinicmart.schemas import ROW_ORDER, TABLES, TIME_COLUMNS
 from clinicmart.sources import outputs
-from clinicmart.sources.schemas import ROW_ORDER, TABLES, TIME_COLUMNS
-from clinicmart.sources.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
 # Inputs and outputs

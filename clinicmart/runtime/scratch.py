@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.sources.files import Files
+from clinicmart.runtime.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading and writing: declared schemas, CSV and Parquet tables, landing files and stored state."""
+"""Reading and writing: CSV and Parquet tables, landing files and stored state."""

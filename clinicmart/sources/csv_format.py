@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructField, TimestampNTZType
 from clinicmart.functions.base import let, named
 from clinicmart.functions.cleaning import parse_boolean, parse_number, parse_truncated_int, parse_whole_number
 from clinicmart.functions.dates import day_of, parse_time, parse_time_strictly
-from clinicmart.sources.schemas import TRUNCATED_COLUMNS
+from clinicmart.schemas import TRUNCATED_COLUMNS
 
 # Null is an empty field and empty text is "". Spaces are data.
 WRITE_OPTIONS = {

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from clinicmart.functions.base import literal_array, number_range
 from clinicmart.operators.joins import broadcast_if_small, collect_parameters
 from clinicmart.operators.ordering import OrderedRows, running_sum
-from clinicmart.sources.files import Files, MissingInputError
-from clinicmart.sources.literals import literal_table
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.files import Files, MissingInputError
+from clinicmart.runtime.literals import literal_table
+from clinicmart.runtime.scratch import materialize
 
 RECORDS_PER_BLOCK = 1024
 MAX_WHOLE_FILE_BYTES = 64 * 2**20

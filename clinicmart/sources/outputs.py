@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clinicmart.functions.base import named
+from clinicmart.runtime.files import Files
 from clinicmart.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS, as_csv_value, from_csv_value
-from clinicmart.sources.files import Files
 from clinicmart.sources.tables import FORMATS
 
 Tables = dict[str, DataFrame]

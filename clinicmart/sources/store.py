@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicmart.operators.joins import collect_parameters
-from clinicmart.sources.files import Files, MissingInputError
-from clinicmart.sources.scratch import materialize, scratch_scope
+from clinicmart.runtime.files import Files, MissingInputError
+from clinicmart.runtime.scratch import materialize, scratch_scope
 
 MAX_RANGE_PARTS = 4096
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from clinicmart.operators.columns import rename_exactly, trim_headers
 from clinicmart.operators.joins import estimated_bytes
 from clinicmart.operators.ordering import number_rows
+from clinicmart.runtime.files import Files, MissingInputError
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import EXPORT_HEADERS, OTHER_NAMES, ROW_ORDER, TABLES
 from clinicmart.sources.csv_format import READ_OPTIONS, cast_by_name
-from clinicmart.sources.files import Files, MissingInputError
 from clinicmart.sources.landing import Delivery
-from clinicmart.sources.schemas import EXPORT_HEADERS, OTHER_NAMES, ROW_ORDER, TABLES
-from clinicmart.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv")
 MAX_UNSPLIT_CSV_BYTES = 2**30

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.functions.base import filled
 from clinicmart.functions.dates import month_label, month_of
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.scratch import materialize
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 

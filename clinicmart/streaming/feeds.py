@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clinicmart.sources.files import Files
-from clinicmart.sources.scratch import scratch_folder
+from clinicmart.runtime.files import Files
+from clinicmart.runtime.scratch import scratch_folder
 
 _DELIVERY = "delivery"
 

@@ -12,9 +12,9 @@ from clinicmart.functions.cleaning import as_flag, is_no_show
 from clinicmart.operators.grouping import latest_versions
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.ordering import OrderedRows, last_known, row_number, running_sum
-from clinicmart.sources.literals import literal_table
-from clinicmart.sources.schemas import ROW_ORDER
-from clinicmart.sources.scratch import materialize
+from clinicmart.runtime.literals import literal_table
+from clinicmart.runtime.scratch import materialize
+from clinicmart.schemas import ROW_ORDER
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.functions.base import filled
-from clinicmart.operators.joins import lookup
-from clinicmart.sources.scratch import materialize
+from clinicmart.operators.joins import lookup, within_reach
+from clinicmart.runtime.scratch import materialize
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 
@@ -43,8 +43,9 @@ def start_plan_matches(
 
 def add_matches(state: StoreState, batch: DataFrame, window_days: int = PLAN_WINDOW_DAYS) -> None:
     """Store the batch's plans and visits that were not seen before, and the matches that they make."""
-    courses = batch.select(*_COURSE).distinct()
-    related = lookup(state.read(SEEN, like=batch), courses, _COURSE, ["plan_id", "visit_id"], "inner")
+    reach = F.date_sub("day", window_days), F.date_add("day", window_days)
+    near = within_reach(state.read(SEEN, like=batch), *reach, batch, "day")
+    related = lookup(near, batch.select(*_COURSE).distinct(), _COURSE, ["plan_id", "visit_id"], "inner")
     rows = materialize(
         related.withColumn("is_new", F.lit(False))
         .unionByName(batch.withColumn("is_new", F.lit(True)))

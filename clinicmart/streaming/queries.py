@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.periods import LOAD_CUTS
-from clinicmart.sources.schemas import ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.scratch import scratch_folder
+from clinicmart.runtime.scratch import scratch_folder
+from clinicmart.schemas import ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import read_table, read_tables
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits

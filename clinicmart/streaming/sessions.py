@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import as_flag
 from clinicmart.functions.dates import epoch, month_label, month_of
-from clinicmart.sources.schemas import TIME_COLUMNS
+from clinicmart.operators.joins import within_reach
+from clinicmart.schemas import TIME_COLUMNS
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
 
@@ -46,8 +47,9 @@ def add_bookings(state: StoreState, bookings: DataFrame, gap: timedelta = SESSIO
         F.col("appointment_day").alias("furthest_appointment"),
     )
     arrived = _combine(single, slot)
-    patients = bookings.select("patient_id").distinct()
-    stored = state.read(SESSIONS, like=arrived).join(patients, "patient_id", "left_semi")
+    reach = F.col("session_start") - gap, F.col("session_end") + gap
+    near = within_reach(state.read(SESSIONS, like=arrived), *reach, bookings, "scheduled_day")
+    stored = near.join(bookings.select("patient_id").distinct(), "patient_id", "left_semi")
 
     in_order = Window.partitionBy("patient_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clinicmart.runtime.files import Files
+from clinicmart.runtime.scratch import materialize, scratch_scope
 from clinicmart.session import session_settings
-from clinicmart.sources.files import Files
 from clinicmart.sources.outputs import read_back, record_schema
-from clinicmart.sources.scratch import materialize, scratch_scope
 from clinicmart.sources.store import StoreState, TableStore
 
 _APPENDED = "rows.parquet"

@@ -8,8 +8,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from clinicmart.sources.literals import literal_table
-from clinicmart.sources.schemas import TABLES, schema_of
+from clinicmart.runtime.literals import literal_table
+from clinicmart.schemas import TABLES, schema_of
 
 ARROW_TYPES = {
     "array<int>": pa.list_(pa.int32()),

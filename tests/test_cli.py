@@ -33,6 +33,7 @@ def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
     assert sorted(float(row.retention_rate) for row in cohorts.collect()) == [50, 100]
     assert "revenue_leaderboard" in capsys.readouterr().out
 
+    assert main(["reconcile", str(tmp_path / "rich"), str(tmp_path / "marts")]) == 0
     assert main(["profile", str(tmp_path / "landing" / "export.csv")]) == 0
     assert "numeric_statistics" in capsys.readouterr().out
 

@@ -14,8 +14,8 @@ from clinicmart.plans.enrichment import assignments, queries
 from clinicmart.plans.enrichment.catalogs import preset_catalogs, read_catalogs
 from clinicmart.plans.enrichment.enrich import REQUIRED_COLUMNS, enrich_log, run_enrichment
 from clinicmart.plans.steps.queries import compose_email
-from clinicmart.sources.files import MissingInputError
-from clinicmart.sources.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS
+from clinicmart.runtime.files import MissingInputError
+from clinicmart.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS
 from clinicmart.sources.tables import read_table
 from clinicmart.sqltext import load_sql
 from tests.support import (

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart.functions import amounts, bands, base, cleaning, dates, draws, text
-from clinicmart.sources.literals import literal_table
+from clinicmart.runtime.literals import literal_table
 
 NAN = float("nan")
 

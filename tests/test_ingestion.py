@@ -11,8 +11,8 @@ import pytest
 from clinicmart.plans.ingestion import queries
 from clinicmart.plans.ingestion.mart_exports import RejectedFilesError, run_export_load
 from clinicmart.plans.ingestion.raw_exports import run_ingestion
+from clinicmart.runtime.files import MissingInputError
 from clinicmart.session import session_settings
-from clinicmart.sources.files import MissingInputError
 from clinicmart.sources.landing import Delivery
 from tests.awkward_tables import ENRICHED_BODIES, RAW_BODIES
 from tests.support import assert_same_rows, stored_rows, tuples

@@ -14,7 +14,7 @@ from clinicmart.plans.marts.dimensions import build_dim_clinics, build_dim_patie
 from clinicmart.plans.marts.fact import build_fact_appointments
 from clinicmart.plans.marts.rfm import segment_patients
 from clinicmart.plans.marts.star_schema import run_mart_build
-from clinicmart.sources.files import MissingInputError
+from clinicmart.runtime.files import MissingInputError
 from clinicmart.sources.outputs import write_tables
 from clinicmart.sources.tables import read_table
 from clinicmart.sqltext import load_sql

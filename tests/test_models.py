@@ -19,7 +19,7 @@ from clinicmart.plans.models.logistic import LogisticModel
 from clinicmart.plans.models.no_shows import run_no_show_model
 from clinicmart.plans.models.recommendations import run_recommender
 from clinicmart.plans.models.returns import predict_returns, run_return_model
-from clinicmart.sources.literals import literal_table
+from clinicmart.runtime.literals import literal_table
 from clinicmart.sources.tables import read_table, read_tables
 from clinicmart.sqltext import load_sql
 from tests.support import assert_matches_sql, assert_same_rows, grouped, make_table, open_duckdb, tuples

@@ -15,7 +15,7 @@ from clinicmart.operators.components import connected_components, link_by_key
 from clinicmart.operators.quantiles import exact_quantiles, rank_bins
 from clinicmart.operators.similarity import one_edit_pairs
 from clinicmart.operators.slicing import SLICE, slice_groups
-from clinicmart.sources.literals import literal_table
+from clinicmart.runtime.literals import literal_table
 from tests.support import assert_same_rows, edit_distance, final_plan, tuples
 
 ROWS = 60_000

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clinicmart.sources import scratch
-from clinicmart.sources.files import MissingInputError
+from clinicmart.runtime import scratch
+from clinicmart.runtime.files import MissingInputError
+from clinicmart.schemas import APPOINTMENTS_RAW
 from clinicmart.sources.outputs import write_table
-from clinicmart.sources.schemas import APPOINTMENTS_RAW
 from clinicmart.sources.store import TableStore
 from clinicmart.sources.tables import read_path, read_table, read_tables
 from tests.support import assert_same_rows, make_table, tuples

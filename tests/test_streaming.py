@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clinicmart.sources.schemas import schema_of
+from clinicmart.schemas import schema_of
 from clinicmart.sources.store import TableStore
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
