@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.samples)
 
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
         return self.key_hash.isin(list(self.samples))
@@ -37,7 +39,7 @@ class HotKeys:
         hottest_first = sorted(self.samples, key=lambda key: -len(self.samples[key]))
         sizes = literal_array([len(self.samples[key]) for key in hottest_first], "int")
         index = F.array_position(literal_array(hottest_first, "bigint"), self.key_hash).cast("int") - 1
-        return F.when(self.is_hot(), F.get(sizes, index)).otherwise(1)
+        return F.when(self.is_hot, F.get(sizes, index)).otherwise(1)
 
 
 def place_of(keys: Sequence[str], row_id: Sequence[str]) -> Column:

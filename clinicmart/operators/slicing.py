@@ -31,9 +31,9 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
         return Sliced(rows.withColumn(SLICE, F.lit(0)), None)
     place = place_of(keys, order_by)
     place_type = rows.select(place).schema[0].dataType.simpleString()
-    placed = rows.withColumn(_PLACE, F.when(hot.is_hot(), place.cast(place_type)))
+    placed = rows.withColumn(_PLACE, F.when(hot.is_hot, place.cast(place_type)))
     cuts = [cut for own in hot.samples.values() for cut in own]
-    return Sliced(_count_cuts_passed(placed, cuts, place_type), hot.is_hot())
+    return Sliced(_count_cuts_passed(placed, cuts, place_type), hot.is_hot)
 
 
 def _count_cuts_passed(placed: DataFrame, cuts: Sequence[str], place_type: str) -> DataFrame:

@@ -72,8 +72,8 @@ def write_marts(
 ) -> Tables:
     """Write the six tables side by side, replacing earlier ones, and return them as read back.
 
-    ``export_headers`` spells columns as the booking system does, such as ``PatientId``, for dashboards
-    that were built on those names.
+    As Parquet, the fact table is stored by month so that readers can skip months. ``export_headers``
+    spells columns as the booking system does, such as ``PatientId``, for dashboards built on those names.
     """
     require_columns(appointments, REQUIRED_LOG_COLUMNS, "the appointment log")
     require_columns(clinics, ("clinic_id", "tier"), "clinics")
@@ -88,7 +88,8 @@ def write_marts(
 
     def build_and_write(name: str) -> DataFrame:
         spellings = _EXPORT_SPELLINGS.get(name, {}) if export_headers else {}
-        return write_table(rename_exactly(builders[name](), spellings), folder, name, file_format)
+        by_month = ["appt_yearmonth"] if (name, file_format) == ("fact_appointments", "parquet") else []
+        return write_table(rename_exactly(builders[name](), spellings), folder, name, file_format, by_month)
 
     return run_together(appointments.sparkSession, {name: partial(build_and_write, name) for name in builders})
 

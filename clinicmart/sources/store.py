@@ -60,6 +60,17 @@ class TableStore:
         self.files.create_text(self._state_file(state.number + 1), recorded)
         return True
 
+    def unused_folders(self, states_kept: int = 2) -> list[str]:
+        """The data folders that none of the latest states needs, which may be expired between changes.
+
+        Age alone is no guide, because a part that no load touches stays in its first folder for good.
+        """
+        states = [self.state(changes_ago) for changes_ago in range(states_kept)]
+        tables = {table for state in states for table in state.tables}
+        used = {place.split("/")[1] for state in states for table in tables for place in state.parts(table).values()}
+        written = ((table, name) for table in sorted(tables) for name in self.files.names(f"{self.folder}/{table}"))
+        return [f"{self.folder}/{table}/{name}" for table, name in written if name not in used]
+
     def _state_file(self, number: int) -> str:
         return f"{self.folder}/_states/{number:010d}.json"
 

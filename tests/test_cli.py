@@ -11,6 +11,7 @@ from tests.support import stored_rows
 
 def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
+    # These appointments are made up for the test.
     (tmp_path / "landing" / "export.csv").write_text(
         "PatientId,AppointmentID,Gender,ScheduledDay,AppointmentDay,Age,Scholarship,No-show,Till\n"
         "1,10,F,2024-01-02T09:00:00Z,2024-01-10T00:00:00Z,29,0,No,a\n"

@@ -170,6 +170,7 @@ def test_the_built_in_network_places_known_ids(spark, ids_as_floats, expected):
 
 def test_the_job_trims_headers_and_passes_unknown_columns_through(spark, tmp_path):
     source = tmp_path / "log.csv"
+    # These appointments are made up for the test.
     source.write_text(
         " PatientId,Gender ,ScheduledDay,AppointmentDay,Age,Scholarship,No-show,base_price,a.b\n"
         "4,F,2024-01-10T09:00:00Z,2024-01-10T00:00:00Z,29,0,No,kept,too\n"

@@ -123,6 +123,12 @@ def test_marts_built_from_csv_equal_those_from_parquet(spark, awkward_dir, tmp_p
         assert_matches_sql(table, load_sql(name.removeprefix("agg_")), awkward_dir)
 
 
+def test_a_parquet_fact_table_is_stored_by_month(spark, tiny_dir, tmp_path):
+    fact = run_mart_build(spark, tiny_dir, str(tmp_path), file_format="parquet").tables["fact_appointments"]
+    assert (tmp_path / "fact_appointments.parquet" / "appt_yearmonth=2023-04").is_dir()
+    assert_matches_sql(fact, load_sql("fact_appointments"), tiny_dir)
+
+
 def test_nothing_is_written_if_inputs_are_missing_or_a_time_is_unreadable(spark, log, tmp_path):
     catalogs, out = preset_catalogs(spark), tmp_path / "marts"
     write_tables({"clinics": catalogs.clinics}, str(tmp_path))

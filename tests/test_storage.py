@@ -123,5 +123,7 @@ def test_a_change_that_stops_midway_leaves_no_trace(spark, tmp_path):
     with pytest.raises(MissingInputError):
         store.read("log")
 
+    (left_over,) = store.unused_folders()
+    assert not any(left_over in path for path in store.read("numbers").inputFiles())
     assert store.apply("second", add_numbers(spark, 5))
     assert_same_rows(tuples(store.read("numbers")), [(1,), (5,)])
