@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Each prints the reports of what it did."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -44,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in sorted(all_queries().items()):
             print(f"{name:32}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("clinicmart").setLevel(logging.INFO)
     spark = build_session(args.master)
     spark.sparkContext.setLogLevel(args.log_level)
     try:

@@ -63,8 +63,6 @@ def lookup(
     if not hot:
         return join_null_safe(rows, table, keys, how)
 
-    # A hash depends on the type, so both sides must agree on it.
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
     splits = hot.splits()
     salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), splits))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))

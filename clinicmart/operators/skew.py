@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.base import literal_array
+from clinicmart.functions.base import ColumnOrName, literal_array
 
 SAMPLE_STRIDE = 128
 SAMPLES_PER_PARTITION = 16
@@ -64,8 +64,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
     samples = defaultdict(list)
     for key, place in kept.orderBy("place").select("place.key", F.to_json("place")).take(lots):
         samples[key].append(place)
-    return HotKeys(_hash_of(keys), {key: own for key, own in samples.items() if len(own) >= MIN_SAMPLES_OF_HOT_KEY})
+    # A hash depends on the type, so the keys of any other table are hashed as the type they have here.
+    key_hash = _hash_of([F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    return HotKeys(key_hash, {key: own for key, own in samples.items() if len(own) >= MIN_SAMPLES_OF_HOT_KEY})
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
+def _hash_of(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *keys)

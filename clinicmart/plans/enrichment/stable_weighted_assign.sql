@@ -9,5 +9,6 @@ WITH buckets AS (
     SELECT *, [1 + len([e FOR e IN [20000, 42500, 55000, 67500, 78750] IF e < b]) FOR b IN bucket] AS slots
     FROM buckets
 )
-SELECT patient_id, bucket[1] AS hash_bucket, slots[1]::INT AS slot, bucket[2] AS float_bucket, slots[2]::INT AS float_slot
+SELECT patient_id, bucket[1] AS hash_bucket, slots[1]::INT AS slot,
+       bucket[2] AS float_bucket, slots[2]::INT AS float_slot
 FROM slots

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.base import filled
 from clinicmart.operators.columns import without_nans
 from clinicmart.operators.grouping import latest_versions
-from clinicmart.sources.store import StoreState, TableStore, range_part
+from clinicmart.sources.store import StoreState, TableStore
 
 CURRENT = "appointments"
 QUARANTINE = "quarantine"
@@ -17,14 +17,14 @@ def merge_appointments(store: TableStore, load_id: str, load: DataFrame, ids_per
     """Insert a load's new appointments and replace its corrected ones; quarantine rows without an id.
 
     The version that comes last in the log wins whole, so the order of the loads does not matter.
-    Only the id ranges that the load touches are rewritten; ``ids_per_part`` must not change between loads.
+    Only the id ranges that the load touches are rewritten. A load may bring new columns.
     """
 
     def change(state: StoreState) -> None:
         rows = without_nans(load.where(filled("appointment_id")))
         arrived = _newest(rows.withColumns({"versions": F.lit(1), "first_loaded_on": F.col("loaded_on")}))
-        part = range_part("appointment_id", ids_per_part)
-        state.merge(CURRENT, arrived, part, lambda stored, new: _newest(stored.unionByName(new)))
+        part = state.range_part("appointment_id", ids_per_part)
+        state.merge(CURRENT, arrived, part, lambda old, new: _newest(old.unionByName(new, allowMissingColumns=True)))
         state.append(QUARANTINE, load.where(~filled("appointment_id")))
 
     return store.apply(load_id, change)

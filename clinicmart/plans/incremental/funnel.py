@@ -17,7 +17,7 @@ from clinicmart.plans.incremental.appointments import IDS_PER_PART
 from clinicmart.plans.marts.funnel import FUNNEL_LABELS
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import ROW_ORDER
-from clinicmart.sources.store import StoreState, TableStore, parts_of, range_part
+from clinicmart.sources.store import StoreState, TableStore, parts_of
 
 FUNNEL = "funnel"
 CONTRIBUTIONS = "contributions"
@@ -31,7 +31,7 @@ def refresh_funnel(store: TableStore, load_id: str, load: DataFrame, ids_per_par
     """Apply a load, rewriting only the months whose figures it changes. Emptied cells are removed."""
 
     def change(state: StoreState) -> None:
-        part = range_part("appointment_id", ids_per_part)
+        part = state.range_part("appointment_id", ids_per_part)
         arrived = materialize(latest_versions(_contributions(load), "appointment_id"))
         touched = parts_of(arrived, part)
         stored = state.read(CONTRIBUTIONS, touched, like=arrived)

@@ -1,6 +1,7 @@
 """Profiling, enrichment and the mart build as one restartable job."""
 
 import hashlib
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -19,6 +20,8 @@ from clinicmart.schemas import TIME_COLUMNS
 from clinicmart.sources.outputs import read_back, write_reports, write_table
 from clinicmart.sources.tables import find_tables, read_table
 
+logger = logging.getLogger(__name__)
+
 
 def run_raw_log_to_marts(
     spark: SparkSession,
@@ -75,6 +78,8 @@ class _Progress:
 
     def run(self, stage: str, work: Callable[[], object]) -> None:
         marker = f"{self._folder}/{stage}"
-        if not self._files.exists(marker):
+        if self._files.exists(marker):
+            logger.info("Skipping the finished stage %s", stage)
+        else:
             work()
             self._files.create_text(marker, "finished\n")

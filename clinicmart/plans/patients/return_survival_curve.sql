@@ -4,7 +4,8 @@ WITH dates AS (
     WHERE visit_date <= DATE '2024-12-31' AND acquisition_channel IS NOT NULL
     GROUP BY patient_id, acquisition_channel
 ), waits AS (
-    SELECT acquisition_channel, len(seen) > 1 AS came_back, (coalesce(seen[2], DATE '2024-12-31') - seen[1])::INT AS wait
+    SELECT acquisition_channel, len(seen) > 1 AS came_back,
+           (coalesce(seen[2], DATE '2024-12-31') - seen[1])::INT AS wait
     FROM dates
 ), steps AS (
     SELECT acquisition_channel, wait AS elapsed_days,

@@ -1,10 +1,12 @@
 WITH RECURSIVE taken AS (
     SELECT *, count(*) OVER (PARTITION BY treatment_id) AS takers, count(DISTINCT patient_id) OVER () AS baskets
-    FROM (SELECT DISTINCT patient_id, treatment_id FROM visits WHERE patient_id IS NOT NULL AND treatment_id IS NOT NULL)
+    FROM (SELECT DISTINCT patient_id, treatment_id FROM visits)
+    WHERE patient_id IS NOT NULL AND treatment_id IS NOT NULL
 ), holdings AS (
     SELECT patient_id, [treatment_id] AS members, takers, baskets, takers / baskets AS expected FROM taken
     UNION ALL
-    SELECT patient_id, list_append(members, treatment_id), count(*) OVER (PARTITION BY members, treatment_id) AS holders,
+    SELECT patient_id, list_append(members, treatment_id),
+           count(*) OVER (PARTITION BY members, treatment_id) AS holders,
            t.baskets, expected * t.takers / t.baskets
     FROM holdings JOIN taken t USING (patient_id)
     WHERE treatment_id > members[-1]

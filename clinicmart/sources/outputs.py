@@ -6,6 +6,7 @@ Anything in the way that this library did not write is left alone, and the write
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -28,6 +29,8 @@ Tables = dict[str, DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -59,6 +62,7 @@ def write_table(
     for kind in earlier_formats:
         files.rename(f"{folder}/{name}.{kind}", f"{folder}/_previous/{name}-{run}.{kind}")
     files.rename(draft, path)
+    logger.info("Wrote %s", path)
     return read_back(table.sparkSession, path)
 
 

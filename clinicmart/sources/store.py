@@ -9,8 +9,10 @@ One job writes to a store at a time.
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,8 @@ MAX_RANGE_PARTS = 4096
 
 _PART = "stored_part"
 
+logger = logging.getLogger(__name__)
+
 
 class TableStore:
     """A folder of tables that change together."""
@@ -38,7 +42,7 @@ class TableStore:
         """The tables as the last finished change left them, or as they were some changes earlier."""
         number = self._count_states() - changes_ago
         if number <= 0:
-            return StoreState(self, number=0, applied=[], tables={})
+            return StoreState(self)
         return StoreState(self, number, **json.loads(self.files.read_text(self._state_file(number))))
 
     def read(self, table: str) -> DataFrame:
@@ -52,12 +56,14 @@ class TableStore:
         """
         state = self.state()
         if change_id in state.applied:
+            logger.info("Skipping %s, which %s already holds", change_id, self.folder)
             return False
         with scratch_scope(self.spark):
             change(state)
         applied = [change_id] if forget_earlier else [*state.applied, change_id]
-        recorded = json.dumps({"applied": applied, "tables": state.tables})
+        recorded = json.dumps({"applied": applied, "tables": state.tables, "layout": state.layout})
         self.files.create_text(self._state_file(state.number + 1), recorded)
+        logger.info("Applied %s to %s", change_id, self.folder)
         return True
 
     def unused_folders(self, states_kept: int = 2) -> list[str]:
@@ -82,14 +88,22 @@ class TableStore:
         return bisect_left(range(1, absent), True, key=lambda number: not self.files.exists(self._state_file(number)))
 
 
+@dataclass
 class StoreState:
     """One state of a store. Writes made here stay invisible to others until the change is recorded."""
 
-    def __init__(self, store: TableStore, number: int, applied: list[str], tables: dict[str, dict]):
-        self._store = store
-        self.number = number
-        self.applied = applied
-        self.tables = tables
+    _store: TableStore
+    number: int = 0
+    applied: list[str] = field(default_factory=list)
+    tables: dict[str, dict] = field(default_factory=dict)
+    layout: dict[str, int] = field(default_factory=dict)
+
+    def range_part(self, key: str, width: int) -> Column:
+        """The part of a key that is issued in sequence, so that a load touches only its recent ranges.
+
+        The first change fixes the width for good, since stored rows would not be found under another.
+        """
+        return F.pmod(F.floor(F.col(key) / self.layout.setdefault(key, width)), F.lit(MAX_RANGE_PARTS))
 
     def parts(self, table: str) -> dict[str, str]:
         """The folder of each part of a table, relative to the store."""
@@ -147,11 +161,6 @@ class StoreState:
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
 
-def range_part(key: str, width: int) -> Column:
-    """The part of a key that is issued in sequence, so that a load touches only its recent ranges."""
-    return F.pmod(F.floor(F.col(key) / width), F.lit(MAX_RANGE_PARTS))
-
-
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The names of the parts that the rows fall in."""
     names = rows.select(part.cast("string")).distinct()

@@ -125,13 +125,8 @@ def awkward_tables(seed=1, size=3000):
     def raw_appointment(row_ord):
         def text():
             time = rng.choice(times)
-            return some(
-                [
-                    f"{time:%Y-%m-%dT%H:%M:%SZ}",
-                    f"{time:%Y-%m-%d %H:%M:%S}",
-                    f"{time:%Y-%m-%d}",
-                ] * 3 + [rng.choice(TIME_TEXTS)]
-            )
+            readable = [f"{time:%Y-%m-%dT%H:%M:%SZ}", f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%Y-%m-%d}"]
+            return some(readable * 3 + [rng.choice(TIME_TEXTS)])
 
         return booking(row_ord) | {"scheduled_day": text(), "appointment_day": text()}
 

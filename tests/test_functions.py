@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,11 +115,9 @@ def test_week_is_iso_but_year_is_not(spark):
 
 def test_lead_days_floor_before_taking_the_size(spark):
     booked = [datetime(2023, 3, 13, 9), datetime(2023, 3, 12, 9), datetime(2023, 3, 12), None]
-    slot = dates.midnight(date(2023, 3, 13))
-    assert evaluate(spark, lambda time: dates.booking_lead_days(time, slot), "timestamp_ntz", booked) == [1, 0, 1, 0]
-    assert evaluate(
-        spark, lambda time: dates.booking_lead_days(time, slot, True), "timestamp_ntz", booked
-    ) == [0, 1, 1, 0]
+    lead_days = partial(dates.booking_lead_days, appointment=dates.midnight(date(2023, 3, 13)))
+    assert evaluate(spark, lead_days, "timestamp_ntz", booked) == [1, 0, 1, 0]
+    assert evaluate(spark, partial(lead_days, calendar_days=True), "timestamp_ntz", booked) == [0, 1, 1, 0]
 
 
 def test_strict_parsing_names_the_unreadable_value(spark):

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from clinicmart.plans.incremental import appointments, funnel
 from clinicmart.plans.incremental.loads import split_into_loads
 from clinicmart.plans.incremental.nightly import merge_nightly_load
@@ -26,6 +28,17 @@ def test_cuts_order_and_replays_of_loads_do_not_matter(spark, tiny_dir, tmp_path
     assert quarantine.count() == log.where("appointment_id IS NULL").count() > 0
 
 
+def test_a_later_load_may_bring_a_new_column_and_another_part_size(spark, tmp_path):
+    def load(*versions):
+        return make_table(spark, "appointments", [{"row_ord": row, "appointment_id": key} for row, key in versions])
+
+    store = TableStore(spark, str(tmp_path))
+    appointments.merge_appointments(store, "first", load((1, 15), (2, 25)), ids_per_part=10)
+    appointments.merge_appointments(store, "second", load((3, 25)).withColumn("room", F.lit("A")), ids_per_part=1000)
+    stored = store.read(appointments.CURRENT).select("appointment_id", "versions", "room")
+    assert_same_rows(tuples(stored), [(15, 1, None), (25, 2, "A")])
+
+
 def test_a_correction_moves_an_appointment_and_rewrites_only_its_months(spark, tmp_path):
     def load(*versions):
         cell = {"clinic_id": "C1", "clinic_tier": "premium", "acquisition_channel": "Search", "revenue_usd": 10.0}

@@ -46,9 +46,8 @@ def number(text):
 
 def whole(text, bits):
     value = number(text)
-    return int(value) if value is not None and value == int(value) and -(
-        2 ** (bits - 1)
-    ) <= value < 2 ** (bits - 1) else None
+    limit = 2 ** (bits - 1)
+    return int(value) if value is not None and value == int(value) and -limit <= value < limit else None
 
 
 def time(text):

@@ -162,9 +162,8 @@ def test_the_chained_job_resumes_where_it_stopped(spark, tiny_dir, tmp_path, mon
     shutil.copytree(tmp_path / "appointments_enriched.parquet", checked / "appointments_raw.parquet")
     enriched = open_duckdb(checked).sql(load_sql("raw_log_with_times"))
     unreadable = "(scheduled_day <> '' AND scheduled_at IS NULL OR appointment_day <> '' AND appointment_at IS NULL)"
-    expected = enriched.filter(
-        f"{unreadable} IS NOT TRUE AND appointment_at IS NOT NULL AND clinic_tier IS NOT NULL"
-    ).aggregate(
+    in_funnel = f"{unreadable} IS NOT TRUE AND appointment_at IS NOT NULL AND clinic_tier IS NOT NULL"
+    expected = enriched.filter(in_funnel).aggregate(
         "strftime(appointment_at, '%Y-%m'), clinic_id, count(appointment_id), count(*) FILTER (is_first_visit), "
         "count(*) FILTER (no_show IS DISTINCT FROM 'Yes'), count(*) FILTER (no_show = 'Yes'), sum(revenue_usd)"
     )

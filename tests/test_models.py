@@ -154,9 +154,8 @@ def test_ad_response_recovers_known_curves_and_moves_the_budget(spark):
             spend = [rng.uniform(0, 2e6) for _ in range(36)]
             weights = [carry_over**lag for lag in range(4)]
             for month in range(36):
-                pressure = sum(
-                    w * spend[month - lag if lag <= month else month] for lag, w in enumerate(weights)
-                ) / sum(weights) / 1e6
+                recent = [spend[month - lag if lag <= month else month] for lag in range(len(weights))]
+                pressure = float(np.average(recent, weights=weights)) / 1e6
                 new_patients = round(1e6 * (0.01 + lift * pressure / (pressure + 1)))
                 reports.append(
                     (channel, campaign, 10**6, month_number(date(2022, 1, 1)) + month, spend[month], new_patients)

@@ -58,9 +58,8 @@ def test_the_long_run_mix_is_where_repeated_moves_lead(spark, any_dir):
     counts = {}
     for earlier, later in pairwise(sorted(visit for visit in visits if None not in visit and visit[-1] in ids)):
         if earlier[:2] == later[:2]:
-            counts.setdefault(earlier[0], np.zeros((len(ids), len(ids))))[
-                ids.index(earlier[-1]), ids.index(later[-1])
-            ] += 1
+            steps = counts.setdefault(earlier[0], np.zeros((len(ids), len(ids))))
+            steps[ids.index(earlier[-1]), ids.index(later[-1])] += 1
 
     expected = []
     for clinic, steps in counts.items():
