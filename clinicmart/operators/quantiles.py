@@ -5,39 +5,59 @@ the whole table in one task.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import stack_columns
-from clinicmart.operators.joins import join_null_safe
-from clinicmart.operators.ordering import OrderedRows, group_sum, running_sum
+from clinicmart.operators.joins import broadcast_if_small, join_null_safe
+from clinicmart.operators.ordering import OrderedRows, running_sum
 from clinicmart.operators.slicing import SLICE, slice_groups
 from clinicmart.runtime.literals import literal_table
 from clinicmart.runtime.scratch import materialize
 
+# Values are first counted in ranges that are each 0.4% wide.
+_RANGES_PER_LOG_UNIT = 256
+
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group that has values, with their count ``n`` and the named quantiles.
 
     A quantile ``p`` is the sorted values at zero-based position ``p * (n - 1)``, interpolated
-    linearly. Equal values are counted before anything is sorted.
+    linearly. A first pass counts the values in narrow ranges. A second one keeps only the ranges that
+    hold a quantile, and just their distinct values are sorted.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    in_order = OrderedRows.of(materialize(histogram), keys, [value])
-    ranked = in_order.add(_through=running_sum("_copies"), n=group_sum("_copies"))
+    number = F.col(value).cast("double")
+    value_range = F.rint(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_LOG_UNIT)
+    values = rows.where(number.isNotNull()).select(*keys, value_range.alias("_range"), value)
+    wanted = materialize(_ranges_with_quantiles(values, keys, quantiles.values()))
+
+    candidates = join_null_safe(values, broadcast_if_small(wanted), [*keys, "_range"], "inner")
+    histogram = materialize(candidates.groupBy(*wanted.columns, value).agg(F.count("*").alias("_copies")))
+    ranked = OrderedRows.of(histogram, [*keys, "_range"], [value]).add(_through=running_sum("_copies")).rows()
 
     def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_through") > position, F.col(value).cast("double")))
+        return F.min(F.when(F.col("_before") + F.col("_through") > position, number))
 
     def quantile(fraction: float) -> Column:
         position = fraction * (F.col("n") - 1)
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    return ranked.rows().groupBy(*keys, "n").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    return ranked.groupBy(*keys, "n").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+
+
+def _ranges_with_quantiles(values: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """Each ``_range`` with a value next to a quantile's position, the values ``_before`` it and the group's ``n``."""
+    group, size = Window.partitionBy(*keys), F.col("_size")
+    ranges = values.groupBy(*keys, "_range").agg(F.count("*").alias("_size"))
+    placed = ranges.withColumns(
+        {"_before": F.sum(size).over(group.orderBy("_range")) - size, "n": F.sum(size).over(group)}
+    )
+    offsets = F.array(*(fraction * (F.col("n") - 1) - F.col("_before") for fraction in fractions))
+    return placed.where(F.exists(offsets, lambda offset: (offset > -1) & (offset < size))).drop("_size")
 
 
 def rank_bins(rows: DataFrame, metrics: Sequence[str], tie_break: str, bins: int = 4) -> dict[str, Column]:

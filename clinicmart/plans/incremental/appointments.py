@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.base import filled
 from clinicmart.operators.columns import without_nans
 from clinicmart.operators.grouping import latest_versions
-from clinicmart.sources.store import StoreState, TableStore
+from clinicmart.sources.store import StoreState, TableStore, parts_of
 
 CURRENT = "appointments"
 QUARANTINE = "quarantine"
@@ -22,15 +22,12 @@ def merge_appointments(store: TableStore, load_id: str, load: DataFrame, ids_per
 
     def change(state: StoreState) -> None:
         rows = without_nans(load.where(filled("appointment_id")))
-        arrived = _newest(rows.withColumns({"versions": F.lit(1), "first_loaded_on": F.col("loaded_on")}))
+        arrived = rows.withColumns({"versions": F.lit(1), "first_loaded_on": F.col("loaded_on")})
         part = state.range_part("appointment_id", ids_per_part)
-        state.merge(CURRENT, arrived, part, lambda old, new: _newest(old.unionByName(new, allowMissingColumns=True)))
+        touched = parts_of(arrived, part)
+        versions = state.read(CURRENT, touched, like=arrived).unionByName(arrived, allowMissingColumns=True)
+        totals = {"versions": F.sum("versions"), "first_loaded_on": F.min("first_loaded_on")}
+        state.replace(CURRENT, latest_versions(versions, "appointment_id", **totals), part, touched)
         state.append(QUARANTINE, load.where(~filled("appointment_id")))
 
     return store.apply(load_id, change)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_versions(
-        versions, "appointment_id", versions=F.sum("versions"), first_loaded_on=F.min("first_loaded_on")
-    )

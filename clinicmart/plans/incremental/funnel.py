@@ -5,7 +5,7 @@ of every version that it makes current and subtracts that of the version it repl
 can move an appointment between cells and months.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.amounts import cents, dollars
@@ -31,20 +31,18 @@ def refresh_funnel(store: TableStore, load_id: str, load: DataFrame, ids_per_par
     """Apply a load, rewriting only the months whose figures it changes. Emptied cells are removed."""
 
     def change(state: StoreState) -> None:
-        part = state.range_part("appointment_id", ids_per_part)
-        arrived = materialize(latest_versions(_contributions(load), "appointment_id"))
+        arrived, part = _contributions(load), state.range_part("appointment_id", ids_per_part)
         touched = parts_of(arrived, part)
-        stored = state.read(CONTRIBUTIONS, touched, like=arrived)
-
-        # Each appointment has at most two rows here: its stored version and its newest in the load.
-        versions = stored.withColumn("was_current", F.lit(1)).unionByName(arrived.withColumn("was_current", F.lit(0)))
-        newest_first = Window.partitionBy("appointment_id").orderBy(F.desc(ROW_ORDER), F.desc("was_current"))
-        versions = materialize(versions.withColumn("is_current", as_flag(F.row_number().over(newest_first) == 1)))
-        state.replace(CONTRIBUTIONS, versions.where(F.col("is_current") == 1).select(*arrived.columns), part, touched)
-
-        sign = F.col("is_current") - F.col("was_current")
-        moved = versions.where((sign != 0) & filled(*_CELL))
-        deltas = _add_up(moved.withColumns({name: sign * F.col(name) for name in _MEASURES}))
+        contribution = F.struct(*_CELL, *_MEASURES)
+        stored = state.read(CONTRIBUTIONS, touched, like=arrived).withColumn("old", contribution)
+        versions = stored.unionByName(arrived, allowMissingColumns=True)
+        current = materialize(latest_versions(versions, "appointment_id", old=F.max("old")))
+        state.replace(CONTRIBUTIONS, current.drop("old"), part, touched)
+
+        changed = current.select("old", contribution.alias("new")).where(~F.col("new").eqNullSafe(F.col("old")))
+        moves = changed.unpivot([], ["old", "new"], "side", "contribution").select("side", "contribution.*")
+        sign = F.when(F.col("side") == "new", 1).otherwise(-1)
+        deltas = _add_up(moves.where(filled(*_CELL)).withColumns({name: sign * F.col(name) for name in _MEASURES}))
         state.merge(FUNNEL, deltas, month_label("month"), lambda old, new: _add_up(old.unionByName(new)))
 
     return store.apply(load_id, change)

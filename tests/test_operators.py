@@ -126,6 +126,14 @@ def test_exact_quantiles_equal_numpy(skewed):
     assert_same_rows(tuples(exact_quantiles(skewed, ["key"], "id", fractions)), expected)
 
 
+def test_exact_quantiles_of_negative_tiny_and_far_apart_values(spark):
+    values = [-1e300, -5.0, -1e-9, -0.0, 0.0, 1e-9, 1e-9, 7.0, 7.001, 1e18]
+    fractions = {f"p{step}": step / 20 for step in range(21)}
+    table = literal_table(spark, ([value] for value in values), "value double")
+    expected = (len(values), *np.quantile(values, list(fractions.values())).tolist())
+    assert_same_rows(tuples(exact_quantiles(table, [], "value", fractions)), [expected])
+
+
 def test_rank_bins_equal_interpolated_quartiles_of_the_ranks(spark):
     sizes = {f"of_{size}": size for size in (0, 1, 2, 3, 5, 6, 7, 10, 11, 19_999)}
     table = spark.range(20_000).withColumns(
