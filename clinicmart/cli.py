@@ -22,7 +22,6 @@ from clinicmart.plans.profiling.exact import profile_reports
 from clinicmart.plans.quality.reconciliation import ReconciliationError, reconcile_written
 from clinicmart.plans.quality.validation import validate
 from clinicmart.runtime.files import MissingInputError
-from clinicmart.runtime.scratch import scratch_scope
 from clinicmart.schemas import APPOINTMENTS, schema_of
 from clinicmart.session import build_session
 from clinicmart.sources.outputs import Tables, write_table
@@ -50,10 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     spark.sparkContext.setLogLevel(args.log_level)
     try:
-        with scratch_scope(spark):
-            for name, report in args.job(spark, args).items():
-                print(name)
-                report.show(SHOWN_ROWS, truncate=40)
+        for name, report in args.job(spark, args).items():
+            print(name)
+            report.show(SHOWN_ROWS, truncate=40)
     except USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -9,6 +9,7 @@ WITH totals AS (
     FROM ({{distinct_reports}})
     WHERE clinic_id IS NOT NULL AND channel IS NOT NULL
     GROUP BY CUBE (clinic_id, channel)
+    HAVING count(*) > 0
 )
 SELECT *,
        consultations / nullif(leads, 0) AS consult_rate,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.amounts import ratio, sum_dollars, sum_or_zero
 from clinicmart.functions.base import filled
-from clinicmart.operators.columns import side_by_side
+from clinicmart.operators.columns import add_missing_columns, side_by_side
 from clinicmart.operators.grouping import report_position
 
 
@@ -41,7 +41,8 @@ def break_down_network(visits: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def list_category_members(treatments: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each category's treatments in catalogue order, with how often each was given."""
+    """Each category's treatments in catalogue order, or else by id, with how often each was given."""
+    treatments = add_missing_columns(treatments, {"catalog_pos": "int"}, "treatments")
     given = visits.groupBy("treatment_id").agg(F.count_distinct("visit_id").alias("given"))
     member = F.struct("catalog_pos", "treatment_id", F.coalesce("given", F.lit(0)).alias("given"))
     members = F.sort_array(F.collect_list(member))

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of any executor.
 
-They are kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They are kept in the shared folder that the cluster names in ``spark.checkpoint.dir``, inside a
+folder of this run's own, which is removed when the application ends.
 """
 
 import atexit
@@ -9,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A path that nothing has used before, which lasts until the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables materialized inside the block at its end, so that a long-lived job leaves none behind."""
+    """Drop the tables materialized inside the block at its end, so that they do not pile up in a long job."""
     own_folder = scratch_folder(spark, "scope")
     token = _scope_folder.set(own_folder)
     try:
@@ -69,6 +71,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     read with ``spark``, by default the rows' own session.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scope_folder.get() or shared_folder(spark)}/table-{uuid4().hex}"
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid4().hex}" if scope else scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    own_folder = f"{shared}/clinicmart-{uuid4().hex}"
+    system, location = Files(spark).locate(own_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return own_folder

@@ -154,6 +154,9 @@ TABLES = {
 # Another file name under which a table is also found.
 OTHER_NAMES = {"appointments": "appointments_enriched"}
 
+# Every other header under which a declared column is also found.
+OTHER_HEADERS = {**EXPORT_HEADERS, "month": "yearmonth"}
+
 
 def schema_of(table: str) -> str:
     """A table's declared columns as a Spark schema string."""

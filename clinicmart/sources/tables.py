@@ -10,7 +10,7 @@ from clinicmart.operators.joins import estimated_bytes
 from clinicmart.operators.ordering import number_rows
 from clinicmart.runtime.files import Files, MissingInputError
 from clinicmart.runtime.scratch import materialize
-from clinicmart.schemas import EXPORT_HEADERS, OTHER_NAMES, ROW_ORDER, TABLES
+from clinicmart.schemas import OTHER_HEADERS, OTHER_NAMES, ROW_ORDER, TABLES
 from clinicmart.sources.csv_format import READ_OPTIONS, cast_by_name
 from clinicmart.sources.landing import Delivery
 
@@ -69,7 +69,9 @@ def read_path(
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         scan = scan.withColumn(_PLACE, place)
 
-    table = rename_exactly(trim_headers(scan), EXPORT_HEADERS)
+    table = trim_headers(scan)
+    absent = types.keys() - set(table.columns)
+    table = rename_exactly(table, {header: name for header, name in OTHER_HEADERS.items() if name in absent})
     if is_text:
         table = cast_by_name(table, types)
     if needs_order:

@@ -4,7 +4,9 @@ import math
 from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 
+from clinicmart.operators.columns import MissingColumnWarning
 from clinicmart.plans.patients.queries import long_run_treatment_mix
 from clinicmart.plans.registry import queries
 from clinicmart.plans.registry.sampling import mark_sample
@@ -12,6 +14,21 @@ from clinicmart.sources.tables import read_table
 from tests.support import assert_same_rows, edit_distance, grouped, stored_rows, tuples
 
 
+def test_a_registry_kept_as_plain_csv_files(spark, tmp_path):
+    # These records are made up for the test.
+    files = {
+        "patients": "patient_id\nP1\nP2\n",
+        "visits": "visit_id,treatment_id,revenue_usd,is_first_visit\nV1,T2,10.5,True\n",
+        "treatments": "treatment_id,category\nT2,face\nT1,face\n",
+        "marketing_funnel": "month,leads,consultations,new_patients\n2022-01,8,2,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert tuples(queries.visit_kpis(spark, str(tmp_path))) == [(2, 1, 0.5, 10.5, 1, 0.25, 0.5)]
+    with pytest.warns(MissingColumnWarning, match="catalog_pos"):
+        assert tuples(queries.category_members(spark, str(tmp_path))) == [("face", ["T1", "T2"], [0, 1])]
+
+
 def test_fuzzy_matches_equal_comparing_everybody(spark, any_dir):
     def full_name(row):
         names = [(row[part] or "").strip(" ").lower() for part in ("first_name", "last_name")]

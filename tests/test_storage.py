@@ -45,6 +45,14 @@ def test_csv_binds_by_name_and_numbers_rows_in_file_order(spark, tmp_path, max_u
     assert tuples(log) == [("Yes", "x\ny", 9, 1), ("No", None, None, 2), ("No", "z", 3, 3)]
 
 
+def test_csv_from_a_spreadsheet_has_a_byte_order_mark_and_other_line_ends(spark, tmp_path):
+    text = '\N{BYTE ORDER MARK}clinic_id,clinic_name,capacity_chairs\r\nC1,"a\r\nb",4\r\n\r\nC2,,5\r\n'
+    (tmp_path / "clinics.csv").write_bytes(text.encode())
+    clinics = read_table(spark, str(tmp_path), "clinics")
+    assert tuples(clinics.select("clinic_id", "capacity_chairs")) == [("C1", 4), ("C2", 5)]
+    assert clinics.first().clinic_name.splitlines() == ["a", "b"]
+
+
 def test_a_rerun_replaces_a_table_and_a_failed_run_does_not(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path), "numbers")
     assert write_table(spark.range(2), str(tmp_path), "numbers").count() == 2
