@@ -26,7 +26,7 @@ from clinicmart.schemas import APPOINTMENTS, schema_of
 from clinicmart.session import build_session
 from clinicmart.sources.outputs import Tables, write_table
 from clinicmart.sources.store import TableStore
-from clinicmart.sources.tables import FORMATS, read_path, read_table, read_unknown
+from clinicmart.sources.tables import FORMATS, read_for_reuse, read_table, read_unknown
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
 
@@ -81,7 +81,7 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """split an enriched log into clean and quarantined rows"""
-    return validate(read_path(spark, args.input, APPOINTMENTS), args.output).reports
+    return validate(read_for_reuse(spark, args.input, APPOINTMENTS), args.output).reports
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -101,7 +101,7 @@ def _raw_to_marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _merge_load(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """merge one load of the business log into the stored appointments, patient totals and funnel"""
-    return merge_nightly_load(read_path(spark, args.input, APPOINTMENTS), args.load_id, args.output).reports
+    return merge_nightly_load(read_for_reuse(spark, args.input, APPOINTMENTS), args.load_id, args.output).reports
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:

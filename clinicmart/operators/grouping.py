@@ -10,6 +10,7 @@ from clinicmart.functions.base import ColumnOrName, aliased, as_column, filled,
 from clinicmart.schemas import ROW_ORDER
 
 ALL = "ALL"
+MIN_SKETCH_TASKS = 2048
 
 
 def first_known(value: ColumnOrName, order: ColumnOrName = ROW_ORDER) -> Column:
@@ -37,6 +38,15 @@ def with_subtotals(rows: DataFrame, labels: Mapping[str, str], **measures: Colum
     return rows.cube(*labels).agg(heading.alias("_heading"), *aliased(measures)).select("_heading.*", *measures)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in no more partitions than keep the cluster busy, without a shuffle.
+
+    A sketch of a whole table is merged by one task from one partial sketch per partition. With a
+    partition per file block, that task would read terabytes.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, MIN_SKETCH_TASKS))
+
+
 def report_position(*order_by: ColumnOrName, within: Sequence[str] = ()) -> Column:
     """Number the lines of an aggregated report from 1.
 

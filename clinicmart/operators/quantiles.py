@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import stack_columns
+from clinicmart.operators.grouping import for_sketching
 from clinicmart.operators.joins import broadcast_if_small, join_null_safe
 from clinicmart.operators.ordering import OrderedRows, running_sum
 from clinicmart.operators.slicing import SLICE, slice_groups
@@ -113,7 +114,11 @@ def approximate_bins(rows: DataFrame, metrics: Sequence[str], bins: int = 4, acc
     most ``1 / accuracy`` of the rows.
     """
     fractions = [cut / bins for cut in range(1, bins)]
-    cut_points = rows.agg(*(F.percentile_approx(m, fractions, accuracy).alias(m) for m in metrics)).first()
+    cut_points = (
+        for_sketching(rows)
+        .agg(*(F.percentile_approx(m, fractions, accuracy).alias(m) for m in metrics))
+        .first()
+    )
 
     def bin_of(metric: str) -> Column:
         passed = ((F.col(metric) > cut).cast("int") for cut in cut_points[metric] or ())

@@ -15,6 +15,8 @@ SAMPLES_PER_PARTITION = 16
 MAX_SAMPLES = 50_000
 MIN_SAMPLES_OF_HOT_KEY = 3
 
+_IN_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -44,9 +46,8 @@ class HotKeys:
 
 def place_of(keys: Sequence[str], row_id: Sequence[str]) -> Column:
     """A struct that sorts rows by the hash of their key and then by ``row_id``."""
-    return F.struct(
-        _hash_of(keys).alias("key"), *(F.col(name).alias(f"id_{index}") for index, name in enumerate(row_id))
-    )
+    ids = (F.col(name).alias(f"id_{index}") for index, name in enumerate(row_id))
+    return F.struct(_hash_of(keys).alias("key"), *ids)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys:
@@ -62,7 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
     kept = thinned.groupBy(F.pmod(F.hash(draw), F.lit(lots))).agg(F.min_by("place", draw).alias("place"))
 
     samples = defaultdict(list)
-    for key, place in kept.orderBy("place").select("place.key", F.to_json("place")).take(lots):
+    for key, place in kept.orderBy("place").select("place.key", F.to_json("place", _IN_MICROSECONDS)).take(lots):
         samples[key].append(place)
     # A hash depends on the type, so the keys of any other table are hashed as the type they have here.
     key_hash = _hash_of([F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])

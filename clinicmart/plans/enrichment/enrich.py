@@ -14,7 +14,7 @@ from clinicmart.plans.enrichment.reports import REPORTED_COLUMNS, enrichment_rep
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.outputs import JobResult, manifest_line, table_manifest, write_reports, write_tables
-from clinicmart.sources.tables import is_parquet, read_path
+from clinicmart.sources.tables import read_for_reuse
 
 REQUIRED_COLUMNS = (ROW_ORDER, "patient_id", "gender", *TIME_COLUMNS, "age", "scholarship", "no_show")
 
@@ -77,8 +77,7 @@ def run_enrichment(
     file_format: str = "csv",
 ) -> JobResult:
     """Enrich a raw log, CSV or Parquet, and write it with its catalogues, ready for the mart build."""
-    raw = read_path(spark, input_path, APPOINTMENTS_RAW)
-    raw = raw if is_parquet(input_path) else materialize(raw)
+    raw = read_for_reuse(spark, input_path, APPOINTMENTS_RAW)
     catalogs = catalogs or preset_catalogs(spark)
     outputs = {
         "appointments_enriched": enrich_log(raw, catalogs, seed, ids_as_floats),

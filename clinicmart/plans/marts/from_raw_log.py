@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from clinicmart.plans.enrichment.enrich import enrich_log
 from clinicmart.plans.marts.star_schema import write_marts
 from clinicmart.plans.profiling.exact import profile_reports
 from clinicmart.runtime.files import Files
-from clinicmart.schemas import TIME_COLUMNS
+from clinicmart.schemas import APPOINTMENTS_RAW, TIME_COLUMNS
 from clinicmart.sources.outputs import read_back, write_reports, write_table
-from clinicmart.sources.tables import find_tables, read_table
+from clinicmart.sources.tables import find_tables, read_for_reuse
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +41,14 @@ def run_raw_log_to_marts(
     inputs = find_tables(spark, input_folder, ("appointments_raw", *CATALOG_TABLES))
     settings = repr(([(path, files.stamp(path)) for path in inputs], seed, as_of, file_format))
     progress = _Progress(files, f"{output_folder}/_progress", hashlib.sha256(settings.encode()).hexdigest()[:16])
-    raw = read_table(spark, input_folder, "appointments_raw")
     catalogs = read_catalogs(spark, input_folder)
 
+    @cache
+    def raw_log() -> DataFrame:
+        return read_for_reuse(spark, inputs[0], APPOINTMENTS_RAW)
+
     def enrich() -> None:
-        write_table(enrich_log(raw, catalogs, seed), output_folder, "appointments_enriched", "parquet")
+        write_table(enrich_log(raw_log(), catalogs, seed), output_folder, "appointments_enriched", "parquet")
 
     def build_marts() -> None:
         enriched = read_back(spark, f"{output_folder}/appointments_enriched.parquet")
@@ -52,7 +56,7 @@ def run_raw_log_to_marts(
         write_table(unreadable, output_folder, "quarantine", file_format)
         write_marts(readable, catalogs.clinics, catalogs.treatments, output_folder, as_of, file_format)
 
-    progress.run("profile", lambda: write_reports(profile_reports(raw), output_folder))
+    progress.run("profile", lambda: write_reports(profile_reports(raw_log()), output_folder))
     progress.run("enrich", enrich)
     progress.run("marts", build_marts)
 

@@ -13,9 +13,9 @@ from clinicmart.plans.marts.fact import build_fact_appointments, clean_appointme
 from clinicmart.plans.marts.funnel import build_monthly_funnel
 from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts
 from clinicmart.runtime.scratch import materialize
-from clinicmart.schemas import EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
+from clinicmart.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.outputs import JobResult, Tables, run_together, table_manifest, write_reports, write_table
-from clinicmart.sources.tables import find_tables, is_parquet, read_tables
+from clinicmart.sources.tables import find_tables, read_for_reuse, read_tables
 
 INPUTS = ("appointments", "clinics", "treatments")
 REQUIRED_LOG_COLUMNS = (
@@ -52,11 +52,10 @@ def run_mart_build(
     Missing inputs and unreadable times fail the job before any table is replaced.
     """
     log_path, *_ = find_tables(spark, input_folder, INPUTS)
-    appointments, clinics, treatments = read_tables(spark, input_folder, *INPUTS)
-    times_as_text = [name for name, kind in appointments.dtypes if name in TIME_COLUMNS and kind == "string"]
-    if times_as_text or not is_parquet(log_path):
-        # Parse the text once, here, rather than in each of the four tables that read the log.
-        appointments = materialize(appointments.withColumns({n: parse_time_strictly(n) for n in times_as_text}))
+    appointments = read_for_reuse(spark, log_path, APPOINTMENTS)
+    clinics, treatments = read_tables(spark, input_folder, "clinics", "treatments")
+    if as_text := [name for name, kind in appointments.dtypes if name in TIME_COLUMNS and kind == "string"]:
+        appointments = materialize(appointments.withColumns({name: parse_time_strictly(name) for name in as_text}))
     tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format, export_headers)
     return JobResult(tables, write_reports(mart_reports(tables, appointments), output_folder))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.base import named
 from clinicmart.operators.columns import aggregate_to_rows
+from clinicmart.operators.grouping import for_sketching
 from clinicmart.plans.profiling.exact import QUARTILES, known_value
 
 QUANTILES = {**QUARTILES, "p99": 0.99}
@@ -31,7 +32,8 @@ def sketch_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             "approx_distinct": F.theta_sketch_estimate(F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS)),
         }
 
-    return aggregate_to_rows(table, "column_name", {name: line(known_value(table, name)) for name in columns})
+    lines = {name: line(known_value(table, name)) for name in columns}
+    return aggregate_to_rows(for_sketching(table), "column_name", lines)
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
@@ -41,7 +43,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str], one_in: int = 100)
     so finds every such value among some false ones. A second pass counts just these candidates.
     """
     texts = table.select(*(named(name).cast("string").alias(f"text_{index}") for index, name in enumerate(columns)))
-    candidates = texts.stat.freqItems(texts.columns, support=0.5 / one_in).first()
+    candidates = for_sketching(texts).stat.freqItems(texts.columns, support=0.5 / one_in).first()
 
     def cell(name: str, text: str, values: list[str | None]) -> Column:
         is_candidate = F.col(text).isin([value for value in values if value is not None])

@@ -56,7 +56,7 @@ def read_path(
     well formed; files with misfitting records are a case for the ingestion job.
     """
     _require(spark, path)
-    is_text = not is_parquet(path)
+    is_text = not _is_parquet(path)
     if is_text:
         scan = spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False, mode="FAILFAST")
     else:
@@ -79,16 +79,21 @@ def read_path(
     return table.drop(_PLACE) if _PLACE in table.columns else table
 
 
+def read_for_reuse(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_path`, for a job that scans the table several times: CSV is parsed once, here and now."""
+    table = read_path(spark, path, types)
+    return table if _is_parquet(path) else materialize(table)
+
+
 def read_unknown(spark: SparkSession, path: str) -> DataFrame:
     """A table about which nothing is declared, for profiling. CSV types are inferred, at the cost of a pass."""
     _require(spark, path)
-    if is_parquet(path):
+    if _is_parquet(path):
         return spark.read.parquet(path)
     return materialize(spark.read.options(**READ_OPTIONS).csv(path, inferSchema=True))
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a table is Parquet. Every scan of any other parses all of it, so a job should scan it once."""
+def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 

@@ -2,6 +2,8 @@
 
 import shutil
 
+import pytest
+
 from clinicmart.catalog import all_queries
 from clinicmart.cli import main
 from clinicmart.sources.outputs import read_back
@@ -39,6 +41,14 @@ def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
     assert "numeric_statistics" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("arguments", "report"), [(["validate"], "broken_rules"), (["merge-load", "--load-id", "first"], "funnel_changes")]
+)
+def test_jobs_on_one_log_print_their_reports(spark, tiny_dir, tmp_path, capsys, arguments, report):
+    assert main([*arguments, f"{tiny_dir}/appointments.parquet", str(tmp_path)]) == 0
+    assert report in capsys.readouterr().out
+
+
 def test_a_missing_input_gives_a_message_and_a_status(spark, tmp_path, capsys):
     assert main(["marts", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "appointments, clinics, treatments" in capsys.readouterr().err

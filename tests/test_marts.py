@@ -129,16 +129,15 @@ def test_a_parquet_fact_table_is_stored_by_month(spark, tiny_dir, tmp_path):
     assert_matches_sql(fact, load_sql("fact_appointments"), tiny_dir)
 
 
-def test_nothing_is_written_if_inputs_are_missing_or_a_time_is_unreadable(spark, log, tmp_path):
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_nothing_is_written_if_inputs_are_missing_or_a_time_is_unreadable(spark, log, tmp_path, file_format):
     catalogs, out = preset_catalogs(spark), tmp_path / "marts"
     write_tables({"clinics": catalogs.clinics}, str(tmp_path))
     with pytest.raises(MissingInputError, match="appointments, treatments"):
         run_mart_build(spark, str(tmp_path), str(out))
 
-    write_tables(
-        {"treatments": catalogs.treatments, "appointments": log.withColumn("scheduled_day", F.lit("soon"))},
-        str(tmp_path),
-    )
+    unreadable = log.withColumn("scheduled_day", F.lit("soon"))
+    write_tables({"treatments": catalogs.treatments, "appointments": unreadable}, str(tmp_path), file_format)
     with pytest.raises(Exception, match="Unreadable time in scheduled_day: soon"):
         run_mart_build(spark, str(tmp_path), str(out))
     assert not out.exists()

@@ -78,6 +78,11 @@ def test_no_slice_holds_much_of_a_hot_group(skewed):
     assert largest_share(slice_groups(skewed, ["key"], ["day", "id"]).rows, "key", SLICE) < 0.07
 
 
+def test_copies_of_one_instant_are_cut_too(skewed):
+    copies = skewed.withColumn("time", F.lit("2023-03-12 02:30:00.000001").cast("timestamp_ntz"))
+    assert largest_share(slice_groups(copies, [], ["time", "id"]).rows, SLICE) < 0.07
+
+
 def test_small_groups_are_left_whole(skewed):
     assert slice_groups(skewed, ["id"], ["day"]).is_cut is None
 
