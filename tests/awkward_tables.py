@@ -241,5 +241,24 @@ def awkward_tables(seed=1, size=3000):
     }
 
 
+def blank_tables():
+    """Tables with values only in the columns that are never null."""
+    never_null = {
+        "appointments": ("row_ord", "loaded_on"),
+        "appointments_raw": ("row_ord",),
+        "export_files": ("file_id", "folder", "file_name"),
+        "clinics": ("clinic_id",),
+        "patients": ("patient_id",),
+        "visits": ("visit_id",),
+        "care_plans": ("plan_id",),
+        "campaigns": ("campaign_id",),
+        "marketing_funnel": (),
+    }
+    tables = awkward_tables(size=200)
+    for name, columns in never_null.items():
+        tables[name] = [{column: row[column] for column in columns} for row in tables[name]]
+    return tables
+
+
 def _rows(columns, *rows):
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]

@@ -7,7 +7,7 @@ import pytest
 
 from clinicmart.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import store_tables
+from tests.support import AS_ON_A_CLUSTER, store_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,5 @@ def any_dir(request):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast unasked, and sorts have many slices."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -11,6 +11,11 @@ import pyarrow.parquet as pq
 from clinicmart.runtime.literals import literal_table
 from clinicmart.schemas import TABLES, schema_of
 
+# Small tables then take the paths of large ones: nothing is broadcast unasked, and shuffles have many partitions.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 ARROW_TYPES = {
     "array<int>": pa.list_(pa.int32()),
     "bigint": pa.int64(),

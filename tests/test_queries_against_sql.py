@@ -1,10 +1,18 @@
-"""Every query whose result SQL can state gives the rows and types that DuckDB gives for that SQL."""
+"""Every query whose result SQL can state gives the rows and types that DuckDB gives for that SQL.
+
+Each runs on the sample tables, on skewed and dirty ones along the code paths of a cluster, and on
+tables in which everything that may be null is.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clinicmart.catalog import all_queries
+from clinicmart.session import session_settings
 from clinicmart.sqltext import has_sql, load_sql
-from tests.support import assert_matches_sql, final_plan
+from tests.awkward_tables import blank_tables
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, final_plan, store_tables
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -12,14 +20,30 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 pytestmark = pytest.mark.filterwarnings("ignore::clinicmart.operators.columns.MissingColumnWarning")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
+def compare(spark, name, folder, settings):
+    with session_settings(spark, settings):
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, load_sql(name), folder)
+    plan = final_plan(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
+    """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
+    blank_dir = store_tables(tmp_path_factory.mktemp("blank"), blank_tables())
+    inputs = {"sample": (data_dir, {}), "awkward": (awkward_dir, AS_ON_A_CLUSTER), "blank": (blank_dir, {})}
+    # PySpark sets itself up during its first stream, which is not safe beside a second one.
+    QUERIES["stream_cohort_activity"](spark, blank_dir)
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, spark.newSession(), name, *inputs[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("tables", ["sample", "awkward", "blank"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_skewed_and_dirty_tables(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, load_sql(name), awkward_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in final_plan(result)]
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
