@@ -34,6 +34,11 @@ def collect_parameters(table: DataFrame, description: str, limit: int = MAX_PARA
     return rows
 
 
+def spread(rows: DataFrame, *row_id: str) -> DataFrame:
+    """Deal rows out to all cores before a step that multiplies them. Spark sizes tasks by their input alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *row_id)
+
+
 def expand_over(rows: DataFrame, axis: DataFrame, description: str) -> DataFrame:
     """Repeat every row for each entry of a short list, such as the marketing channels, without a shuffle."""
     if axis.limit(MAX_PARAMETER_ROWS + 1).count() > MAX_PARAMETER_ROWS:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import ratio, round_half_even, sum_dollars, sum_or_zero
 from clinicmart.functions.base import filled, first_match, literal_array, number_range
 from clinicmart.functions.dates import month_label, month_of, month_of_year, months_of_period
-from clinicmart.operators.joins import expand_over
+from clinicmart.operators.joins import expand_over, spread
 from clinicmart.plans.marketing.results import STAGES, distinct_reports
 
 # Demand from January to December against an ordinary month, and its linear growth per year.
@@ -35,8 +35,7 @@ def plan_funnel(
     Each stage is cut to whole people before the next is worked out from it. A campaign grows into
     hundreds of rows, so the campaigns are dealt out to all cores first; the plan itself is not shuffled.
     """
-    cores = campaigns.sparkSession.sparkContext.defaultParallelism
-    months = campaign_months(campaigns.where(filled("base_leads")).repartition(cores, "campaign_id"), horizon).select(
+    months = campaign_months(spread(campaigns.where(filled("base_leads")), "campaign_id"), horizon).select(
         "campaign_id",
         "clinic_id",
         "base_leads",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.base import filled
 from clinicmart.functions.text import normalize
 from clinicmart.operators.components import connected_components, link_by_key
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.joins import lookup, spread
 from clinicmart.operators.similarity import one_edit_pairs
 from clinicmart.runtime.scratch import materialize
 
@@ -56,7 +56,9 @@ def likely_duplicates(patients: DataFrame) -> DataFrame:
 
     halves = lookup(named, matches, keys, ["patient_id"], "inner")
     others = named.withColumnsRenamed({"patient_id": "other_id", "name": "other_name"})
-    pairs = lookup(materialize(halves), others, [*_SAME_DESK, "other_name"], ["patient_id"], "inner")
+    pairs = lookup(
+        materialize(spread(halves, "patient_id")), others, [*_SAME_DESK, "other_name"], ["patient_id"], "inner"
+    )
     differs = F.col("name") != F.col("other_name")
     return pairs.where(differs | (F.col("patient_id") < F.col("other_id"))).select(
         F.least("patient_id", "other_id").alias("patient_a"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.functions.base import filled
-from clinicmart.operators.joins import lookup, within_reach
+from clinicmart.operators.joins import lookup, spread, within_reach
 from clinicmart.runtime.scratch import materialize
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming.sinks import start_updating
@@ -74,6 +74,7 @@ def _new_matches(rows: DataFrame, window_days: int) -> DataFrame:
         lookup(visits, reach, [*_COURSE, "span"], ["visit_id"], "inner")
         .withColumn("days_since_start", F.datediff("day", "start_date"))
         .where(F.col("days_since_start").between(0, window_days) & (F.col("is_new") | F.col("plan_is_new")))
+        .transform(spread, "visit_id")
     )
     matches = lookup(matched_days, plans, start_days.columns, ["visit_id"], "inner")
     return matches.select("plan_id", "visit_id", "patient_id", F.col("day").alias("visit_date"), "days_since_start")
