@@ -7,8 +7,10 @@ import pytest
 from clinicmart.catalog import all_queries
 from clinicmart.cli import main
 from clinicmart.sources.outputs import read_back
+from clinicmart.sources.store import TableStore
+from clinicmart.sqltext import load_sql
 from clinicmart.streaming.sinks import read_appended
-from tests.support import stored_rows
+from tests.support import open_duckdb, stored_rows
 
 
 def test_the_jobs_chain_through_their_folders(spark, tmp_path, capsys):
@@ -61,9 +63,25 @@ def test_queries_can_be_listed_and_written(spark, tiny_dir, tmp_path, capsys):
     assert len(stored_rows(tmp_path, "dim_clinics")) == len(stored_rows(tiny_dir, "clinics"))
 
 
-def test_a_stream_catches_up_with_its_feed_folder(spark, tiny_dir, tmp_path):
-    (tmp_path / "appointments").mkdir()
-    shutil.copy(f"{tiny_dir}/appointments.parquet", tmp_path / "appointments")
+@pytest.mark.parametrize(
+    ("name", "stored_table", "query"),
+    [
+        ("fact", None, "stream_fact_append"),
+        ("unique-visits", None, "stream_drop_resends"),
+        ("attendance", "daily_attendance", "stream_daily_attendance"),
+        ("sessions", "booking_sessions", "stream_booking_sessions"),
+        ("first-visits", "flagged_rows", "stream_first_visits"),
+        ("cohorts", "cohort_cells", "stream_cohort_activity"),
+        ("plan-matches", "plan_matches", "stream_plan_visit_matches"),
+    ],
+)
+def test_a_stream_catches_up_with_its_feed_folders(spark, tiny_dir, tmp_path, name, stored_table, query):
+    for feed in ("appointments", "appointments_raw", "visits", "care_plans"):
+        (tmp_path / feed).mkdir()
+        shutil.copy(f"{tiny_dir}/{feed}.parquet", tmp_path / feed)
     shutil.copy(f"{tiny_dir}/clinics.parquet", tmp_path)
-    assert main(["stream", "fact", str(tmp_path), str(tmp_path / "out"), "--max-batch-bytes", "1000000"]) == 0
-    assert read_appended(spark, str(tmp_path / "out")).count() == len(stored_rows(tiny_dir, "appointments"))
+    out = str(tmp_path / "out")
+
+    assert main(["stream", name, str(tmp_path), out, "--max-batch-bytes", "1000000"]) == 0
+    written = TableStore(spark, out).read(stored_table) if stored_table else read_appended(spark, out)
+    assert written.count() == len(open_duckdb(tiny_dir).sql(load_sql(query)))
