@@ -7,17 +7,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import clinicmart
+from clinicmart import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module of the library."""
+    """The public functions of every ``queries`` module among the clinics' batch and streaming jobs."""
     found = {}
-    for module in pkgutil.walk_packages(clinicmart.__path__, "clinicmart."):
-        if module.name.endswith(".queries"):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and not name.startswith("_"):
-                    found[name] = function
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if module.name.endswith(".queries"):
+                for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                    if function.__module__ == module.name and not name.startswith("_"):
+                        found[name] = function
     return found

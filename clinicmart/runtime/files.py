@@ -59,17 +59,26 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/.{name}.{uuid4().hex}"
         system, location = self.locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toString()
+
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system and path objects for a path."""
         location = self._path(path)
