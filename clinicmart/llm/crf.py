@@ -7,8 +7,10 @@ between two tokens that have it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -29,30 +31,21 @@ class ChainModel:
 
     def emissions(self, shapes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Every token's score for each label."""
-        return self._emissions(_contexts(shapes, offsets))
+        return _add_up(self.scores, _contexts(shapes, offsets))
 
     def decode(self, shapes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The best label of every token, by Viterbi's algorithm.
 
-        Where the background leads by more than any two transitions can make up, the best path must pass
-        through it. Such tokens cut the texts into short stretches, and those are decoded side by side.
+        The best path leaves the background only where that can pay. All other tokens cut the texts into
+        short stretches, and those are decoded side by side.
         """
         emissions = self.emissions(shapes, offsets)
-        moves = self.transitions
-        best_gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        contested = np.flatnonzero(emissions + best_gain > emissions[:, :1]) // len(moves)
-        tokens = contested[arrays.run_offsets(contested)[:-1]]
+        tokens = _contested(emissions, self.transitions)
         stretches = arrays.run_offsets(tokens - np.arange(len(tokens)) + arrays.owners_at(offsets, tokens))
         labels = np.zeros(len(shapes), np.int8)
-        labels[tokens] = viterbi(emissions[tokens], moves, stretches)
+        labels[tokens] = viterbi(emissions[tokens], self.transitions, stretches)
         return labels
 
-    def _emissions(self, contexts: Sequence[np.ndarray]) -> np.ndarray:
-        total = self.scores[0].take(contexts[0], axis=0)
-        for table, shapes in zip(self.scores[1:], contexts[1:], strict=True):
-            total += table.take(shapes, axis=0)
-        return total
-
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The labels with the highest total score in each sequence."""
@@ -72,30 +65,78 @@ def fit_chain(
     offsets: np.ndarray,
     traits: np.ndarray,
     label_count: int,
-    penalty: float = 0.02,
-    rounds: int = 60,
+    penalty: float = 0.05,
+    transition_penalty: float = 5.0,
+    rounds: int = 80,
 ) -> ChainModel:
-    """Maximize the penalized likelihood of the labels by Adam's method. ``traits[shape, trait]`` is 0 or 1."""
+    """Maximize the penalized likelihood of the labels given. ``traits[shape, trait]`` is 0 or 1.
+
+    Transitions are penalized harder, or else a label could run on through any number of unlikely tokens.
+    """
     contexts, steps = _contexts(shapes, offsets), _steps(offsets)
     observed = np.eye(label_count)[labels]
     with_ends = np.insert(labels, offsets[arrays.run_offsets(offsets)[:-1]], 0)
     observed_moves = np.zeros((label_count, label_count))
     np.add.at(observed_moves, (with_ends[:-1], with_ends[1:]), 1)
+    penalties = np.repeat([transition_penalty, penalty], [label_count, len(CONTEXT) * traits.shape[1]])[:, None]
+
+    def model_of(weights: np.ndarray) -> ChainModel:
+        return ChainModel(traits @ weights[label_count:].reshape(len(CONTEXT), -1, label_count), weights[:label_count])
 
-    weights = np.zeros((len(CONTEXT) * traits.shape[1] + label_count, label_count))
-    transitions, trait_weights = weights[:label_count], weights[label_count:].reshape(len(CONTEXT), -1, label_count)
-    momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
-    for done in range(1, rounds + 1):
-        emissions = ChainModel(traits @ trait_weights, transitions)._emissions(contexts)
-        expected, expected_moves = _marginals(emissions, transitions, steps)
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        model = model_of(weights)
+        emissions = _add_up(model.scores, contexts)
+        log_total, expected, expected_moves = _marginals(emissions, model.transitions, steps)
+        loss = log_total - np.vdot(emissions, observed) - np.vdot(model.transitions, observed_moves)
         errors = np.ascontiguousarray((expected - observed).T)
         by_shape = [np.array([np.bincount(own, error, len(traits)) for error in errors]) for own in contexts]
         gradient = np.concatenate([expected_moves - observed_moves, *((own @ traits).T for own in by_shape)])
-        gradient += penalty * weights
-        momentum += 0.2 * (gradient - momentum)
-        energy += 0.1 * (gradient**2 - energy)
-        weights -= 0.3 * (1 - done / (rounds + 1)) * momentum / (np.sqrt(energy) + 1e-3)
-    return ChainModel((traits @ trait_weights).astype(np.float32), transitions.astype(np.float32))
+        return loss + np.vdot(penalties * weights, weights) / 2, gradient + penalties * weights
+
+    fitted = model_of(_minimize(loss_and_gradient, np.zeros((len(penalties), label_count)), rounds))
+    return ChainModel(fitted.scores.astype(np.float32), fitted.transitions.astype(np.float32))
+
+
+def _contested(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The tokens inside some run that could beat the background, given the best label and transition at each step."""
+    if len(transitions) == 1:
+        return np.zeros(0, np.int64)
+    moves = transitions - transitions[0, 0]
+    entering, staying, leaving = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+    gains = np.append(0, np.cumsum(reduce(np.maximum, emissions.T[1:]) - emissions[:, 0] + staying, dtype=float))
+    best_through = np.maximum.accumulate(gains[::-1])[-2::-1] - np.minimum.accumulate(gains)[:-1]
+    return np.flatnonzero(best_through + (entering + leaving - staying) > -1e-3)
+
+
+def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rounds: int) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search, for a strictly convex function."""
+    value, gradient = function(point)
+    history = deque(maxlen=20)
+    for _ in range(rounds):
+        if np.abs(gradient).max() < 1e-3:
+            break
+        direction, shares = -gradient, []
+        for moved, turned in reversed(history):
+            shares.append(np.vdot(moved, direction) / np.vdot(moved, turned))
+            direction -= shares[-1] * turned
+        if history:
+            direction *= np.vdot(*history[-1]) / np.vdot(history[-1][1], history[-1][1])
+        for moved, turned in history:
+            direction += (shares.pop() - np.vdot(turned, direction) / np.vdot(moved, turned)) * moved
+
+        direction /= max(np.abs(direction).max(), 1)
+        while (reached := function(point + direction))[0] > value + 1e-4 * np.vdot(gradient, direction):
+            direction /= 2
+        history.append((direction, reached[1] - gradient))
+        point, (value, gradient) = point + direction, reached
+    return point
+
+
+def _add_up(scores: np.ndarray, contexts: Sequence[np.ndarray]) -> np.ndarray:
+    total = scores[0].take(contexts[0], axis=0)
+    for table, shapes in zip(scores[1:], contexts[1:], strict=True):
+        total += table.take(shapes, axis=0)
+    return total
 
 
 def _contexts(shapes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -113,19 +154,25 @@ def _steps(offsets: np.ndarray) -> list[np.ndarray]:
     return [starts[:count] + step for step, count in enumerate(running)]
 
 
-def _marginals(emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's label probabilities and the expected number of each transition, by the forward-backward pass."""
-    local, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(transitions)
+def _marginals(
+    emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """By the forward-backward pass: the log of all paths' weight, the label probabilities and the expected transitions."""
+    peaks = emissions.max(axis=1, keepdims=True)
+    local, moves, log_total = np.exp(emissions - peaks), np.exp(transitions), peaks.sum()
     background = np.eye(len(moves))[:1]
     forward = np.empty_like(local)
     for number, tokens in enumerate(steps):
         reached = (forward[tokens - 1] if number else background) @ moves * local[tokens]
-        forward[tokens] = reached / reached.sum(axis=1, keepdims=True)
+        scale = reached.sum(axis=1, keepdims=True)
+        forward[tokens] = reached / scale
+        log_total += np.log(scale).sum()
 
     marginals, expected_moves, going = forward * moves[:, 0], np.zeros_like(moves), 0
     marginals /= marginals.sum(axis=1, keepdims=True)
     for number, tokens in reversed(list(enumerate(steps))):
         expected_moves[:, 0] += marginals[tokens[going:]].sum(axis=0)
+        log_total += np.log(forward[tokens[going:]] @ moves[:, 0]).sum()
         going = len(tokens)
         if number:
             before = forward[tokens - 1]
@@ -134,4 +181,4 @@ def _marginals(emissions: np.ndarray, transitions: np.ndarray, steps: list[np.nd
             marginals[tokens - 1] = before * (ratios @ moves.T)
         else:
             expected_moves[0] += marginals[tokens].sum(axis=0)
-    return marginals, expected_moves
+    return log_total, marginals, expected_moves

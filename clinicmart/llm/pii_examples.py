@@ -33,6 +33,8 @@ PATTERNS = (
 # What looks like personal data and is not, or is left to the fixed patterns.
 LOOKALIKES = (
     "%W %W{| %W| %W %W}",
+    "%W" + "{| %W %W}" * 12,
+    "St" + "{| St St}" * 6,
     "the %W %W, {Version|version} #{.#|.#.|.|}",
     "%W under {CC BY-NC #.#|the MIT %W|the GNU %W %W %W}.",
     "{#|##|###|####|#####|#############|################|###################|####################}{| %W| st}",
@@ -51,7 +53,7 @@ _PLACEHOLDER = re.compile(r"#|%\w")
 _CHOICE = re.compile(r"\{([^}]*)\}")
 
 
-def starter_examples(spark: SparkSession, per_pattern: int = 50, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_pattern: int = 40, seed: int = 0) -> DataFrame:
     """Sentences as ``text``, with their ``spans``: kind, start and end in code points."""
     random = Random(seed)
     rows = [_example(pattern, random) for pattern in PATTERNS + LOOKALIKES for _ in range(per_pattern)]
@@ -59,7 +61,7 @@ def starter_examples(spark: SparkSession, per_pattern: int = 50, seed: int = 0)
 
 
 def _example(pattern: str, random: Random) -> tuple[str, list[dict]]:
-    style = random.choice([str] * 6 + [str.upper, str.capitalize])
+    style = random.choice([str] * 7 + [str.upper])
     mark = random.choice([""] * 9 + ["!!", " |", "###", "$$$", "***", "%%%", "&&&"])
 
     def filler() -> str:

@@ -25,7 +25,6 @@ CUES = {
     "street": "street st avenue ave road rd lane boulevard blvd drive court square",
     "secret": "password passwd pwd passphrase secret token key apikey bearer",
     "birth": "born birth birthday birthdate dob",
-    "link": "is was on",
 }
 CASES = ("lower", "title", "upper", "mixed", "digits", "lower_digits", "upper_digits", "mixed_digits")
 LENGTHS_FROM = (1, 2, 3, 4, 5, 6, 9, 13, 16, 20, 32)
@@ -35,7 +34,8 @@ _LOWER, _UPPER, _DIGIT, _MARK = 1, 2, 4, 8
 _FORMS = [("padding",), *((f"mark {mark}",) for mark in MARKS)]
 _FIRST_WORD_FORM = len(_FORMS)
 _FORMS += [
-    (f"case {case}", f"case {case} from {length}", f"cue {cue}")
+    # The length of an ordinary word says nothing, unlike that of a number or a key.
+    (f"case {case}", *[f"case {case} from {length}"] * ("digits" in case), *[f"cue {cue}"] * bool(cue))
     for cue, case, length in product([None, *CUES], CASES, LENGTHS_FROM)
 ]
 
@@ -89,7 +89,7 @@ class Tokens:
 @cache
 def shape_traits() -> np.ndarray:
     """For every shape, which traits it has."""
-    listed = [(*form, f"attached {attached}") for form in _FORMS for attached in (False, True)]
+    listed = [(*form, *["attached"] * attached) for form in _FORMS for attached in (False, True)]
     columns = {trait: index for index, trait in enumerate(sorted({trait for own in listed for trait in own}))}
     traits = np.zeros((len(listed), len(columns)))
     for shape, own in enumerate(listed):
