@@ -179,16 +179,17 @@ def _find_doubts(data: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.
     between_singles = spacer & before(single) & after(single)
     spelled_out = between_singles & (before(between_singles, 2) | after(between_singles, 2))
 
-    # A number or a row of marks is taken for letters only if it touches a word.
-    starts, ends = Texts(data, np.array([0, len(data)])).runs(lookalike)
-    touching = letter[starts - 1] | letter[ends] | spelled_out[starts - 1] | spelled_out[ends]
-    resembles = np.zeros(len(data), bool)
-    resembles[arrays.ranges(starts[touching], (ends - starts)[touching])] = True
+    # Numbers and rows of marks are taken for letters only where they form a word with some real letter.
+    starts, ends = Texts(data, np.array([0, len(data)])).runs(lookalike | spelled_out)
+    touching = letter[starts - 1] | letter[ends]
+    in_word = np.zeros(len(data), bool)
+    in_word[arrays.ranges(starts[touching], (ends - starts)[touching])] = True
+    resembles = lookalike & in_word
 
     repeat = (data == before(data)) & (letter & (data < 0x80) | resembles)
     costs = np.full(len(data), _IMPOSSIBLE, np.int16)
     costs[spacer & (data != ord(" ")) & before(letter) & after(letter)] = SPLIT_WORD_COST
-    costs[spelled_out] = SPELLED_OUT_COST
+    costs[spelled_out & in_word] = SPELLED_OUT_COST
     costs[repeat] = DOUBLED_COST
     costs[repeat & (before(repeat) | after(repeat))] = STRETCHED_COST
     return resembles, costs
