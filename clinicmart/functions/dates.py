@@ -4,6 +4,8 @@ Months are handled as *month numbers*, ``year * 12 + month - 1``. They are cheap
 subtract and enumerate; the ``2023-04`` label is only made for the rows of a finished report.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,34 +17,56 @@ from clinicmart.functions.base import ColumnOrName, as_column, literal_array, nu
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FRACTION = r"(\.[0-9]{1,6})?"
+_FORMAT_FIELDS = {
+    "yyyy": "(?<yyyy>[0-9]{4})",
+    **{field: f"(?<{field}>[0-9]{{2}})" for field in ("MM", "dd", "HH", "mm", "ss")},
+    "XXX": "(?<XXX>[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])",
+}
 _MONTH_LABEL = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def parse_time(text: ColumnOrName, fractions: bool = False) -> Column:
+def parse_time(text: ColumnOrName, fractions: bool = False, formats: Sequence[str] = ()) -> Column:
     """Readable time text as UTC wall time; anything else is null.
 
     Readable is a real date ``yyyy-MM-dd``, alone or followed by ``T`` or a space, ``HH:mm:ss`` and
     an optional ``Z``. ``fractions`` also allows up to six decimals on the seconds.
+
+    Further ``formats`` are tried in order. They are made of ``yyyy``, ``MM``, ``dd``, optionally ``HH``,
+    ``mm``, ``ss`` and the signed offset ``XXX``, and any other characters, as in ``dd/MM/yyyy HH:mmXXX``.
     """
     text = as_column(text)
     shape = rf"^{_DATE}({_CLOCK}{_FRACTION if fractions else ''}Z?)?\z"
-    return F.when(text.rlike(shape), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
+    standard = F.when(text.rlike(shape), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
+    return F.coalesce(standard, *(_parse_format(text, time_format) for time_format in formats)) if formats else standard
 
 
-def is_unreadable_time(text: ColumnOrName) -> Column:
+def is_unreadable_time(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """True for text that is neither null, empty nor readable; never null."""
     text = as_column(text)
-    return F.coalesce(text != "", F.lit(False)) & parse_time(text).isNull()
+    return F.coalesce(text != "", F.lit(False)) & parse_time(text, formats=formats).isNull()
 
 
-def parse_time_strictly(name: str, fractions: bool = False) -> Column:
+def parse_time_strictly(name: str, fractions: bool = False, formats: Sequence[str] = ()) -> Column:
     """Like :func:`parse_time`, but unreadable text fails the job with the column and value."""
     text = as_column(name)
     failure = F.raise_error(F.concat(F.lit(f"Unreadable time in {name}: "), text))
-    return F.coalesce(parse_time(text, fractions), F.when(text != "", failure.cast("timestamp_ntz")))
+    return F.coalesce(parse_time(text, fractions, formats), F.when(text != "", failure.cast("timestamp_ntz")))
+
+
+def _parse_format(text: Column, time_format: str) -> Column:
+    """Rearrange the text into the standard form. Spark's own patterns would ignore the offset or use the session's."""
+    parts = re.findall("|".join([*_FORMAT_FIELDS, "[^']"]), time_format)
+    if any(parts.count(field) != 1 for field in {"yyyy", "MM", "dd"} | (_FORMAT_FIELDS.keys() & parts)):
+        raise ValueError(f"The time format {time_format!r} needs yyyy, MM and dd, and may have no field twice")
+    shape = "^" + "".join(_FORMAT_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
+    fields = [f"${{{field}}}" if field in parts else "00" for field in ("yyyy", "MM", "dd", "HH", "mm", "ss")]
+    time = parse_time(F.regexp_replace(text, shape, "{}-{}-{} {}:{}:{}".format(*fields)))
+    if "XXX" in parts:
+        time -= F.regexp_replace(text, shape, "${XXX}").try_cast("interval hour to minute")
+    return F.when(text.rlike(shape), time)
 
 
 def day_of(time: ColumnOrName) -> Column:
