@@ -64,6 +64,11 @@ def parse_whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
     )
 
 
+def id_text(text: ColumnOrName) -> Column:
+    """An id of any kind; null if empty. ``17.0``, which a spreadsheet makes of ``17``, is ``17`` again."""
+    return F.nullif(F.regexp_replace(as_column(text), r"^([0-9]++)\.0\z", "$1"), F.lit(""))
+
+
 def parse_truncated_int(text: ColumnOrName) -> Column:
     """A decimal cut toward zero; null if it is unreadable or too large for an int."""
     return parse_number(text).try_cast("int")

@@ -26,7 +26,7 @@ def key_text(key: ColumnOrName, as_float: bool = False) -> Column:
     ``as_float`` spells whole numbers ``1.0``, which keeps assignments made from ids read as floats.
     """
     text = as_column(key).cast("string")
-    return F.coalesce(F.concat(text, F.lit(".0")) if as_float else text, F.lit("nan"))
+    return F.coalesce(F.regexp_replace(text, r"^-?[0-9]++\z", "$0.0") if as_float else text, F.lit("nan"))
 
 
 def hash_bucket(text: ColumnOrName) -> Column:

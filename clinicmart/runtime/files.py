@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -29,6 +30,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths in a folder that match a glob pattern."""
+        system, location = self.locate(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
     def stamp(self, path: str) -> str:
         """Size and modification time of a file or folder, to tell whether it has changed."""
         system, location = self.locate(path)

@@ -21,6 +21,9 @@ EXPORT_HEADERS = {
 
 TIME_COLUMNS = ("scheduled_day", "appointment_day")
 
+# Ids that are declared as numbers, but stay text in a CSV table where any of them is not a whole number.
+ID_COLUMNS = ("patient_id", "appointment_id", "plan_id", "campaign_id")
+
 APPOINTMENTS_RAW = {
     "row_ord": "bigint",
     "patient_id": "bigint",

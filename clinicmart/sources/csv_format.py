@@ -1,6 +1,6 @@
 """Well-formed CSV tables: the dialect, and the conversion between text and declared types."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, TimestampNTZType
 
 from clinicmart.functions.base import let, named
-from clinicmart.functions.cleaning import parse_boolean, parse_number, parse_truncated_int, parse_whole_number
+from clinicmart.functions.cleaning import id_text, parse_boolean, parse_number, parse_truncated_int, parse_whole_number
 from clinicmart.functions.dates import day_of, parse_time, parse_time_strictly
-from clinicmart.schemas import TRUNCATED_COLUMNS
+from clinicmart.schemas import ID_COLUMNS, TRUNCATED_COLUMNS
 
 # Null is an empty field and empty text is "". Spaces are data.
 WRITE_OPTIONS = {
@@ -22,18 +22,25 @@ WRITE_OPTIONS = {
 }
 # Spark turns the null marker into null even inside quotes, so it must not be the empty text.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
+# The type of an id that may be any text.
+ANY_ID = "id"
 
 
-def cast_by_name(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def cast_by_name(text: DataFrame, types: Mapping[str, str], time_formats: Sequence[str] = ()) -> DataFrame:
     """Give the declared columns of an all-text table their types, leaving the others as they are.
 
     Unreadable values become null, but an unreadable time fails the job, because a row without its
-    time would silently vanish from every monthly figure.
+    time would silently vanish from every monthly figure. No id becomes null, which would merge people:
+    the ids are looked at first, and a column of them stays text unless all are whole numbers.
     """
+    if ids := [name for name in ID_COLUMNS if name in text.columns and types.get(name) == "bigint"]:
+        misfits = text.agg(*(F.count_if((named(name) != "") & parse_whole_number(name).isNull()) for name in ids))
+        types = {**types, **{name: ANY_ID for name, count in zip(ids, misfits.first(), strict=True) if count}}
 
     def typed(name: str) -> Column:
-        is_time = types.get(name) == "timestamp_ntz"
-        return parse_time_strictly(name, fractions=True) if is_time else parse_field(name, named(name), types)
+        if types.get(name) == "timestamp_ntz":
+            return parse_time_strictly(name, fractions=True, formats=time_formats)
+        return parse_field(name, named(name), types)
 
     return text.select(*(typed(name).alias(name) for name in text.columns))
 
@@ -44,6 +51,7 @@ def parse_field(name: str, text: Column, types: Mapping[str, str]) -> Column:
     if data_type == "string":
         return text
     parsers = {
+        ANY_ID: id_text,
         "bigint": parse_whole_number,
         "int": parse_truncated_int if name in TRUNCATED_COLUMNS else partial(parse_whole_number, data_type="int"),
         "double": parse_number,

@@ -4,45 +4,57 @@ Spark's CSV reader takes one header for all files, does not number records, and
 fields may hold line breaks in a single task. Here each file is cut into *blocks* of records that
 carry their header, and the blocks are spread over the cluster before any field is parsed.
 
-Fields are separated by commas and records by LF or CRLF. Double-quoted fields may hold commas,
-doubled quotes and line breaks. A leading byte-order mark and empty lines mean nothing.
+Fields are separated by commas and records by LF or CRLF. A field that begins with a double quote may
+hold commas, doubled quotes and line breaks; a quote anywhere else is plain text. A leading byte-order
+mark and empty lines mean nothing. The rules are the same for files of every size.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.base import literal_array, number_range
-from clinicmart.operators.joins import broadcast_if_small, collect_parameters
-from clinicmart.operators.ordering import OrderedRows, running_sum
+from clinicmart.operators.joins import broadcast_if_small, lookup
+from clinicmart.operators.ordering import OrderedRows, last_known, number_rows, row_number, running_sum
 from clinicmart.runtime.files import Files, MissingInputError
-from clinicmart.runtime.literals import literal_table
 from clinicmart.runtime.scratch import materialize
 
 RECORDS_PER_BLOCK = 1024
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
-MAX_DISTINCT_HEADERS = 2000
+# A longer record is taken for a quote that was never closed, and fails the read.
+MAX_RECORD_LINES = 10_000
+# An undeclared header gets a column if one in this many files has it. The rest share OTHER_FIELDS.
+RAREST_COLUMN = 10
+OTHER_FIELDS = "other_fields"
 
 # Possessive repeats keep the matcher from backtracking or recursing on long fields.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_FIELD = r',((?:"[^"]*+"|[^,"]++|")*+)'
+_QUOTED = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+"
+_FIELD = rf',((?:{_QUOTED}"?+)?+[^,]*+)'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"?+)?+[^,]*+,)*+{_QUOTED}\z'
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+class HiddenFileWarning(UserWarning):
+    """A CSV file cannot be read, because Spark ignores names that begin with a dot or an underscore."""
+
+
 def is_csv_name(file_name: str = "file_name") -> Column:
     """Whether a file's name ends in ``.csv``, in lower case."""
     return F.col(file_name).endswith(".csv")
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, out of their quotes. Most records have no quote and are simply split."""
+    """A record's fields, still in their quotes. Most records have no quote and are simply split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def with_header(files: DataFrame, body: Column) -> DataFrame:
@@ -65,8 +77,54 @@ class Delivery:
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> Delivery:
         """The CSV files of a table with one row per file: ``file_id``, ``file_name`` and ``body``."""
-        bodies = bodies.where(is_csv_name())
-        split = bodies.select("file_id", _split_records(_without_mark(F.col("body"))).alias("all_records"))
+        return cls._from_whole_files(bodies.where(is_csv_name()))
+
+    @classmethod
+    def from_path(
+        cls, spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES, pattern: str = "*.csv"
+    ) -> Delivery:
+        """The files at or below ``path`` whose names match, with ids from 1 in order of their paths within it.
+
+        A small file is read as one value. A larger or compressed one is read line by line.
+        """
+        storage = Files(spark)
+        if not storage.exists(path):
+            raise MissingInputError(f"No CSV file found: {path} does not exist")
+        if hidden := storage.matching(path, "{,[!_.]*/,[!_.]*/[!_.]*/}[_.]*.csv"):
+            message = f"{len(hidden)} hidden file(s) not read, such as {hidden[0]}"
+            warnings.warn(message, HiddenFileWarning, stacklevel=2)
+        options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+        contents = spark.read.load(path, "binaryFile", **options)
+        address = F.col("_metadata.file_path").alias("address")
+        is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+        is_small = (F.col("_metadata.file_size") <= max_whole_file_bytes) & ~is_compressed
+        n_files, n_small = contents.agg(F.count("*"), F.count_if(is_small)).first()
+        if not n_files and not contents.inputFiles():
+            raise MissingInputError(f"No CSV file found in {path}")
+
+        within = F.nullif(F.substr("path", F.lit(len(storage.qualified(path)) + 2)), F.lit(""))
+        listing = contents.select(address, F.coalesce(within, F.substring_index("path", "/", -1)).alias("file_name"))
+        names = broadcast_if_small(materialize(number_rows(listing, ["file_name"], "file_id")))
+        body = F.col("content").cast("string")
+        body = F.when(body.endswith("\n"), body).otherwise(F.concat(body, F.lit("\n")))
+        bodies = contents.where(is_small).select(address, body.alias("body"))
+        small = cls._from_whole_files(bodies.join(names, "address"))
+        if n_small == n_files:
+            return small
+        place = "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+        lines = spark.read.text(path, lineSep="\n", **options).where(~is_small).select(address, *place, "value")
+        large = cls._from_lines(lines.join(names, "address").drop("address"))
+        return cls(small.files.unionByName(large.files), small.blocks.unionByName(large.blocks))
+
+    @classmethod
+    def _from_whole_files(cls, bodies: DataFrame) -> Delivery:
+        def is_endless(record: Column) -> Column:
+            line_breaks = F.regexp_count(record, F.lit("\n"))
+            return (F.octet_length(record) > MAX_RECORD_LINES) & (line_breaks >= MAX_RECORD_LINES)
+
+        split = bodies.select("file_id", "file_name", _split_records(_without_mark(F.col("body"))).alias("unchecked"))
+        checked = F.when(F.exists("unchecked", is_endless), _unclosed_quote()).otherwise(F.col("unchecked"))
+        split = split.withColumn("all_records", checked)
         numbers = number_range(0, F.floor((F.size("all_records") - 2) / RECORDS_PER_BLOCK).cast("int"))
         pieces = F.transform(
             numbers, lambda block: F.slice("all_records", 2 + block * RECORDS_PER_BLOCK, RECORDS_PER_BLOCK)
@@ -78,57 +136,36 @@ class Delivery:
         return cls(files, blocks.repartition("file_id", "block"))
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> Delivery:
-        """The ``*.csv`` files at ``path``, with ids from 1 in order of name.
+    def _from_lines(cls, lines: DataFrame) -> Delivery:
+        """Regroup lines into blocks of whole records.
 
-        A small file is read as one value. A larger one is read line by line in many tasks.
+        Whether a line ends inside quotes may depend on whether it began there. So each line either
+        keeps that state, flips it or settles it, and the state follows from the flips since it was settled.
         """
-        if not Files(spark).exists(path):
-            raise MissingInputError(f"No CSV file found: {path} does not exist")
-        contents = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-        stored_names = sorted((uri.rsplit("/", 1)[1] for uri in contents.inputFiles()), key=unquote)
-        if not stored_names:
-            raise MissingInputError(f"No CSV file found in {path}")
-        listing = [(number, unquote(name), name) for number, name in enumerate(stored_names, start=1)]
-        names = broadcast_if_small(literal_table(spark, listing, "file_id bigint, file_name string, stored_as string"))
-        stored_as = F.col("_metadata.file_name").alias("stored_as")
-
-        is_small = F.col("length") <= max_whole_file_bytes
-        bodies = contents.where(is_small).select(stored_as, F.col("content").cast("string").alias("body"))
-        small = cls.from_bodies(bodies.join(names, "stored_as"))
-        if contents.where(~is_small).isEmpty():
-            return small
-        lines = (
-            spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv")
-            .where(F.col("_metadata.file_size") > max_whole_file_bytes)
-            .select(stored_as, "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value")
-        )
-        large = cls._from_lines(lines.join(names.drop("file_name"), "stored_as").drop("stored_as"), names)
-        return cls(small.files.unionByName(large.files), small.blocks.unionByName(large.blocks))
-
-    @classmethod
-    def _from_lines(cls, lines: DataFrame, names: DataFrame) -> Delivery:
-        """Regroup lines into blocks. A line starts a record if an even number of quotes came before it."""
-        quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"')))
-        is_blank = _without_mark(F.col("value")).isin("", "\r")
-        starts_record = ((F.col("quotes_so_far") - quotes) % 2 == 0) & ~is_blank
+        line = F.col("value")
+        from_outside = line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+        from_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+        marked = lines.withColumns({"opens": from_outside.cast("int"), "stays_open": from_inside.cast("int")})
+        is_closed = (F.coalesce("settled", F.lit(0)) + F.col("flips")) % 2 == 0
+        ends_record = (is_closed & ~line.isin("", "\r")).cast("int")
         numbered = (
-            OrderedRows.of(materialize(lines), ["file_id"], ["file_block_start", "line"])
-            .add(quotes_so_far=running_sum(quotes))
-            .add(records_so_far=running_sum(starts_record.cast("int")))
+            OrderedRows.of(materialize(marked), ["file_id"], ["file_block_start", "line"])
+            .add(line_no=row_number(), flips=running_sum((F.col("opens") > F.col("stays_open")).cast("int")))
+            .add(settled=last_known(F.when(F.col("opens") == F.col("stays_open"), F.col("opens") + F.col("flips"))))
+            .add(ended=running_sum(ends_record), last_closed=last_known(F.when(is_closed, F.col("line_no"))))
             .rows()
         )
-        block = F.floor((F.col("records_so_far") - 2) / RECORDS_PER_BLOCK).cast("int")
-        lines_in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))["value"]
+        is_endless = F.col("line_no") - F.coalesce("last_closed", F.lit(0)) >= MAX_RECORD_LINES
+        block = F.floor((F.col("ended") - ends_record - 1) / RECORDS_PER_BLOCK).cast("int")
+        block = F.when(is_endless, _unclosed_quote()).otherwise(block)
+        lines_in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
         text = F.concat(F.array_join(lines_in_order, "\n"), F.lit("\n"))
-        texts = materialize(numbered.groupBy("file_id", block.alias("block")).agg(text.alias("text")))
+        texts = materialize(numbered.groupBy("file_id", "file_name", block.alias("block")).agg(text.alias("text")))
 
-        headers = materialize(with_header(texts.where(F.col("block") < 0), F.col("text")).select("file_id", "header"))
-        blocks = texts.where(F.col("block") >= 0).join(broadcast_if_small(headers), "file_id")
-        return cls(
-            headers.join(names, "file_id").select("file_id", "file_name", "header"),
-            blocks.select("file_id", "header", "block", _split_records(F.col("text")).alias("records")),
-        )
+        files = with_header(texts.where(F.col("block") < 0), F.col("text")).select("file_id", "file_name", "header")
+        files = materialize(files)
+        blocks = lookup(texts.where(F.col("block") >= 0), files.drop("file_name"), ["file_id"], ["block"])
+        return cls(files, blocks.select("file_id", "header", "block", _split_records(F.col("text")).alias("records")))
 
     def records(self, *per_block: Column) -> DataFrame:
         """One row per data record: ``file_id``, ``record_no`` from 1, ``record``, ``cells`` and ``surplus``.
@@ -145,46 +182,77 @@ class Delivery:
             .drop("block", "records", "index", "width")
         )
 
-    def bind(self, declared: Mapping[str, str], reserved: Iterable[str] = ()) -> DataFrame:
+    def bind(
+        self, declared: Mapping[str, str], reserved: Iterable[str] = (), keep_empty_text: bool = False
+    ) -> DataFrame:
         """One row per data record, with its text in the struct ``fields`` under column names.
 
-        ``declared`` maps headers to columns. Every other header keeps its own name, behind the prefix
-        ``extra_`` if that is taken or ``reserved``. Empty and absent fields are null. A record with more
-        fields than its header cannot be bound safely; its text is in ``overlong_record``.
+        ``declared`` maps headers to columns. Any other common header keeps its own name, behind the prefix
+        ``extra_`` if that is taken or ``reserved``. The values under rare headers go into one JSON object,
+        ``other_fields``, so that stray headers cannot widen every record.
+
+        Empty and absent fields are null, and so is ``""`` unless ``keep_empty_text`` is set. A record with
+        more fields than its header cannot be bound safely; its text is in ``overlong_record``.
         """
-        columns = dict(declared)
         taken = {"", *(name.lower() for name in (*declared.values(), *reserved))}
-        for header in self.header_names():
-            if header not in columns:
-                name = header
-                while name.lower() in taken:
-                    name = f"extra_{name}"
-                taken.add(name.lower())
-                columns[header] = name
-
-        places = F.transform(
-            literal_array(list(columns), "string"), lambda header: F.array_position("header", header) - 1
-        )
-        fields = (
-            F.nullif(F.get("cells", F.get("places", index).cast("int")), F.lit("")).alias(name)
-            for index, name in enumerate(columns.values())
-        )
-        return self.records(places.alias("places")).select(
-            "file_id",
-            "record_no",
-            F.when(F.col("surplus") > 0, F.col("record")).alias("overlong_record"),
-            F.struct(*fields).alias("fields"),
-        )
 
-    def header_names(self) -> list[str]:
-        """Every header that occurs in any file, by its earliest place."""
-        headers = self.files.select(F.posexplode("header").alias("place", "name"))
-        places = headers.groupBy("name").agg(F.min("place").alias("place")).select("place", "name")
-        return [name for _, name in sorted(collect_parameters(places, "distinct CSV headers", MAX_DISTINCT_HEADERS))]
+        def claim(name: str) -> str:
+            while name.lower() in taken:
+                name = f"extra_{name}"
+            taken.add(name.lower())
+            return name
+
+        def place_of(header: Column) -> Column:
+            return (F.array_position("header", header) - 1).cast("int")
+
+        def value_at(place: Column) -> Column:
+            cell = F.get("cells", place)
+            return F.when(~cell.isin([""] if keep_empty_text else ["", '""']), _unquote(cell))
+
+        common, has_rare = self._undeclared_headers(declared)
+        columns = {**declared, **{header: claim(header) for header in common}}
+        bound = literal_array(list(columns), "string")
+        rare = F.array_except("header", bound)
+        records = self.records(
+            F.transform(bound, place_of).alias("places"),
+            F.map_from_arrays(rare, F.transform(rare, place_of)).alias("rare_places"),
+        ).withColumn("values", F.transform("places", value_at))
+
+        fields = [F.get("values", index).alias(name) for index, name in enumerate(columns.values())]
+        if has_rare:
+            others = F.transform_values("rare_places", lambda _, place: value_at(place))
+            others = F.to_json(F.map_filter(others, lambda _, value: value.isNotNull()))
+            fields.append(F.nullif(others, F.lit("{}")).alias(claim(OTHER_FIELDS)))
+        overlong = F.when(F.col("surplus") > 0, F.col("record")).alias("overlong_record")
+        return records.select("file_id", "record_no", overlong, F.struct(*fields).alias("fields"))
+
+    def records_before(self) -> DataFrame:
+        """For each ``file_id`` with records, the number of records in the files ``before`` it."""
+        counts = materialize(self.blocks.groupBy("file_id").agg(F.sum(F.size("records")).alias("records")))
+        added_up = OrderedRows.of(counts, [], ["file_id"]).add(through=running_sum("records")).rows()
+        return materialize(added_up.select("file_id", (F.col("through") - F.col("records")).alias("before")))
+
+    def _undeclared_headers(self, declared: Iterable[str]) -> tuple[list[str], bool]:
+        """The common ones by their earliest place, and whether there are rare ones.
+
+        There are at most :data:`RAREST_COLUMN` times as many common headers as the average file has.
+        """
+        files = materialize(self.files.select("file_id", "header").where(F.size("header") > 0))
+        headers = files.select(F.posexplode(F.array_distinct("header")).alias("place", "name"))
+        is_common = F.count("*") * RAREST_COLUMN >= files.count()
+        by_name = headers.where(~F.col("name").isin(list(declared))).groupBy("name")
+        counts = by_name.agg(F.min("place").alias("place"), is_common.alias("common"))
+        listed = F.sort_array(F.collect_list(F.when(F.col("common"), F.struct("place", "name"))))["name"]
+        return tuple(counts.agg(listed, F.count_if(~F.col("common")) > 0).first())
+
+
+def _unclosed_quote() -> Column:
+    message = F.lit(f"A quoted field is still open after {MAX_RECORD_LINES} lines in ")
+    return F.raise_error(F.concat(message, "file_name"))
 
 
 def _header_names(record: Column) -> Column:
-    names = F.transform(split_fields(record), lambda name: F.trim(name))
+    names = F.transform(split_fields(record), lambda name: F.trim(_unquote(name)))
     return F.when(record != "", names).otherwise(F.array().cast("array<string>"))
 
 

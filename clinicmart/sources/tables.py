@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import rename_exactly, trim_headers
-from clinicmart.operators.joins import estimated_bytes
+from clinicmart.operators.joins import lookup
 from clinicmart.operators.ordering import number_rows
 from clinicmart.runtime.files import Files, MissingInputError
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import OTHER_HEADERS, OTHER_NAMES, ROW_ORDER, TABLES
 from clinicmart.sources.csv_format import READ_OPTIONS, cast_by_name
-from clinicmart.sources.landing import Delivery
+from clinicmart.sources.landing import MAX_WHOLE_FILE_BYTES, Delivery
 
 FORMATS = ("parquet", "csv")
-MAX_UNSPLIT_CSV_BYTES = 2**30
 
 _PLACE = "_place_in_files"
+_PARTITION_FOLDER = r"([^/=]+)=([^/]*)/"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def find_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
@@ -47,41 +48,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_path(
-    spark: SparkSession, path: str, types: Mapping[str, str], max_unsplit_bytes: int = MAX_UNSPLIT_CSV_BYTES
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The table at ``path``: Parquet if its name ends ``.parquet``, otherwise CSV with the given types.
 
     Column names are trimmed and export headers such as ``No-show`` take their column names. A log
-    that does not record its row order is numbered by file name and place in the file. CSV must be
-    well formed; files with misfitting records are a case for the ingestion job.
+    that does not record its row order is numbered by file path and place in the file.
+
+    Every file of a CSV folder is read by its own header, and ``name=value`` folders become columns.
+    Absent fields are null. A record with too many fails the read; that is a case for the ingestion job.
     """
     _require(spark, path)
-    is_text = not _is_parquet(path)
-    if is_text:
-        scan = spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False, mode="FAILFAST")
+    needs_order = ROW_ORDER in types
+    if _is_parquet(path):
+        table = _scan_parquet(spark, path, needs_order)
     else:
-        scan = spark.read.parquet(path)
-    needs_order = ROW_ORDER in types and ROW_ORDER not in trim_headers(scan).columns
-
-    if is_text and _has_larger_file(scan, path, max_unsplit_bytes):
-        scan = _scan_in_pieces(spark, path, max_unsplit_bytes)
-    elif needs_order:
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        scan = scan.withColumn(_PLACE, place)
-
-    table = trim_headers(scan)
+        table = _scan_csv(Delivery.from_path(spark, path, max_whole_file_bytes, pattern="*"), needs_order)
     absent = types.keys() - set(table.columns)
     table = rename_exactly(table, {header: name for header, name in OTHER_HEADERS.items() if name in absent})
-    if is_text:
-        table = cast_by_name(table, types)
-    if needs_order:
-        table = number_rows(table, [_PLACE], ROW_ORDER)
-    return table.drop(_PLACE) if _PLACE in table.columns else table
+    return table if _is_parquet(path) else cast_by_name(table, types, time_formats)
 
 
-def read_for_reuse(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Like :func:`read_path`, for a job that scans the table several times: CSV is parsed once, here and now."""
-    table = read_path(spark, path, types)
+def read_for_reuse(
+    spark: SparkSession, path: str, types: Mapping[str, str], time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`read_path`, for a job that scans the table several times: CSV is parsed here and now."""
+    table = read_path(spark, path, types, time_formats=time_formats)
     return table if _is_parquet(path) else materialize(table)
 
 
@@ -102,15 +98,30 @@ def _require(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}")
 
 
-def _has_larger_file(scan: DataFrame, path: str, size: int) -> bool:
-    if estimated_bytes(scan) <= size:
-        return False
-    return not scan.sparkSession.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+def _scan_parquet(spark: SparkSession, path: str, needs_order: bool) -> DataFrame:
+    scan = spark.read.parquet(path)
+    if not needs_order or ROW_ORDER in trim_headers(scan).columns:
+        return trim_headers(scan)
+    placed = scan.withColumn(_PLACE, F.struct("_metadata.file_path", "_metadata.row_index"))
+    return number_rows(trim_headers(placed), [_PLACE], ROW_ORDER).drop(_PLACE)
 
 
-def _scan_in_pieces(spark: SparkSession, path: str, max_unsplit_bytes: int) -> DataFrame:
-    """Read CSV files that are too large for the one task that Spark's reader would give each."""
-    records = Delivery.from_path(spark, path, max_whole_file_bytes=max_unsplit_bytes // 16).bind({})
+def _scan_csv(delivery: Delivery, needs_order: bool) -> DataFrame:
+    """All fields as text. Rows are numbered from their files' counts, so they need no sorting."""
     failure = F.raise_error(F.concat(F.lit("More fields than headers in the record "), "overlong_record"))
-    fitting = records.where(F.when(F.col("overlong_record").isNull(), True).otherwise(failure))
-    return fitting.select("fields.*", F.struct("file_id", "record_no").alias(_PLACE))
+    records = delivery.bind({}, keep_empty_text=True)
+    records = records.where(F.when(F.col("overlong_record").isNull(), True).otherwise(failure))
+    own_names, columns = records.schema["fields"].dataType.names, [F.col("fields.*")]
+
+    names, values = (F.regexp_extract_all("file_name", F.lit(_PARTITION_FOLDER), group) for group in (1, 2))
+    folders = delivery.files.select("file_id", F.map_from_arrays(names, values).alias("folders"))
+    folder_names = folders.agg(F.array_distinct(F.flatten(F.sort_array(F.collect_set(F.map_keys("folders"))))))
+    if partitions := [name for name in folder_names.first()[0] if name not in own_names]:
+        records = lookup(records, materialize(folders), ["file_id"], ["record_no"])
+        for name in partitions:
+            escaped = F.replace(F.nullif(F.col("folders")[name], F.lit(_NULL_PARTITION)), F.lit("+"), F.lit("%2B"))
+            columns.append(F.url_decode(escaped).alias(name))
+    if needs_order and ROW_ORDER not in own_names:
+        records = lookup(records, delivery.records_before(), ["file_id"], ["record_no"])
+        columns.append((F.col("before") + F.col("record_no")).alias(ROW_ORDER))
+    return records.select(*columns)
