@@ -1,5 +1,6 @@
 """The job that builds and writes all six reporting tables."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,15 @@ from clinicmart.plans.marts.funnel import build_monthly_funnel
 from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.outputs import JobResult, Tables, run_together, table_manifest, write_reports, write_table
+from clinicmart.sources.outputs import (
+    Draft,
+    JobResult,
+    Tables,
+    publish_together,
+    table_manifest,
+    write_draft,
+    write_reports,
+)
 from clinicmart.sources.tables import find_tables, read_for_reuse, read_tables
 
 INPUTS = ("appointments", "clinics", "treatments")
@@ -46,16 +55,19 @@ def run_mart_build(
     as_of: date | None = None,
     file_format: str = "csv",
     export_headers: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> JobResult:
     """Build the marts from a folder with the enriched log and both catalogues, as Parquet or CSV.
 
-    Missing inputs and unreadable times fail the job before any table is replaced.
+    Missing inputs and unreadable times fail the job before any table is replaced. ``time_formats``
+    are accepted beside the standard one; see :func:`clinicmart.functions.dates.parse_time`.
     """
     log_path, *_ = find_tables(spark, input_folder, INPUTS)
-    appointments = read_for_reuse(spark, log_path, APPOINTMENTS)
+    appointments = read_for_reuse(spark, log_path, APPOINTMENTS, time_formats)
     clinics, treatments = read_tables(spark, input_folder, "clinics", "treatments")
     if as_text := [name for name, kind in appointments.dtypes if name in TIME_COLUMNS and kind == "string"]:
-        appointments = materialize(appointments.withColumns({name: parse_time_strictly(name) for name in as_text}))
+        times = {name: parse_time_strictly(name, formats=time_formats) for name in as_text}
+        appointments = materialize(appointments.withColumns(times))
     tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format, export_headers)
     return JobResult(tables, write_reports(mart_reports(tables, appointments), output_folder))
 
@@ -69,7 +81,7 @@ def write_marts(
     file_format: str = "csv",
     export_headers: bool = False,
 ) -> Tables:
-    """Write the six tables side by side, replacing earlier ones, and return them as read back.
+    """Write the six tables side by side and return them as read back. If one fails, none is replaced.
 
     As Parquet, the fact table is stored by month so that readers can skip months. ``export_headers``
     spells columns as the booking system does, such as ``PatientId``, for dashboards built on those names.
@@ -85,12 +97,12 @@ def write_marts(
         "agg_cohort_retention": lambda: build_cohort_retention(appointments),
     }
 
-    def build_and_write(name: str) -> DataFrame:
+    def build_and_write(name: str) -> Draft:
         spellings = _EXPORT_SPELLINGS.get(name, {}) if export_headers else {}
         by_month = ["appt_yearmonth"] if (name, file_format) == ("fact_appointments", "parquet") else []
-        return write_table(rename_exactly(builders[name](), spellings), folder, name, file_format, by_month)
+        return write_draft(rename_exactly(builders[name](), spellings), folder, name, file_format, by_month)
 
-    return run_together(appointments.sparkSession, {name: partial(build_and_write, name) for name in builders})
+    return publish_together(appointments.sparkSession, {name: partial(build_and_write, name) for name in builders})
 
 
 def mart_reports(tables: Tables, appointments: DataFrame) -> Tables:

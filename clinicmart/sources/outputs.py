@@ -1,8 +1,9 @@
 """Writing output tables.
 
 A table is written under a draft name and renamed when it is complete, so a failed run never
-damages what readers see. The table that it replaces is kept in ``_previous`` for rolling back.
-Anything in the way that this library did not write is left alone, and the write fails.
+damages what readers see. Tables that belong together are renamed only once all are complete.
+A table that is replaced is kept in ``_previous`` for rolling back. Anything in the way that this
+library did not write is left alone, and the write fails.
 """
 
 import json
@@ -13,6 +14,7 @@ from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,7 @@ from clinicmart.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS, as_csv_va
 from clinicmart.sources.tables import FORMATS
 
 Tables = dict[str, DataFrame]
+Result = TypeVar("Result")
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -40,10 +43,26 @@ class JobResult:
     reports: Tables
 
 
-def write_table(
+@dataclass(frozen=True)
+class Draft:
+    """A table that is completely written, and that readers do not see yet."""
+
+    spark: SparkSession
+    path: str
+    renames: Sequence[tuple[str, str]]
+
+    def publish(self) -> DataFrame:
+        """Put the table in place of the earlier one, and return it as read back."""
+        for source, target in self.renames:
+            Files(self.spark).rename(source, target)
+        logger.info("Wrote %s", self.path)
+        return read_back(self.spark, self.path)
+
+
+def write_draft(
     table: DataFrame, folder: str, name: str, file_format: str = "csv", partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write ``folder/name.csv`` or ``.parquet`` as a folder of parts, and return the table as read back."""
+) -> Draft:
+    """Write what is to become ``folder/name.csv`` or ``.parquet``, as a folder of parts."""
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
     files = Files(table.sparkSession)
@@ -53,23 +72,34 @@ def write_table(
     if files.exists(path) and file_format not in earlier_formats:
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
+    # Without rebalancing, every task would write a file into every partition.
+    rows = table.hint("rebalance", *partition_by) if partition_by else table
     if file_format == "csv":
-        writer = table.select(*map(as_csv_value, table.schema)).write.options(**WRITE_OPTIONS)
+        writer = rows.select(*map(as_csv_value, table.schema)).write.options(**WRITE_OPTIONS)
     else:
-        writer = table.write
+        writer = rows.write
     writer.partitionBy(*partition_by).format(file_format).save(draft)
     record_schema(files, draft, table.schema)
-    for kind in earlier_formats:
-        files.rename(f"{folder}/{name}.{kind}", f"{folder}/_previous/{name}-{run}.{kind}")
-    files.rename(draft, path)
-    logger.info("Wrote %s", path)
-    return read_back(table.sparkSession, path)
+    retired = [(f"{folder}/{name}.{kind}", f"{folder}/_previous/{name}-{run}.{kind}") for kind in earlier_formats]
+    return Draft(table.sparkSession, path, [*retired, (draft, path)])
+
+
+def write_table(
+    table: DataFrame, folder: str, name: str, file_format: str = "csv", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``folder/name.csv`` or ``.parquet`` as a folder of parts, and return the table as read back."""
+    return write_draft(table, folder, name, file_format, partition_by).publish()
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> Tables:
-    """Write several tables at once and return them as read back."""
-    writes = {name: partial(write_table, table, folder, name, file_format) for name, table in tables.items()}
-    return run_together(next(iter(tables.values())).sparkSession, writes)
+    """Write several tables at once and return them as read back. If one fails, none is replaced."""
+    writes = {name: partial(write_draft, table, folder, name, file_format) for name, table in tables.items()}
+    return publish_together(next(iter(tables.values())).sparkSession, writes)
+
+
+def publish_together(spark: SparkSession, writes: Mapping[str, Callable[[], Draft]]) -> Tables:
+    """Run the writes side by side, and publish their drafts once all have succeeded."""
+    return {name: draft.publish() for name, draft in run_together(spark, writes).items()}
 
 
 def write_reports(reports: Mapping[str, DataFrame], output_folder: str) -> Tables:
@@ -77,7 +107,7 @@ def write_reports(reports: Mapping[str, DataFrame], output_folder: str) -> Table
     return write_tables(reports, f"{output_folder}/reports")
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]) -> Tables:
+def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent jobs side by side, so that the tail of one does not leave the cluster idle."""
     in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
