@@ -1,7 +1,7 @@
 """Picks from weighted lists that are kept in a table.
 
-A list is the rows of one ``segment``, in ``weight_id`` order. Each ``item`` owns a range of points
-as long as its share of the ``weight``. Finding the owner of a point would be a range join, so the
+A list is the rows of one ``kind`` and ``segment``, in ``weight_id`` order. Each ``item`` owns a range of
+points as long as its share of the ``weight``. Finding the owner of a point would be a range join, so the
 points are also cut into equal cells and the join is an equi-join on segment and cell.
 """
 
@@ -15,6 +15,22 @@ from clinicmart.operators.joins import broadcast_if_small
 _CELLS_PER_LIST = 256
 
 
+def with_running_weights(lists: DataFrame) -> DataFrame:
+    """Add each item's running weights within its list and its kind. A job with many draws can do this once for all."""
+    if "_in_list" in lists.columns:
+        return lists
+    weight, kind = F.col("weight").cast("decimal(20,6)"), [name for name in lists.columns if name == "kind"]
+
+    def sums_within(*keys: str) -> Column:
+        whole = Window.partitionBy(*keys)
+        through = F.sum(weight).over(whole.orderBy("weight_id"))
+        before = F.sum(weight).over(whole.orderBy("weight_id").rowsBetween(Window.unboundedPreceding, -1))
+        sums = {"before": before, "through": through, "total": F.sum(weight).over(whole)}
+        return F.struct(*(value.cast("decimal(22,6)").alias(name) for name, value in sums.items()))
+
+    return lists.withColumn("_in_kind", sums_within(*kind)).withColumn("_in_list", sums_within(*kind, "segment"))
+
+
 def draw_weighted(
     rows: DataFrame, lists: DataFrame, name: str, key: ColumnOrName, seed: int, segment: Column | None = None
 ) -> DataFrame:
@@ -23,8 +39,9 @@ def draw_weighted(
     Rows with equal keys draw alike. An item of weight 0 is never drawn, and a list without a
     positive weight gives null. Without ``segment``, all of ``lists`` is one list.
     """
+    lists = with_running_weights(lists)
     if segment is None:
-        lists, segment = lists.withColumn("segment", F.lit("")), F.lit("")
+        lists, segment = _as_one_list(lists), F.lit("")
     owners = _point_ranges(lists, TICKETS, unweighted_end=None)
     return _attach_owner(rows, owners, name, ticket(key, name, seed), TICKETS, F.col("_segment") == segment)
 
@@ -34,20 +51,24 @@ def assign_by_hash(rows: DataFrame, items: DataFrame, name: str, key_text: Colum
 
     No seed is involved, so a key keeps its item across runs, tables and systems.
     """
-    owners = _point_ranges(items.withColumn("segment", F.lit("")), HASH_BUCKETS, unweighted_end=HASH_BUCKETS)
+    owners = _point_ranges(_as_one_list(with_running_weights(items)), HASH_BUCKETS, unweighted_end=HASH_BUCKETS)
     return _attach_owner(rows, owners, name, hash_bucket(key_text), HASH_BUCKETS, F.lit(True))
 
 
+def _as_one_list(lists: DataFrame) -> DataFrame:
+    return lists.withColumns({"segment": F.lit(""), "_in_list": F.col("_in_kind")})
+
+
 def _point_ranges(lists: DataFrame, scale: int, unweighted_end: int | None) -> DataFrame:
     """One row per item and cell in which it owns points, from ``_first`` through ``_last``."""
-    whole_list = Window.partitionBy("segment")
-    in_order = whole_list.orderBy("weight_id")
-    weight = F.col("weight").cast("decimal(20,6)")
-    running, total = (F.sum(weight).over(window).cast("decimal(22,6)") for window in (in_order, whole_list))
-    last = F.call_function("div", running * F.lit(scale).cast("decimal(13,0)"), F.nullif(total, F.lit(0)))
-    ranges = lists.withColumn("_last", F.coalesce(last, F.lit(unweighted_end))).withColumn(
-        "_first", F.lag("_last", default=-1).over(in_order) + 1
-    )
+    sums = F.col("_in_list")
+
+    def last_point(running: Column) -> Column:
+        point = F.call_function("div", running * F.lit(scale).cast("decimal(13,0)"), F.nullif(sums["total"], F.lit(0)))
+        return F.coalesce(point, F.lit(unweighted_end))
+
+    first = F.when(sums["before"].isNull(), 0).otherwise(last_point(sums["before"]) + 1)
+    ranges = lists.withColumns({"_first": first, "_last": last_point(sums["through"])})
     cells = number_range(_cell(F.col("_first"), scale), _cell(F.col("_last"), scale))
     return ranges.select(
         F.col("segment").alias("_segment"),

@@ -1,19 +1,22 @@
 """The whole enrichment, and the job that writes it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.base import named
 from clinicmart.functions.dates import booking_lead_days, parse_time
 from clinicmart.functions.draws import DEFAULT_SEED
-from clinicmart.operators.columns import require_columns, trim_headers
+from clinicmart.operators.columns import rename_exactly, require_columns, trim_headers
 from clinicmart.operators.joins import broadcast_if_small, lookup
+from clinicmart.operators.weighted import with_running_weights
 from clinicmart.plans.enrichment import assignments
 from clinicmart.plans.enrichment.catalogs import Catalogs, preset_catalogs
 from clinicmart.plans.enrichment.reports import REPORTED_COLUMNS, enrichment_reports
 from clinicmart.runtime.scratch import materialize
-from clinicmart.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, ROW_ORDER, TIME_COLUMNS
-from clinicmart.sources.outputs import JobResult, manifest_line, table_manifest, write_reports, write_tables
+from clinicmart.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
+from clinicmart.sources.outputs import JobResult, Tables, manifest_line, table_manifest, write_reports, write_tables
 from clinicmart.sources.tables import read_for_reuse
 
 REQUIRED_COLUMNS = (ROW_ORDER, "patient_id", "gender", *TIME_COLUMNS, "age", "scholarship", "no_show")
@@ -25,38 +28,38 @@ def enrich_log(
     seed: int = DEFAULT_SEED,
     ids_as_floats: bool = False,
     calendar_days: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The raw log, unchanged, with fourteen business columns after its own.
 
     The first visit is a patient's first row in the log, not the earliest date, and may be a no-show.
-    Clinic and identity are worked out once per patient and joined back with shared accounts salted;
-    all else is row by row. ``ids_as_floats`` keeps clinic assignments that were made from ids read as
-    floats, and ``calendar_days`` measures lead time between dates rather than times.
+    Only that row's number and the patient's name pool are joined back, with shared accounts salted; all
+    else follows from the row itself. ``ids_as_floats`` keeps clinic assignments that were made from ids
+    read as floats, and ``calendar_days`` measures lead time between dates rather than times.
+    ``time_formats`` are accepted beside the standard one; see :func:`clinicmart.functions.dates.parse_time`.
     """
     raw = trim_headers(raw).drop(*ENRICHED_COLUMNS)
     require_columns(raw, REQUIRED_COLUMNS, "the raw log")
-    weights = catalogs.choice_weights
+    weights = materialize(with_running_weights(catalogs.choice_weights))
     clinics = catalogs.clinics.select("clinic_id", "clinic_name", F.col("tier").alias("clinic_tier"))
     treatments = catalogs.treatments.select(
         "treatment_id", "treatment_name", F.col("category").alias("treatment_category"), "base_price"
     )
 
-    patients = materialize(
-        assignments.first_sightings(raw)
-        .transform(assignments.with_pseudonym, weights, seed)
-        .transform(assignments.with_clinic, weights, ids_as_floats)
-        .join(broadcast_if_small(clinics), "clinic_id", "left")
-    )
+    patients = materialize(assignments.first_sightings(raw))
     # The log's other columns travel in a struct, where no working column can clash with them.
     others = [name for name in raw.columns if name not in REQUIRED_COLUMNS]
     packed = raw.select(*REQUIRED_COLUMNS, F.struct(*map(named, others)).alias("_others"))
     rows = (
         lookup(packed, patients, ["patient_id"], [ROW_ORDER])
+        .transform(assignments.with_pseudonym, weights, seed)
+        .transform(assignments.with_clinic, weights, ids_as_floats)
+        .join(broadcast_if_small(clinics), "clinic_id", "left")
         .transform(assignments.with_treatment, weights, seed)
         .transform(assignments.with_channel, weights, seed)
         .join(broadcast_if_small(treatments), "treatment_id", "left")
     )
-    scheduled, appointment = (parse_time(F.col(name).cast("string")) for name in TIME_COLUMNS)
+    scheduled, appointment = (parse_time(F.col(name).cast("string"), formats=time_formats) for name in TIME_COLUMNS)
     derived = {
         "revenue_usd": assignments.billed_price(seed),
         "is_first_visit": F.col(ROW_ORDER) == F.col("first_row"),
@@ -75,18 +78,30 @@ def run_enrichment(
     catalogs: Catalogs | None = None,
     ids_as_floats: bool = False,
     file_format: str = "csv",
+    export_headers: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> JobResult:
-    """Enrich a raw log, CSV or Parquet, and write it with its catalogues, ready for the mart build."""
+    """Enrich a raw log, CSV or Parquet, and write it with its catalogues, ready for the mart build.
+
+    ``export_headers`` spells columns as the booking system does, such as ``PatientId``.
+    """
     raw = read_for_reuse(spark, input_path, APPOINTMENTS_RAW)
     catalogs = catalogs or preset_catalogs(spark)
-    outputs = {
-        "appointments_enriched": enrich_log(raw, catalogs, seed, ids_as_floats),
-        "clinics": catalogs.clinics,
-        "treatments": catalogs.treatments,
-    }
-    tables = write_tables(outputs, output_folder, file_format)
+    enriched = enrich_log(raw, catalogs, seed, ids_as_floats, time_formats=time_formats)
+    tables = write_enriched(enriched, catalogs, output_folder, file_format, export_headers)
     enriched = tables["appointments_enriched"]
     # Every scan of a CSV table parses all of it, so the reports share one.
     reported = materialize(enriched.select(*REPORTED_COLUMNS)) if file_format == "csv" else enriched
     manifest = table_manifest({"raw": raw}).unionByName(manifest_line("enriched", reported, len(enriched.columns)))
     return JobResult(tables, write_reports({"manifest": manifest, **enrichment_reports(reported)}, output_folder))
+
+
+def write_enriched(
+    enriched: DataFrame, catalogs: Catalogs, folder: str, file_format: str = "csv", export_headers: bool = False
+) -> Tables:
+    """Write the enriched log and both catalogues. They are returned as read back, under their column names."""
+    spellings = EXPORT_HEADERS if export_headers else {}
+    as_written = rename_exactly(enriched, {column: header for header, column in spellings.items()})
+    outputs = {"appointments_enriched": as_written, "clinics": catalogs.clinics, "treatments": catalogs.treatments}
+    tables = write_tables(outputs, folder, file_format)
+    return tables | {"appointments_enriched": rename_exactly(tables["appointments_enriched"], spellings)}
