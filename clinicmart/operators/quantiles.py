@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicmart.functions.base import aliased
 from clinicmart.operators.columns import stack_columns
 from clinicmart.operators.grouping import for_sketching
 from clinicmart.operators.joins import broadcast_if_small, join_null_safe
@@ -19,46 +20,55 @@ from clinicmart.operators.slicing import SLICE, slice_groups
 from clinicmart.runtime.literals import literal_table
 from clinicmart.runtime.scratch import materialize
 
-# Values are first counted in ranges that are each 0.4% wide.
-_RANGES_PER_LOG_UNIT = 256
+# A sketch misplaces a value by at most one part in this many of its group.
+SKETCH_ACCURACY = 2000
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per group that has values, with their count ``n`` and the named quantiles.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], **totals: Column
+) -> DataFrame:
+    """One row per group that has values, with their count ``n``, the named quantiles and any ``totals``.
 
     A quantile ``p`` is the sorted values at zero-based position ``p * (n - 1)``, interpolated
-    linearly. A first pass counts the values in narrow ranges. A second one keeps only the ranges that
-    hold a quantile, and just their distinct values are sorted.
+    linearly. A first pass brackets each quantile with a sketch. A second one counts the values, and
+    only the distinct ones inside the brackets are sorted.
     """
     number = F.col(value).cast("double")
-    value_range = F.rint(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_LOG_UNIT)
-    values = rows.where(number.isNotNull()).select(*keys, value_range.alias("_range"), value)
-    wanted = materialize(_ranges_with_quantiles(values, keys, quantiles.values()))
+    values = rows.where(number.isNotNull())
+    brackets = quantile_brackets(number, quantiles.values()).alias("_brackets")
+    groups = materialize(values.groupBy(*keys).agg(F.count("*").alias("n"), brackets, *aliased(totals)))
 
-    candidates = join_null_safe(values, broadcast_if_small(wanted), [*keys, "_range"], "inner")
-    histogram = materialize(candidates.groupBy(*wanted.columns, value).agg(F.count("*").alias("_copies")))
-    ranked = OrderedRows.of(histogram, [*keys, "_range"], [value]).add(_through=running_sum("_copies")).rows()
+    bracketed = join_null_safe(values.select(*keys, value), broadcast_if_small(groups.drop(*totals)), keys, "inner")
+    candidate = snap_to_brackets(number, F.col("_brackets"), len(quantiles)).alias(value)
+    histogram = materialize(bracketed.groupBy(*keys, "n", candidate).agg(F.count("*").alias("_copies")))
+    ranked = OrderedRows.of(histogram, keys, [value]).add(_through=running_sum("_copies")).rows()
 
     def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_before") + F.col("_through") > position, number))
+        return F.min(F.when(F.col("_through") > position, number))
 
     def quantile(fraction: float) -> Column:
         position = fraction * (F.col("n") - 1)
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    return ranked.groupBy(*keys, "n").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    found = ranked.groupBy(*keys, "n").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    return join_null_safe(found, broadcast_if_small(groups.select(*keys, *totals)), keys) if totals else found
 
 
-def _ranges_with_quantiles(values: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
-    """Each ``_range`` with a value next to a quantile's position, the values ``_before`` it and the group's ``n``."""
-    group, size = Window.partitionBy(*keys), F.col("_size")
-    ranges = values.groupBy(*keys, "_range").agg(F.count("*").alias("_size"))
-    placed = ranges.withColumns(
-        {"_before": F.sum(size).over(group.orderBy("_range")) - size, "n": F.sum(size).over(group)}
-    )
-    offsets = F.array(*(fraction * (F.col("n") - 1) - F.col("_before") for fraction in fractions))
-    return placed.where(F.exists(offsets, lambda offset: (offset > -1) & (offset < size))).drop("_size")
+def quantile_brackets(number: Column, fractions: Iterable[float]) -> Column:
+    """An aggregate: for each quantile in ascending order, a value at or below it and one at or above it."""
+    margin = 3 / SKETCH_ACCURACY
+    edges = [min(max(fraction + side, 0.0), 1.0) for fraction in sorted(fractions) for side in (-margin, margin)]
+    # In a small group the margin is less than one value, so there the brackets hold everything.
+    everything = F.array(*(F.min(number), F.max(number)) * (len(edges) // 2))
+    sketched = F.percentile_approx(number, edges, SKETCH_ACCURACY)
+    return F.when(F.count("*") > SKETCH_ACCURACY, sketched).otherwise(everything)
+
+
+def snap_to_brackets(number: Column, brackets: Column, count: int) -> Column:
+    """The number if it lies in a bracket, and otherwise an edge next to it. That moves no quantile."""
+    reached = (F.when(number >= brackets[2 * own], F.least(number, brackets[2 * own + 1])) for own in range(count))
+    return F.greatest(brackets[0], *reached)
 
 
 def rank_bins(rows: DataFrame, metrics: Sequence[str], tie_break: str, bins: int = 4) -> dict[str, Column]:

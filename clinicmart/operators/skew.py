@@ -1,5 +1,6 @@
 """Finding the keys that would overfill a shuffle partition, from a sample of bounded size."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,12 +9,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.base import ColumnOrName, literal_array
+from clinicmart.functions.base import ColumnOrName, first_match
 
 SAMPLE_STRIDE = 128
 SAMPLES_PER_PARTITION = 16
 MAX_SAMPLES = 50_000
 MIN_SAMPLES_OF_HOT_KEY = 3
+ALWAYS_HOT_SHARE = 1 / 16
 
 _IN_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -37,11 +39,15 @@ class HotKeys:
         return self.key_hash.isin(list(self.samples))
 
     def splits(self) -> Column:
-        """Into how many pieces a row's key should go: one per sample for a hot key, and otherwise one."""
-        hottest_first = sorted(self.samples, key=lambda key: -len(self.samples[key]))
-        sizes = literal_array([len(self.samples[key]) for key in hottest_first], "int")
-        index = F.array_position(literal_array(hottest_first, "bigint"), self.key_hash).cast("int") - 1
-        return F.when(self.is_hot, F.get(sizes, index)).otherwise(1)
+        """Into how many pieces a row's key should go: about one per sample for a hot key, and otherwise one.
+
+        The numbers are powers of two, so a row costs a few lookups in hash sets however many keys are hot.
+        """
+        tiers = defaultdict(list)
+        for key, own in self.samples.items():
+            tiers[1 << (len(own) - 1).bit_length()].append(key)
+        pieces = first_match((self.key_hash.isin(keys), size) for size, keys in sorted(tiers.items(), reverse=True))
+        return F.when(self.is_hot, pieces).otherwise(1)
 
 
 def place_of(keys: Sequence[str], row_id: Sequence[str]) -> Column:
@@ -67,7 +73,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
         samples[key].append(place)
     # A hash depends on the type, so the keys of any other table are hashed as the type they have here.
     key_hash = _hash_of([F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
-    return HotKeys(key_hash, {key: own for key, own in samples.items() if len(own) >= MIN_SAMPLES_OF_HOT_KEY})
+    needed = _samples_of_hot_key(sum(map(len, samples.values())), partitions)
+    return HotKeys(key_hash, {key: own for key, own in samples.items() if len(own) >= needed})
+
+
+def _samples_of_hot_key(samples: int, partitions: int) -> float:
+    """Twice a partition's share, and so far above it that an ordinary key does not get there by chance."""
+    share = samples / partitions
+    clearly_above = 2 * share + 4 * math.sqrt(share) + MIN_SAMPLES_OF_HOT_KEY
+    return max(min(clearly_above, samples * ALWAYS_HOT_SHARE), MIN_SAMPLES_OF_HOT_KEY)
 
 
 def _hash_of(keys: Sequence[ColumnOrName]) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.plans.profiling import approximate, exact
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.tables import read_table
 
 MEASURED_COLUMNS = ("patient_id", "appointment_id", "age", "revenue_usd", "satisfaction_score", "booking_lead_days")
@@ -10,8 +11,9 @@ KEY_COLUMNS = ("patient_id", "email", "neighbourhood", "clinic_id", "treatment_i
 
 
 def profile_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, filled count and missing count of every column of the raw log."""
-    return exact.profile_columns(read_table(spark, data_dir, "appointments_raw"))
+    """Type, filled count and missing count of the raw log's columns, written to a scratch folder with a preview."""
+    raw = read_table(spark, data_dir, "appointments_raw")
+    return exact.write_first_look(raw, scratch_folder(spark, "profile"))["columns"]
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clinicmart.operators import joins, ordering
 from clinicmart.operators.components import connected_components, link_by_key
-from clinicmart.operators.quantiles import exact_quantiles, rank_bins
+from clinicmart.operators.quantiles import exact_quantiles, quantile_brackets, rank_bins, snap_to_brackets
 from clinicmart.operators.similarity import one_edit_pairs
+from clinicmart.operators.skew import find_hot_keys
 from clinicmart.operators.slicing import SLICE, slice_groups
 from clinicmart.runtime.literals import literal_table
+from clinicmart.session import session_settings
 from tests.support import assert_same_rows, edit_distance, final_plan, tuples
 
 ROWS = 60_000
@@ -172,3 +174,22 @@ def test_one_edit_pairs_equal_comparing_everything(spark):
         (desk, a, b) for (desk, a), (other, b) in combinations(texts, 2) if desk == other and edit_distance(a, b) == 1
     ]
     assert_same_rows([(desk, *sorted(pair)) for desk, *pair in tuples(found)], expected)
+
+
+def test_even_keys_are_not_hot_however_many_partitions_there_are(spark):
+    rows = spark.range(4_000_000).withColumn("key", F.when(F.col("id") % 101 == 0, -1).otherwise(F.col("id") % 20_000))
+    with session_settings(
+        spark, {"spark.sql.shuffle.partitions": "16000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    ):
+        hot = find_hot_keys(rows, ["key"], ["id"])
+    splits = dict(tuples(literal_table(spark, [(-1,), (7,)], "key bigint").select("key", hot.splits())))
+    assert len(hot.samples) == 1 and splits[7] == 1 and splits[-1] >= 128
+
+
+def test_quartiles_of_sequential_ids_sort_few_candidates(spark):
+    first, fractions = 5_600_000, {"p25": 0.25, "p50": 0.5, "p75": 0.75, "top": 1.0}
+    ids = spark.range(first, first + ROWS).select(F.lit("all").alias("key"), F.col("id").cast("double"))
+    brackets = F.lit(ids.agg(quantile_brackets(F.col("id"), fractions.values())).first()[0])
+    assert ids.select(snap_to_brackets(F.col("id"), brackets, len(fractions))).distinct().count() < 0.015 * ROWS
+    expected = np.quantile(np.arange(first, first + ROWS), list(fractions.values()))
+    assert tuples(exact_quantiles(ids, ["key"], "id", fractions)) == [("all", ROWS, *expected)]
