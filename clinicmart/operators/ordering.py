@@ -69,6 +69,16 @@ def group_sum(value: ColumnOrName) -> Measure:
     )
 
 
+def earlier_max(value: ColumnOrName) -> Measure:
+    """The greatest value on the group's rows before this one; null on its first row."""
+    return Measure(
+        within_slice=lambda rows: F.max(value).over(rows.rowsBetween(*_BEFORE)),
+        slice_summary=lambda _: F.max(value),
+        across_slices=lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_BEFORE)),
+        combine=F.greatest,
+    )
+
+
 def previous(*columns: str) -> Measure:
     """A struct of the columns on the row before; null on the group's first row."""
     value = F.struct(*columns)

@@ -17,7 +17,8 @@ def merge_appointments(store: TableStore, load_id: str, load: DataFrame, ids_per
     """Insert a load's new appointments and replace its corrected ones; quarantine rows without an id.
 
     The version that comes last in the log wins whole, so the order of the loads does not matter.
-    Only the id ranges that the load touches are rewritten. A load may bring new columns.
+    Only the id ranges that the load touches are rewritten. A load may bring new columns. A load is known
+    by its id: the same rows under a new id count as further ``versions``.
     """
 
     def change(state: StoreState) -> None:

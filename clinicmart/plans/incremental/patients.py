@@ -22,11 +22,10 @@ _SUMS = ("total_appointments", "attended_visits", "revenue_cents", "score_sum",
 
 
 def merge_patient_totals(store: TableStore, load_id: str, load: DataFrame) -> bool:
-    """Add a load to the stored totals. The cost is that of the load and of one row per patient."""
+    """Add a load to the stored totals. Only the parts that hold its patients are read and rewritten."""
 
     def change(state: StoreState) -> None:
-        arrived = _summarize(load)
-        state.overwrite(TOTALS, _combine(state.read(TOTALS, like=arrived), arrived))
+        state.merge(TOTALS, _summarize(load), state.hash_part("patient_id"), _combine)
 
     return store.apply(load_id, change)
 

@@ -17,8 +17,8 @@ VERSIONED_COLUMNS = ("row_ord", "patient_id", "clinic_id", "appointment_day", "n
 
 def upsert_latest_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every appointment after all loads."""
-    log = read_table(spark, data_dir, "appointments").select("appointment_id", *VERSIONED_COLUMNS)
-    return _merge_all(log, LOAD_CUTS, appointments.merge_appointments).read(appointments.CURRENT)
+    store = _merge_all(read_table(spark, data_dir, "appointments"), LOAD_CUTS, appointments.merge_appointments)
+    return store.read(appointments.CURRENT).select("appointment_id", *VERSIONED_COLUMNS, "versions", "first_loaded_on")
 
 
 def refresh_monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

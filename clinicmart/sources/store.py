@@ -13,17 +13,20 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinicmart.functions.dates import month_label, month_of
 from clinicmart.operators.joins import collect_parameters
 from clinicmart.runtime.files import Files, MissingInputError
 from clinicmart.runtime.scratch import materialize, scratch_scope
 
 MAX_RANGE_PARTS = 4096
+FOLDERS_PER_TIER = 8
 
 _PART = "stored_part"
 
@@ -105,6 +108,11 @@ class StoreState:
         """
         return F.pmod(F.floor(F.col(key) / self.layout.setdefault(key, width)), F.lit(MAX_RANGE_PARTS))
 
+    def hash_part(self, key: str) -> Column:
+        """The part of a key that loads touch at random. The first change fixes their number, at one per core."""
+        parts = min(self._store.spark.sparkContext.defaultParallelism, MAX_RANGE_PARTS)
+        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(self.layout.setdefault(f"{key} parts", parts)))
+
     def parts(self, table: str) -> dict[str, str]:
         """The folder of each part of a table, relative to the store."""
         return dict(self.tables[table]["parts"]) if table in self.tables else {}
@@ -121,11 +129,20 @@ class StoreState:
         return reader.parquet(*(f"{self._store.folder}/{folders[part]}" for part in chosen))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching those it has, and return them as read back."""
-        return self._write_whole(table, rows, kept=self.parts(table))
+        """Add rows to a table, and return them as read back.
+
+        Whenever :data:`FOLDERS_PER_TIER` folders of one tier have gathered, they become one of the next. So
+        the folders in use, and the times that a row is rewritten, grow only with the logarithm of the appends.
+        """
+        added = self._write_whole(table, rows, kept=self.parts(table))
+        for tier in count():
+            kept = {name: place for name, place in self.parts(table).items() if not name.startswith(f"{tier}:")}
+            if len(full := self.parts(table).keys() - kept.keys()) < FOLDERS_PER_TIER:
+                return added
+            self._write_whole(table, self.read(table, full), kept, tier + 1)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table, as suits one whose keys are touched at random. Returns it as read back."""
+        """Replace a whole table, as suits a small one. Returns it as read back."""
         return self._write_whole(table, rows, kept={})
 
     def merge(
@@ -151,11 +168,11 @@ class StoreState:
         kept = {name: place for name, place in self.parts(table).items() if name not in replaced}
         self._record(table, rows, kept | written)
 
-    def _write_whole(self, table: str, rows: DataFrame, kept: dict[str, str]) -> DataFrame:
+    def _write_whole(self, table: str, rows: DataFrame, kept: dict[str, str], tier: int = 0) -> DataFrame:
         folder = f"{table}/{uuid4().hex}"
         rows.write.parquet(f"{self._store.folder}/{folder}")
-        self._record(table, rows, {**kept, folder: folder})
-        return self.read(table, [folder])
+        self._record(table, rows, {**kept, f"{tier}:{folder}": folder})
+        return self.read(table, [f"{tier}:{folder}"])
 
     def _record(self, table: str, rows: DataFrame, parts: dict[str, str]) -> None:
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
@@ -165,3 +182,14 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The names of the parts that the rows fall in."""
     names = rows.select(part.cast("string")).distinct()
     return [name for (name,) in collect_parameters(names, "parts of a stored table")]
+
+
+def month_part(time: str) -> Column:
+    """The part of a row that is stored by month."""
+    return month_label(month_of(time))
+
+
+def months_touched(rows: DataFrame, earliest: Column, latest: Column) -> list[str]:
+    """The names of the months that lie between the two times of any row."""
+    spans = rows.select(month_of(earliest).alias("first"), month_of(latest).alias("last"))
+    return parts_of(spans.select(F.explode(F.sequence("first", "last")).alias("month")), month_label("month"))

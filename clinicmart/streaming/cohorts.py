@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinicmart.functions.base import filled
 from clinicmart.functions.dates import month_label, month_of
 from clinicmart.runtime.scratch import materialize
-from clinicmart.sources.store import StoreState, TableStore
+from clinicmart.sources.store import StoreState, TableStore, parts_of
 from clinicmart.streaming.sinks import start_updating
 
 CELLS = "cohort_cells"
@@ -24,10 +24,11 @@ def add_activity(state: StoreState, batch: DataFrame) -> None:
     """Merge one batch of ``patient_id`` and ``month``.
 
     A patient with a month not seen before is taken out of all their old cells and put into their new
-    ones, which also moves them when an older visit arrives late.
+    ones, which also moves them when an older visit arrives late. Only the stored parts that hold the
+    batch's patients are read.
     """
-    arrived = batch.distinct()
-    known = state.read(PATIENT_MONTHS, like=arrived).join(arrived, "patient_id", "left_semi")
+    arrived, part = batch.distinct(), state.hash_part("patient_id")
+    known = state.read(PATIENT_MONTHS, parts_of(batch, part), like=arrived).join(arrived, "patient_id", "left_semi")
     changed = materialize(
         known.withColumn("known_month", F.col("month"))
         .unionByName(arrived, allowMissingColumns=True)
@@ -35,7 +36,8 @@ def add_activity(state: StoreState, batch: DataFrame) -> None:
         .agg(F.collect_set("known_month").alias("old"), F.collect_set("month").alias("new"))
         .where(F.size("new") > F.size("old"))
     )
-    state.append(PATIENT_MONTHS, changed.select("patient_id", F.explode(F.array_except("new", "old")).alias("month")))
+    added = changed.select("patient_id", F.explode(F.array_except("new", "old")).alias("month"))
+    state.merge(PATIENT_MONTHS, added, part, DataFrame.unionByName)
 
     moves = changed.unpivot([], ["old", "new"], "side", "months").select(
         F.array_min("months").alias("cohort"),

@@ -2,6 +2,7 @@
 
 A stateful operator would hand all of a shared account's rows in a batch to one task to sort. Here
 each batch is numbered across the cluster and then continued from the patient's last stored row.
+Those rows are kept in parts by patient, and a batch reads and rewrites only the parts of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from clinicmart.operators.ordering import OrderedRows, last_known, row_number, r
 from clinicmart.runtime.literals import literal_table
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import ROW_ORDER
-from clinicmart.sources.store import StoreState, TableStore
+from clinicmart.sources.store import StoreState, TableStore, parts_of
 from clinicmart.streaming.sinks import start_updating
 
 FLAGGED_ROWS = "flagged_rows"
@@ -36,7 +37,9 @@ def start_first_visits(raw_log: DataFrame, store: TableStore, interval: str | No
 
 def flag_batch(state: StoreState, batch: DataFrame) -> None:
     """Flag one batch of ``row_ord``, ``patient_id`` and ``missed``. Null ids form one patient."""
-    history = state.read(HISTORY, like=literal_table(batch.sparkSession, [], _HISTORY_SCHEMA))
+    part = state.hash_part("patient_id")
+    touched = parts_of(batch, part)
+    history = state.read(HISTORY, touched, like=literal_table(batch.sparkSession, [], _HISTORY_SCHEMA))
     known = materialize(lookup(batch, history.withColumnRenamed(ROW_ORDER, "last_row"), ["patient_id"], [ROW_ORDER]))
     continued = (
         OrderedRows.of(known, ["patient_id"], [ROW_ORDER])
@@ -62,4 +65,4 @@ def flag_batch(state: StoreState, batch: DataFrame) -> None:
         (F.col("prior_no_shows") + as_flag(F.col("no_show_streak") > 0)).alias("no_shows"),
         F.col("no_show_streak").alias("streak"),
     )
-    state.overwrite(HISTORY, latest_versions(history.unionByName(so_far), "patient_id"))
+    state.replace(HISTORY, latest_versions(history.unionByName(so_far), "patient_id"), part, touched)

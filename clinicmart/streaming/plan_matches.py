@@ -1,8 +1,8 @@
 """The feed of care plans matched with the feed of visits.
 
 Spark's stream-stream join compares all rows of a key one by one in a single task, which a shared
-account with many plans and visits brings to a halt. Here both feeds are stored as they arrive, and
-each batch is matched against the stored rows with salted joins.
+account with many plans and visits brings to a halt. Here both feeds are stored by month, and each
+batch is matched against the months within its reach with salted joins.
 """
 
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinicmart.functions.base import filled
 from clinicmart.operators.joins import lookup, spread, within_reach
 from clinicmart.runtime.scratch import materialize
-from clinicmart.sources.store import StoreState, TableStore
+from clinicmart.sources.store import StoreState, TableStore, month_part, months_touched
 from clinicmart.streaming.sinks import start_updating
 
 MATCHES = "plan_matches"
@@ -44,7 +44,7 @@ def start_plan_matches(
 def add_matches(state: StoreState, batch: DataFrame, window_days: int = PLAN_WINDOW_DAYS) -> None:
     """Store the batch's plans and visits that were not seen before, and the matches that they make."""
     reach = F.date_sub("day", window_days), F.date_add("day", window_days)
-    near = within_reach(state.read(SEEN, like=batch), *reach, batch, "day")
+    near = within_reach(state.read(SEEN, months_touched(batch, *reach), like=batch), *reach, batch, "day")
     related = lookup(near, batch.select(*_COURSE).distinct(), _COURSE, ["plan_id", "visit_id"], "inner")
     rows = materialize(
         related.withColumn("is_new", F.lit(False))
@@ -52,7 +52,7 @@ def add_matches(state: StoreState, batch: DataFrame, window_days: int = PLAN_WIN
         .groupBy(*batch.columns)
         .agg(F.bool_and("is_new").alias("is_new"))
     )
-    state.append(SEEN, rows.where("is_new").drop("is_new"))
+    state.merge(SEEN, rows.where("is_new").drop("is_new"), month_part("day"), DataFrame.unionByName)
     state.append(MATCHES, _new_matches(rows, window_days))
 
 

@@ -1,28 +1,32 @@
 """Each patient's bookings grouped into sittings.
 
 Spark's session windows need a watermark, which drops late rows, or else repeat the whole result
-in every batch. Here the sessions are stored by month, and a batch rewrites only the months of those
-that it starts, extends or joins.
+in every batch. Here the sessions are stored by month, so a batch reads only the months near its bookings
+and rewrites only those of the sessions that it starts, extends or joins.
 """
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import as_flag
-from clinicmart.functions.dates import epoch, month_label, month_of
-from clinicmart.operators.joins import within_reach
+from clinicmart.functions.dates import days_between, epoch
+from clinicmart.operators.joins import lookup, within_reach
+from clinicmart.operators.ordering import OrderedRows, earlier_max, following, running_sum
+from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import TIME_COLUMNS
-from clinicmart.sources.store import StoreState, TableStore
+from clinicmart.sources.store import StoreState, TableStore, month_part, months_touched, parts_of
 from clinicmart.streaming.sinks import start_updating
 
 SESSIONS = "booking_sessions"
 SESSION_GAP = timedelta(minutes=30)
 
+_LONGEST = "days of the longest session"
+
 
 def start_booking_sessions(
     appointments: DataFrame, store: TableStore, gap: timedelta = SESSION_GAP, interval: str | None = None
@@ -36,7 +40,7 @@ def add_bookings(state: StoreState, bookings: DataFrame, gap: timedelta = SESSIO
     """Merge one batch of bookings into the stored sessions.
 
     Bookings in one slot of the clock as long as ``gap`` always share a session, so they are combined
-    first. The window over a patient then holds at most two pieces per slot, however busy the account.
+    first. A busy account's pieces are then put in order slice by slice, across the cluster.
     """
     slot = F.floor((F.col("session_start") - epoch()).cast("bigint") / gap.total_seconds())
     single = bookings.select(
@@ -47,26 +51,28 @@ def add_bookings(state: StoreState, bookings: DataFrame, gap: timedelta = SESSIO
         F.col("appointment_day").alias("furthest_appointment"),
     )
     arrived = _combine(single, slot)
-    reach = F.col("session_start") - gap, F.col("session_end") + gap
-    near = within_reach(state.read(SESSIONS, like=arrived), *reach, bookings, "scheduled_day")
-    stored = near.join(bookings.select("patient_id").distinct(), "patient_id", "left_semi")
+    booked, longest = F.col("scheduled_day"), timedelta(days=state.layout.get(_LONGEST, 0))
+    candidates = state.read(SESSIONS, months_touched(bookings, booked - (gap + longest), booked + gap), like=arrived)
+    near = within_reach(candidates, F.col("session_start") - gap, F.col("session_end") + gap, bookings, "scheduled_day")
+    stored = lookup(near, bookings.select("patient_id").distinct(), ["patient_id"], ["session_start"], "inner")
 
-    in_order = Window.partitionBy("patient_id").orderBy("session_start", "is_new")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    changed_pieces = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)))
-        .withColumn("opens", as_flag(F.col("session_start") > reached + gap))
-        .withColumn("session_no", F.sum("opens").over(in_order))
-        .withColumn("is_changed", F.bool_or("is_new").over(Window.partitionBy("patient_id", "session_no")))
-        .where("is_changed")
+    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    opens = as_flag(F.coalesce(F.col("session_start") > F.col("reached") + gap, F.lit(True)))
+    joins_next = F.col("next.session_start") <= F.col("session_end") + gap
+    changed = materialize(
+        OrderedRows.of(materialize(pieces), ["patient_id"], ["session_start", "is_new"])
+        .add(reached=earlier_max("session_end"), next=following("session_start"))
+        .add(session_no=running_sum(opens))
+        .rows()
+        .where(F.col("is_new") | (opens == 0) | joins_next)
     )
 
-    def replace_pieces(old: DataFrame, pieces: DataFrame) -> DataFrame:
-        untouched = old.select(*arrived.columns).join(pieces, ["patient_id", "session_start"], "left_anti")
-        return untouched.unionByName(_combine(pieces, F.col("session_no")))
-
-    state.merge(SESSIONS, changed_pieces, month_label(month_of("session_start")), replace_pieces)
+    joined, part = _combine(changed, F.col("session_no")), month_part("session_start")
+    touched = parts_of(changed, part)
+    others = state.read(SESSIONS, touched, like=arrived).join(changed, ["patient_id", "session_start"], "left_anti")
+    state.replace(SESSIONS, others.unionByName(joined), part, touched)
+    days = joined.agg(F.max(days_between("session_start", "session_end"))).first()[0] or 0
+    state.layout[_LONGEST] = max(longest.days, days + 1)
 
 
 def _combine(pieces: DataFrame, session: Column) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clinicmart.runtime import scratch
 from clinicmart.runtime.files import MissingInputError
 from clinicmart.schemas import APPOINTMENTS_RAW
-from clinicmart.sources.outputs import write_table
-from clinicmart.sources.store import TableStore
+from clinicmart.sources.outputs import write_table, write_tables
+from clinicmart.sources.store import FOLDERS_PER_TIER, TableStore
 from clinicmart.sources.tables import read_path, read_table, read_tables
 from tests.support import assert_same_rows, make_table, tuples
 
@@ -35,14 +35,14 @@ def test_csv_has_a_header_and_empty_fields_for_nulls(spark, tmp_path):
     assert part.read_text() == 'appointment_day,age,booking_note\n2023-04-01 09:00:00,,"a ""b"", c"\n'
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [2**30, 16])
-def test_csv_binds_by_name_and_numbers_rows_in_file_order(spark, tmp_path, max_unsplit_bytes):
+@pytest.mark.parametrize("whole_file_bytes", [2**30, 16])
+def test_csv_binds_by_name_and_numbers_rows_in_file_order(spark, tmp_path, whole_file_bytes):
     header = " No-show ,Till,PatientId\n"
     (tmp_path / "b.csv").write_text(header + "No,z,3\n")
     (tmp_path / "a.csv").write_text(header + 'Yes,"x\ny",9.0\nNo,,n/a\n')
-    log = read_path(spark, str(tmp_path), APPOINTMENTS_RAW, max_unsplit_bytes)
+    log = read_path(spark, str(tmp_path), APPOINTMENTS_RAW, whole_file_bytes)
     assert log.columns == ["no_show", "Till", "patient_id", "row_ord"]
-    assert tuples(log) == [("Yes", "x\ny", 9, 1), ("No", None, None, 2), ("No", "z", 3, 3)]
+    assert_same_rows(tuples(log), [("Yes", "x\ny", "9", 1), ("No", None, "n/a", 2), ("No", "z", "3", 3)])
 
 
 def test_csv_from_a_spreadsheet_has_a_byte_order_mark_and_other_line_ends(spark, tmp_path):
@@ -62,6 +62,14 @@ def test_a_rerun_replaces_a_table_and_a_failed_run_does_not(spark, tmp_path):
     assert len(list((tmp_path / "_previous").iterdir())) == 1
 
 
+def test_tables_that_belong_together_are_replaced_together(spark, tmp_path):
+    write_tables({"first": spark.range(1), "second": spark.range(1)}, str(tmp_path))
+    failing = spark.range(2).select(F.raise_error("disk full").cast("int"))
+    with pytest.raises(Exception, match="disk full"):
+        write_tables({"first": spark.range(2), "second": failing}, str(tmp_path))
+    assert read_table(spark, str(tmp_path), "first").count() == 1
+
+
 def test_an_output_in_the_other_format_is_replaced_but_a_foreign_file_is_not(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path), "numbers", "parquet")
     write_table(spark.range(2), str(tmp_path), "numbers", "csv")
@@ -73,11 +81,11 @@ def test_an_output_in_the_other_format_is_replaced_but_a_foreign_file_is_not(spa
     assert (tmp_path / "own.csv").read_text() == "mine\n"
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [2**30, 1])
-def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, max_unsplit_bytes):
+@pytest.mark.parametrize("whole_file_bytes", [2**30, 1])
+def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, whole_file_bytes):
     (tmp_path / "log.csv").write_text("a,b\n1,2\n3,4,5\n")
     with pytest.raises(Exception, match="3,4"):
-        read_path(spark, str(tmp_path / "log.csv"), {}, max_unsplit_bytes).collect()
+        read_path(spark, str(tmp_path / "log.csv"), {}, whole_file_bytes).collect()
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -135,3 +143,12 @@ def test_a_change_that_stops_midway_leaves_no_trace(spark, tmp_path):
     assert not any(left_over in path for path in store.read("numbers").inputFiles())
     assert store.apply("second", add_numbers(spark, 5))
     assert_same_rows(tuples(store.read("numbers")), [(1,), (5,)])
+
+
+def test_appended_folders_are_compacted(spark, tmp_path):
+    store, appends = TableStore(spark, str(tmp_path)), 2 * FOLDERS_PER_TIER + 1
+    for number in range(appends):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        store.apply(str(number), lambda state, rows=rows: state.append("log", rows))
+    assert len(store.state().parts("log")) == 3
+    assert sorted(tuples(store.read("log"))) == list(zip(range(appends)))

@@ -4,9 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clinicmart.schemas import schema_of
-from clinicmart.sources.store import TableStore
+from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
 from clinicmart.streaming.sinks import read_appended
@@ -113,3 +114,54 @@ def test_a_running_job_drops_a_resend_from_a_later_batch(spark, tmp_path):
     finally:
         running.stop()
     assert sorted(row.visit_id for row in read_appended(spark, folder).collect()) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize(
+    ("update", "table", "columns"),
+    [
+        (first_visits.flag_batch, first_visits.HISTORY, ["id AS row_ord", "id % 50 AS patient_id", "0 AS missed"]),
+        (cohorts.add_activity, cohorts.PATIENT_MONTHS, ["string(id % 50) AS patient_id", "int(24000 + id) AS month"]),
+        (
+            sessions.add_bookings,
+            sessions.SESSIONS,
+            ["id % 50 AS patient_id", "time AS scheduled_day", "time AS appointment_day"],
+        ),
+        (
+            plan_matches.add_matches,
+            plan_matches.SEEN,
+            [
+                "'p' AS patient_id",
+                "'T1' AS treatment_id",
+                "date(time) AS day",
+                "id AS plan_id",
+                "string(NULL) AS visit_id",
+            ],
+        ),
+    ],
+)
+def test_a_batch_of_one_row_leaves_other_parts_unread_and_unwritten(spark, store, monkeypatch, update, table, columns):
+    def recording_read(state, name, *arguments, **options):
+        rows = read(state, name, *arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    opened, read = [], StoreState.read
+    rows = spark.range(101).withColumn("time", F.expr("TIMESTAMP_NTZ '2022-01-15' + make_dt_interval(int(id * 10))"))
+    store.apply("history", lambda state: update(state, rows.where("id < 100").selectExpr(*columns)))
+    monkeypatch.setattr(StoreState, "read", recording_read)
+    store.apply("one row", lambda state: update(state, rows.where("id = 100").selectExpr(*columns)))
+
+    before, after = (store.state(changes_ago).parts(table) for changes_ago in (1, 0))
+    assert len(after.items() - before.items()) == 1
+    assert sum(any(f"{folder}/" in path for path in opened) for folder in before.values()) <= max(len(before) // 8, 1)
+
+
+def test_a_busy_account_is_sliced_and_its_long_session_is_found_again(spark, store, as_on_a_cluster):
+    def bookings(numbers):
+        minutes = F.col("id") * 30 + F.when(F.col("id") >= 5000, 1).otherwise(0)
+        time = F.lit(NINE.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(mins=minutes.cast("int"))
+        return numbers.select(F.lit(1).alias("patient_id"), time.alias("scheduled_day"), time.alias("appointment_day"))
+
+    store.apply("history", lambda state: sessions.add_bookings(state, bookings(spark.range(12_000))))
+    store.apply("one row", lambda state: sessions.add_bookings(state, bookings(spark.range(12_000, 12_001))))
+    assert [row.n_rows for row in sorted(store.read(sessions.SESSIONS).collect())] == [5000, 7001]
