@@ -19,27 +19,32 @@ from clinicmart.functions.dates import month_number
 from clinicmart.operators.joins import broadcast_if_small
 from clinicmart.runtime.scratch import checkpoint, materialize
 
-CARRY_OVER_MONTHS = 3
+CARRY_OVER_MONTHS = 12
+# A channel whose curve explains less of the held-out variance than this is moved less, in proportion.
+TRUSTED_R2 = 0.5
 # The curves that are tried: the weight of the month before, and the half point in mean pressures.
 CARRY_OVERS = (0.0, 0.15, 0.3, 0.5, 0.7)
 HALF_POINTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 BUDGET_STEPS = 100
 
 
-def respond_to_spend(reports: DataFrame, holdout_start: date, max_change: float = 0.5) -> DataFrame:
+def respond_to_spend(
+    reports: DataFrame, holdout_start: date, max_change: float = 0.5, carry_over_months: int = CARRY_OVER_MONTHS
+) -> DataFrame:
     """One row per channel: its fitted curve, how that held up, and the spend it has and should have.
 
     ``reports`` are distinct marketing reports with ``month`` and ``base_leads``. Curves are fitted before
     ``holdout_start``. The months from then on give ``holdout_r2`` and the budget, which is split anew so
-    that no channel's spend changes by more than ``max_change``.
+    that no channel's spend changes by more than ``max_change``, and by less if its curve fits poorly. A
+    channel without earlier reports has no curve and keeps its spend.
     """
-    curves = checkpoint(fit_curves(_campaign_months(reports, month_number(holdout_start))))
+    curves = checkpoint(fit_curves(_campaign_months(reports, month_number(holdout_start), carry_over_months)))
     proposal = curves.join(split_budget(curves, max_change), "channel")
     from_next_dollar = _new_patients(F.col("spend") + 1) - _new_patients(F.col("spend"))
     return proposal.select(
         "channel",
         "training_months",
-        "carry_over",
+        F.when(F.col("training_months") > 0, F.col("carry_over")).alias("carry_over"),
         round_half_even(F.col("half_point") * F.col("base_leads"), 2).alias("half_saturation_spend"),
         "holdout_r2",
         round_half_even("spend", 2).alias("current_spend"),
@@ -60,11 +65,12 @@ def fit_curves(months: DataFrame) -> DataFrame:
     candidates = F.array(
         *(F.struct(F.lit(c).alias("carry_over"), F.lit(h).alias("scale")) for c, h in product(CARRY_OVERS, HALF_POINTS))
     )
-    lags = [(F.pow("carry_over", lag), F.col(f"pressure_{lag}")) for lag in range(CARRY_OVER_MONTHS + 1)]
+    pressures = [name for name in months.columns if name.startswith("pressure_")]
+    lags = [(F.pow("carry_over", lag), F.col(name)) for lag, name in enumerate(pressures)]
     pressure = sum(weight * value for weight, value in lags) / sum(weight for weight, _ in lags)
     effect = F.coalesce(ratio(pressure, pressure + F.col("half_point")), F.lit(0.0))
     trials = (
-        months.join(broadcast_if_small(usual), "channel")
+        months.join(broadcast_if_small(usual), "channel", "left")
         .select("*", F.inline(candidates))
         .withColumn("half_point", F.col("scale") * F.col("usual"))
         .withColumn("effect", effect)
@@ -87,6 +93,7 @@ def fit_curves(months: DataFrame) -> DataFrame:
         lift.alias("lift"),
         F.round(ratio(squared_error(x, y), F.var_pop(y)), 9).alias("unexplained"),
         (1 - ratio(squared_error(later_x, later_y), F.var_pop(later_y))).alias("holdout_r2"),
+        (squared_error(later_x, later_y) < 1e-18).alias("is_exact"),
         sum_or_zero("spend", held_out).alias("spend"),
         sum_or_zero("base_leads", held_out).alias("base_leads"),
     )
@@ -100,7 +107,9 @@ def split_budget(curves: DataFrame, max_change: float) -> DataFrame:
     Every channel starts at its lowest allowed spend, and the rest goes in small steps to wherever it
     brings most patients. The curves are concave, so this greedy split is the best one.
     """
-    lowest, width = F.col("spend") * (1 - max_change), F.col("spend") * 2 * max_change / BUDGET_STEPS
+    trust = F.when(F.col("is_exact"), 1).otherwise(clamp(F.coalesce("holdout_r2", F.lit(0)) / TRUSTED_R2, 0, 1))
+    leeway = F.col("spend") * max_change * trust
+    lowest, width = F.col("spend") - leeway, 2 * leeway / BUDGET_STEPS
     reached = lowest + F.col("step") * width
     gain = ratio(_new_patients(reached + width) - _new_patients(reached), width)
     best_first = Window.orderBy(gain.desc_nulls_last(), "step", "channel")
@@ -110,7 +119,7 @@ def split_budget(curves: DataFrame, max_change: float) -> DataFrame:
     return funded.groupBy("channel").agg((F.max(lowest) + F.sum("funded")).alias("proposed_spend"))
 
 
-def _campaign_months(reports: DataFrame, holdout_month: int) -> DataFrame:
+def _campaign_months(reports: DataFrame, holdout_month: int, carry_over_months: int) -> DataFrame:
     """One row per channel, campaign and month. An earlier month without a report counts as like this one."""
     months = (
         reports.where((F.col("ad_spend_usd") >= 0) & (F.col("new_patients") >= 0))
@@ -121,7 +130,7 @@ def _campaign_months(reports: DataFrame, holdout_month: int) -> DataFrame:
     series = Window.partitionBy("channel", "campaign_id").orderBy("month")
     lagged = {
         f"pressure_{lag}": F.coalesce(F.max(pressure).over(series.rangeBetween(-lag, -lag)), pressure)
-        for lag in range(CARRY_OVER_MONTHS + 1)
+        for lag in range(carry_over_months + 1)
     }
     return materialize(months.withColumns({**lagged, "held_out": F.col("month") >= holdout_month}))
 

@@ -1,5 +1,7 @@
 """Patient segments learned from recency, frequency and spend, as a counterpart of the fixed value tiers."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,9 @@ from clinicmart.runtime.scratch import checkpoint, materialize
 CELLS_PER_DEVIATION = 20
 CELL_PARTITIONS = 4
 RESTARTS = 3
+MAX_ITERATIONS = 100
+# A centre has settled once it moves by less than this share of its cluster's radius.
+TOLERANCE = 0.005
 
 
 def cluster_patients(visits: DataFrame, clusters: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -31,9 +36,9 @@ def cluster_patients(visits: DataFrame, clusters: int = 4, seed: int = DEFAULT_S
     latest, *moments = totals.agg(F.max("last_day"), means, spreads).first()
     point = list(map(_standardize, axes, *moments))
 
-    centres = _fit_centres(totals, point, clusters, seed)
-    distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre, strict=True)) for centre in centres))
-    assigned = totals.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
+    points = totals.withColumn("point", F.array(*point))
+    centres = _fit_centres(points, _starting_centres(totals, point, clusters, seed), clusters)
+    assigned = points.withColumn("nearest", _nearest(centres)["number"])
     spend = assigned.groupBy("nearest").agg(F.avg("monetary")).take(clusters)
     poorest_first = [nearest for nearest, _ in sorted(spend, key=lambda line: line[::-1])]
     return assigned.select(
@@ -41,7 +46,7 @@ def cluster_patients(visits: DataFrame, clusters: int = 4, seed: int = DEFAULT_S
         F.datediff(F.lit(latest), "last_day").alias("recency_days"),
         "frequency",
         "monetary",
-        F.array_position(literal_array(poorest_first, "bigint"), F.col("nearest")).cast("int").alias("cluster"),
+        F.array_position(literal_array(poorest_first, "int"), F.col("nearest")).cast("int").alias("cluster"),
     )
 
 
@@ -49,7 +54,35 @@ def _standardize(axis: Column, mean: float, spread: float) -> Column:
     return (axis - mean) / spread if spread else F.lit(0.0)
 
 
-def _fit_centres(patients: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
+def _nearest(centres: list[list[float]]) -> Column:
+    """The ``number`` of the centre that is nearest to a row's point, and the squared ``distance`` to it."""
+    table = literal_array(centres, "array<double>")
+    gaps = [[F.col("point")[axis] - table[number][axis] for axis in range(3)] for number in range(len(centres))]
+    options = (
+        F.struct(sum(gap * gap for gap in own).alias("distance"), F.lit(number).alias("number"))
+        for number, own in enumerate(gaps)
+    )
+    return F.array_min(F.array(*options))
+
+
+def _fit_centres(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Lloyd's algorithm on the patients themselves. While a cluster is missing, the worst-served point starts it."""
+    mean = F.array(*(F.round(F.avg(F.col("point")[axis]), 12) for axis in range(3)))
+    for _ in range(MAX_ITERATIONS):
+        groups = points.withColumn("nearest", _nearest(centres)).select("point", "nearest.*").groupBy("number")
+        summary = mean, F.sqrt(F.avg("distance")), F.max(F.struct("distance", "point"))
+        numbers, means, radii, worst = list(zip(*sorted(groups.agg(*summary).collect()), strict=True)) or [()] * 4
+        distance, outlier = max(worst, default=(0, None))
+        if len(means) < clusters and distance > 1e-20:
+            centres = [*means, outlier]
+        elif any(math.dist(centres[n], own) > TOLERANCE * r for n, own, r in zip(numbers, means, radii, strict=True)):
+            centres = list(means)
+        else:
+            break
+    return centres
+
+
+def _starting_centres(patients: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
     """The best centres of several k-means runs on a fine grid, each cell weighted by its patients.
 
     The grid stays small however many patients there are. Its layout is fixed, so the runs repeat.

@@ -21,7 +21,6 @@ from clinicmart.sources.outputs import JobResult, write_reports, write_table
 
 USUAL_GAP_DAYS = 60
 USUAL_SATISFACTION = 4
-MAX_VISITS = 100
 
 
 def run_return_model(visits: DataFrame, patients: DataFrame, cutoff: date, months: int, folder: str) -> JobResult:
@@ -83,13 +82,13 @@ def _standing(month: int, months: int) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    visits = F.least("past_visits", F.lit(MAX_VISITS))
+    visits = F.col("past_visits")
     absence = F.datediff("today", "last_day")
     own_gap = (F.datediff("last_day", "first_day") + USUAL_GAP_DAYS) / visits
     features = {
         "log_visits": F.log(visits),
         "came_once": as_flag(visits == 1),
-        "log_recent_visits": F.log1p(F.least("recent_visits", visits)),
+        "log_recent_visits": F.log1p("recent_visits"),
         "log_absence": F.log1p(absence),
         "absent_quarters": F.least(absence / 91, F.lit(4)),
         "log_overdue": F.log1p(absence / own_gap),

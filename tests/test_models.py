@@ -140,6 +140,17 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, data_dir):
     assert rows.groupby("cluster").monetary.mean().is_monotonic_increasing
 
 
+def test_a_shared_account_does_not_squeeze_similar_patients_into_too_few_clusters(spark):
+    visit = {"visit_date": date(2024, 1, 1)}
+    visits = [visit | {"visit_id": f"v{n}", "patient_id": f"p{n}", "revenue_usd": 300 + n / 100} for n in range(300)]
+    visits += [visit | {"visit_id": f"g{n}", "patient_id": "guest", "revenue_usd": 300.0} for n in range(500)]
+    rows = cluster_patients(make_table(spark, "visits", visits)).toPandas()
+    spend = np.log1p(rows.monetary)
+    means = spend.groupby(rows.cluster).mean()
+    assert list(means.index) == [1, 2, 3, 4]
+    assert (np.abs(spend.to_numpy()[:, None] - means.to_numpy()).argmin(axis=1) + 1 == rows.cluster).mean() >= 0.98
+
+
 def test_equal_patients_share_the_one_cluster(spark):
     visits = [{"visit_id": name, "patient_id": name, "visit_date": date(2024, 1, 1)} for name in "abc"]
     assert {row.cluster for row in cluster_patients(make_table(spark, "visits", visits)).collect()} == {1}
@@ -160,6 +171,9 @@ def test_ad_response_recovers_known_curves_and_moves_the_budget(spark):
                 reports.append(
                     (channel, campaign, 10**6, month_number(date(2022, 1, 1)) + month, spend[month], new_patients)
                 )
+    months = range(month_number(date(2022, 1, 1)), month_number(date(2025, 1, 1)))
+    reports += [("erratic", 0, 10**6, month, rng.uniform(0, 2e6), rng.randrange(10**5)) for month in months]
+    reports += [("late", 0, 10**6, months[-1], 5e5, 10**5)]
     schema = "channel string, campaign_id bigint, base_leads int, month int, ad_spend_usd double, new_patients bigint"
     lines = {
         line.channel: line for line in respond_to_spend(literal_table(spark, reports, schema), HOLDOUT_START).collect()
@@ -171,6 +185,8 @@ def test_ad_response_recovers_known_curves_and_moves_the_budget(spark):
         assert lines[channel].holdout_r2 > 0.99
     assert lines["useless"].proposed_spend == pytest.approx(0.5 * lines["useless"].current_spend)
     assert lines["lasting"].proposed_spend == pytest.approx(1.5 * lines["lasting"].current_spend)
+    assert lines["erratic"].proposed_spend == pytest.approx(lines["erratic"].current_spend, rel=0.1)
+    assert (lines["late"].carry_over, lines["late"].current_spend, lines["late"].proposed_spend) == (None, 5e5, 5e5)
 
 
 def test_the_proposed_split_keeps_the_budget_and_loses_no_patients(spark, any_dir):
