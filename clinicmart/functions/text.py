@@ -17,6 +17,11 @@ def normalize(text: ColumnOrName) -> Column:
     return F.nullif(F.lower(F.trim(as_column(text))), F.lit(""))
 
 
+def without_spaces(text: ColumnOrName) -> Column:
+    """The text with no white space of any script, at its ends or within."""
+    return F.regexp_replace(as_column(text), r"(?U)\s", "")
+
+
 def compose_email(first_name: ColumnOrName, last_name: ColumnOrName, number: Column, domain: ColumnOrName) -> Column:
     """``first.last123@domain``; null if any part is."""
     local_part = F.lower(as_column(first_name)), F.lit("."), F.lower(as_column(last_name)), number.cast("string")

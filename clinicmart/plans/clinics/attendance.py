@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicmart.functions.amounts import cents, dollars, ratio
+from clinicmart.functions.amounts import cents, dollars, ratio, sum_or_zero
 from clinicmart.functions.bands import age_band, lead_time_bucket
 from clinicmart.functions.base import filled, with_neighbours
 from clinicmart.functions.cleaning import is_attended, is_no_show
@@ -38,23 +38,27 @@ def reminder_differences(appointments: DataFrame) -> DataFrame:
 
     Reminders mostly go to bookings made far ahead, which are missed more often anyway, so the plain
     rates mislead. ``expected_rate`` is therefore that of unreminded bookings of the same lead time and
-    age band. Bookings without such a counterpart are left out.
+    age band: the clinic's own, or else the whole network's. The bookings for which even the network has
+    none are counted as ``unmatched``, and taken to be unaffected. Every clinic of the log is listed.
     """
-    reminded = F.col("reminder_sent") == 1
-    missed = is_no_show().cast("int")
+    reminded, unreminded = F.col("reminder_sent") == 1, F.col("reminder_sent") == 0
+    lead_and_age = lead_time_bucket().alias("lead"), age_band().alias("age")
     strata = (
-        appointments.where(filled("clinic_id") & F.col("reminder_sent").isin(0, 1))
-        .groupBy("clinic_id", lead_time_bucket(), age_band())
+        appointments.where(filled("clinic_id"))
+        .groupBy("clinic_id", *lead_and_age)
         .agg(
             F.count_if(reminded).alias("reminded"),
-            F.sum(F.when(reminded, missed)).alias("missed"),
-            F.avg(F.when(~reminded, missed)).alias("unreminded_rate"),
+            F.count_if(reminded & is_no_show()).alias("missed"),
+            F.count_if(unreminded).alias("controls"),
+            F.count_if(unreminded & is_no_show()).alias("controls_missed"),
         )
-        .where(filled("missed", "unreminded_rate"))
     )
-    observed, expected = F.sum("missed"), F.sum(F.col("reminded") * F.col("unreminded_rate"))
+    network = (F.sum(name).over(Window.partitionBy("lead", "age")) for name in ("controls_missed", "controls"))
+    strata = strata.withColumn("usual_rate", F.coalesce(ratio("controls_missed", "controls"), ratio(*network)))
+    observed, expected = F.sum("missed"), F.sum(F.coalesce(F.col("reminded") * F.col("usual_rate"), "missed"))
     return strata.groupBy("clinic_id").agg(
         F.sum("reminded").alias("reminded"),
+        sum_or_zero("reminded", ~filled("usual_rate")).alias("unmatched"),
         ratio(observed, F.sum("reminded")).alias("no_show_rate"),
         ratio(expected, F.sum("reminded")).alias("expected_rate"),
         (expected - observed).alias("no_shows_avoided"),

@@ -76,7 +76,7 @@ def double_counting(log: DataFrame) -> DataFrame:
 
 def _stale_copies(log: DataFrame, catalogue: DataFrame, key: str, sources: dict[str, str]) -> DataFrame:
     recorded = (
-        stack_columns(log, "attribute", "recorded", {name: F.col(name) for name in sources}, key, "loaded_on")
+        log.unpivot([key, "loaded_on"], list(sources), "attribute", "recorded")
         .groupBy(key, "attribute", "recorded")
         .agg(
             F.count("*").alias("n_rows"),
@@ -84,9 +84,9 @@ def _stale_copies(log: DataFrame, catalogue: DataFrame, key: str, sources: dict[
             F.max("loaded_on").alias("last_loaded_on"),
         )
     )
-    listed = stack_columns(catalogue, "attribute", "listed", {name: F.col(own) for name, own in sources.items()}, key)
+    listed = catalogue.select(key, *sources.values()).toDF(key, *sources).unpivot(key, None, "attribute", "listed")
     return (
         recorded.join(broadcast_if_small(listed), [key, "attribute"])
-        .where(F.col("recorded") != F.col("listed"))
+        .where(~F.col("recorded").eqNullSafe(F.col("listed")))
         .select("attribute", F.col(key).alias("catalog_id"), "recorded", "listed", *recorded.columns[3:])
     )

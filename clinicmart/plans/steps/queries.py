@@ -138,7 +138,8 @@ def capitalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compose_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """An undeliverable address for each registered patient, for copies of the registry used in trials."""
-    email = text.compose_email("first_name", "last_name", assignments.email_number(), F.lit("example.com"))
+    names = map(text.without_spaces, ("first_name", "last_name"))
+    email = text.compose_email(*names, assignments.email_number(), F.lit("example.com"))
     return read_table(spark, data_dir, "patients").select("patient_id", email.alias("email"))
 
 

@@ -137,7 +137,7 @@ def test_trial_addresses_need_both_names(spark, awkward_dir):
     for patient_id, email in compose_email(spark, awkward_dir).collect():
         names = [patients[patient_id][part] for part in ("first_name", "last_name")]
         assert email is None if None in names else re.fullmatch(
-            re.escape(".".join(names).lower()) + r"\d{2,3}@example\.com", email
+            re.escape("".join(".".join(names).lower().split())) + r"\d{2,3}@example\.com", email
         )
 
 
