@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
 
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from clinicmart.functions.amounts import sum_dollars
 from clinicmart.functions.dates import is_unreadable_time, parse_time
 from clinicmart.functions.draws import DEFAULT_SEED
-from clinicmart.plans.enrichment.catalogs import CATALOG_TABLES, read_catalogs
+from clinicmart.plans.enrichment.catalogs import CATALOG_TABLES, Catalogs, read_catalogs
 from clinicmart.plans.enrichment.enrich import enrich_log
+from clinicmart.plans.marts.fact import build_fact_appointments
 from clinicmart.plans.marts.star_schema import write_marts
 from clinicmart.plans.profiling.exact import profile_reports
 from clinicmart.runtime.files import Files
+from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import APPOINTMENTS_RAW, TIME_COLUMNS
-from clinicmart.sources.outputs import read_back, write_reports, write_table
+from clinicmart.sources.outputs import Tables, read_back, write_reports, write_table, write_tables
 from clinicmart.sources.tables import find_tables, read_for_reuse
 
 logger = logging.getLogger(__name__)
@@ -31,6 +33,7 @@ def run_raw_log_to_marts(
     seed: int = DEFAULT_SEED,
     as_of: date | None = None,
     file_format: str = "csv",
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Take the raw log to the six reporting tables, and return the written funnel per month and clinic.
 
@@ -39,7 +42,7 @@ def run_raw_log_to_marts(
     """
     files = Files(spark)
     inputs = find_tables(spark, input_folder, ("appointments_raw", *CATALOG_TABLES))
-    settings = repr(([(path, files.stamp(path)) for path in inputs], seed, as_of, file_format))
+    settings = repr(([(path, files.stamp(path)) for path in inputs], seed, as_of, file_format, *time_formats))
     progress = _Progress(files, f"{output_folder}/_progress", hashlib.sha256(settings.encode()).hexdigest()[:16])
     catalogs = read_catalogs(spark, input_folder)
 
@@ -48,11 +51,12 @@ def run_raw_log_to_marts(
         return read_for_reuse(spark, inputs[0], APPOINTMENTS_RAW)
 
     def enrich() -> None:
-        write_table(enrich_log(raw_log(), catalogs, seed), output_folder, "appointments_enriched", "parquet")
+        enriched = enrich_log(raw_log(), catalogs, seed, time_formats=time_formats)
+        write_table(enriched, output_folder, "appointments_enriched", "parquet")
 
     def build_marts() -> None:
         enriched = read_back(spark, f"{output_folder}/appointments_enriched.parquet")
-        readable, unreadable = split_by_readable_times(enriched)
+        readable, unreadable = split_by_readable_times(enriched, time_formats)
         write_table(unreadable, output_folder, "quarantine", file_format)
         write_marts(readable, catalogs.clinics, catalogs.treatments, output_folder, as_of, file_format)
 
@@ -65,10 +69,26 @@ def run_raw_log_to_marts(
     return funnel.groupBy("yearmonth", "clinic_id").agg(*counts, sum_dollars("total_revenue").alias("total_revenue"))
 
 
-def split_by_readable_times(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def write_fact_from_raw_log(
+    raw: DataFrame,
+    catalogs: Catalogs,
+    output_folder: str,
+    time_formats: Sequence[str] = (),
+    seed: int = DEFAULT_SEED,
+    file_format: str = "parquet",
+) -> Tables:
+    """Enrich a raw log and write just its ``fact_appointments``; rows with unreadable times go to ``quarantine``."""
+    enriched = materialize(enrich_log(raw, catalogs, seed, time_formats=time_formats))
+    readable, unreadable = split_by_readable_times(enriched, time_formats)
+    outputs = {"fact_appointments": build_fact_appointments(readable, catalogs.clinics), "quarantine": unreadable}
+    return write_tables(outputs, output_folder, file_format)
+
+
+def split_by_readable_times(log: DataFrame, time_formats: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The rows whose times are readable or absent, with the times parsed, and the other rows as they are."""
-    unreadable = is_unreadable_time("scheduled_day") | is_unreadable_time("appointment_day")
-    return log.where(~unreadable).withColumns({name: parse_time(name) for name in TIME_COLUMNS}), log.where(unreadable)
+    unreadable = is_unreadable_time("scheduled_day", time_formats) | is_unreadable_time("appointment_day", time_formats)
+    times = {name: parse_time(name, formats=time_formats) for name in TIME_COLUMNS}
+    return log.where(~unreadable).withColumns(times), log.where(unreadable)
 
 
 class _Progress:

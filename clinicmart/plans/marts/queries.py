@@ -3,10 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.periods import AS_OF
-from clinicmart.plans.marts import cohorts, dimensions, fact, from_raw_log, funnel, reports, rfm, star_schema
+from clinicmart.plans.enrichment.catalogs import read_catalogs
+from clinicmart.plans.marts import (
+    cohorts,
+    dimensions,
+    fact,
+    from_exports,
+    from_raw_log,
+    funnel,
+    reports,
+    rfm,
+    star_schema,
+)
 from clinicmart.runtime.scratch import scratch_folder
+from clinicmart.sources.landing import Delivery
+from clinicmart.sources.outputs import write_table
 from clinicmart.sources.tables import read_table, read_tables
 
+PATIENT_SUMMARY = (
+    "patient_id gender age clinic_id first_visit_date last_visit_date total_appointments attended_visits "
+    "lifetime_revenue recency_days r_score f_score m_score ltv_tier"
+).split()
+
 
 def fact_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned appointment fact table."""
@@ -23,6 +41,11 @@ def dim_clinics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.build_dim_clinics(read_table(spark, data_dir, "clinics"), AS_OF)
 
 
+def dim_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatment dimension, which is the whole catalogue, as read back from a scratch folder."""
+    return write_table(read_table(spark, data_dir, "treatments"), scratch_folder(spark, "marts"), "dim_treatments")
+
+
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's RFM scores and value tier, by exact quartiles."""
     return rfm.segment_patients(read_table(spark, data_dir, "appointments"))
@@ -75,3 +98,12 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_log_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw log to written marts in a scratch folder and total the funnel per month and clinic."""
     return from_raw_log.run_raw_log_to_marts(spark, data_dir, scratch_folder(spark, "raw-to-marts"), as_of=AS_OF)
+
+
+def exports_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw exports to written marts in a scratch folder, and list each patient with their first record."""
+    delivery = Delivery.from_bodies(read_table(spark, data_dir, "export_files").where("folder = 'raw'"))
+    folder = scratch_folder(spark, "exports-to-marts")
+    tables = from_exports.build_from_exports(delivery, read_catalogs(spark, data_dir), folder, as_of=AS_OF).tables
+    patients = tables["dim_patients"].select(PATIENT_SUMMARY)
+    return from_exports.with_first_record(patients, tables["appointments_enriched"])
