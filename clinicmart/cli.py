@@ -16,17 +16,20 @@ from clinicmart.plans.enrichment.enrich import run_enrichment
 from clinicmart.plans.incremental.nightly import merge_nightly_load
 from clinicmart.plans.ingestion.mart_exports import RejectedFilesError, run_export_load
 from clinicmart.plans.ingestion.raw_exports import run_ingestion
+from clinicmart.plans.marts.from_exports import run_exports_to_marts
 from clinicmart.plans.marts.from_raw_log import run_raw_log_to_marts
 from clinicmart.plans.marts.star_schema import run_mart_build
 from clinicmart.plans.profiling.exact import profile_reports
 from clinicmart.plans.quality.reconciliation import ReconciliationError, reconcile_written
 from clinicmart.plans.quality.validation import validate
+from clinicmart.plans.registry.erasure import run_erasure
+from clinicmart.plans.registry.recalls import write_call_lists
 from clinicmart.runtime.files import MissingInputError
 from clinicmart.schemas import APPOINTMENTS, schema_of
 from clinicmart.session import build_session
-from clinicmart.sources.outputs import Tables, write_table
+from clinicmart.sources.outputs import Tables, table_manifest, write_table
 from clinicmart.sources.store import TableStore
-from clinicmart.sources.tables import FORMATS, read_for_reuse, read_table, read_unknown
+from clinicmart.sources.tables import FORMATS, read_for_reuse, read_table, read_tables, read_unknown
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
 
@@ -76,7 +79,8 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> Tables:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """add clinic, treatment, price, channel and stand-in identity to a raw log"""
     catalogs = read_catalogs(spark, args.catalogs) if args.catalogs else None
-    return run_enrichment(spark, args.input, args.output, args.seed, catalogs, args.ids_as_floats, args.format).reports
+    options = args.ids_as_floats, args.format, args.export_headers, args.time_format
+    return run_enrichment(spark, args.input, args.output, args.seed, catalogs, *options).reports
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -86,7 +90,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """build the six reporting tables from a folder with the enriched log and catalogues"""
-    return run_mart_build(spark, args.input, args.output, args.as_of, args.format, args.export_headers).reports
+    options = args.as_of, args.format, args.export_headers, args.time_format
+    return run_mart_build(spark, args.input, args.output, *options).reports
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -96,7 +101,25 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _raw_to_marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """profile, enrich and build the marts as one restartable job"""
-    return {"funnel": run_raw_log_to_marts(spark, args.input, args.output, args.seed, args.as_of, args.format)}
+    options = args.seed, args.as_of, args.format, args.time_format
+    return {"funnel": run_raw_log_to_marts(spark, args.input, args.output, *options)}
+
+
+def _exports_to_marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """take the raw CSV exports of a landing folder, with ids of any kind, to an enriched log and the marts"""
+    catalogs = read_catalogs(spark, args.catalogs) if args.catalogs else None
+    return run_exports_to_marts(spark, args.input, args.output, args.seed, catalogs, args.as_of).reports
+
+
+def _recall(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """write each clinic's call list of patients who are overdue for a repeat treatment"""
+    tables = read_tables(spark, args.input, "visits", "patients")
+    return {"recall_list": write_call_lists(*tables, args.as_of or date.today(), args.output)}
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """copy registry, visits and care plans without the patients who are past the retention period"""
+    return {"manifest": table_manifest(run_erasure(spark, args.input, args.output, args.cutoff))}
 
 
 def _merge_load(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -145,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "folder to write the result to"},
         "--format": {"choices": FORMATS, "default": "csv", "help": "format of the written tables (default: csv)"},
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": f"seed of all draws (default: {DEFAULT_SEED})"},
-        "--as-of": {"type": date.fromisoformat, "help": "day to which years open are counted (default: today)"},
+        "--as-of": {"type": date.fromisoformat, "help": "the day that counts as today"},
+        "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day of the retention period"},
+        "--time-format": {"action": "append", "default": [], "help": "also accept times like yyyy-MM-dd HH:mm:ssXXX"},
         "--catalogs": {"help": "folder with choice_weights, clinics and treatments (default: built in)"},
         "--ids-as-floats": {"action": "store_true", "help": "hash patient ids as if they had been read as floats"},
         "--export-headers": {"action": "store_true", "help": "spell columns as the exports do, such as PatientId"},
@@ -171,11 +196,15 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "output", "--format")
     add("load-exports", _load_exports, "output", "--fail-on-rejects")
     add("profile", _profile)
-    add("enrich", _enrich, "output", "--seed", "--catalogs", "--ids-as-floats", "--format")
+    text_options = "--format", "--export-headers", "--time-format"
+    add("enrich", _enrich, "output", "--seed", "--catalogs", "--ids-as-floats", *text_options)
     add("validate", _validate, "output")
-    add("marts", _marts, "output", "--as-of", "--format", "--export-headers")
+    add("marts", _marts, "output", "--as-of", *text_options)
     add("reconcile", _reconcile, "marts")
-    add("raw-to-marts", _raw_to_marts, "output", "--seed", "--as-of", "--format")
+    add("raw-to-marts", _raw_to_marts, "output", "--seed", "--as-of", "--format", "--time-format")
+    add("exports-to-marts", _exports_to_marts, "output", "--seed", "--catalogs", "--as-of")
+    add("recall", _recall, "output", "--as-of")
+    add("erase", _erase, "output", "--cutoff")
     add("merge-load", _merge_load, "output", "--load-id")
     add("stream", _stream, "output", "--interval", "--max-batch-bytes", names=STREAMS)
     add("query", _query, "--output", "--format", names=sorted(all_queries()))

@@ -15,3 +15,6 @@ HOLDOUT_MONTHS = 6
 
 # A stored log is replayed as three loads, cut at these load dates.
 LOAD_CUTS = (date(2024, 1, 1), date(2024, 7, 1))
+
+# Patients without any activity from this day on are past the retention period.
+RETENTION_CUTOFF = date(2023, 1, 1)

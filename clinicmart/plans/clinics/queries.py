@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.plans.clinics import attendance, benchmarks, capacity, prices, revenue
+from clinicmart.plans.clinics import attendance, benchmarks, capacity, pace, prices, revenue
 from clinicmart.sources.tables import read_table, read_tables
 
 
@@ -49,3 +49,8 @@ def reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_clinic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's trailing 28-day appointments, no-show rate, revenue and distinct patients."""
     return attendance.trailing_activity(read_table(spark, data_dir, "appointments"))
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clinic's book for the next four weeks as it stood every Monday, against the year before."""
+    return pace.forward_book(*read_tables(spark, data_dir, "appointments", "treatments"))

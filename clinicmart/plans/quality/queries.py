@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicmart.plans.marts.dimensions import build_dim_patients
 from clinicmart.plans.marts.fact import build_fact_appointments
 from clinicmart.plans.marts.funnel import build_monthly_funnel
-from clinicmart.plans.quality import audits, distortions, reconciliation, validation
+from clinicmart.plans.quality import audits, distortions, monitoring, reconciliation, validation
 from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
@@ -48,3 +48,8 @@ def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile(
         log, build_fact_appointments(log, clinics), build_dim_patients(log), build_monthly_funnel(log)
     )
+
+
+def monitor_nightly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's volume, nulls, unseen labels and mix against the same weekday of the four weeks before."""
+    return monitoring.compare_loads(read_table(spark, data_dir, "appointments"))

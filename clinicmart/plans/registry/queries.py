@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.periods import LAST_DAY
-from clinicmart.plans.registry import identities, keys, reports, sampling, schedules, visits
+from clinicmart.periods import LAST_DAY, RETENTION_CUTOFF
+from clinicmart.plans.registry import erasure, identities, keys, recalls, reports, sampling, schedules, visits
+from clinicmart.runtime.scratch import scratch_folder
 from clinicmart.sources.tables import read_table, read_tables
 
 
@@ -60,3 +61,14 @@ def fuzzy_patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_patient_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the patients of every clinic and channel."""
     return sampling.mark_sample(read_table(spark, data_dir, "patients"))
+
+
+def patient_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clinic's call list of patients who are overdue for a repeat treatment, written to a scratch folder."""
+    tables = read_tables(spark, data_dir, "visits", "patients")
+    return recalls.write_call_lists(*tables, LAST_DAY, scratch_folder(spark, "recalls"))
+
+
+def erase_lapsed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy registry, visits and plans to a scratch folder without the lapsed patients, and list what is left."""
+    return erasure.list_records(erasure.run_erasure(spark, data_dir, scratch_folder(spark, "erased"), RETENTION_CUTOFF))
