@@ -67,7 +67,7 @@ def fit_chain(
     label_count: int,
     penalty: float = 0.05,
     transition_penalty: float = 5.0,
-    rounds: int = 80,
+    iterations: int = 80,
 ) -> ChainModel:
     """Maximize the penalized likelihood of the labels given. ``traits[shape, trait]`` is 0 or 1.
 
@@ -93,7 +93,7 @@ def fit_chain(
         gradient = np.concatenate([expected_moves - observed_moves, *((own @ traits).T for own in by_shape)])
         return loss + np.vdot(penalties * weights, weights) / 2, gradient + penalties * weights
 
-    fitted = model_of(_minimize(loss_and_gradient, np.zeros((len(penalties), label_count)), rounds))
+    fitted = model_of(_minimize(loss_and_gradient, np.zeros((len(penalties), label_count)), iterations))
     return ChainModel(fitted.scores.astype(np.float32), fitted.transitions.astype(np.float32))
 
 
@@ -108,11 +108,11 @@ def _contested(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return np.flatnonzero(best_through + (entering + leaving - staying) > -1e-3)
 
 
-def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rounds: int) -> np.ndarray:
+def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex function."""
     value, gradient = function(point)
     history = deque(maxlen=20)
-    for _ in range(rounds):
+    for _ in range(iterations):
         if np.abs(gradient).max() < 1e-3:
             break
         direction, shares = -gradient, []
@@ -157,7 +157,7 @@ def _steps(offsets: np.ndarray) -> list[np.ndarray]:
 def _marginals(
     emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """By the forward-backward pass: the log of all paths' weight, the label probabilities and the expected transitions."""
+    """The forward-backward pass: the log weight of all paths, label probabilities and expected transitions."""
     peaks = emissions.max(axis=1, keepdims=True)
     local, moves, log_total = np.exp(emissions - peaks), np.exp(transitions), peaks.sum()
     background = np.eye(len(moves))[:1]

@@ -98,7 +98,8 @@ def similar_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tupl
         residual = np.outer(np.linalg.norm(left[rows, stop:], axis=1), np.linalg.norm(right[columns, stop:], axis=1))
         possible = products + residual >= threshold - _SLACK
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns, products, done = rows[live_rows], columns[live_columns], products[live_rows][:, live_columns], stop
+        rows, columns, products = rows[live_rows], columns[live_columns], products[live_rows][:, live_columns]
+        done = stop
     row, column = np.nonzero(products >= threshold - _SLACK)
     return rows[row], columns[column], products[row, column]
 

@@ -127,7 +127,7 @@ def _extract(rules: Boilerplate, shard: pa.Table) -> Columns:
 def _find_boilerplate(
     rules: Boilerplate, words: Words, slots: np.ndarray, in_article: np.ndarray, pages: np.ndarray, contents: np.ndarray
 ) -> np.ndarray:
-    """Which blocks are boilerplate. ``pages`` has each page's offset among the blocks; copies have equal ``contents``."""
+    """Which blocks are boilerplate. ``pages`` has the pages' offsets; copies of a page have equal ``contents``."""
     # A block is its words between tokens for its slot, padded so that a whole short block is long enough to repeat.
     sizes = np.maximum(words.counts + 2, rules.repeat_tokens)
     blocks = arrays.offsets_of(sizes)

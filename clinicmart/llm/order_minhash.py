@@ -124,10 +124,12 @@ def _keep_linkable(members: DataFrame, documents: DataFrame, settings: OrderMinH
     """
     classes = store(members.select("doc_id", "class_id").distinct())
     texts = documents.join(broadcast_if_small(classes), "doc_id")
-    listed = store(map_chunks(texts, partial(_list_shingles, settings), "doc_id bigint, class_id bigint, all array<bigint>"))
-    shingles = listed.select("doc_id", "class_id", F.explode("all").alias("shingle"))
+    schema = "doc_id bigint, class_id bigint, shingles array<bigint>"
+    listed = store(map_chunks(texts, partial(_list_shingles, settings), schema))
+    shingles = listed.select("doc_id", "class_id", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("crosses"))
-    crossing = shingles.join(broadcast_if_small(store(spread.where("crosses").select("shingle"))), "shingle", "left_semi")
+    widespread = store(spread.where("crosses").select("shingle"))
+    crossing = shingles.join(broadcast_if_small(widespread), "shingle", "left_semi")
     counted = members.join(store(crossing.groupBy("doc_id").count()), "doc_id")
     return store(counted.where(F.col("count") + 1e-9 >= settings.threshold * F.col("shingles")).drop("count", "blocks"))
 

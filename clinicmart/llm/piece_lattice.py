@@ -53,7 +53,8 @@ class PieceVocabulary:
     def with_leading_space(self, texts: Texts) -> Texts:
         """The texts as the model sees them. An empty one stays empty."""
         filled = (texts.lengths > 0) & self.adds_space
-        return Texts(np.insert(texts.data, texts.offsets[:-1][filled], ord(" ")), arrays.offsets_of(texts.lengths + filled))
+        data = np.insert(texts.data, texts.offsets[:-1][filled], ord(" "))
+        return Texts(data, arrays.offsets_of(texts.lengths + filled))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> Texts:
         """The bytes that each list of ids stands for. An id outside the vocabulary reads as the unknown piece."""
@@ -175,8 +176,10 @@ def _find_arcs(words: Texts, vocabulary: PieceVocabulary) -> tuple[np.ndarray, n
         nodes, states = nodes[going], states[going]
     found.insert(0, (1, np.flatnonzero(~spelled), vocabulary.byte_ids[words.data[~spelled]]))
 
-    first_arcs = arrays.offsets_of(np.bincount(np.concatenate([sources for _, sources, _ in found]), minlength=len(room)))
-    free, all_pieces, targets = first_arcs[:-1].copy(), np.empty(first_arcs[-1], np.int32), np.empty(first_arcs[-1], np.int64)
+    all_sources = np.concatenate([sources for _, sources, _ in found])
+    first_arcs = arrays.offsets_of(np.bincount(all_sources, minlength=len(room)))
+    all_pieces, targets = np.empty(len(all_sources), np.int32), np.empty(len(all_sources), np.int64)
+    free = first_arcs[:-1].copy()
     for size, sources, pieces in reversed(found):
         arcs = free[sources]
         all_pieces[arcs], targets[arcs] = pieces, np.where(room[sources] == size, WORD_END, sources + size)

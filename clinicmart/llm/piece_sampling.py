@@ -125,7 +125,11 @@ def _sample_chunk(shared: Broadcast, samples: int, chunk: pa.RecordBatch) -> Col
 
 
 def _search(
-    lattice: Lattice, completions: Sequence[tuple[np.ndarray, np.ndarray]], first_word: int, end_word: int, random: Random
+    lattice: Lattice,
+    completions: Sequence[tuple[np.ndarray, np.ndarray]],
+    first_word: int,
+    end_word: int,
+    random: Random,
 ) -> tuple[list[_Path], float]:
     """One text's best perturbed paths, as many as there are completions, and the time of the next best.
 

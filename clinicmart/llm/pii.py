@@ -26,7 +26,7 @@ from clinicmart.operators.joins import collect_parameters
 FIXED_KINDS = ("email", "ip", "card", "phone")
 MAX_EXAMPLES = 50_000
 
-# A run that no address follows is consumed too, and digits match only from their first, so no text takes quadratic time.
+# To take linear time on any text, a run that no address follows is consumed too, and digits match from their first.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -124,7 +124,8 @@ def redact_personal_data(rows: DataFrame, tagger: Tagger, text_column: str = "te
         choices = np.where(touched, len(texts) + np.cumsum(touched) - 1, np.arange(len(texts)))
         return pa.concat_arrays([column, pa.array(redacted, column.type)]).take(choices)
 
-    return rows.withColumn(text_column, text_function(rows.sparkSession, redact, "string")(rows[text_column].cast("string")))
+    redactor = text_function(rows.sparkSession, redact, "string")
+    return rows.withColumn(text_column, redactor(rows[text_column].cast("string")))
 
 
 def fixed_form_spans(text: str) -> list[Span]:

@@ -37,7 +37,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``doc_id`` and the column ``name`` of the labels as ``label``, without the fifth that is held out for evaluation."""
+    """``doc_id`` and the labels' column ``name`` as ``label``, less the fifth that is held out for evaluation."""
     return read_corpus_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
@@ -105,7 +105,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated_blocks")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated_blocks")
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
 
     return with_personal_data(_documents(spark, data_dir), fit_tagger(starter_examples(spark))).select(
         "doc_id",

@@ -105,7 +105,7 @@ def documents_of(rows: DataFrame, id_column: str, text_column: str) -> DataFrame
 
 
 def one_per_id(rows: DataFrame, id_column: str, *preference: str) -> DataFrame:
-    """Make the id a key: rows without one are left out, and of rows that share one the greatest by ``preference`` stays.
+    """Make the id a key: rows without one go, and of rows that share one the greatest by ``preference`` stays.
 
     A look at the ids alone tells whether any repeats, so a table with a proper key is not shuffled.
     """

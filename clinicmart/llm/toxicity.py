@@ -68,7 +68,7 @@ def fit_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Learn spelling from all ``rows``, and toxicity from those with a ``label`` of 0 or 1 under their id in ``labels``.
+    """Learn spelling from all ``rows``, and toxicity from those whose id has a ``label`` of 0 or 1 in ``labels``.
 
     At most ``max_training_rows`` labels are used, chosen by hash, and the lexicon keeps its ``max_terms``
     surest terms. The curve is fitted on a third of the examples, as a lexicon from the others sees them.
@@ -151,7 +151,7 @@ def _count_chunk(chunk: pa.RecordBatch) -> Columns:
     held = np.sort(arrays.owners_of(words.counts) << 32 | of_word[:, coded.indices], axis=None)
     held = held[arrays.run_offsets(held)[:-1]]
     owners, term = held >> 32, held & 0xFFFFFFFF
-    toxic, for_curve = (chunk[name].to_numpy(zero_copy_only=False).astype(bool)[owners] for name in ("label", "for_curve"))
+    toxic, for_curve = (np.array(chunk[name], bool)[owners] for name in ("label", "for_curve"))
     chosen = (term, term[toxic], term[for_curve], term[toxic & for_curve])
     return [terms.dictionary, *(np.bincount(own, minlength=len(terms.dictionary)) for own in chosen)]
 
