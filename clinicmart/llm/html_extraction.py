@@ -153,8 +153,8 @@ def _find_boilerplate(
     stale_slot = np.bincount(slot_of, repeats * once) >= rules.host_share * np.bincount(slot_of, sizes * once)
     boilerplate = np.where(stale_slot[slot_of], repeats, common) >= rules.block_share * sizes
 
-    # If nearly all article text repeats, the pages are versions of one article rather than a template.
-    versions = (repeats * once)[in_article].sum() >= rules.host_share * (sizes * once)[in_article].sum()
+    # If most article text repeats, the pages are versions of one article rather than a template.
+    versions = (repeats * once)[in_article].sum() >= rules.block_share * (sizes * once)[in_article].sum()
     pages_needed = np.where(in_article, np.inf if versions else rules.min_article_pages, rules.min_pages)
     return boilerplate & (_count_contents(slot_of, content_of) >= pages_needed)
 
