@@ -108,7 +108,9 @@ def _contested(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return np.flatnonzero(best_through + (entering + leaving - staying) > -1e-3)
 
 
-def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:
+def _minimize(
+    function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex function."""
     value, gradient = function(point)
     history = deque(maxlen=20)

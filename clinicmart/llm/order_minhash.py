@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
 from clinicmart.llm.alignment import aligns
-from clinicmart.llm.tasks import Columns, documents_of, map_chunks, map_groups, one_per_id, store
+from clinicmart.llm.tasks import Columns, documents_of, map_chunks, map_groups, one_per_id, skewed_join, store
 from clinicmart.llm.texts import Texts, Words
 from clinicmart.operators.components import connected_components, link_by_key
-from clinicmart.operators.joins import broadcast_if_small, lookup
+from clinicmart.operators.joins import broadcast_if_small
 
 _OVERLAP_COLUMNS = 4096
 
@@ -99,7 +99,7 @@ def _bucket_members(sketches: DataFrame, settings: OrderMinHash) -> DataFrame:
         _blocks_needed(F.count("*"), F.sum("shingles"), settings).alias("blocks"),
     )
     distinct = buckets.where("size > 1").groupBy("roster", "pivot", "blocks").agg(F.min("bucket").alias("bucket"))
-    return store(members.join(broadcast_if_small(store(distinct.drop("roster"))), "bucket"))
+    return store(skewed_join(members, store(distinct.drop("roster")), ["bucket"], ["doc_id"]))
 
 
 def _blocks_needed(documents: Column, shingles: Column, settings: OrderMinHash) -> Column:
@@ -129,7 +129,7 @@ def _keep_linkable(members: DataFrame, documents: DataFrame, settings: OrderMinH
     shingles = listed.select("doc_id", "class_id", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("crosses"))
     widespread = store(spread.where("crosses").select("shingle"))
-    crossing = shingles.join(broadcast_if_small(widespread), "shingle", "left_semi")
+    crossing = skewed_join(shingles, widespread, ["shingle"], ["doc_id"])
     counted = members.join(store(crossing.groupBy("doc_id").count()), "doc_id")
     return store(counted.where(F.col("count") + 1e-9 >= settings.threshold * F.col("shingles")).drop("count", "blocks"))
 
@@ -148,7 +148,7 @@ def _seat_across_blocks(members: DataFrame, settings: OrderMinHash) -> DataFrame
     own = F.when(in_main, F.col("other_blocks") + _block_among("main_blocks")).otherwise(_block_among("other_blocks"))
     partners = F.sequence(F.lit(0), F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks")) - 1)
     tiles = F.transform(partners, lambda other: F.least(own, other) * F.lit(2**32) + F.greatest(own, other))
-    laid_out = lookup(members, store(layouts.where("other_blocks > 0")), ["bucket"], ["doc_id"], "inner")
+    laid_out = skewed_join(members, store(layouts.where("other_blocks > 0")), ["bucket"], ["doc_id"])
     return laid_out.select("bucket", F.explode(tiles).alias("tile"), "doc_id", "class_id")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 import clinicmart
 from clinicmart.llm.texts import CHUNK_BYTES, chunk_slices
+from clinicmart.operators import joins
 from clinicmart.runtime.files import Files
 from clinicmart.runtime.scratch import materialize, scratch_folder
 from clinicmart.session import session_settings
@@ -99,6 +100,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def skewed_join(rows: DataFrame, table: DataFrame, keys: list[str], row_id: list[str]) -> DataFrame:
+    """An inner join on keys that may be hot in ``rows``: broadcast if the table is small, and salted otherwise."""
+    if joins.estimated_bytes(table) <= joins.MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys)
+    return joins.lookup(rows, table, keys, row_id, "inner")
+
+
 def documents_of(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return rows.select(rows[id_column].cast("bigint").alias("doc_id"), rows[text_column].cast("string").alias("text"))

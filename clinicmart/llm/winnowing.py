@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
-from clinicmart.llm.tasks import Columns, documents_of, map_chunks, one_per_id, store
+from clinicmart.llm.tasks import Columns, documents_of, map_chunks, one_per_id, skewed_join, store
 from clinicmart.llm.texts import Texts, Words
 from clinicmart.operators.joins import broadcast_if_small
 
@@ -108,8 +108,8 @@ def _find_hits(documents: DataFrame, benchmark: DataFrame, window: int, gram: in
 
     mark = partial(_mark_documents, sorted({window, *per_span}), gram, screen)
     scanned = store(map_chunks(documents, mark, f"doc_id bigint, n_words bigint, marks {_FINGERPRINTS}"))
-    tests = broadcast_if_small(tests.withColumnsRenamed({"before": "item_before", "onward": "item_onward"}))
-    joined = scanned.select("doc_id", F.inline("marks")).join(tests, ["span", "fingerprint"])
+    tests = tests.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+    joined = skewed_join(scanned.select("doc_id", F.inline("marks")), tests, ["span", "fingerprint"], ["doc_id"])
     first = F.col("start") - _common_words("before", "item_before")
     last = F.col("start") + _common_words("onward", "item_onward") - 1
     extended = joined.select("doc_id", "item_id", "span", first.alias("first"), last.alias("last"))

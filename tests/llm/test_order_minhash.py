@@ -63,7 +63,7 @@ def test_banded_alignment_finds_exactly_the_longest_common_subsequence(alphabet)
 
 
 @pytest.mark.parametrize("block_documents", [512, 4])
-def test_classes_are_those_of_all_pairs_whatever_the_block_size(spark, as_on_a_cluster, block_documents):
+def test_classes_are_those_of_all_pairs_whatever_the_block_size(spark, without_broadcasts, block_documents):
     random = Random(1)
     popular, passage, drifting = (invented_words(random, count) for count in (90, 70, 80))
     texts = [edited(random, popular, random.randint(0, 5)) for _ in range(50)]

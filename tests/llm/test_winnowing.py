@@ -72,5 +72,5 @@ def test_dropping_keeps_clean_rows_whole(spark):
     assert sorted(kept.collect()) == [(1, "clean", "span"), (2, None, "span")]
 
 
-def test_the_query_matches_its_sql(spark, data_dir):
+def test_the_query_matches_its_sql(spark, without_broadcasts, data_dir):
     assert_matches_statement(queries.benchmark_contamination(spark, data_dir), BENCHMARK_CONTAMINATION, data_dir)
