@@ -1,18 +1,20 @@
 """Toxicity scores that see through disguised spelling.
 
 Texts are first restored by :mod:`clinicmart.llm.deobfuscation`. A lexicon learned from labelled examples
-then weighs the restored words, and a logistic curve turns their total and its density into a probability.
+then weighs the restored words, and a logistic curve turns the weight of the worst passage and that
+of the whole text into a probability.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
@@ -24,6 +26,8 @@ MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 20_000
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_PRECISION = 0.4
+PASSAGE_WORDS = 200
+FOLDS = 5
 
 _COUNT_BYTES = 4 * 2**20
 _CONFIDENCE = 2.0
@@ -31,19 +35,30 @@ _CONFIDENCE = 2.0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted ``terms``: whole words, and stems such as ``idio*`` that stand for every word beginning so."""
+    """Whole words, and stems such as ``idio*`` that stand for every word beginning so.
+
+    ``weights`` has a row per term. Column ``i`` was learned without the examples of fold ``i``, and the
+    last column from all.
+    """
 
     terms: pa.Array
     weights: np.ndarray
 
-    def evidence(self, words: Words) -> np.ndarray:
-        """Per text: 1, and the logarithms of its words' total weight and of that weight per hundred words."""
+    def evidence(self, words: Words, folds: np.ndarray | int = FOLDS) -> np.ndarray:
+        """Per text: 1, and the logarithms of its heaviest passage's weight and of its weight per hundred words."""
         coded = words.strings().dictionary_encode()
-        weights = np.append(self.weights, 0)[pc.index_in(_terms_of(coded.dictionary), self.terms).fill_null(-1)]
-        of_word = weights.reshape(len(STEM_LENGTHS) + 1, -1).max(axis=0)
-        totals = arrays.reduce_each(np.add, of_word[coded.indices], words.offsets, np.float64)
-        density = 100 * totals / np.maximum(words.counts, 100)
-        return np.column_stack([np.ones(len(totals)), np.log1p(totals), np.log1p(density)])
+        entries = pc.index_in(_terms_of(coded.dictionary), self.terms).fill_null(-1).to_numpy()
+        entries, codes = entries.reshape(len(STEM_LENGTHS) + 1, -1), coded.indices.to_numpy()
+        hits = np.flatnonzero((entries >= 0).any(axis=0)[codes])
+        entries, owners = entries[:, codes[hits]], arrays.owners_at(words.offsets, hits)
+        columns = np.broadcast_to(folds, words.counts.shape)[owners]
+        weights = np.where(entries >= 0, self.weights[entries, columns], 0).max(axis=0)
+
+        running, offsets = np.append(0, np.cumsum(weights)), np.searchsorted(hits, words.offsets)
+        passage_ends = np.minimum(np.searchsorted(hits, hits + PASSAGE_WORDS), offsets[owners + 1])
+        heaviest = arrays.reduce_each(np.maximum, running[passage_ends] - running[:-1], offsets, np.float64)
+        density = 100 * np.diff(running[offsets]) / np.maximum(words.counts, 100)
+        return np.column_stack([np.ones(len(density)), np.log1p(heaviest), np.log1p(density)])
 
 
 @dataclass(frozen=True)
@@ -71,7 +86,7 @@ def fit_toxicity_model(
     """Learn spelling from all ``rows``, and toxicity from those whose id has a ``label`` of 0 or 1 in ``labels``.
 
     At most ``max_training_rows`` labels are used, chosen by hash, and the lexicon keeps its ``max_terms``
-    surest terms. The curve is fitted on a third of the examples, as a lexicon from the others sees them.
+    surest terms. The curve is fitted on each example as a lexicon from the other folds sees it.
     An id labelled both ways is toxic. Without toxic examples, no text scores as toxic.
     """
     characters = fit_character_model(rows, text_column)
@@ -87,15 +102,12 @@ def fit_toxicity_model(
     # Copies of one toxic text would make all its rare words look toxic, so a family counts once.
     heads = restored.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
     examples = restored.join(F.broadcast(heads.select("doc_id")), "doc_id", "left_semi")
-    examples = examples.withColumn("for_curve", F.pmod(F.hash("family"), F.lit(3)) == 0)
-    counts = _count_terms(examples)
+    examples = examples.withColumn("fold", F.pmod(F.hash("family"), F.lit(FOLDS)))
+    lexicon = _learn_lexicon(examples, max_terms)
 
-    trial = _lexicon(counts, "toxic - curve_toxic", "total - curve_total", max_terms)
-    points = map_chunks(examples.where("for_curve"), partial(_curve_points, trial), "label int, x array<double>")
-    points = points.toArrow().combine_chunks()
-    evidence = pc.list_flatten(points["x"]).to_numpy().reshape(-1, 3)
-    coefficients = _fit_curve(evidence, points["label"].to_numpy())
-    return ToxicityModel(characters, _lexicon(counts, "toxic", "total", max_terms), coefficients)
+    points = map_chunks(examples, partial(_curve_points, lexicon), "label int, evidence array<double>").toArrow()
+    evidence = pc.list_flatten(points["evidence"]).to_numpy().reshape(-1, 3)
+    return ToxicityModel(characters, lexicon, _fit_curve(evidence, points["label"].to_numpy()))
 
 
 def with_toxicity(rows: DataFrame, model: ToxicityModel, text_column: str = "text", name: str = "score") -> DataFrame:
@@ -108,7 +120,7 @@ def drop_toxic(rows: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return rows.where(_scorer(rows, model)(rows[text_column].cast("string")) < threshold)
 
 
-def _scorer(rows: DataFrame, model: ToxicityModel):
+def _scorer(rows: DataFrame, model: ToxicityModel) -> Callable[[Column], Column]:
     shared = rows.sparkSession.sparkContext.broadcast(model)
     return text_function(rows.sparkSession, lambda texts: shared.value.predict(texts), "double")
 
@@ -134,15 +146,26 @@ def _terms_of(words: pa.Array) -> pa.Array:
     return pa.concat_arrays(terms)
 
 
-def _count_terms(examples: DataFrame) -> DataFrame:
-    """In how many examples each term occurs: in ``total`` and ``toxic`` ones, and the same among the curve's."""
-    names = ("total", "toxic", "curve_total", "curve_toxic")
+def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+    """A term weighs as much as Wilson's lower bound on its toxic share of examples exceeds :data:`MIN_PRECISION`."""
+    names = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(FOLDS)]
     schema = ", ".join(["term string", *(f"{name} int" for name in names)])
-    counts = map_chunks(examples, _count_chunk, schema, _COUNT_BYTES).groupBy("term")
-    return store(counts.agg(*(F.sum(name).alias(name) for name in names)).where("toxic > 1"))
+    by_term = map_chunks(examples, _count_chunk, schema, _COUNT_BYTES).groupBy("term")
+    counts = by_term.agg(*(F.sum(name).alias(name) for name in names))
+    promise = sum(map(F.col, names[FOLDS:])) / (sum(map(F.col, names)) + _CONFIDENCE**2)
+    best = counts.where(promise > 0.75 * MIN_PRECISION).orderBy(promise.desc(), "term").limit(max_terms).toArrow()
+
+    by_fold = np.array([best[name].to_numpy() for name in names]).reshape(2, FOLDS, len(best))
+    clean, toxic = by_fold.sum(axis=1, keepdims=True) - np.pad(by_fold, [(0, 0), (0, 1), (0, 0)])
+    size, z = np.maximum(clean + toxic, 1), _CONFIDENCE
+    bounds = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / size + z**2 / 4)) / (size + z**2)
+    # Multiples of a power of two add up exactly, so a score does not depend on the texts beside it.
+    weights = np.rint(np.maximum(bounds - MIN_PRECISION, 0) / (1 - MIN_PRECISION) * 1024) / 1024
+    return Lexicon(best["term"].cast(pa.string()).combine_chunks(), weights.T)
 
 
 def _count_chunk(chunk: pa.RecordBatch) -> Columns:
+    """In how many clean examples of each fold a term occurs, and then in how many toxic ones."""
     words = Words.of(Texts.of(chunk["text"]))
     coded = words.strings().dictionary_encode()
     terms = _terms_of(coded.dictionary).dictionary_encode()
@@ -150,23 +173,13 @@ def _count_chunk(chunk: pa.RecordBatch) -> Columns:
 
     held = np.sort(arrays.owners_of(words.counts) << 32 | of_word[:, coded.indices], axis=None)
     held = held[arrays.run_offsets(held)[:-1]]
-    owners, term = held >> 32, held & 0xFFFFFFFF
-    toxic, for_curve = (np.array(chunk[name], bool)[owners] for name in ("label", "for_curve"))
-    chosen = (term, term[toxic], term[for_curve], term[toxic & for_curve])
-    return [terms.dictionary, *(np.bincount(own, minlength=len(terms.dictionary)) for own in chosen)]
-
-
-def _lexicon(counts: DataFrame, toxic: str, total: str, max_terms: int) -> Lexicon:
-    """A term's weight is the square of Wilson's lower bound on the share of its examples that are toxic."""
-    hits, size, z = F.expr(toxic), F.greatest(F.expr(total), F.lit(1)), _CONFIDENCE
-    precision = (hits + z**2 / 2 - z * F.sqrt(hits * (size - hits) / size + z**2 / 4)) / (size + z**2)
-    sure = counts.select("term", precision.alias("precision")).where(F.col("precision") >= MIN_PRECISION)
-    best = sure.orderBy(F.desc("precision"), "term").limit(max_terms).toArrow()
-    return Lexicon(best["term"].cast(pa.string()).combine_chunks(), best["precision"].to_numpy() ** 2)
+    cells = (chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy())[held >> 32]
+    counts = np.bincount((held & 0xFFFFFFFF) * 2 * FOLDS + cells, minlength=2 * FOLDS * len(terms.dictionary))
+    return [terms.dictionary, *counts.reshape(-1, 2 * FOLDS).T.astype(np.int32, order="C")]
 
 
 def _curve_points(lexicon: Lexicon, chunk: pa.RecordBatch) -> Columns:
-    evidence = lexicon.evidence(Words.of(Texts.of(chunk["text"])))
+    evidence = lexicon.evidence(Words.of(Texts.of(chunk["text"])), chunk["fold"].to_numpy())
     return [chunk["label"], arrays.lists_of(evidence.ravel(), np.arange(len(evidence) + 1) * evidence.shape[1])]
 
 
