@@ -2,34 +2,46 @@
 
 from collections.abc import Hashable, Sequence
 
+_STRIPE_ROWS = 1024
+_NARROW_DRIFT = 256
+
 
 def aligns(first: Sequence[Hashable], second: Sequence[Hashable], matches: int) -> bool:
     """Whether insertions and deletions can line up at least ``matches`` equal elements of the two, in order.
 
     Such an alignment skips at most ``len - matches`` elements of either side, so it stays in a band
-    around the diagonal. The band is swept in stripes of rows. A row of the table is one integer with
-    a zero bit wherever the score rises (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004).
+    around the diagonal. Near copies seldom drift that far, so a narrow band is tried first.
+    """
+    drift = min(len(first), len(second)) - matches
+    if drift > _NARROW_DRIFT and _aligns_within(first, second, matches, _NARROW_DRIFT):
+        return True
+    return drift >= 0 and _aligns_within(first, second, matches, drift)
+
+
+def _aligns_within(first: Sequence[Hashable], second: Sequence[Hashable], matches: int, drift: int) -> bool:
+    """Sweep the band that lies within ``drift`` of the diagonals through the table's corners, a stripe at a time.
+
+    A row of the table is one integer with a zero bit wherever the score rises (Hyyrö, "Bit-parallel
+    LCS-length computation revisited", 2004).
     """
-    below, above = len(first) - matches, len(second) - matches
-    if below < 0 or above < 0:
-        return False
-    height = max(below + above, 64)
+    below, above = max(len(first) - len(second), 0) + drift, max(len(second) - len(first), 0) + drift
     settled = rises = left = 0
-    for top in range(0, len(first), height):
+    for top in range(0, len(first), _STRIPE_ROWS):
         dropped = max(top - below, 0) - left
         settled += (rises & ((1 << dropped) - 1)).bit_count()
         left += dropped
-        columns = second[left : top + height + above]
+        stripe, columns = first[top : top + _STRIPE_ROWS], second[left : top + _STRIPE_ROWS + above]
 
-        places = {}
+        places = dict.fromkeys(stripe, 0)
         for place, element in enumerate(columns):
-            places[element] = places.get(element, 0) | 1 << place
+            if element in places:
+                places[element] |= 1 << place
         ones = (1 << len(columns)) - 1
         row = ones ^ (rises >> dropped)
-        for equal in filter(None, map(places.get, first[top : top + height])):
-            matched = row & equal
+        for element in stripe:
+            matched = row & places[element]
             row = (row + matched) | (row - matched)
         rises = ones & ~row
-        if min(top + height, len(first)) - settled - rises.bit_count() > below:
+        if top + len(stripe) - settled - rises.bit_count() > len(first) - matches:
             return False
     return True

@@ -49,7 +49,9 @@ def classes_of(rows, settings=OrderMinHash()):
 
 
 @pytest.mark.parametrize("alphabet", [2, 5, 1000])
-def test_banded_alignment_finds_exactly_the_longest_common_subsequence(alphabet):
+def test_banded_alignment_finds_exactly_the_longest_common_subsequence(alphabet, monkeypatch):
+    monkeypatch.setattr("clinicmart.llm.alignment._STRIPE_ROWS", 16)
+    monkeypatch.setattr("clinicmart.llm.alignment._NARROW_DRIFT", 3)
     random = Random(alphabet)
     for _ in range(40):
         first = random.choices(range(alphabet), k=random.randint(0, 260))
@@ -62,6 +64,11 @@ def test_banded_alignment_finds_exactly_the_longest_common_subsequence(alphabet)
         assert not aligns(first, second, best + 1)
 
 
+def test_a_million_elements_align_in_little_memory():
+    first = list(range(1_000_000))
+    assert aligns(first, [element for element in first if element % 1000], 900_000)
+
+
 @pytest.mark.parametrize("block_documents", [512, 4])
 def test_classes_are_those_of_all_pairs_whatever_the_block_size(spark, without_broadcasts, block_documents):
     random = Random(1)
