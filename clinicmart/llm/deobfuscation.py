@@ -31,6 +31,8 @@ DOUBLED_COST = 9 * PER_NAT
 STRETCHED_COST = 1 * PER_NAT
 SPELLED_OUT_COST = 0
 SPLIT_WORD_COST = 5 * PER_NAT
+# A longer stretch of doubtful characters is no word, and is decoded in pieces of this length side by side.
+LONGEST_STRETCH = 128
 
 _SYMBOLS, _BITS, _CONTEXT = 32, 5, 3
 _GAP, _DIGIT, _NON_ASCII = 0, 27, 28
@@ -86,7 +88,8 @@ class CharacterModel:
         for _ in range(_CONTEXT):
             searched[1:] |= searched[:-1] & in_word[:-1]
         places = np.flatnonzero(searched)
-        stretches = arrays.run_offsets(places - np.arange(len(places)))
+        unbroken = np.diff(arrays.run_offsets(places - np.arange(len(places))))
+        stretches = np.append(np.flatnonzero(arrays.ranges(0, unbroken) % LONGEST_STRETCH == 0), len(places))
         states = np.zeros(len(stretches) - 1, np.int64)
         for back in range(_CONTEXT, 0, -1):
             states = _next_states(states, symbols[places[stretches[:-1]] - back])
@@ -115,7 +118,8 @@ class CharacterModel:
 
             rivals = places * _STATES + states * ~is_last[places]
             order = np.argsort(rivals, kind="stable")
-            best = np.minimum.reduceat(totals[order] << 24 | order, arrays.run_offsets(rivals[order])[:-1]) & 0xFFFFFF
+            cheapest = np.minimum.reduceat(totals[order] << 32 | order, arrays.run_offsets(rivals[order])[:-1])
+            best = cheapest & 0xFFFFFFFF
             ended = is_last[places[best]]
             trail.append((places[best], arcs[best], alive[parents[best]], np.flatnonzero(ended)))
             alive = np.flatnonzero(~ended)

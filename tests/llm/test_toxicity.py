@@ -66,7 +66,7 @@ def test_the_decoder_finds_the_cheapest_reading(model):
 def test_disguised_insults_are_toxic_and_odd_rows_are_not(spark, model):
     prose = invented_prose(Random(2), 50)
     toxic = [f"{disguise} {prose} {disguise}, {disguise}" for disguise in DISGUISES]
-    clean = [None, "", "!!!", prose, prose, "a" * 5000, invented_prose(Random(3), 200_000)]
+    clean = [None, "", "!!!", prose, prose, "a" * 10**6, "a b " * 10**5, invented_prose(Random(3), 200_000)]
     rows = documents(spark, [*enumerate(toxic + clean), (None, prose)], "score")
     scores = [row.score for row in with_toxicity(rows, model).drop("text").collect()]
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * (len(clean) + 1)
