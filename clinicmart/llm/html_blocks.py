@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 BLOCK_TAGS = frozenset(
@@ -26,6 +28,10 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+HEADER_WORDS = frozenset(["banner", "header", "masthead"])
+WRAPPER_TAGS = frozenset(["article", "div", "form", "section"])
+# An element with less of the page's text than this is not taken for its story.
+STORY_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -65,66 +71,94 @@ class _Traits(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``furniture`` is the nearest element, this one or above, that is marked as such."""
+    """``furniture`` is the nearest element, this one or above, that is marked as such.
+
+    The element holds the page's blocks from ``first`` to ``end``, or to the last if it is never closed.
+    """
 
     tag: str
+    parent: _Element | None = None
     slot: int = 0
     depth: int = _PAGE
     hidden: bool = False
     furniture: _Element | None = None
-    outer_furniture: _Element | None = None
+    may_wrap: bool = False
+    first: int = 0
+    end: int | None = None
+
+    def lineage(self) -> Iterator[_Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class _Text(NamedTuple):
+    text: str
+    element: _Element
+    only_links: bool
 
 
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made single. Any markup is accepted."""
     found = _read_blocks(html)
-    title = next((element for _, element, _ in found if element.tag == "h1"), None)
+    wrappers = _wrappers(found)
+    sizes = [len(text) * (element.furniture in wrappers) for text, element, _ in found]
+    titles = [element for (_, element, _), size in zip(found, sizes, strict=True) if size and element.tag == "h1"]
+
+    for depth in (_ARTICLE, _MAIN):
+        inside = [size * (block.element.depth >= depth) for block, size in zip(found, sizes, strict=True)]
+        if any(title.depth >= depth for title in titles) or sum(inside) > STORY_SHARE * sum(sizes):
+            zones = [Zone.ARTICLE if size else Zone.FURNITURE for size in inside]
+            if titles and not any(title.depth >= depth for title in titles):
+                zones[titles[-1].first] = Zone.UNMARKED
+            break
+    else:
+        plain = [size * (not block.only_links) for block, size in zip(found, sizes, strict=True)]
+        slots = _story_slots(found, plain, titles[-1] if titles else _Element(""))
+        chosen = (size and block.element.slot in slots for block, size in zip(found, plain, strict=True))
+        zones = [Zone.UNMARKED if is_chosen else Zone.FURNITURE for is_chosen in chosen]
+    return [Block(block.text, block.element.slot, zone) for block, zone in zip(found, zones, strict=True)]
+
 
-    # A form or a "with-sidebar" element around the title and most of the text is a wrapper, not furniture.
+def _wrappers(found: Sequence[_Text]) -> set[_Element | None]:
+    """What only looks like furniture: a form or a "with-sidebar" element around the title and most of the text."""
     sizes = Counter()
     for text, element, _ in found:
         sizes[element.furniture] += len(text)
-    wrappers = {None}
-    if title and 2 * sizes[title.furniture] > sizes.total():
-        wrapper = title.furniture
-        while wrapper:
-            wrappers.add(wrapper)
-            wrapper = wrapper.outer_furniture
-    content = [(text, element) for text, element, _ in found if element.furniture in wrappers]
+    around = next((element.furniture for _, element, _ in found if element.tag == "h1"), None)
+    return {None, *around.lineage()} if around and around.may_wrap and sizes[around] > sizes[None] else {None}
 
-    def holds_the_story(depth: int) -> bool:
-        inside = sum(len(text) for text, element in content if element.depth >= depth)
-        titled = any(element.tag == "h1" and element.depth >= depth for _, element in content)
-        return titled or 4 * inside > sum(len(text) for text, _ in content)
 
-    story_depth = next(filter(holds_the_story, (_ARTICLE, _MAIN)), _PAGE)
+def _story_slots(found: Sequence[_Text], sizes: Sequence[int], title: _Element) -> set[int]:
+    """Where no article is marked: the slots of the smallest element with the title and a fair share of the text."""
+    totals = [0, *accumulate(sizes)]
 
-    def zone_of(element: _Element, only_links: bool) -> Zone:
-        if element.furniture not in wrappers:
-            return Zone.FURNITURE
-        if story_depth != _PAGE and element.depth >= story_depth:
-            return Zone.ARTICLE
-        return Zone.FURNITURE if only_links or story_depth != _PAGE and element.tag != "h1" else Zone.UNMARKED
+    def size_of(element: _Element) -> int:
+        return totals[-1 if element.end is None else element.end] - totals[element.first]
 
-    return [Block(text, element.slot, zone_of(element, only_links)) for text, element, only_links in found]
+    needed = size_of(title) + STORY_SHARE * (totals[-1] - size_of(title))
+    story = next(element for element in title.lineage() if size_of(element) >= needed)
+    return {block.element.slot for block in found[story.first : story.end]}
 
 
-def _read_blocks(html: str) -> list[tuple[str, _Element, bool]]:
-    """Each block's text, its element, and whether all its words are in links."""
+def _read_blocks(html: str) -> list[_Text]:
     blocks, stack, open_tags = [], [_Element("")], Counter()
     fragments, in_link, has_plain_words, position = [], False, False, 0
 
     def end_block() -> None:
         nonlocal has_plain_words
         if fragments and (text := " ".join("".join(fragments).split())):
-            blocks.append((text, stack[-1], not has_plain_words))
+            blocks.append(_Text(text, stack[-1], not has_plain_words))
         fragments.clear()
         has_plain_words = False
 
     def close(tag: str) -> None:
         while True:
-            open_tags[closed := stack.pop().tag] -= 1
-            if closed == tag:
+            closed = stack.pop()
+            closed.end = len(blocks)
+            open_tags[closed.tag] -= 1
+            if closed.tag == tag:
                 return
 
     while position < len(html):
@@ -156,6 +190,7 @@ def _read_blocks(html: str) -> list[tuple[str, _Element, bool]]:
             while tag in _ENDED_BY.get(stack[-1].tag, ()):
                 close(stack[-1].tag)
             if element := _open(tag, attributes, stack[-1]):
+                element.first = len(blocks)
                 stack.append(element)
                 open_tags[tag] += 1
     end_block()
@@ -167,11 +202,13 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element | None:
     traits = _traits(tag, attributes)
     if tag not in BLOCK_TAGS:
         hides = parent.hidden or traits.hidden or traits.furniture
-        return _Element(tag, parent.slot, parent.depth, True, parent.furniture) if hides else None
+        return _Element(tag, parent, parent.slot, parent.depth, True, parent.furniture) if hides else None
     slot, depth = zlib.crc32(traits.name, parent.slot), max(parent.depth, traits.depth)
-    element = _Element(tag, slot, depth, parent.hidden or traits.hidden, None if tag == "main" else parent.furniture)
+    element = _Element(tag, parent, slot, depth, parent.hidden or traits.hidden)
     if traits.furniture or traits.header and depth == _PAGE:
-        element.furniture, element.outer_furniture = element, parent.furniture
+        element.furniture, element.may_wrap = element, tag in WRAPPER_TAGS and not traits.header
+    elif tag != "main":
+        element.furniture = parent.furniture
     return element
 
 
@@ -188,5 +225,5 @@ def _traits(tag: str, attributes: str) -> _Traits:
         depth=_ARTICLE if is_article else _MAIN if "main" in (tag, values.get("role")) else _PAGE,
         hidden="hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
         furniture=tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS),
-        header=tag == "header" or "header" in words,
+        header=tag == "header" or not words.isdisjoint(HEADER_WORDS),
     )

@@ -56,10 +56,15 @@ def test_suffixes_fall_into_classes_of_equal_beginnings(depth):
             ["Title", "The whole story"],
         ),
         ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div><div>See <a href="/c">this</a></div>', ["See this"]),
+        (
+            "<div><h1>Title</h1><p>First half of it</div><div><p>Second half</div><div><div><p>A remark</div></div>",
+            ["Title", "First half of it", "Second half"],
+        ),
+        ("<header><h1>Site</h1><p>A long motto of the site</header><article></article>", []),
         ("</div><p>cut <a href='x", ["cut"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(html, lines):
     assert [block.text for block in split_blocks(html) if block.zone != Zone.FURNITURE] == lines
