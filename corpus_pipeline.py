@@ -37,7 +37,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count each text's characters anew."""
     redacted = redact_personal_data(docs, fit_tagger(starter_examples(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
