@@ -139,7 +139,8 @@ def write_token_records(
     write = partial(_write_shard, spark.sparkContext.broadcast(encoder), _uri_of(spark, folder))
     schema = "shard int, id_bytes int, n_records bigint, n_tokens bigint"
     written = store(map_partitions(ranged.sortWithinPartitions("doc_id", "text"), write, schema))
-    tokens_so_far = F.sum("n_tokens").over(Window.partitionBy("id_bytes").orderBy("shard"))
+    # There is one row per task, so the window is small.
+    tokens_so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
     written.withColumn("start", tokens_so_far - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
