@@ -49,6 +49,7 @@ _CENSUS_PER_SUFFIX = 4
 _ANCHOR = np.dtype([("hash", "<u8"), ("weight", "<u4"), ("doc", "<i8"), ("mark", "<i8")])
 _PLACE = np.dtype([("doc", "<i8"), ("position", "<i4")])
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_REPLY = np.dtype([("doc", "<i8"), ("value", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -105,35 +106,38 @@ def remove_repeated_passages(
     documents = one_per_id(documents_of(rows, id_column, text_column), "doc_id", "text")
 
     census = _take_census(documents, windows, bucket_suffixes)
-    crowds = census.where(F.col("crowd").isNotNull()).orderBy(F.desc("crowd"), "hash").select("hash", "crowd")
-    crowds = crowds.limit(MAX_CROWDED_ANCHORS).toArrow()
-    anchors = census.agg(F.sum(F.array_size("marks"))).first()[0] or 0
-    suffixes = anchors + int(crowds["crowd"].to_numpy().sum()) * windows.slack // 2
+    marks, crowds = census.where("hash IS NULL"), census.where("hash IS NOT NULL").select("hash", "size")
+    crowds = crowds.orderBy(F.desc("size"), "hash").limit(MAX_CROWDED_ANCHORS).toArrow()
+    anchors = marks.agg(F.sum("size")).first()[0] or 0
+    suffixes = anchors + int(crowds["size"].to_numpy().sum()) * windows.slack // 2
     buckets = max(suffixes // bucket_suffixes + 1, context.defaultParallelism)
 
     crowded = context.broadcast(np.unique(crowds["hash"].to_numpy()).view(np.uint64))
     send = partial(_send_runs, windows, crowded, buckets, 2 * bucket_suffixes)
-    marked = documents.join(_gather(census, "marks"), "doc_id")
+    marked = documents.join(_gather(marks, "marks"), "doc_id")
     runs = map_partitions(marked, send, "bucket bigint, shared binary, tails binary, places binary, settled binary")
-    spans = store(map_groups(runs, ["bucket"], partial(_merge_bucket, windows), "doc_id bigint, spans array<bigint>"))
+    merge = partial(_merge_bucket, windows, buckets)
+    spans = store(map_groups(runs, ["bucket"], merge, "shard bigint, replies binary, size bigint"))
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
     return map_chunks(documents.join(_gather(spans, "spans"), "doc_id", "left"), _cut_out, schema)
 
 
-def _gather(pieces: DataFrame, name: str) -> DataFrame:
-    """One list per document. It has no more entries than the document has bytes."""
-    return pieces.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.flatten(F.collect_list(name)).alias(name))
+def _gather(replies: DataFrame, name: str) -> DataFrame:
+    """One list per document of what :func:`_reply` sent it. It has no more entries than the document has bytes."""
+    schema = f"doc_id bigint, {name} array<bigint>"
+    return map_groups(replies.select("shard", "replies"), ["shard"], _list_replies, schema)
 
 
 def _take_census(documents: DataFrame, windows: _Windows, bucket_suffixes: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``marks`` of repeated anchors, and rows of ``hash`` and ``crowd`` for very common ones."""
+    """Replies with the marks of all repeated anchors, and the ``hash`` and ``size`` of each very common one."""
     bucket_size = _CENSUS_PER_SUFFIX * bucket_suffixes
     anchors = 2 * (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (windows.slack + 2)
     buckets = max(anchors // bucket_size + 1, documents.sparkSession.sparkContext.defaultParallelism)
-    sent = map_partitions(documents, partial(_send_anchors, windows, buckets, bucket_size), "bucket bigint, anchors binary")
-    count = partial(_count_anchors, max(bucket_suffixes // 4, 2))
-    return store(map_groups(sent, ["bucket"], count, "doc_id bigint, marks array<bigint>, hash bigint, crowd bigint"))
+    send = partial(_send_anchors, windows, buckets, bucket_size)
+    sent = map_partitions(documents, send, "bucket bigint, anchors binary")
+    count = partial(_count_anchors, buckets, max(bucket_suffixes // 4, 2))
+    return store(map_groups(sent, ["bucket"], count, "shard bigint, replies binary, size bigint, hash bigint"))
 
 
 def _find_anchors(windows: _Windows, batches: Batches) -> Iterator[np.ndarray]:
@@ -172,17 +176,15 @@ def _send_anchors(windows: _Windows, buckets: int, load: int, batches: Batches)
         yield [list(parts), [arrays.pack(anchors.take(part)) for part in parts.values()]]
 
 
-def _count_anchors(crowd: int, bucket: pa.Table) -> Columns:
+def _count_anchors(shards: int, crowd: int, bucket: pa.Table) -> Columns:
     anchors = _unpack_all(bucket["anchors"], _ANCHOR)
     hashes, which = np.unique(anchors["hash"], return_inverse=True)
     counts = np.bincount(which, anchors["weight"]).astype(np.int64)
     repeated = (anchors["weight"] == 0) | (counts[which] > 1)
-    marks = _per_document(anchors["doc"][repeated], anchors["mark"][repeated])
-    crowds = [pa.array(column[counts >= crowd]) for column in (hashes.view(np.int64), counts)]
-    return [
-        *(pa.concat_arrays([column, pa.nulls(len(crowds[0]), column.type)]) for column in marks),
-        *(pa.concat_arrays([pa.nulls(len(marks[0]), column.type), column]) for column in crowds),
-    ]
+    targets, replies, sizes = _reply(shards, anchors["doc"][repeated], anchors["mark"][repeated])
+    crowd_hashes, crowd_sizes = hashes[counts >= crowd].tolist(), counts[counts >= crowd].tolist()
+    blank = [None] * len(crowd_hashes)
+    return [targets + blank, replies + blank, sizes + crowd_sizes, [None] * len(sizes) + crowd_hashes]
 
 
 def _cut_suffixes(windows: _Windows, crowded: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
@@ -236,7 +238,7 @@ def _send_runs(windows: _Windows, crowded: Broadcast, buckets: int, load: int, b
         ]
 
 
-def _merge_bucket(windows: _Windows, bucket: pa.Table) -> Columns:
+def _merge_bucket(windows: _Windows, shards: int, bucket: pa.Table) -> Columns:
     runs = [
         FrontCoded(arrays.unpack(shared.as_py(), np.int16), zstandard.decompress(tails.as_py()))
         for shared, tails in zip(bucket["shared"], bucket["tails"], strict=True)
@@ -246,7 +248,7 @@ def _merge_bucket(windows: _Windows, bucket: pa.Table) -> Columns:
     contexts = end_to_end.columns(windows.length, windows.key_width)[order[shared < windows.key_width]]
     found = _repeated_spans(windows, shared, contexts, _unpack_all(bucket["places"], _PLACE).take(order))
     spans = np.concatenate([found, _unpack_all(bucket["settled"], _SPAN)])
-    return _per_document(spans["doc"], spans["start"].astype(np.int64) << 32 | spans["end"])
+    return _reply(shards, spans["doc"], spans["start"].astype(np.int64) << 32 | spans["end"])
 
 
 def _repeated_spans(windows: _Windows, shared: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -339,7 +341,17 @@ def _unpack_all(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([arrays.unpack(packed.as_py(), dtype).view(np.uint8) for packed in column]).view(dtype)
 
 
-def _per_document(docs: np.ndarray, values: np.ndarray) -> list[pa.Array]:
-    order = np.argsort(docs)
-    offsets = arrays.run_offsets(docs[order])
-    return [pa.array(docs[order[offsets[:-1]]]), arrays.lists_of(values[order], offsets)]
+def _reply(shards: int, docs: np.ndarray, values: np.ndarray) -> Columns:
+    """Values on their way back to their documents, packed into one message for each shard of documents."""
+    replies = np.empty(len(docs), _REPLY)
+    replies["doc"], replies["value"] = docs, values
+    replies = replies.take(np.argsort(docs))
+    parts = dict(_by_bucket(arrays.mix(replies["doc"]), shards))
+    return [list(parts), [arrays.pack(replies.take(part)) for part in parts.values()], list(map(len, parts.values()))]
+
+
+def _list_replies(shard: pa.Table) -> Columns:
+    replies = _unpack_all(shard["replies"], _REPLY)
+    replies = replies.take(np.argsort(replies["doc"]))
+    offsets = arrays.run_offsets(replies["doc"])
+    return [replies["doc"][offsets[:-1]], arrays.lists_of(replies["value"].copy(), offsets)]
