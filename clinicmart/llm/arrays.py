@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -82,15 +81,3 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def pack(records: np.ndarray) -> bytes:
-    """Compress fixed-width records for a shuffle. Like bytes are put together first, so that high zeros vanish."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes, dtype: np.dtype) -> np.ndarray:
-    """The records that :func:`pack` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return planes.T.copy().reshape(-1).view(dtype)

@@ -12,10 +12,9 @@ spot, and neighbouring windows mostly share one. The work has three steps:
 Hashes only choose and route suffixes. Every removal rests on comparing the bytes themselves.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
+from clinicmart.llm.exchange import REPLIES, by_bucket, gather_replies, loads, pack, reply, unpack
 from clinicmart.llm.string_merge import FrontCoded, common_prefixes, merge_runs, sort_order
 from clinicmart.llm.tasks import (
     Batches,
@@ -49,7 +49,6 @@ _CENSUS_PER_SUFFIX = 4
 _ANCHOR = np.dtype([("hash", "<u8"), ("weight", "<u4"), ("doc", "<i8"), ("mark", "<i8")])
 _PLACE = np.dtype([("doc", "<i8"), ("position", "<i4")])
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
-_REPLY = np.dtype([("doc", "<i8"), ("value", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -114,19 +113,13 @@ def remove_repeated_passages(
 
     crowded = context.broadcast(np.unique(crowds["hash"].to_numpy()).view(np.uint64))
     send = partial(_send_runs, windows, crowded, buckets, 2 * bucket_suffixes)
-    marked = documents.join(_gather(marks, "marks"), "doc_id")
+    marked = documents.join(gather_replies(marks, "marks"), "doc_id")
     runs = map_partitions(marked, send, "bucket bigint, shared binary, tails binary, places binary, settled binary")
     merge = partial(_merge_bucket, windows, buckets)
-    spans = store(map_groups(runs, ["bucket"], merge, "shard bigint, replies binary, size bigint"))
+    spans = store(map_groups(runs, ["bucket"], merge, REPLIES))
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
-    return map_chunks(documents.join(_gather(spans, "spans"), "doc_id", "left"), _cut_out, schema)
-
-
-def _gather(replies: DataFrame, name: str) -> DataFrame:
-    """One list per document of what :func:`_reply` sent it. It has no more entries than the document has bytes."""
-    schema = f"doc_id bigint, {name} array<bigint>"
-    return map_groups(replies.select("shard", "replies"), ["shard"], _list_replies, schema)
+    return map_chunks(documents.join(gather_replies(spans, "spans"), "doc_id", "left"), _cut_out, schema)
 
 
 def _take_census(documents: DataFrame, windows: _Windows, bucket_suffixes: int) -> DataFrame:
@@ -137,10 +130,11 @@ def _take_census(documents: DataFrame, windows: _Windows, bucket_suffixes: int)
     send = partial(_send_anchors, windows, buckets, bucket_size)
     sent = map_partitions(documents, send, "bucket bigint, anchors binary")
     count = partial(_count_anchors, buckets, max(bucket_suffixes // 4, 2))
-    return store(map_groups(sent, ["bucket"], count, "shard bigint, replies binary, size bigint, hash bigint"))
+    return store(map_groups(sent, ["bucket"], count, f"{REPLIES}, hash bigint"))
 
 
 def _find_anchors(windows: _Windows, batches: Batches) -> Iterator[np.ndarray]:
+    """One record for each run of windows that share their smallest k-gram and lie within one text."""
     for batch in batches:
         texts, ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
         limits = np.sort(np.concatenate([texts.offsets, texts.offsets - windows.length + 1]))
@@ -166,22 +160,23 @@ def _find_anchors(windows: _Windows, batches: Batches) -> Iterator[np.ndarray]:
 
 def _send_anchors(windows: _Windows, buckets: int, load: int, batches: Batches) -> Iterator[Columns]:
     """One of a load's equal anchors takes their count to its bucket. The others, known repeats, go anywhere."""
-    for anchors in _loads(_find_anchors(windows, batches), load):
+    for anchors in loads(_find_anchors(windows, batches), load):
         order = np.argsort(anchors["hash"])
         runs = arrays.run_offsets(anchors["hash"][order])
         anchors["weight"][order[runs[:-1]]] = np.diff(runs)
         routes = np.where(anchors["weight"] > 0, anchors["hash"], arrays.mix(anchors["doc"]))
         anchors["hash"] &= arrays.LOW_HALF
-        parts = dict(_by_bucket(routes, buckets))
-        yield [list(parts), [arrays.pack(anchors.take(part)) for part in parts.values()]]
+        parts = by_bucket(routes, buckets)
+        yield [list(parts), [pack(anchors.take(part)) for part in parts.values()]]
 
 
 def _count_anchors(shards: int, crowd: int, bucket: pa.Table) -> Columns:
-    anchors = _unpack_all(bucket["anchors"], _ANCHOR)
+    """Replies for the bucket's repeated anchors, and then a row for each hash that has ``crowd`` or more."""
+    anchors = unpack(bucket["anchors"], _ANCHOR)
     hashes, which = np.unique(anchors["hash"], return_inverse=True)
     counts = np.bincount(which, anchors["weight"]).astype(np.int64)
     repeated = (anchors["weight"] == 0) | (counts[which] > 1)
-    targets, replies, sizes = _reply(shards, anchors["doc"][repeated], anchors["mark"][repeated])
+    targets, replies, sizes = reply(shards, anchors["doc"][repeated], anchors["mark"][repeated])
     crowd_hashes, crowd_sizes = hashes[counts >= crowd].tolist(), counts[counts >= crowd].tolist()
     blank = [None] * len(crowd_hashes)
     return [targets + blank, replies + blank, sizes + crowd_sizes, [None] * len(sizes) + crowd_hashes]
@@ -219,7 +214,7 @@ def _cut_suffixes(windows: _Windows, crowded: np.ndarray, batches: Batches) -> I
 
 def _send_runs(windows: _Windows, crowded: Broadcast, buckets: int, load: int, batches: Batches) -> Iterator[Columns]:
     """Sort each load. Of equal keys only the earliest document's travel; the others are settled as repeats here."""
-    for suffixes in _loads(_cut_suffixes(windows, crowded.value, batches), load):
+    for suffixes in loads(_cut_suffixes(windows, crowded.value, batches), load):
         suffixes = suffixes.take(sort_order(suffixes["key"]))
         keys, places = suffixes["key"], suffixes["place"]
         is_new = common_prefixes(keys) < windows.key_width
@@ -227,28 +222,30 @@ def _send_runs(windows: _Windows, crowded: Broadcast, buckets: int, load: int, b
         settled = _spans_around(windows, places[later], keys[later, -2], keys[later, -1])
 
         travelling = np.flatnonzero(~later)
-        parts = {bucket: travelling[part] for bucket, part in _by_bucket(suffixes["route"][travelling], buckets)}
+        routed = by_bucket(suffixes["route"][travelling], buckets)
+        parts = {bucket: travelling[part] for bucket, part in routed.items()}
         runs = [FrontCoded.of(keys[part]) for part in parts.values()]
         yield [
             list(parts),
-            [arrays.pack(run.shared) for run in runs],
+            [pack(run.shared) for run in runs],
             [zstandard.compress(run.tails, 1) for run in runs],
-            [arrays.pack(places[part]) for part in parts.values()],
-            [arrays.pack(share) for share in np.array_split(_join_spans(settled), len(parts))],
+            [pack(places[part]) for part in parts.values()],
+            [pack(share) for share in np.array_split(_join_spans(settled), len(parts))],
         ]
 
 
 def _merge_bucket(windows: _Windows, shards: int, bucket: pa.Table) -> Columns:
+    """Replies with the spans to remove, each with its start in the upper half of a number and its end in the lower."""
     runs = [
-        FrontCoded(arrays.unpack(shared.as_py(), np.int16), zstandard.decompress(tails.as_py()))
+        FrontCoded(unpack([shared], np.int16), zstandard.decompress(tails.as_py()))
         for shared, tails in zip(bucket["shared"], bucket["tails"], strict=True)
     ]
     order, shared = merge_runs(runs, windows.key_width)
     end_to_end = FrontCoded(np.concatenate([run.shared for run in runs]), b"".join(run.tails for run in runs))
     contexts = end_to_end.columns(windows.length, windows.key_width)[order[shared < windows.key_width]]
-    found = _repeated_spans(windows, shared, contexts, _unpack_all(bucket["places"], _PLACE).take(order))
-    spans = np.concatenate([found, _unpack_all(bucket["settled"], _SPAN)])
-    return _reply(shards, spans["doc"], spans["start"].astype(np.int64) << 32 | spans["end"])
+    found = _repeated_spans(windows, shared, contexts, unpack(bucket["places"], _PLACE).take(order))
+    spans = np.concatenate([found, unpack(bucket["settled"], _SPAN)])
+    return reply(shards, spans["doc"], spans["start"].astype(np.int64) << 32 | spans["end"])
 
 
 def _repeated_spans(windows: _Windows, shared: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -314,44 +311,3 @@ def _cut_out(chunk: pa.RecordBatch) -> Columns:
     kept = Texts(texts.data[stays], texts.offsets - arrays.offsets_of(ends - starts)[offsets])
     removed = arrays.lists_of(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), offsets)
     return [chunk["doc_id"], texts.lengths, removed, kept.to_binary()]
-
-
-def _loads(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The pieces joined into loads of about ``size`` records."""
-    waiting, count = [], 0
-    for piece in pieces:
-        waiting.append(piece.view(np.uint8))
-        count += len(piece)
-        if count >= size:
-            load, waiting, count = np.concatenate(waiting), [], 0
-            yield load.view(piece.dtype)
-    if count:
-        yield np.concatenate(waiting).view(piece.dtype)
-
-
-def _by_bucket(routes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that gets anything, with the indices of its records in their present order."""
-    targets = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    for start, end in pairwise(arrays.run_offsets(targets[order])):
-        yield int(targets[order[start]]), order[start:end]
-
-
-def _unpack_all(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.concatenate([arrays.unpack(packed.as_py(), dtype).view(np.uint8) for packed in column]).view(dtype)
-
-
-def _reply(shards: int, docs: np.ndarray, values: np.ndarray) -> Columns:
-    """Values on their way back to their documents, packed into one message for each shard of documents."""
-    replies = np.empty(len(docs), _REPLY)
-    replies["doc"], replies["value"] = docs, values
-    replies = replies.take(np.argsort(docs))
-    parts = dict(_by_bucket(arrays.mix(replies["doc"]), shards))
-    return [list(parts), [arrays.pack(replies.take(part)) for part in parts.values()], list(map(len, parts.values()))]
-
-
-def _list_replies(shard: pa.Table) -> Columns:
-    replies = _unpack_all(shard["replies"], _REPLY)
-    replies = replies.take(np.argsort(replies["doc"]))
-    offsets = arrays.run_offsets(replies["doc"])
-    return [replies["doc"][offsets[:-1]], arrays.lists_of(replies["value"].copy(), offsets)]
