@@ -51,6 +51,15 @@ def test_jobs_on_one_log_print_their_reports(spark, tiny_dir, tmp_path, capsys,
     assert report in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("arguments", "output"),
+    [(["recall", "--as-of", "2024-12-31"], "recall_list.csv"), (["erase", "--cutoff", "2023-01-01"], "visits.parquet")],
+)
+def test_registry_jobs_write_their_tables(spark, tiny_dir, tmp_path, arguments, output):
+    assert main([*arguments, tiny_dir, str(tmp_path)]) == 0
+    assert read_back(spark, str(tmp_path / output)).count() > 0
+
+
 def test_a_missing_input_gives_a_message_and_a_status(spark, tmp_path, capsys):
     assert main(["marts", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "appointments, clinics, treatments" in capsys.readouterr().err

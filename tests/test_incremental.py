@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from clinicmart.plans.incremental import appointments, funnel
+from clinicmart.plans.incremental import appointments, funnel, queries
 from clinicmart.plans.incremental.loads import split_into_loads
 from clinicmart.plans.incremental.nightly import merge_nightly_load
 from clinicmart.sources.store import TableStore
@@ -65,3 +65,10 @@ def test_a_correction_moves_an_appointment_and_rewrites_only_its_months(spark, t
     before, after = (store.state(changes_ago).parts(funnel.FUNNEL) for changes_ago in (1, 0))
     assert sorted(after) == ["2024-02", "2024-03", "2024-04"]
     assert [month for month in after if after[month] == before.get(month)] == ["2024-02"]
+
+
+def test_quarantined_rows_are_whole_so_that_they_can_be_loaded_again(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
+    queries.upsert_latest_appointments(spark, tiny_dir)
+    quarantine = TableStore(spark, str(tmp_path)).read(appointments.QUARANTINE)
+    assert quarantine.columns == read_table(spark, tiny_dir, "appointments").columns

@@ -6,8 +6,11 @@ from math import nan
 import pytest
 
 from clinicmart.catalog import all_queries
+from clinicmart.plans.models.returns import _features
+from clinicmart.plans.profiling.exact import write_first_look
 from clinicmart.plans.registry import erasure
-from tests.support import assert_same_rows, store_tables, tuples
+from clinicmart.runtime.literals import literal_table
+from tests.support import assert_same_rows, make_table, store_tables, tuples
 
 
 @pytest.fixture
@@ -194,6 +197,26 @@ def test_a_patient_is_called_only_if_not_seen_since_falling_due(run):
     ]
 
 
+def test_the_treatment_dimension_keeps_odd_text_as_it_is(run):
+    rows = [("007", ' Peel, "deep"\né ', "Skin", 90, 30, 1), ("1.0", ' Peel, "deep"\né ', "", 0, 5, 2)]
+    treatments = table("treatment_id treatment_name category base_price duration_min catalog_pos", *rows)
+    assert_same_rows(tuples(run("dim_treatments", treatments=treatments)), rows)
+
+
+def test_a_profile_comes_with_the_first_five_rows(spark, tmp_path):
+    log = make_table(spark, "appointments_raw", table("row_ord", *zip(range(9, 0, -1))))
+    assert [row.row_ord for row in write_first_look(log, str(tmp_path))["preview"].collect()] == [1, 2, 3, 4, 5]
+
+
+def test_a_daily_visitor_is_overdue_by_their_own_gap(spark):
+    today, last_day = date(2024, 7, 1), date(2024, 6, 12)
+    standing = (today, last_day - timedelta(940), last_day, None, 1000, 0, None)
+    schema = "today date, first_day date, last_day date, first_visit_date date, past_visits int, recent_visits int"
+    patient = literal_table(spark, [standing], f"{schema}, satisfaction double")
+    # 19 days away at a usual gap of one day: ln(20) is 3 to the nearest quarter.
+    assert patient.select(_features()["log_overdue"]).first()[0] == 3
+
+
 def test_an_erasure_survives_a_stop_and_leaves_no_trace(spark, tmp_path, monkeypatch):
     def write_all_but_visits(rows, folder, name, *options):
         if name == "visits":
