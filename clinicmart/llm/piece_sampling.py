@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
 from clinicmart.llm.piece_lattice import WORD_END, Lattice, PieceVocabulary
-from clinicmart.llm.tasks import Columns, map_chunks, ship_library
+from clinicmart.llm.tasks import Columns, map_chunks, prepare_session
 from clinicmart.llm.texts import Texts
 
 SAMPLES = 2
 
-_LATTICE_BYTES = 2**20
-
 
 class _Path(NamedTuple):
     """A segmentation's arcs, and the log probability of its arcs from each step on."""
@@ -78,7 +76,7 @@ def sample_segmentations(
         "log_probability double, log_inclusion double, round_trip boolean"
     )
     sample = partial(_sample_chunk, rows.sparkSession.sparkContext.broadcast(vocabulary), samples)
-    return map_chunks(keyed.toDF("doc_id", "text", "seed"), sample, schema, _LATTICE_BYTES)
+    return map_chunks(keyed.toDF("doc_id", "text", "seed"), sample, schema)
 
 
 def with_decoded_text(
@@ -89,7 +87,7 @@ def with_decoded_text(
     A null list is the empty text, and control ids are skipped. A null or unknown id reads as `` ⁇ ``, and
     bytes that form no character as U+FFFD.
     """
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_session(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(lists: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
-from clinicmart.llm.tasks import Batches, ship_library, store, sum_arrays, text_function
+from clinicmart.llm.tasks import Batches, prepare_session, store, sum_arrays, text_function
 from clinicmart.llm.texts import Texts, Words, translate
 
 CHARACTER_KINDS = ("lower", "upper", "digit", "space", "line_break", "stop", "exclamation", "pause", "symbol")
@@ -122,7 +122,7 @@ def fit_quality_model(
 
 def with_quality_score(rows: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add, or replace, the column ``name`` on rows of :func:`with_statistics`. Every row gets a score from 0 to 1."""
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_session(rows.sparkSession)
 
     def score(statistics: pa.Array) -> pa.Array:
         parts = np.array_split(_matrix(statistics), len(statistics) // _FEATURE_ROWS + 1)

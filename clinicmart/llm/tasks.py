@@ -25,7 +25,10 @@ from clinicmart.session import session_settings
 Batches = Iterator[pa.RecordBatch]
 Columns = list[pa.Array | np.ndarray | list]
 
+BATCH_BYTES = 8 * 2**20
+
 _SUM_SLICES = 32
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -52,7 +55,7 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], data_type: str, max_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that is given the texts in chunks of about ``max_bytes``."""
-    ship_library(spark.sparkContext)
+    prepare_session(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunk_slices(texts, max_bytes)])
@@ -124,8 +127,19 @@ def one_per_id(rows: DataFrame, id_column: str, *preference: str) -> DataFrame:
     return rows.groupBy(rows[id_column].alias("id")).agg(best).select("row.*")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready to run this package's tasks.
+
+    Unless it has a limit of its own, its Arrow batches are limited to :data:`BATCH_BYTES`. Each is held
+    several times over outside the JVM's heap, where an executor has little room to spare.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Send the library's source to the executors, once, so that it need not be installed there."""
     package = Path(clinicmart.__file__).parent
     if not package.is_dir():
@@ -141,6 +155,6 @@ def ship_library(context: SparkContext) -> None:
 
 
 def _batch_maker(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.RecordBatch.from_arrays(columns, schema=fields)

@@ -31,12 +31,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clinicmart.llm import arrays
-from clinicmart.llm.tasks import Batches, Columns, documents_of, map_partitions, store, text_chunks
+from clinicmart.llm.tasks import BATCH_BYTES, Batches, Columns, documents_of, map_partitions, store, text_chunks
 from clinicmart.runtime.files import Files
 
 MAX_REMEMBERED_WORDS = 1_000_000
 
-_ENCODE_BYTES = 8 * 2**20
 _READ_BYTES = 4 * 2**20
 _HEADER = struct.Struct("<QI")
 _DOC_ID = struct.Struct("<q")
@@ -205,7 +204,7 @@ def _one_task_each(manifest: DataFrame) -> DataFrame:
 
 
 def _write_shard(shared_encoder: Broadcast, uri: str, batches: Batches) -> Iterator[Columns]:
-    chunks = text_chunks(batches, _ENCODE_BYTES)
+    chunks = text_chunks(batches, BATCH_BYTES)
     if (first := next(chunks, None)) is None:
         return
     encoder, shard = shared_encoder.value, TaskContext.get().partitionId()
