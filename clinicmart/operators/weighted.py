@@ -1,34 +1,35 @@
 """Picks from weighted lists that are kept in a table.
 
-A list is the rows of one ``kind`` and ``segment``, in ``weight_id`` order. Each ``item`` owns a range of
-points as long as its share of the ``weight``. Finding the owner of a point would be a range join, so the
-points are also cut into equal cells and the join is an equi-join on segment and cell.
+A list is the rows of one ``segment``, in ``weight_id`` order. Each ``item`` owns a range of points
+as long as its share of the ``weight``. To find a point's owner without a search, the points are also cut
+into equal cells. Short lists become constant arrays that are indexed by cell; longer ones are joined on
+segment and cell. Both ways pick the same items.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate, pairwise
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clinicmart.functions.base import ColumnOrName, number_range
+from clinicmart.functions.base import ColumnOrName, literal_array, number_range
 from clinicmart.functions.draws import HASH_BUCKETS, TICKETS, hash_bucket, ticket
 from clinicmart.operators.joins import broadcast_if_small
+from clinicmart.runtime.literals import literal_table
 
-_CELLS_PER_LIST = 256
-
+MAX_CONSTANT_ITEMS = 2000
 
-def with_running_weights(lists: DataFrame) -> DataFrame:
-    """Add each item's running weights within its list and its kind. A job with many draws can do this once for all."""
-    if "_in_list" in lists.columns:
-        return lists
-    weight, kind = F.col("weight").cast("decimal(20,6)"), [name for name in lists.columns if name == "kind"]
+_CELLS_PER_LIST = 256
+_MAX_ITEMS_PER_CELL = 8
 
-    def sums_within(*keys: str) -> Column:
-        whole = Window.partitionBy(*keys)
-        through = F.sum(weight).over(whole.orderBy("weight_id"))
-        before = F.sum(weight).over(whole.orderBy("weight_id").rowsBetween(Window.unboundedPreceding, -1))
-        sums = {"before": before, "through": through, "total": F.sum(weight).over(whole)}
-        return F.struct(*(value.cast("decimal(22,6)").alias(name) for name, value in sums.items()))
 
-    return lists.withColumn("_in_kind", sums_within(*kind)).withColumn("_in_list", sums_within(*kind, "segment"))
+def in_memory_if_short(lists: DataFrame) -> DataFrame:
+    """The lists, read once and for all if they are short, so that a job's further draws need no scan."""
+    rows = lists.take(MAX_CONSTANT_ITEMS + 1)
+    return literal_table(lists.sparkSession, rows, lists.schema.toDDL()) if len(rows) <= MAX_CONSTANT_ITEMS else lists
 
 
 def draw_weighted(
@@ -39,11 +40,9 @@ def draw_weighted(
     Rows with equal keys draw alike. An item of weight 0 is never drawn, and a list without a
     positive weight gives null. Without ``segment``, all of ``lists`` is one list.
     """
-    lists = with_running_weights(lists)
     if segment is None:
-        lists, segment = _as_one_list(lists), F.lit("")
-    owners = _point_ranges(lists, TICKETS, unweighted_end=None)
-    return _attach_owner(rows, owners, name, ticket(key, name, seed), TICKETS, F.col("_segment") == segment)
+        lists, segment = lists.withColumn("segment", F.lit("")), F.lit("")
+    return _attach_owner(rows, lists, name, segment, ticket(key, name, seed), TICKETS, unweighted_end=None)
 
 
 def assign_by_hash(rows: DataFrame, items: DataFrame, name: str, key_text: Column) -> DataFrame:
@@ -51,24 +50,65 @@ def assign_by_hash(rows: DataFrame, items: DataFrame, name: str, key_text: Colum
 
     No seed is involved, so a key keeps its item across runs, tables and systems.
     """
-    owners = _point_ranges(_as_one_list(with_running_weights(items)), HASH_BUCKETS, unweighted_end=HASH_BUCKETS)
-    return _attach_owner(rows, owners, name, hash_bucket(key_text), HASH_BUCKETS, F.lit(True))
+    lists = items.withColumn("segment", F.lit(""))
+    return _attach_owner(rows, lists, name, F.lit(""), hash_bucket(key_text), HASH_BUCKETS, unweighted_end=HASH_BUCKETS)
 
 
-def _as_one_list(lists: DataFrame) -> DataFrame:
-    return lists.withColumns({"segment": F.lit(""), "_in_list": F.col("_in_kind")})
+def _attach_owner(
+    rows: DataFrame, lists: DataFrame, name: str, segment: Column, point: Column, scale: int, unweighted_end: int | None
+) -> DataFrame:
+    """In a list without weight, the first item owns the points up to ``unweighted_end``."""
+    lists = lists.select("weight_id", "segment", "item", F.col("weight").cast("decimal(20,6)"))
+    entries = lists.take(MAX_CONSTANT_ITEMS + 1)
+    if len(entries) <= MAX_CONSTANT_ITEMS:
+        segments, owners = _lay_out(entries, scale, unweighted_end)
+        number = F.array_position(literal_array(segments, "string"), segment)
+        if (place := _place_among(list(owners), number * (scale + 1) + point, scale)) is not None:
+            item_type = lists.schema["item"].dataType.simpleString()
+            return rows.withColumn(name, F.get(literal_array(list(owners.values()), item_type), place))
+
+    ranges, drawn = _point_ranges(lists, scale, unweighted_end), F.col("_point")
+    in_cell = (F.col("_segment") == segment) & (F.col("_cell") == _cell(drawn, scale))
+    owns = in_cell & drawn.between(F.col("_first"), F.col("_last"))
+    joined = rows.withColumn("_point", point).join(broadcast_if_small(ranges), owns, "left")
+    return joined.withColumn(name, F.col("_item")).drop("_point", *ranges.columns)
+
+
+def _lay_out(entries: Sequence[Row], scale: int, unweighted_end: int | None) -> tuple[list[str], dict[int, object]]:
+    """The segments, and each item under its last point. Their points lie end to end, after those of no segment."""
+    lists, owners = defaultdict(list), {scale: None}
+    for entry in sorted(entries, key=lambda entry: entry.weight_id):
+        lists[entry.segment].append(entry)
+    for number, own in enumerate(lists.values(), start=1):
+        base, running = number * (scale + 1), list(accumulate(Fraction(entry.weight or 0) for entry in own))
+        for entry, weight in zip(own, running, strict=True):
+            if (last := weight * scale // running[-1] if running[-1] else unweighted_end) is not None:
+                owners.setdefault(base + last, entry.item)
+        owners.setdefault(base + scale, None)
+    return list(lists), owners
+
+
+def _place_among(lasts: Sequence[int], point: Column, scale: int) -> Column | None:
+    """The index of the first of ``lasts`` that reaches the point; nothing if too many of them crowd into one cell."""
+    shift = (scale // _CELLS_PER_LIST).bit_length() - 2
+    firsts = [bisect_left(lasts, cell << shift) for cell in range((lasts[-1] >> shift) + 2)]
+    crowding = max(after - before for before, after in pairwise(firsts))
+    if crowding > _MAX_ITEMS_PER_CELL:
+        return None
+    first = F.get(literal_array(firsts, "int"), F.shiftright(point, shift).cast("int"))
+    ends = literal_array([*lasts, *[lasts[-1]] * crowding], "bigint")
+    return sum(((point > F.get(ends, first + step)).cast("int") for step in range(crowding)), first)
 
 
 def _point_ranges(lists: DataFrame, scale: int, unweighted_end: int | None) -> DataFrame:
     """One row per item and cell in which it owns points, from ``_first`` through ``_last``."""
-    sums = F.col("_in_list")
-
-    def last_point(running: Column) -> Column:
-        point = F.call_function("div", running * F.lit(scale).cast("decimal(13,0)"), F.nullif(sums["total"], F.lit(0)))
-        return F.coalesce(point, F.lit(unweighted_end))
-
-    first = F.when(sums["before"].isNull(), 0).otherwise(last_point(sums["before"]) + 1)
-    ranges = lists.withColumns({"_first": first, "_last": last_point(sums["through"])})
+    whole_list = Window.partitionBy("segment")
+    in_order = whole_list.orderBy("weight_id")
+    running, total = (F.sum("weight").over(window).cast("decimal(22,6)") for window in (in_order, whole_list))
+    last = F.call_function("div", running * F.lit(scale).cast("decimal(13,0)"), F.nullif(total, F.lit(0)))
+    ranges = lists.withColumn("_last", F.coalesce(last, F.lit(unweighted_end))).withColumn(
+        "_first", F.lag("_last", default=-1).over(in_order) + 1
+    )
     cells = number_range(_cell(F.col("_first"), scale), _cell(F.col("_last"), scale))
     return ranges.select(
         F.col("segment").alias("_segment"),
@@ -79,14 +119,5 @@ def _point_ranges(lists: DataFrame, scale: int, unweighted_end: int | None) -> D
     )
 
 
-def _attach_owner(
-    rows: DataFrame, owners: DataFrame, name: str, point: Column, scale: int, in_list: Column
-) -> DataFrame:
-    drawn = F.col("_point")
-    owns = in_list & (F.col("_cell") == _cell(drawn, scale)) & drawn.between(F.col("_first"), F.col("_last"))
-    joined = rows.withColumn("_point", point).join(broadcast_if_small(owners), owns, "left")
-    return joined.withColumn(name, F.col("_item")).drop("_point", *owners.columns)
-
-
 def _cell(point: Column, scale: int) -> Column:
     return F.floor(point * _CELLS_PER_LIST / scale)

@@ -10,12 +10,13 @@ from clinicmart.functions.dates import booking_lead_days, parse_time
 from clinicmart.functions.draws import DEFAULT_SEED
 from clinicmart.operators.columns import rename_exactly, require_columns, trim_headers
 from clinicmart.operators.joins import broadcast_if_small, lookup
-from clinicmart.operators.weighted import with_running_weights
+from clinicmart.operators.weighted import in_memory_if_short
 from clinicmart.plans.enrichment import assignments
 from clinicmart.plans.enrichment.catalogs import Catalogs, preset_catalogs
 from clinicmart.plans.enrichment.reports import REPORTED_COLUMNS, enrichment_reports
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import APPOINTMENTS_RAW, ENRICHED_COLUMNS, EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
+from clinicmart.session import COMPILABLE_METHODS, session_settings
 from clinicmart.sources.outputs import JobResult, Tables, manifest_line, table_manifest, write_reports, write_tables
 from clinicmart.sources.tables import read_for_reuse
 
@@ -40,7 +41,7 @@ def enrich_log(
     """
     raw = trim_headers(raw).drop(*ENRICHED_COLUMNS)
     require_columns(raw, REQUIRED_COLUMNS, "the raw log")
-    weights = materialize(with_running_weights(catalogs.choice_weights))
+    weights = in_memory_if_short(catalogs.choice_weights)
     clinics = catalogs.clinics.select("clinic_id", "clinic_name", F.col("tier").alias("clinic_tier"))
     treatments = catalogs.treatments.select(
         "treatment_id", "treatment_name", F.col("category").alias("treatment_category"), "base_price"
@@ -103,5 +104,6 @@ def write_enriched(
     spellings = EXPORT_HEADERS if export_headers else {}
     as_written = rename_exactly(enriched, {column: header for header, column in spellings.items()})
     outputs = {"appointments_enriched": as_written, "clinics": catalogs.clinics, "treatments": catalogs.treatments}
-    tables = write_tables(outputs, folder, file_format)
+    with session_settings(enriched.sparkSession, COMPILABLE_METHODS):
+        tables = write_tables(outputs, folder, file_format)
     return tables | {"appointments_enriched": rename_exactly(tables["appointments_enriched"], spellings)}

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method. Beyond this size Spark then generates many short ones instead.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SETTINGS = {
+    **COMPILABLE_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every expression costs more than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # ICU's case tables take seconds to build in every JVM, which has such tables of its own.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clinicmart.operators import joins, ordering
+from clinicmart.operators import joins, ordering, weighted
 from clinicmart.operators.components import connected_components, link_by_key
 from clinicmart.operators.quantiles import exact_quantiles, quantile_brackets, rank_bins, snap_to_brackets
 from clinicmart.operators.similarity import one_edit_pairs
@@ -193,3 +193,19 @@ def test_quartiles_of_sequential_ids_sort_few_candidates(spark):
     assert ids.select(snap_to_brackets(F.col("id"), brackets, len(fractions))).distinct().count() < 0.015 * ROWS
     expected = np.quantile(np.arange(first, first + ROWS), list(fractions.values()))
     assert tuples(exact_quantiles(ids, ["key"], "id", fractions)) == [("all", ROWS, *expected)]
+
+
+def test_long_lists_are_joined_and_pick_as_short_ones_do(spark, monkeypatch):
+    weights = [("a", "none", 0.0), ("a", "x", 0.1), ("b", "unweighted", 0.0), ("a", "y", 0.25), ("a", "z", 1e-4)]
+    weights += [("c", f"item {number}", 1 / number) for number in range(1, 200)]
+    schema = "weight_id bigint, segment string, item string, weight double"
+    lists = literal_table(spark, [(number, *entry) for number, entry in enumerate(weights)], schema)
+    segment = F.get(F.lit(["a", "b", "c", "unknown"]), (F.col("id") % 5).cast("int"))
+
+    def picks():
+        drawn = weighted.draw_weighted(spark.range(ROWS), lists, "drawn", "id", 1, segment)
+        return sorted(tuples(weighted.assign_by_hash(drawn, lists, "hashed", F.col("id").cast("string"))))
+
+    from_constants = picks()
+    monkeypatch.setattr(weighted, "MAX_CONSTANT_ITEMS", 0)
+    assert picks() == from_constants
