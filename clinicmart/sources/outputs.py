@@ -47,16 +47,16 @@ class JobResult:
 class Draft:
     """A table that is completely written, and that readers do not see yet."""
 
-    spark: SparkSession
+    files: Files
     path: str
     renames: Sequence[tuple[str, str]]
 
-    def publish(self) -> DataFrame:
-        """Put the table in place of the earlier one, and return it as read back."""
+    def publish(self) -> str:
+        """Put the table in place of the earlier one, and return its path."""
         for source, target in self.renames:
-            Files(self.spark).rename(source, target)
+            self.files.rename(source, target)
         logger.info("Wrote %s", self.path)
-        return read_back(self.spark, self.path)
+        return self.path
 
 
 def write_draft(
@@ -81,14 +81,14 @@ def write_draft(
     writer.partitionBy(*partition_by).format(file_format).save(draft)
     record_schema(files, draft, table.schema)
     retired = [(f"{folder}/{name}.{kind}", f"{folder}/_previous/{name}-{run}.{kind}") for kind in earlier_formats]
-    return Draft(table.sparkSession, path, [*retired, (draft, path)])
+    return Draft(files, path, [*retired, (draft, path)])
 
 
 def write_table(
     table: DataFrame, folder: str, name: str, file_format: str = "csv", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``folder/name.csv`` or ``.parquet`` as a folder of parts, and return the table as read back."""
-    return write_draft(table, folder, name, file_format, partition_by).publish()
+    return read_back(table.sparkSession, write_draft(table, folder, name, file_format, partition_by).publish())
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> Tables:
@@ -99,7 +99,8 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str
 
 def publish_together(spark: SparkSession, writes: Mapping[str, Callable[[], Draft]]) -> Tables:
     """Run the writes side by side, and publish their drafts once all have succeeded."""
-    return {name: draft.publish() for name, draft in run_together(spark, writes).items()}
+    paths = {name: draft.publish() for name, draft in run_together(spark, writes).items()}
+    return run_together(spark, {name: partial(read_back, spark, path) for name, path in paths.items()})
 
 
 def write_reports(reports: Mapping[str, DataFrame], output_folder: str) -> Tables:
@@ -109,9 +110,10 @@ def write_reports(reports: Mapping[str, DataFrame], output_folder: str) -> Table
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent jobs side by side, so that the tail of one does not leave the cluster idle."""
-    in_thread = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the session's local properties, where Spark notes the running query.
+    targets = {name: inheritable_thread_target(spark)(job) for name, job in jobs.items()}
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = {name: pool.submit(copy_context().run, in_thread(job)) for name, job in jobs.items()}
+        running = {name: pool.submit(copy_context().run, target) for name, target in targets.items()}
     return {name: job.result() for name, job in running.items()}
 
 
@@ -128,7 +130,7 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     text = spark.read.schema(as_text).options(**READ_OPTIONS, lineSep=WRITE_OPTIONS["lineSep"]).csv(path)
-    return text.select(*map(from_csv_value, schema))
+    return text.withColumns({field.name: from_csv_value(field) for field in schema if field.dataType != StringType()})
 
 
 def table_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
