@@ -5,40 +5,52 @@ several distinct pages. A block under such repeats is boilerplate if most pages
 a slot of the template that holds little but repeats, as rotating adverts do. A sentence that a few
 articles happen to share is neither, and stays. What repetition cannot reveal, such as reader comments
 or the menu of a host's only page, is known by its markup.
+
+A large host is cut into shards, each with a suffix array of its own. What is frequent on the host is so in
+some of its shards, which nominate it, and all shards then count the nominees (Savasere, Omiecinski and
+Navathe, "An efficient algorithm for mining association rules in large databases", 1995). So every rule
+sees exact counts over the whole host, however it is cut.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import compress
+from functools import cached_property
+from hashlib import blake2b
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm import arrays
+from clinicmart.llm.host_stream import HostStream, count_pages
 from clinicmart.llm.html_blocks import Zone, split_blocks
-from clinicmart.llm.tasks import Columns, map_chunks, map_groups, store
+from clinicmart.llm.tasks import Batches, Columns, map_chunks, map_groups, map_partitions, store
 from clinicmart.llm.texts import Texts, Words
+from clinicmart.operators import joins
 from clinicmart.operators.joins import lookup
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_SUBSTRING_COUNTS = "host bigint, needed bigint, most bigint, substring bigint, pages bigint"
+_SLOT_TOTALS = ("pages", "tokens", "repeated", "article_tokens", "article_repeated")
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """What counts as boilerplate.
 
-    A repeat has ``repeat_tokens`` tokens or is a whole block. It must cover ``block_share`` of a block,
-    and either be on ``host_share`` of the pages or lie in a slot that is covered to that share. A slot is
-    judged once ``min_pages`` pages have it, and within a marked article once ``min_article_pages`` do.
-    A host with more than ``shard_bytes`` of HTML is dealt by hash into shards of that size. The rules are
-    shares, so each shard finds the template for itself.
+    A repeat has ``repeat_tokens`` tokens or is a whole block, and is on ``repeat_share`` of its host's distinct
+    pages, two at least. It must cover ``block_share`` of a block, and either be on ``host_share`` of the pages
+    or lie in a slot that is covered to that share. A slot is judged once ``min_pages`` pages have it, and
+    within a marked article once ``min_article_pages`` do. ``shard_bytes`` of HTML bound a task's work, and
+    never change the result.
     """
 
     repeat_tokens: int = 8
+    repeat_share: float = 0.01
     block_share: float = 0.6
     host_share: float = 0.8
     min_pages: int = 3
@@ -46,6 +58,10 @@ class Boilerplate:
     shard_bytes: int = 4 * 2**20
     use_markup: bool = True
 
+    def __post_init__(self) -> None:
+        if not 0 < self.repeat_share <= self.host_share:
+            raise ValueError("repeat_share must be above 0 and at most host_share")
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -61,105 +77,212 @@ def extract_main_text(
     ignored, and an empty table gives an empty result.
     """
     pages = pages.select(pages[id_column], pages[url_column].cast("string"), pages[html_column].cast("string"))
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    pages = pages.toDF("page_id", "url", "text").withColumn("host", host)
+    id_type = pages.schema[0].dataType.simpleString()
+    shards = _Shards(_gather_shards(pages.toDF("page_id", "url", "text"), id_type, rules), rules)
+    witnesses = _choose_witnesses(shards)
+    repeats = _find_repeats(shards, witnesses)
+    verdicts = store(repeats.drop("witnesses").join(_judge_slots(shards, repeats), "shard", "left"))
+    return shards.map(verdicts, _extract, f"page_id {id_type}, url string, text string, n_repeated_blocks bigint")
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """One row of the table of shards, with what has been found out about its host."""
+
+    row: pa.RecordBatch
+    rules: Boilerplate
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return pc.list_flatten(self.row[name]).to_numpy()
+
+    def value(self, name: str) -> int | bytes:
+        return self.row[name][0].as_py()
+
+    def repeat(self, names: list[str], times: int) -> Columns:
+        return [np.full(times, self.value(name)) for name in names]
+
+    @cached_property
+    def lines(self) -> list[bytes]:
+        return zstandard.decompress(self.value("lines")).splitlines()
+
+    @cached_property
+    def stream(self) -> HostStream:
+        words = Words.of(Texts.of(pa.array(self.lines, pa.binary())))
+        return HostStream.of(words, self["slots"], self.rules.repeat_tokens)
+
+    @cached_property
+    def witness_of_block(self) -> np.ndarray:
+        """Each block's page, or -1 if another copy speaks for that page."""
+        versions, firsts = np.unique(self["versions"], return_index=True)
+        chosen, pages = firsts[np.isin(versions, self["witnesses"])], np.full(len(self["versions"]), -1)
+        pages[chosen] = chosen
+        return np.repeat(pages, self["n_blocks"])
 
+
+@dataclass(frozen=True)
+class _Shards:
+    """The parsed pages, stored once with one row per shard."""
+
+    table: DataFrame
+    rules: Boilerplate
+
+    def map(self, findings: DataFrame, function: Callable[[_Shard], Columns], schema: str) -> DataFrame:
+        """Apply a function to each shard together with its row of ``findings``."""
+        rules = self.rules
+
+        def apply(batches: Batches) -> Iterator[Columns]:
+            return (function(_Shard(batch.slice(row, 1), rules)) for batch in batches for row in range(len(batch)))
+
+        # A host's shards have equal lists, which take far less room in a file than in memory.
+        lists = [F.coalesce(F.array_size(name), F.lit(0)) for name, kind in findings.dtypes if kind.startswith("array")]
+        numbers = findings.agg(F.sum(sum(lists) + len(findings.columns))).first()[0] or 0
+        strategy = "broadcast" if 8 * numbers <= joins.MAX_BROADCAST_BYTES else "merge"
+        return map_partitions(self.table.join(findings.drop("host").hint(strategy), "shard"), apply, schema)
+
+
+def _gather_shards(pages: DataFrame, id_type: str, rules: Boilerplate) -> DataFrame:
+    pages = pages.withColumn("host", F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)))
     # Even an empty page takes room in a task.
     weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 256)
     large = pages.groupBy("host").agg(F.ceil(weight / rules.shard_bytes).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    sharded = lookup(pages, store(large), ["host"], ["page_id"])
-    sharded = sharded.select("page_id", "url", "text", F.xxhash64("host", shard).alias("shard"))
+    shard = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("shards", F.lit(1)))
+    sharded = lookup(pages, store(large), ["host"], ["page_id", "url"])
+    sharded = sharded.select("host", F.xxhash64("host", shard).alias("shard"), "page_id", "url", "text")
+
+    place, blocks = "host bigint, shard bigint", "lines binary, slots array<bigint>, zones array<int>"
+    per_page = {"page_ids": id_type, "urls": "string", "contents": "bigint", "versions": "bigint", "n_blocks": "int"}
+    one_page = ", ".join(f"{name} {kind}" for name, kind in per_page.items())
+    all_pages = ", ".join(f"{name} array<{kind}>" for name, kind in per_page.items())
+    parsed = map_chunks(sharded, lambda chunk: _parse(chunk, rules.use_markup), f"{place}, {one_page}, {blocks}")
+    return store(map_groups(parsed, ["shard"], _concatenate, f"{place}, {all_pages}, {blocks}"))
+
+
+def _choose_witnesses(shards: _Shards) -> DataFrame:
+    """Per shard, the pages that speak for all their copies, and on how many pages of the host a repeat must be."""
+    pages = shards.table.select("host", "shard", F.inline(F.arrays_zip("contents", "versions")))
+    chosen = pages.groupBy("host", "contents").agg(F.min(F.struct("versions", "shard")).alias("page")).select("page.*")
+    listed = chosen.groupBy("shard").agg(F.collect_list("versions").alias("witnesses"))
+    hosts = pages.groupBy("host").agg(F.count_distinct("contents").alias("host_pages"))
 
-    names = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"
-    parsed = map_chunks(sharded, _parse, f"{names}, shard bigint, lines binary, slots array<bigint>, zones array<int>")
-    return map_groups(parsed, ["shard"], partial(_extract, rules), f"{names}, text string, n_repeated_blocks bigint")
+    def share_of_pages(share: float) -> Column:
+        return F.greatest(F.ceil(share * F.col("host_pages") - 1e-9), F.lit(2))
 
+    least = {"needed": share_of_pages(shards.rules.repeat_share), "most": share_of_pages(shards.rules.host_share)}
+    sized = lookup(shards.table.select("host", "shard"), store(hosts.withColumns(least)), ["host"], ["shard"])
+    return store(sized.join(listed, "shard", "left"))
 
-def suffix_classes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array to ``depth`` tokens by prefix doubling, and the offsets of its runs that agree that far.
 
-    Within a run the suffixes are in the order of the stream.
+def _find_repeats(shards: _Shards, witnesses: DataFrame) -> DataFrame:
+    """Add each host's ``repeats``, and as ``common`` those on most of its pages.
+
+    A nominee is on half the ``repeat_share`` of the pages. So however large a host is, it has no more of them
+    than ``2 / repeat_share`` of its average pages have tokens.
     """
-    ranks, known = np.unique(tokens, return_inverse=True)[1] + 1, 1
-    while True:
-        step = min(known, depth - known)
-        keys = ranks << 32
-        keys[: max(len(keys) - step, 0)] |= ranks[step:]
-        known += step
-        order = np.argsort(keys, kind="stable" if known == depth else None)
-        runs = arrays.run_offsets(keys[order])
-        if known == depth:
-            return order, runs
-        ranks[order] = arrays.owners_of(np.diff(runs)) + 1
-
-
-def _parse(chunk: pa.RecordBatch) -> Columns:
+
+    def add_up(findings: DataFrame, count: Callable[[_Shard], Columns]) -> DataFrame:
+        counts = shards.map(findings, count, _SUBSTRING_COUNTS)
+        return counts.groupBy("host", "needed", "most", "substring").agg(F.sum("pages").alias("pages"))
+
+    def tell_shards(counts: DataFrame, **conditions: Column) -> DataFrame:
+        lists = (F.collect_list(F.when(holds, F.col("substring"))).alias(name) for name, holds in conditions.items())
+        return store(lookup(witnesses, store(counts.groupBy("host").agg(*lists)), ["host"], ["shard"]))
+
+    pages = F.col("pages")
+    nominated = tell_shards(add_up(witnesses, _nominate), nominees=2 * pages >= F.col("needed"))
+    counted = add_up(nominated, _count_nominees)
+    return tell_shards(counted, repeats=pages >= F.col("needed"), common=pages >= F.col("most"))
+
+
+def _judge_slots(shards: _Shards, repeats: DataFrame) -> DataFrame:
+    """Per shard, its slots that hold little but repeats, and those that enough pages have to be judged at all."""
+    rules, names = shards.rules, ("host", "shard", "slot", *_SLOT_TOTALS)
+    parts = store(shards.map(repeats, _measure_slots, ", ".join(f"{name} bigint" for name in names)))
+    slots = parts.groupBy("host", "slot").agg(
+        F.sum("pages").alias("pages"), (F.sum("repeated") >= rules.host_share * F.sum("tokens")).alias("stale")
+    )
+    # If most article text repeats, the pages are versions of one article rather than a template.
+    varied = F.sum("article_repeated") < rules.block_share * F.sum("article_tokens")
+    own = lookup(parts.select("host", "shard", "slot"), slots, ["host", "slot"], ["shard"])
+    own = lookup(own, parts.groupBy("host").agg(varied.alias("varied")), ["host"], ["shard", "slot"])
+    verdicts = {
+        "stale_slots": F.col("stale"),
+        "judged_slots": F.col("pages") >= rules.min_pages,
+        "judged_article_slots": (F.col("pages") >= rules.min_article_pages) & F.col("varied"),
+    }
+    lists = (F.collect_list(F.when(holds, F.col("slot"))).alias(name) for name, holds in verdicts.items())
+    return own.groupBy("shard").agg(*lists)
+
+
+def _parse(chunk: pa.RecordBatch, use_markup: bool) -> Columns:
+    """Copies have equal ``contents``: they differ at most in their furniture. ``versions`` hashes that too."""
     pages = [split_blocks(html.decode(errors="replace")) for html in Texts.of(chunk["text"]).to_binary().to_pylist()]
+    if not use_markup:
+        pages = [[block._replace(zone=Zone.UNMARKED) for block in page] for page in pages]
+    lines = ["".join(f"{block.text}\n" for block in page) for page in pages]
+    slots = [[block.slot for block in page] for page in pages]
+    zones = [[block.zone for block in page] for page in pages]
     compressor = zstandard.ZstdCompressor(level=1)
     return [
-        *chunk.select(["page_id", "url", "shard"]).columns,
-        [compressor.compress("\n".join(block.text for block in page).encode()) for page in pages],
-        [[block.slot for block in page] for page in pages],
-        [[block.zone for block in page] for page in pages],
+        *chunk.select(["host", "shard", "page_id", "url"]).columns,
+        [_digest("\n".join(block.text for block in page if block.zone != Zone.FURNITURE)) for page in pages],
+        [_digest(f"{text}{own_slots}{bytes(own_zones)}") for text, own_slots, own_zones in zip(lines, slots, zones)],
+        [len(page) for page in pages],
+        [compressor.compress(text.encode()) for text in lines],
+        slots,
+        zones,
     ]
 
 
-def _extract(rules: Boilerplate, shard: pa.Table) -> Columns:
-    decompressor = zstandard.ZstdDecompressor()
-    pages = [decompressor.decompress(lines).splitlines() for lines in shard["lines"].to_pylist()]
-    offsets = arrays.offsets_of([len(page) for page in pages])
-    slots, zones = (pc.list_flatten(shard[name]).to_numpy() for name in ("slots", "zones"))
-    if not rules.use_markup:
-        zones = np.full(len(zones), Zone.UNMARKED)
-
-    def join_lines(chosen: np.ndarray) -> list[bytes]:
-        return [b"\n".join(compress(page, chosen[start:])) for page, start in zip(pages, offsets, strict=False)]
-
-    contents = pa.array(join_lines(zones != Zone.FURNITURE)).dictionary_encode().indices.to_numpy()
-    words = Words.of(Texts.of(pa.array([line for page in pages for line in page], pa.binary())))
-    repeated = _find_boilerplate(rules, words, slots, zones == Zone.ARTICLE, offsets, contents)
-    texts = pa.array(join_lines(~repeated & (zones != Zone.FURNITURE))).cast(pa.string())
-    names = (shard[name].combine_chunks() for name in ("page_id", "url"))
-    return [*names, texts, arrays.reduce_each(np.add, repeated, offsets)]
-
-
-def _find_boilerplate(
-    rules: Boilerplate, words: Words, slots: np.ndarray, in_article: np.ndarray, pages: np.ndarray, contents: np.ndarray
-) -> np.ndarray:
-    """Which blocks are boilerplate. ``pages`` has the pages' offsets; copies of a page have equal ``contents``."""
-    # A block is its words between tokens for its slot, padded so that a whole short block is long enough to repeat.
-    sizes = np.maximum(words.counts + 2, rules.repeat_tokens)
-    blocks = arrays.offsets_of(sizes)
-    tokens = np.repeat(arrays.mix(slots), sizes)
-    tokens[arrays.ranges(blocks[:-1] + 1, words.counts)] = words.hashes
-    page_sizes = np.diff(blocks[pages])
-
-    order, runs = suffix_classes(tokens, rules.repeat_tokens)
-    run_of = np.empty(len(tokens), np.int64)
-    run_of[order] = arrays.owners_of(np.diff(runs))
-    starts = arrays.ranges(blocks[:-1], sizes - rules.repeat_tokens + 1)
-    holders = _count_contents(run_of[starts], np.repeat(contents, page_sizes)[starts])
-
-    def covered(least_pages: float) -> np.ndarray:
-        ends, chosen = np.zeros(len(tokens), np.int64), starts[holders >= least_pages]
-        ends[chosen] = chosen + rules.repeat_tokens
-        return arrays.reduce_each(np.add, np.maximum.accumulate(ends) > np.arange(len(tokens)), blocks)
-
-    repeats, common = covered(2), covered(max(2, rules.host_share * (contents.max() + 1)))
-    content_of = np.repeat(contents, np.diff(pages))
-    once = 1 / np.bincount(contents)[content_of]
-    slot_of = np.unique(slots, return_inverse=True)[1]
-    stale_slot = np.bincount(slot_of, repeats * once) >= rules.host_share * np.bincount(slot_of, sizes * once)
-    boilerplate = np.where(stale_slot[slot_of], repeats, common) >= rules.block_share * sizes
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
-    # If most article text repeats, the pages are versions of one article rather than a template.
-    versions = (repeats * once)[in_article].sum() >= rules.block_share * (sizes * once)[in_article].sum()
-    pages_needed = np.where(in_article, np.inf if versions else rules.min_article_pages, rules.min_pages)
-    return boilerplate & (_count_contents(slot_of, content_of) >= pages_needed)
 
+def _concatenate(pages: pa.Table) -> Columns:
+    host, shard, *per_page, lines, slots, zones = (column.combine_chunks() for column in pages.columns)
+    text = b"".join(map(zstandard.ZstdDecompressor().decompress, lines.to_pylist()))
+
+    def as_list(values: pa.Array) -> pa.Array:
+        return arrays.lists_of(values, np.array([0, len(values)]))
+
+    blocks = [zstandard.compress(text)], as_list(slots.flatten()), as_list(zones.flatten())
+    return [host[:1], shard[:1], *map(as_list, per_page), *blocks]
+
+
+def _nominate(shard: _Shard) -> Columns:
+    """What the shards keep to themselves adds up to half the needed pages at most, so a repeat shows the other half."""
+    allowance = shard.value("needed") * len(shard["witnesses"]) // (2 * shard.value("host_pages"))
+    substrings, pages = shard.stream.frequent(shard.witness_of_block, allowance)
+    return [*shard.repeat(["host", "needed", "most"], len(pages)), substrings, pages]
+
+
+def _count_nominees(shard: _Shard) -> Columns:
+    pages = shard.stream.count(shard["nominees"], shard.witness_of_block)
+    held = np.flatnonzero(pages)
+    return [*shard.repeat(["host", "needed", "most"], len(held)), shard["nominees"][held], pages[held]]
+
+
+def _measure_slots(shard: _Shard) -> Columns:
+    slots, slot_of = np.unique(shard["slots"], return_inverse=True)
+    counted, amounts = shard.witness_of_block >= 0, (shard.stream.sizes, shard.stream.covered(shard["repeats"]))
+    totals = [
+        np.bincount(slot_of, tokens * blocks).astype(np.int64)
+        for blocks in (counted, counted & (shard["zones"] == Zone.ARTICLE))
+        for tokens in amounts
+    ]
+    pages = count_pages(slot_of, shard.witness_of_block, len(slots))
+    return [*shard.repeat(["host", "shard"], len(slots)), slots, pages, *totals]
+
+
+def _extract(shard: _Shard) -> Columns:
+    stream, zones, offsets = shard.stream, shard["zones"], arrays.offsets_of(shard["n_blocks"])
+
+    def among(slots: str) -> np.ndarray:
+        return np.isin(shard["slots"], shard[slots])
 
-def _count_contents(classes: np.ndarray, contents: np.ndarray) -> np.ndarray:
-    """For each element, on how many distinct pages its class occurs."""
-    pairs = np.sort(classes << 32 | contents)
-    return np.bincount(pairs[arrays.run_offsets(pairs)[:-1]] >> 32)[classes]
+    covered = np.where(among("stale_slots"), stream.covered(shard["repeats"]), stream.covered(shard["common"]))
+    judged = np.where(zones == Zone.ARTICLE, among("judged_article_slots"), among("judged_slots"))
+    repeated = judged & (covered >= shard.rules.block_share * stream.sizes)
+    kept = ~repeated & (zones != Zone.FURNITURE)
+    texts = [b"\n".join(compress(shard.lines[first:end], kept[first:end])) for first, end in pairwise(offsets)]
+    names = (pc.list_flatten(shard.row[name]) for name in ("page_ids", "urls"))
+    return [*names, pa.array(texts).cast(pa.string()), arrays.reduce_each(np.add, repeated, offsets)]

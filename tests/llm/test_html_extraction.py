@@ -1,6 +1,7 @@
 """Main text from pages whose articles are known. The sites and their reader comments are made up."""
 
 import re
+from collections import Counter
 from html import unescape
 from random import Random
 
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 
 from clinicmart.llm import queries
+from clinicmart.llm.host_stream import HostStream, suffix_classes
 from clinicmart.llm.html_blocks import Zone, split_blocks
-from clinicmart.llm.html_extraction import Boilerplate, extract_main_text, suffix_classes
+from clinicmart.llm.html_extraction import Boilerplate, extract_main_text
 from clinicmart.runtime.literals import literal_table
 from tests.llm.support import invented_words
 from tests.support import stored_rows
@@ -36,6 +38,23 @@ def test_suffixes_fall_into_classes_of_equal_beginnings(depth):
     assert len(runs) - 1 == len({tuple(tokens[start : start + depth]) for start in range(400)})
 
 
+def test_page_counts_are_those_of_listing_every_substring():
+    random = Random(3)
+    blocks = [random.choices(range(1, 5), k=random.randint(4, 12)) for _ in range(60)]
+    pages = np.sort(random.choices(range(-1, 9), k=60))
+    held = {
+        (page, tuple(block[start : start + 4]))
+        for page, block in zip(pages, blocks, strict=True)
+        for start in range(len(block) - 3)
+    }
+    expected = Counter(substring for page, substring in held if page >= 0)
+
+    stream = HostStream(np.concatenate(blocks).astype(np.uint64), np.array([len(block) for block in blocks]), 4)
+    substrings, counts = stream.frequent(pages, more_than=1)
+    assert sorted(counts) == sorted(count for count in expected.values() if count > 1)
+    assert stream.count(substrings, pages).tolist() == counts.tolist()
+
+
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
@@ -87,6 +106,14 @@ def test_repeats_alone_reveal_a_template_without_telling_markup(spark, shard_byt
     assert extract(spark, rows, Boilerplate(shard_bytes=shard_bytes)) == expected
 
 
+def test_repeats_are_found_though_no_shard_holds_them_twice(spark, without_broadcasts):
+    random = Random(4)
+    adverts, stories = [sentence(random) for _ in range(20)], [sentence(random, 50) for _ in range(40)]
+    html = [f'<div class="b">{adverts[number % 20]}</div><p>{story}' for number, story in enumerate(stories)]
+    rows = [(number, "http://a.example/", page) for number, page in enumerate(html + html[:1] * 20)]
+    assert extract(spark, rows, Boilerplate(shard_bytes=1)) == list(enumerate(stories + stories[:1] * 20))
+
+
 def test_a_notice_inside_every_article_goes_but_copied_articles_stay(spark):
     random = Random(1)
     notice, copied = sentence(random), sentence(random, 200)
