@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.amounts import ratio
@@ -12,33 +12,32 @@ from clinicmart.runtime.scratch import materialize
 
 SPAN_DAYS = 180
 
+_STRETCH_VISITS = 64
+
 
 def planned_visits(care_plans: DataFrame, horizon: date) -> DataFrame:
     """One row per planned visit. The first is on the start date and is always kept.
 
     Each later one follows after the next gap. A plan stops for good at a null gap or at the first
-    later visit beyond the horizon, even if a negative gap would lead back.
+    later visit beyond the horizon, even if a negative gap would lead back. Nothing is shuffled.
     """
-    gaps = F.array_prepend(F.coalesce("gap_days", F.array().cast("array<int>")), 0)
-    steps = care_plans.where(filled("start_date")).select(
-        "plan_id", "patient_id", "treatment_id", "start_date", F.posexplode(gaps).alias("step", "gap")
+    plan = ["plan_id", "patient_id", "treatment_id", "start_date"]
+    plans = care_plans.where(filled("start_date")).select(*plan, F.array_prepend(_gaps_until(horizon), 0).alias("gaps"))
+
+    # Adding up a stretch at a time spares each visit of a long plan the sum over all gaps before it.
+    first = F.col("first")
+    firsts = F.sequence(F.lit(0), F.size("gaps") - 1, F.lit(_STRETCH_VISITS))
+    stretches = plans.withColumn("first", F.explode(firsts)).withColumns(
+        {"days_before": _total(F.slice("gaps", 1, first)), "gaps": F.slice("gaps", first + 1, _STRETCH_VISITS)}
     )
-    # A plan's steps all came out of one input row, so its window is no larger than that row.
-    so_far = Window.partitionBy("plan_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    too_late = F.col("offset") > F.datediff(F.lit(horizon), "start_date")
-    stops_here = (F.col("step") > 0) & (F.col("gap").isNull() | too_late)
-    return (
-        steps.withColumn("offset", F.sum("gap").over(so_far))
-        .withColumn("stopped", F.bool_or(stops_here).over(so_far))
-        .where(~F.col("stopped"))
-        .select(
-            "plan_id",
-            (F.col("step") + 1).alias("visit_no"),
-            "patient_id",
-            "treatment_id",
-            F.date_add("start_date", F.col("offset").try_cast("int")).alias("planned_date"),
-            (F.col("step") == 0).alias("is_first_visit"),
-        )
+    offsets = F.transform("gaps", lambda _, place: F.col("days_before") + _total(F.slice("gaps", 1, place + 1)))
+    return stretches.select(*plan, "first", F.posexplode(offsets).alias("place", "offset")).select(
+        "plan_id",
+        (first + F.col("place") + 1).alias("visit_no"),
+        "patient_id",
+        "treatment_id",
+        F.date_add("start_date", F.col("offset").try_cast("int")).alias("planned_date"),
+        (first + F.col("place") == 0).alias("is_first_visit"),
     )
 
 
@@ -74,3 +73,20 @@ def plan_adherence(care_plans: DataFrame, visits: DataFrame, horizon: date, tole
             F.min(F.when(~kept, F.col("planned_date"))).alias("first_missed_date"),
         )
     )
+
+
+def _gaps_until(horizon: date) -> Column:
+    """A plan's gaps before the one that stops it. From there on the running offset is null."""
+    gaps = F.coalesce("gap_days", F.array().cast("array<int>"))
+
+    def advance(so_far: Column, gap: Column) -> Column:
+        offset = so_far["offset"] + gap
+        goes_on = (offset <= F.datediff(F.lit(horizon), "start_date")).eqNullSafe(True)
+        return F.struct(F.when(goes_on, offset).alias("offset"), (so_far["taken"] + goes_on.cast("int")).alias("taken"))
+
+    start = F.struct(F.lit(0), F.lit(0)).cast("struct<offset bigint, taken int>")
+    return F.slice(gaps, 1, F.aggregate(gaps, start, advance)["taken"])
+
+
+def _total(days: Column) -> Column:
+    return F.aggregate(days, F.lit(0).cast("bigint"), lambda total, gap: total + gap)

@@ -1,6 +1,7 @@
 """Small cases worked out by hand, each on the boundaries of its query's rules. All patients are made up."""
 
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 from math import nan
 
 import pytest
@@ -10,7 +11,7 @@ from clinicmart.plans.models.returns import _features
 from clinicmart.plans.profiling.exact import write_first_look
 from clinicmart.plans.registry import erasure
 from clinicmart.runtime.literals import literal_table
-from tests.support import assert_same_rows, make_table, store_tables, tuples
+from tests.support import assert_same_rows, final_plan, make_table, store_tables, tuples
 
 
 @pytest.fixture
@@ -32,6 +33,15 @@ def table(columns, *rows, **shared):
     return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]
 
 
+def test_a_long_schedule_is_expanded_without_a_shuffle(run):
+    start, gaps = date(2022, 1, 1), [3, -2, 0, 1] * 250
+    plans = table("plan_id start_date gap_days", (1, start, [*gaps, 2**31 - 1, 1]))
+    visits = run("expand_schedule", care_plans=plans).select("visit_no", "planned_date")
+    expected = [start + timedelta(days) for days in accumulate(gaps, initial=0)]
+    assert sorted(visits.collect()) == list(enumerate(expected, 1))
+    assert "Exchange" not in final_plan(visits)
+
+
 def test_a_schedule_ends_at_the_horizon_or_a_missing_gap(run):
     plans = table(
         "plan_id start_date gap_days",
