@@ -31,10 +31,14 @@ STATE_ON_DISK = {
 def start_appending(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), interval: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table, whose own log hides the files of unfinished batches."""
+    """Append a stream to a Parquet table, whose own log hides the files of unfinished batches.
+
+    A batch's rows are gathered by ``partition_by`` first, so that not every task writes a file into every part.
+    """
     path = f"{folder}/{_APPENDED}"
     record_schema(Files(rows.sparkSession), path, rows.schema)
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = gathered.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
     return _start(rows.sparkSession, writer, folder, interval)
 
 

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clinicmart.schemas import schema_of
+from clinicmart.session import session_settings
 from clinicmart.sources.store import StoreState, TableStore
 from clinicmart.streaming import appointments, cohorts, first_visits, plan_matches, sessions, visits
 from clinicmart.streaming.feeds import read_feed
-from clinicmart.streaming.sinks import read_appended
+from clinicmart.streaming.sinks import read_appended, start_appending
 from tests.support import assert_same_rows, make_table, tuples
 
 NINE = datetime(2024, 1, 31, 9)
@@ -49,6 +50,18 @@ def test_a_batch_that_fails_is_counted_once(spark, tmp_path, store, monkeypatch,
     assert_same_rows(tuples(store.read(appointments.DAILY_ATTENDANCE)), [("C1", NINE.date(), 3, 1, 0, 3.3, 2 / 3)])
 
 
+def test_an_appended_batch_has_one_file_per_small_part_and_several_for_a_large_one(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "least(id % 100, 3) AS part")
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        start_appending(stream, str(tmp_path / "out"), ["part"]).awaitTermination()
+
+    files = [len(list((tmp_path / "out").rglob(f"part={part}/*.parquet"))) for part in range(4)]
+    assert files[:3] == [1, 1, 1] and files[3] > 1
+    assert read_appended(spark, str(tmp_path / "out")).count() == 40_000
+
+
 def test_a_late_booking_joins_two_sessions_across_a_month_end(spark, tmp_path, store):
     feed, start = Feed(spark, tmp_path, "appointments"), datetime(2024, 1, 31, 23, 30)
 
