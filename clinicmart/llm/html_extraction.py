@@ -28,14 +28,17 @@ from pyspark.sql import functions as F
 from clinicmart.llm import arrays
 from clinicmart.llm.host_stream import HostStream, count_pages
 from clinicmart.llm.html_blocks import Zone, split_blocks
-from clinicmart.llm.tasks import Batches, Columns, map_chunks, map_groups, map_partitions, store
+from clinicmart.llm.tasks import BATCH_BYTES, Batches, Columns, map_chunks, map_groups, map_partitions, store
 from clinicmart.llm.texts import Texts, Words
 from clinicmart.operators import joins
 from clinicmart.operators.joins import lookup
+from clinicmart.session import session_settings
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SUBSTRING_COUNTS = "host bigint, needed bigint, most bigint, substring bigint, pages bigint"
 _SLOT_TOTALS = ("pages", "tokens", "repeated", "article_tokens", "article_repeated")
+# A shard is one large row, and Spark's reader holds a whole row group of them at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(BATCH_BYTES), "parquet.page.size.row.check.min": "1"}
 
 
 @dataclass(frozen=True)
@@ -154,7 +157,8 @@ def _gather_shards(pages: DataFrame, id_type: str, rules: Boilerplate) -> DataFr
     one_page = ", ".join(f"{name} {kind}" for name, kind in per_page.items())
     all_pages = ", ".join(f"{name} array<{kind}>" for name, kind in per_page.items())
     parsed = map_chunks(sharded, lambda chunk: _parse(chunk, rules.use_markup), f"{place}, {one_page}, {blocks}")
-    return store(map_groups(parsed, ["shard"], _concatenate, f"{place}, {all_pages}, {blocks}"))
+    with session_settings(pages.sparkSession, _SMALL_ROW_GROUPS):
+        return store(map_groups(parsed, ["shard"], _concatenate, f"{place}, {all_pages}, {blocks}"))
 
 
 def _choose_witnesses(shards: _Shards) -> DataFrame:
