@@ -56,10 +56,10 @@ class HostStream:
     def frequent(self, pages: np.ndarray, more_than: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash and page count of the substrings on ``more_than`` distinct pages. ``pages`` has each block's page."""
         order, runs = suffix_classes(self.tokens, self.depth)
-        page_at = np.full(len(self.tokens), -1)
-        page_at[self._starts] = self._per_substring(pages)
+        page_at, is_start = np.full(len(self.tokens), -1), np.zeros(len(self.tokens), bool)
+        page_at[self._starts], is_start[self._starts] = self._per_substring(pages), True
         holders = count_pages(arrays.owners_of(np.diff(runs)), page_at[order], len(runs) - 1)
-        chosen = np.flatnonzero(holders > more_than)
+        chosen = np.flatnonzero((holders > more_than) & arrays.reduce_each(np.logical_or, is_start[order], runs, bool))
         return self._hashes[order[runs[chosen]]], holders[chosen]
 
     def count(self, substrings: np.ndarray, pages: np.ndarray) -> np.ndarray:
@@ -74,6 +74,11 @@ class HostStream:
         inside = np.maximum.accumulate(ends) > np.arange(len(ends))
         return arrays.reduce_each(np.add, inside, arrays.offsets_of(self.sizes))
 
+    @cached_property
+    def substrings(self) -> np.ndarray:
+        """The hash of every substring, in the order of the stream."""
+        return self._hashes[self._starts]
+
     @cached_property
     def _starts(self) -> np.ndarray:
         return arrays.ranges(arrays.offsets_of(self.sizes)[:-1], self.sizes - self.depth + 1)
@@ -86,4 +91,4 @@ class HostStream:
         return np.repeat(per_block, self.sizes - self.depth + 1)
 
     def _places_in(self, substrings: np.ndarray) -> np.ndarray:
-        return pc.index_in(self._hashes[self._starts], pa.array(substrings, pa.int64())).fill_null(-1).to_numpy()
+        return pc.index_in(self.substrings, pa.array(substrings, pa.int64())).fill_null(-1).to_numpy()

@@ -6,10 +6,9 @@ a slot of the template that holds little but repeats, as rotating adverts do. A
 articles happen to share is neither, and stays. What repetition cannot reveal, such as reader comments
 or the menu of a host's only page, is known by its markup.
 
-A large host is cut into shards, each with a suffix array of its own. What is frequent on the host is so in
-some of its shards, which nominate it, and all shards then count the nominees (Savasere, Omiecinski and
-Navathe, "An efficient algorithm for mining association rules in large databases", 1995). So every rule
-sees exact counts over the whole host, however it is cut.
+A large host is cut into shards, each with a suffix array of its own. The shards' page counts of all substrings
+are added up, and each shard is told which of its own substrings repeat. So every rule sees exact counts over
+the whole host, however large it is and however it is cut.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,7 +34,10 @@ from clinicmart.operators.joins import lookup
 from clinicmart.session import session_settings
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_SUBSTRING_COUNTS = "host bigint, needed bigint, most bigint, substring bigint, pages bigint"
+_FINGERPRINT_COUNTS = "host bigint, shard bigint, part bigint, counts binary"
+_SUBSTRING_COUNTS = "host bigint, shard bigint, most bigint, substring bigint, pages bigint"
+# A host's fingerprints fall into as many parts as it has shards, and have this many bits within a part.
+_PART_BITS = 28
 _SLOT_TOTALS = ("pages", "tokens", "repeated", "article_tokens", "article_repeated")
 # A shard is one large row, and Spark's reader holds a whole row group of them at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(BATCH_BYTES), "parquet.page.size.row.check.min": "1"}
@@ -45,15 +47,15 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": str(BATCH_BYTES), "parquet.page.size.
 class Boilerplate:
     """What counts as boilerplate.
 
-    A repeat has ``repeat_tokens`` tokens or is a whole block, and is on ``repeat_share`` of its host's distinct
-    pages, two at least. It must cover ``block_share`` of a block, and either be on ``host_share`` of the pages
+    A repeat has ``repeat_tokens`` tokens or is a whole block, and is on ``repeat_pages`` of its host's distinct
+    pages or more. It must cover ``block_share`` of a block, and either be on ``host_share`` of the pages
     or lie in a slot that is covered to that share. A slot is judged once ``min_pages`` pages have it, and
     within a marked article once ``min_article_pages`` do. ``shard_bytes`` of HTML bound a task's work, and
     never change the result.
     """
 
     repeat_tokens: int = 8
-    repeat_share: float = 0.01
+    repeat_pages: int = 2
     block_share: float = 0.6
     host_share: float = 0.8
     min_pages: int = 3
@@ -62,8 +64,8 @@ class Boilerplate:
     use_markup: bool = True
 
     def __post_init__(self) -> None:
-        if not 0 < self.repeat_share <= self.host_share:
-            raise ValueError("repeat_share must be above 0 and at most host_share")
+        if self.repeat_pages < 2 or not self.host_share > 0:
+            raise ValueError("repeat_pages must be at least 2, and host_share above 0")
 
 
 def extract_main_text(
@@ -113,6 +115,10 @@ class _Shard:
         words = Words.of(Texts.of(pa.array(self.lines, pa.binary())))
         return HostStream.of(words, self["slots"], self.rules.repeat_tokens)
 
+    def fingerprints(self, substrings: np.ndarray) -> np.ndarray:
+        """The hashes cut short, alike in all shards of the host."""
+        return substrings % (self.value("host_shards") << _PART_BITS)
+
     @cached_property
     def witness_of_block(self) -> np.ndarray:
         """Each block's page, or -1 if another copy speaks for that page."""
@@ -136,7 +142,7 @@ class _Shards:
         def apply(batches: Batches) -> Iterator[Columns]:
             return (function(_Shard(batch.slice(row, 1), rules)) for batch in batches for row in range(len(batch)))
 
-        # A host's shards have equal lists, which take far less room in a file than in memory.
+        # A host's shards have overlapping lists, which can take far less room in a file than in memory.
         lists = [F.coalesce(F.array_size(name), F.lit(0)) for name, kind in findings.dtypes if kind.startswith("array")]
         numbers = findings.agg(F.sum(sum(lists) + len(findings.columns))).first()[0] or 0
         strategy = "broadcast" if 8 * numbers <= joins.MAX_BROADCAST_BYTES else "merge"
@@ -162,39 +168,39 @@ def _gather_shards(pages: DataFrame, id_type: str, rules: Boilerplate) -> DataFr
 
 
 def _choose_witnesses(shards: _Shards) -> DataFrame:
-    """Per shard, the pages that speak for all their copies, and on how many pages of the host a repeat must be."""
+    """Per shard, the pages that speak for all their copies, and how many pages are ``most`` of its host's."""
     pages = shards.table.select("host", "shard", F.inline(F.arrays_zip("contents", "versions")))
     chosen = pages.groupBy("host", "contents").agg(F.min(F.struct("versions", "shard")).alias("page")).select("page.*")
     listed = chosen.groupBy("shard").agg(F.collect_list("versions").alias("witnesses"))
-    hosts = pages.groupBy("host").agg(F.count_distinct("contents").alias("host_pages"))
-
-    def share_of_pages(share: float) -> Column:
-        return F.greatest(F.ceil(share * F.col("host_pages") - 1e-9), F.lit(2))
-
-    least = {"needed": share_of_pages(shards.rules.repeat_share), "most": share_of_pages(shards.rules.host_share)}
-    sized = lookup(shards.table.select("host", "shard"), store(hosts.withColumns(least)), ["host"], ["shard"])
+    most = F.greatest(F.ceil(shards.rules.host_share * F.count_distinct("contents") - 1e-9), F.lit(2))
+    hosts = pages.groupBy("host").agg(most.alias("most"), F.count_distinct("shard").alias("host_shards"))
+    sized = lookup(shards.table.select("host", "shard"), store(hosts), ["host"], ["shard"])
     return store(sized.join(listed, "shard", "left"))
 
 
 def _find_repeats(shards: _Shards, witnesses: DataFrame) -> DataFrame:
-    """Add each host's ``repeats``, and as ``common`` those on most of its pages.
+    """Add the ``repeats`` that each shard holds, and as ``common`` those on most of its host's pages.
 
-    A nominee is on half the ``repeat_share`` of the pages. So however large a host is, it has no more of them
-    than ``2 / repeat_share`` of its average pages have tokens.
+    Most substrings are on one page only, so pages are first added up by fingerprint, which is a fraction of the
+    data. Substrings that share a fingerprint can only raise its sum, so no repeat is lost. Those whose sum is
+    high enough are the nominees, and are added up again by their whole hash.
     """
+    needed, substring, pages = shards.rules.repeat_pages, F.col("substring"), F.col("pages")
 
-    def add_up(findings: DataFrame, count: Callable[[_Shard], Columns]) -> DataFrame:
-        counts = shards.map(findings, count, _SUBSTRING_COUNTS)
-        return counts.groupBy("host", "needed", "most", "substring").agg(F.sum("pages").alias("pages"))
+    def tell_shards(found: DataFrame, **lists: Column) -> DataFrame:
+        own = found.groupBy("shard").agg(*(values.alias(name) for name, values in lists.items()))
+        return store(witnesses.join(own, "shard", "left"))
 
-    def tell_shards(counts: DataFrame, **conditions: Column) -> DataFrame:
-        lists = (F.collect_list(F.when(holds, F.col("substring"))).alias(name) for name, holds in conditions.items())
-        return store(lookup(witnesses, store(counts.groupBy("host").agg(*lists)), ["host"], ["shard"]))
+    parts = shards.map(witnesses, _count_fingerprints, _FINGERPRINT_COUNTS)
+    found = map_groups(parts, ["host", "part"], lambda part: _nominate(part, needed), "shard bigint, own array<bigint>")
+    nominated = tell_shards(found, nominees=F.flatten(F.collect_list("own")))
 
-    pages = F.col("pages")
-    nominated = tell_shards(add_up(witnesses, _nominate), nominees=2 * pages >= F.col("needed"))
-    counted = add_up(nominated, _count_nominees)
-    return tell_shards(counted, repeats=pages >= F.col("needed"), common=pages >= F.col("most"))
+    counts = store(shards.map(nominated, _count_nominees, _SUBSTRING_COUNTS))
+    totals = counts.groupBy("host", "most", "substring").agg(F.sum("pages").alias("pages")).where(pages >= needed)
+    repeats = totals.select("host", "substring", (pages >= F.col("most")).alias("is_common"))
+    held = lookup(counts.select("host", "shard", "substring"), repeats, ["host", "substring"], ["shard"], "inner")
+    common = F.collect_list(F.when(F.col("is_common"), substring))
+    return tell_shards(held, repeats=F.collect_list(substring), common=common)
 
 
 def _judge_slots(shards: _Shards, repeats: DataFrame) -> DataFrame:
@@ -252,17 +258,45 @@ def _concatenate(pages: pa.Table) -> Columns:
     return [host[:1], shard[:1], *map(as_list, per_page), *blocks]
 
 
-def _nominate(shard: _Shard) -> Columns:
-    """What the shards keep to themselves adds up to half the needed pages at most, so a repeat shows the other half."""
-    allowance = shard.value("needed") * len(shard["witnesses"]) // (2 * shard.value("host_pages"))
-    substrings, pages = shard.stream.frequent(shard.witness_of_block, allowance)
-    return [*shard.repeat(["host", "needed", "most"], len(pages)), substrings, pages]
+def _count_fingerprints(shard: _Shard) -> Columns:
+    """Substrings that the shard has only in copies are listed with 0 pages, so that it learns of them too."""
+    least = shard.rules.repeat_pages if shard.value("host_shards") == 1 else 0
+    substrings, pages = shard.stream.frequent(shard.witness_of_block, least - 1)
+    fingerprints = shard.fingerprints(substrings)
+    order = np.argsort(fingerprints)
+    (parts, rests), pages = np.divmod(fingerprints[order], 1 << _PART_BITS), pages[order]
+    runs = arrays.run_offsets(parts)
+    counts = [_pack(rests[first:end], pages[first:end]) for first, end in pairwise(runs)]
+    return [*shard.repeat(["host", "shard"], len(counts)), parts[runs[:-1]], counts]
+
+
+def _pack(ascending: np.ndarray, pages: np.ndarray) -> bytes:
+    """Gaps and counts are small numbers, which compress well once bytes of equal weight stand together."""
+    numbers = np.column_stack([np.diff(ascending, prepend=0), pages]).astype("<u4")
+    return zstandard.compress(numbers.view(np.uint8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, pages = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u4").T
+    return np.cumsum(gaps, dtype=np.int64), pages
+
+
+def _nominate(part: pa.Table, needed: int) -> Columns:
+    """Each shard's fingerprints in this part whose pages add up to ``needed`` over the host."""
+    rests, pages = zip(*map(_unpack, part["counts"].to_pylist()))
+    fingerprints = part["part"][0].as_py() << _PART_BITS | np.concatenate(rests)
+    classes = np.unique(fingerprints, return_inverse=True)[1]
+    chosen = (np.bincount(classes, np.concatenate(pages)) >= needed)[classes]
+    offsets = arrays.offsets_of(chosen)[arrays.offsets_of(np.array([len(own) for own in rests]))]
+    return [part["shard"].combine_chunks(), arrays.lists_of(fingerprints[chosen], offsets)]
 
 
 def _count_nominees(shard: _Shard) -> Columns:
-    pages = shard.stream.count(shard["nominees"], shard.witness_of_block)
-    held = np.flatnonzero(pages)
-    return [*shard.repeat(["host", "needed", "most"], len(held)), shard["nominees"][held], pages[held]]
+    substrings = shard.stream.substrings
+    nominated = pc.is_in(shard.fingerprints(substrings), pa.array(shard["nominees"], pa.int64()))
+    nominees = pc.unique(pc.filter(substrings, nominated)).to_numpy()
+    pages = shard.stream.count(nominees, shard.witness_of_block)
+    return [*shard.repeat(["host", "shard", "most"], len(pages)), nominees, pages]
 
 
 def _measure_slots(shard: _Shard) -> Columns:

@@ -114,6 +114,20 @@ def test_repeats_are_found_though_no_shard_holds_them_twice(spark, without_broad
     assert extract(spark, rows, Boilerplate(shard_bytes=1)) == list(enumerate(stories + stories[:1] * 20))
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 50_000])
+def test_rare_repeats_go_on_a_large_host(spark, shard_bytes):
+    random = Random(5)
+    footer, quote, *adverts = (sentence(random) for _ in range(1502))
+    rows, expected = [], []
+    for number in range(3000):
+        lines = [sentence(random, 40), *[quote] * (number % 500 == 0)]
+        html = f'<div class="b">{adverts[number % 1500]}</div><div class="c"><p>{"<p>".join(lines)}</div>'
+        rows.append((number, f"http://a.example/{number}", html + f'<div class="d">{footer}</div>' * (number < 5)))
+        expected.append("\n".join(lines))
+    copies = [(3000 + number, f"{url}?copy", html) for number, url, html in rows[:20]]
+    assert extract(spark, rows + copies, Boilerplate(shard_bytes=shard_bytes)) == [*enumerate(expected + expected[:20])]
+
+
 def test_a_notice_inside_every_article_goes_but_copied_articles_stay(spark):
     random = Random(1)
     notice, copied = sentence(random), sentence(random, 200)
