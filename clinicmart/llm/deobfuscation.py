@@ -7,6 +7,7 @@ model's surprisal. Costs are whole sixteenths of a nat.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase
@@ -31,8 +32,8 @@ DOUBLED_COST = 9 * PER_NAT
 STRETCHED_COST = 1 * PER_NAT
 SPELLED_OUT_COST = 0
 SPLIT_WORD_COST = 5 * PER_NAT
-# A longer stretch of doubtful characters is no word, and is decoded in pieces of this length side by side.
-LONGEST_STRETCH = 128
+# Stretches of doubtful characters up to this length are decoded side by side, longer ones alone. It affects only speed.
+SHORT_STRETCH = 128
 
 _SYMBOLS, _BITS, _CONTEXT = 32, 5, 3
 _GAP, _DIGIT, _NON_ASCII = 0, 27, 28
@@ -88,26 +89,30 @@ class CharacterModel:
         for _ in range(_CONTEXT):
             searched[1:] |= searched[:-1] & in_word[:-1]
         places = np.flatnonzero(searched)
-        unbroken = np.diff(arrays.run_offsets(places - np.arange(len(places))))
-        stretches = np.append(np.flatnonzero(arrays.ranges(0, unbroken) % LONGEST_STRETCH == 0), len(places))
-        states = np.zeros(len(stretches) - 1, np.int64)
+        stretches = np.append(np.flatnonzero(~(searched[places - 1] & in_word[places - 1])), len(places))
+        firsts, ends, short = stretches[:-1], stretches[1:], np.diff(stretches) <= SHORT_STRETCH
+        states = np.zeros(len(firsts), np.int64)
         for back in range(_CONTEXT, 0, -1):
-            states = _next_states(states, symbols[places[stretches[:-1]] - back])
+            states = _next_states(states, symbols[places[firsts] - back])
 
         arc_symbols = _WRITTEN_SYMBOL[data[places]]
         arc_costs = np.where((arc_symbols > 0) & resembles[places, None], LOOKALIKE_COST, _IMPOSSIBLE).astype(np.int16)
         arc_costs[:, 0], arc_costs[:, _DROP] = 0, drop_costs[places]
-        arcs = self._viterbi(arc_symbols, arc_costs, stretches, states)
+        arcs = self._viterbi(arc_symbols, arc_costs, firsts[short], ends[short], states[short])
+        for first, end, state in zip(firsts[~short], ends[~short], states[~short].tolist(), strict=True):
+            arcs[first:end] = self._viterbi_alone(arc_symbols[first:end], arc_costs[first:end], state)
 
         data[places] = _WRITTEN[data[places], arcs]
         dropped = np.sort(np.concatenate([np.arange(_CONTEXT), places[arcs == _DROP], offsets[1:] - 1]))
         return Texts(np.delete(data, dropped), offsets - np.searchsorted(dropped, offsets))
 
-    def _viterbi(self, symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, states: np.ndarray) -> np.ndarray:
+    def _viterbi(
+        self, symbols: np.ndarray, costs: np.ndarray, firsts: np.ndarray, ends: np.ndarray, states: np.ndarray
+    ) -> np.ndarray:
         """The best arc at every place. All stretches advance together, each with its cheapest path to every state."""
-        places, totals, alive = offsets[:-1], np.zeros(len(states), np.int64), np.arange(len(states))
+        places, totals, alive = firsts, np.zeros(len(states), np.int64), np.arange(len(states))
         is_last = np.zeros(len(costs), bool)
-        is_last[offsets[1:] - 1] = True
+        is_last[ends - 1] = True
         trail = []
         while len(places):
             parents, arcs = np.divmod(np.flatnonzero(costs.take(places, axis=0) != _IMPOSSIBLE), 4)
@@ -132,6 +137,30 @@ class CharacterModel:
             on_path = parents[on_path]
         return chosen
 
+    def _viterbi_alone(self, symbols: np.ndarray, costs: np.ndarray, start: int) -> list[int]:
+        """The same search for one long stretch, whose few paths at each place would not repay calls to NumPy."""
+        surprisal, paths, trail = self.surprisal.item, [(start, 0, -1)], array("q")
+        for place in range(len(costs)):
+            choices = zip(range(4), symbols[place].tolist(), costs[place].tolist(), strict=True)
+            arcs, goes_on, best = [arc for arc in choices if arc[2] != _IMPOSSIBLE], place + 1 < len(costs), {}
+            for state, before, parent in paths:
+                for arc, symbol, cost in arcs:
+                    writes = arc != _DROP
+                    total = before + cost + (surprisal(state << _BITS | symbol) if writes else 0)
+                    following = (_next_states(state, symbol) if writes else state) * goes_on
+                    if following not in best or total < best[following][0]:
+                        best[following] = total, 4 * parent + arc
+            paths = []
+            for state, (total, step) in sorted(best.items()):
+                paths.append((state, total, len(trail)))
+                trail.append(step)
+
+        chosen, on_path = [], len(trail) - 1
+        while on_path >= 0:
+            on_path, arc = divmod(trail[on_path], 4)
+            chosen.append(arc)
+        return chosen[::-1]
+
 
 def fit_character_model(rows: DataFrame, text_column: str = "text") -> CharacterModel:
     """Count characters in all texts. Null is the empty text, and without any text all symbols are equally likely."""

@@ -63,6 +63,37 @@ def test_the_decoder_finds_the_cheapest_reading(model):
         assert cost(word, reading) == min(cost(word, other) for other in readings)
 
 
+def test_long_disguised_runs_get_the_cheapest_reading(model):
+    def cheapest_readings(disguised):
+        paths = {0: (0, {""})}
+        for character in f"{disguised} ":
+            letters = deobfuscation.LOOKALIKES.get(character, "")
+            choices = [(character, 0), *((letter, deobfuscation.LOOKALIKE_COST) for letter in letters)]
+            choices += [("", deobfuscation.SPELLED_OUT_COST)] * (character == ".")
+            earlier, paths = paths, {}
+            for (state, (total, readings)), (written, cost) in product(earlier.items(), choices):
+                if written:
+                    symbol = 27 if written.isdigit() else ord(written) - 96 if written.isalpha() else 0
+                    cost += int(model.characters.surprisal[state * 32 + symbol])
+                    state = (state * 32 + symbol) % 32**3 if symbol else 0
+                if state not in paths or total + cost < paths[state][0]:
+                    paths[state] = total + cost, set()
+                if total + cost == paths[state][0]:
+                    paths[state][1].update(reading + written for reading in readings)
+        return {reading[:-1] for reading in paths[0][1]}
+
+    random, leet = Random(4), str.maketrans("oie", "013")
+    texts = [".".join("".join(invented_words(random, 40)).translate(leet)) for _ in range(20)]
+    restored = model.characters.restore(Texts.of(pa.array(texts))).to_strings().to_pylist()
+    for text, reading in zip(texts, restored, strict=True):
+        assert reading in cheapest_readings(text)
+
+
+def test_a_reading_does_not_depend_on_the_neighbouring_texts(model):
+    restored = model.characters.restore(Texts.of(pa.array(["1d10t"] * 200))).to_strings().to_pylist()
+    assert restored == ["idiot"] * 200
+
+
 def test_disguised_insults_are_toxic_and_odd_rows_are_not(spark, model):
     prose = invented_prose(Random(2), 50)
     toxic = [f"{disguise} {prose} {disguise}, {disguise}" for disguise in DISGUISES]
