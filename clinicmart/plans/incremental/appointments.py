@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.base import filled
 from clinicmart.operators.columns import without_nans
-from clinicmart.operators.grouping import latest_versions
+from clinicmart.operators.grouping import latest_versions, split_sole_versions
 from clinicmart.sources.store import StoreState, TableStore, parts_of
 
 CURRENT = "appointments"
@@ -27,8 +27,9 @@ def merge_appointments(store: TableStore, load_id: str, load: DataFrame, ids_per
         part = state.range_part("appointment_id", ids_per_part)
         touched = parts_of(arrived, part)
         versions = state.read(CURRENT, touched, like=arrived).unionByName(arrived, allowMissingColumns=True)
+        sole, rivals = split_sole_versions(versions, "appointment_id")
         totals = {"versions": F.sum("versions"), "first_loaded_on": F.min("first_loaded_on")}
-        state.replace(CURRENT, latest_versions(versions, "appointment_id", **totals), part, touched)
+        state.replace(CURRENT, latest_versions(rivals, "appointment_id", **totals), part, touched, scanned=sole)
         state.append(QUARANTINE, load.where(~filled("appointment_id")))
 
     return store.apply(load_id, change)

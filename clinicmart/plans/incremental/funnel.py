@@ -12,7 +12,7 @@ from clinicmart.functions.amounts import cents, dollars
 from clinicmart.functions.base import all_of, filled, first_match
 from clinicmart.functions.cleaning import as_flag, is_attended
 from clinicmart.functions.dates import month_label, month_of
-from clinicmart.operators.grouping import latest_versions
+from clinicmart.operators.grouping import latest_versions, split_sole_versions
 from clinicmart.plans.incremental.appointments import IDS_PER_PART
 from clinicmart.plans.marts.funnel import FUNNEL_LABELS
 from clinicmart.runtime.scratch import materialize
@@ -36,9 +36,11 @@ def refresh_funnel(store: TableStore, load_id: str, load: DataFrame, ids_per_par
         contribution = F.struct(*_CELL, *_MEASURES)
         stored = state.read(CONTRIBUTIONS, touched, like=arrived).withColumn("old", contribution)
         versions = stored.unionByName(arrived, allowMissingColumns=True)
-        current = materialize(latest_versions(versions, "appointment_id", old=F.max("old")))
-        state.replace(CONTRIBUTIONS, current.drop("old"), part, touched)
+        sole, rivals = split_sole_versions(versions, "appointment_id")
+        winners = materialize(latest_versions(rivals, "appointment_id", old=F.max("old")))
+        state.replace(CONTRIBUTIONS, winners.drop("old"), part, touched, scanned=sole.drop("old"))
 
+        current = winners.unionByName(sole)
         changed = current.select("old", contribution.alias("new")).where(~F.col("new").eqNullSafe(F.col("old")))
         moves = changed.unpivot([], ["old", "new"], "side", "contribution").select("side", "contribution.*")
         sign = F.when(F.col("side") == "new", 1).otherwise(-1)

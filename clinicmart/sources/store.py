@@ -27,6 +27,8 @@ from clinicmart.runtime.scratch import materialize, scratch_scope
 
 MAX_RANGE_PARTS = 4096
 FOLDERS_PER_TIER = 8
+SMALL_FILES_PER_PART = 8
+SMALL_FILE_ROWS = 100_000
 
 _PART = "stored_part"
 
@@ -157,16 +159,23 @@ class StoreState:
         touched = parts_of(changes, part)
         self.replace(table, combine(self.read(table, touched, like=changes), changes), part, touched)
 
-    def replace(self, table: str, rows: DataFrame, part: Column, touched: Iterable[str]) -> None:
-        """Make ``rows`` the whole content of the ``touched`` parts."""
+    def replace(
+        self, table: str, rows: DataFrame, part: Column, touched: Iterable[str], scanned: DataFrame | None = None
+    ) -> None:
+        """Make ``rows``, together with any ``scanned`` rows, the whole content of the ``touched`` parts.
+
+        ``scanned`` rows come straight from files, and the task that reads them writes them. They are shuffled
+        only for a part that would otherwise get more than :data:`SMALL_FILES_PER_PART` small files from them.
+        """
         folder = f"{table}/{uuid4().hex}"
         path = f"{self._store.folder}/{folder}"
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        placed = _gather_parts(rows, scanned, part)
+        placed.write.partitionBy(_PART).parquet(path)
         names = (name for name in self._store.files.names(path) if name.startswith(_PART))
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         replaced = set(touched)
         kept = {name: place for name, place in self.parts(table).items() if name not in replaced}
-        self._record(table, rows, kept | written)
+        self._record(table, placed.drop(_PART), kept | written)
 
     def _write_whole(self, table: str, rows: DataFrame, kept: dict[str, str], tier: int = 0) -> DataFrame:
         folder = f"{table}/{uuid4().hex}"
@@ -193,3 +202,15 @@ def months_touched(rows: DataFrame, earliest: Column, latest: Column) -> list[st
     """The names of the months that lie between the two times of any row."""
     spans = rows.select(month_of(earliest).alias("first"), month_of(latest).alias("last"))
     return parts_of(spans.select(F.explode(F.sequence("first", "last")).alias("month")), month_label("month"))
+
+
+def _gather_parts(rows: DataFrame, scanned: DataFrame | None, part: Column) -> DataFrame:
+    rows = rows.withColumn(_PART, part)
+    if scanned is None:
+        return rows.hint("rebalance", _PART)
+    scanned = scanned.withColumn(_PART, part)
+    small_files = scanned.groupBy(_PART, F.spark_partition_id()).count().where(F.col("count") < SMALL_FILE_ROWS)
+    crowded = small_files.groupBy(_PART).count().where(F.col("count") > SMALL_FILES_PER_PART)
+    is_scattered = F.col(_PART).cast("string").isin(parts_of(crowded, F.col(_PART)))
+    gathered = rows.unionByName(scanned.where(is_scattered)).hint("rebalance", _PART)
+    return gathered.unionByName(scanned.where(~is_scattered))

@@ -1,13 +1,17 @@
 """Stored tables under late, repeated, reordered and correcting loads."""
 
+from contextlib import suppress
 from datetime import date, datetime
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from clinicmart.operators import grouping
 from clinicmart.plans.incremental import appointments, funnel, queries
 from clinicmart.plans.incremental.loads import split_into_loads
 from clinicmart.plans.incremental.nightly import merge_nightly_load
-from clinicmart.sources.store import TableStore
+from clinicmart.sources.store import SMALL_FILES_PER_PART, TableStore
 from clinicmart.sources.tables import read_table
 from clinicmart.sqltext import load_sql
 from tests.support import assert_matches_sql, assert_same_rows, make_table, open_duckdb, tuples
@@ -72,3 +76,62 @@ def test_quarantined_rows_are_whole_so_that_they_can_be_loaded_again(spark, tiny
     queries.upsert_latest_appointments(spark, tiny_dir)
     quarantine = TableStore(spark, str(tmp_path)).read(appointments.QUARANTINE)
     assert quarantine.columns == read_table(spark, tiny_dir, "appointments").columns
+
+
+def numbered_load(ids, day):
+    """One version of each id, later in the log than those of earlier days."""
+    return ids.select(
+        F.col("id").alias("appointment_id"),
+        (F.col("id") + day * 10**6).alias("row_ord"),
+        F.lit(date(2024, 1, day)).alias("loaded_on"),
+    )
+
+
+def shuffle_file_sizes(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+@pytest.mark.parametrize(
+    ("merge", "table"),
+    [(appointments.merge_appointments, appointments.CURRENT), (funnel.refresh_funnel, funnel.CONTRIBUTIONS)],
+)
+def test_appointments_with_one_version_are_not_shuffled(spark, tmp_path, merge, table):
+    # Made up for the test: a label of 1 kB that does not compress, so that whole rows show in a shuffle's size.
+    label = F.concat(*(F.sha2(F.concat_ws(":", "row_ord", F.lit(number)), 512) for number in range(8)))
+    blank = make_table(spark, "appointments", [])
+    store, earlier = TableStore(spark, str(tmp_path)), shuffle_file_sizes(spark)
+    for day, ids in enumerate([spark.range(0, 3000, 1, 2), spark.range(2980, 4000, 1, 2)], start=1):
+        load = numbered_load(ids, day).withColumn("acquisition_channel", label)
+        merge(store, str(day), load.unionByName(blank, allowMissingColumns=True), ids_per_part=1000)
+
+    shuffled = sum(size for path, size in shuffle_file_sizes(spark).items() if path not in earlier)
+    assert shuffled < 4000 * 1024 / 10
+    expected = [(key, key + (1 if key < 2980 else 2) * 10**6, True) for key in range(4000)]
+    stored = store.read(table).select("appointment_id", "row_ord", F.col("acquisition_channel") == label)
+    assert sorted(tuples(stored)) == expected
+
+
+@pytest.mark.parametrize("filter_words", [1, 8])
+def test_an_overfull_filter_changes_no_result(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(grouping, "FILTER_WORDS", filter_words)
+    store = TableStore(spark, str(tmp_path))
+    appointments.merge_appointments(store, "late", numbered_load(spark.range(200, 600, 1, 2), day=2))
+    appointments.merge_appointments(store, "early", numbered_load(spark.range(0, 400, 1, 2), day=1))
+
+    stored = store.read(appointments.CURRENT)
+    days = stored.select("appointment_id", "versions", F.day("first_loaded_on"), F.day("loaded_on"))
+    assert sorted(tuples(days)) == [(key, *[(1, 1, 1), (2, 1, 2), (1, 2, 2)][key // 200]) for key in range(600)]
+
+
+def test_small_files_do_not_pile_up_in_a_part(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for day, tasks in enumerate([3 * SMALL_FILES_PER_PART, *[SMALL_FILES_PER_PART - 1] * 2], start=1):
+        appointments.merge_appointments(store, str(day), numbered_load(spark.range(day, 301, 3, tasks), day))
+        stored = store.read(appointments.CURRENT)
+        assert len(stored.inputFiles()) <= SMALL_FILES_PER_PART
+        assert stored.count() == 100 * day
