validate_appointments: shuffle only rows whose id may repeat

Symptom: Validating a 60 MB log shuffled 498 MB.
Evidence: All 1.3 million rows moved twice at full width, 235 MB for the join to the repeated ids and 248 MB to gather two output partitions.
Fix: A Bloom filter of bounded size picks the rows that need the join, and each task writes its own clean and quarantined rows without a shuffle or sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 450 s, shuffle 2.62 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.35 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 1891 -> 1702 s, shuffle 30.27 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 8.14 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 570 -> 608 MB; with hot keys, at 1 GB of input CPU 419 -> 449 s, shuffle 2.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.33 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -7,6 +7,7 @@ from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import is_no_show, nan_to_null
 from clinicmart.functions.dates import day_of
 from clinicmart.operators.columns import require_columns
+from clinicmart.operators.grouping import split_sole_versions
 from clinicmart.operators.joins import lookup
 from clinicmart.plans.quality.reconciliation import ReconciliationError
 from clinicmart.runtime.scratch import materialize
@@ -27,10 +28,15 @@ CHECKED_COLUMNS = (
 
 
 def with_broken_rules(appointments: DataFrame) -> DataFrame:
-    """Add ``broken_rules``: the names of the rules that each row breaks, none for a clean row."""
+    """Add ``broken_rules``: the names of the rules that each row breaks, none for a clean row.
+
+    Only rows whose id may repeat are joined to its first delivery. The others are checked where they are read.
+    """
     require_columns(appointments, CHECKED_COLUMNS, "the appointment log")
+    sole, rivals = split_sole_versions(appointments, "appointment_id")
+    rivals = materialize(rivals)
     repeated = materialize(
-        appointments.where(filled("appointment_id"))
+        rivals.where(filled("appointment_id"))
         .groupBy("appointment_id")
         .agg(F.min(ROW_ORDER).alias("_first_delivery"), F.count("*").alias("_deliveries"))
         .where(F.col("_deliveries") > 1)
@@ -38,7 +44,8 @@ def with_broken_rules(appointments: DataFrame) -> DataFrame:
     )
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in _rules().items())))
     return (
-        lookup(appointments, repeated, ["appointment_id"], [ROW_ORDER])
+        lookup(rivals, repeated, ["appointment_id"], [ROW_ORDER])
+        .unionByName(sole, allowMissingColumns=True)
         .withColumn("broken_rules", broken)
         .drop("_first_delivery")
     )
@@ -51,7 +58,9 @@ def validate(appointments: DataFrame, output_folder: str) -> JobResult:
     """
     status = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
     checked = with_broken_rules(appointments).withColumn("validation", status)
-    written = write_table(checked, output_folder, "appointments_validated", "parquet", partition_by=["validation"])
+    written = write_table(
+        checked, output_folder, "appointments_validated", "parquet", partition_by=["validation"], few_partitions=True
+    )
     clean = written.where(F.col("validation") == "clean").drop("validation", "broken_rules")
     quarantine = written.where(F.col("validation") == "quarantine").drop("validation")
 

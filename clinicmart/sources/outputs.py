@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clinicmart.functions.base import named
 from clinicmart.runtime.files import Files
+from clinicmart.session import session_settings
 from clinicmart.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS, as_csv_value, from_csv_value
 from clinicmart.sources.tables import FORMATS
 
@@ -31,6 +32,8 @@ Tables = dict[str, DataFrame]
 Result = TypeVar("Result")
 
 _SCHEMA_FILE = "_schema.json"
+# A task keeps a file open for each partition, and sorts its rows only if it comes to this many.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 logger = logging.getLogger(__name__)
 
@@ -60,9 +63,17 @@ class Draft:
 
 
 def write_draft(
-    table: DataFrame, folder: str, name: str, file_format: str = "csv", partition_by: Sequence[str] = ()
+    table: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "csv",
+    partition_by: Sequence[str] = (),
+    few_partitions: bool = False,
 ) -> Draft:
-    """Write what is to become ``folder/name.csv`` or ``.parquet``, as a folder of parts."""
+    """Write what is to become ``folder/name.csv`` or ``.parquet``, as a folder of parts.
+
+    With ``few_partitions``, two or three, every task writes its own rows into each, without a shuffle or a sort.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
     files = Files(table.sparkSession)
@@ -73,22 +84,29 @@ def write_draft(
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
     # Without rebalancing, every task would write a file into every partition.
-    rows = table.hint("rebalance", *partition_by) if partition_by else table
+    rows = table.hint("rebalance", *partition_by) if partition_by and not few_partitions else table
     if file_format == "csv":
         writer = rows.select(*map(as_csv_value, table.schema)).write.options(**WRITE_OPTIONS)
     else:
         writer = rows.write
-    writer.partitionBy(*partition_by).format(file_format).save(draft)
+    with session_settings(table.sparkSession, _UNSORTED_WRITE if few_partitions else {}):
+        writer.partitionBy(*partition_by).format(file_format).save(draft)
     record_schema(files, draft, table.schema)
     retired = [(f"{folder}/{name}.{kind}", f"{folder}/_previous/{name}-{run}.{kind}") for kind in earlier_formats]
     return Draft(files, path, [*retired, (draft, path)])
 
 
 def write_table(
-    table: DataFrame, folder: str, name: str, file_format: str = "csv", partition_by: Sequence[str] = ()
+    table: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "csv",
+    partition_by: Sequence[str] = (),
+    few_partitions: bool = False,
 ) -> DataFrame:
     """Write ``folder/name.csv`` or ``.parquet`` as a folder of parts, and return the table as read back."""
-    return read_back(table.sparkSession, write_draft(table, folder, name, file_format, partition_by).publish())
+    draft = write_draft(table, folder, name, file_format, partition_by, few_partitions)
+    return read_back(table.sparkSession, draft.publish())
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> Tables:

@@ -1,7 +1,9 @@
 """Helpers for comparing results and building small tables."""
 
+import json
 import math
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -73,6 +75,30 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_work(spark, folder):
+    """After the block, the ``rows_read`` from files and the ``bytes_shuffled``, from an event log in a new folder."""
+    folder.mkdir()
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            work["rows_read"] += task["Input Metrics"]["Records Read"]
+            work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def tuples(frame):
     return [tuple(row) for row in frame.collect()]
 

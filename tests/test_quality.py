@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clinicmart.operators import grouping
 from clinicmart.operators.columns import MissingColumnsError
 from clinicmart.plans.marts import queries as marts
 from clinicmart.plans.quality.reconciliation import ReconciliationError, reconcile
-from clinicmart.plans.quality.validation import validate
+from clinicmart.plans.quality.validation import rule_breaches, validate
 from clinicmart.sources.tables import read_table
+from tests.support import assert_same_rows, counted_work, make_table, tuples
 
 
 def test_every_row_is_written_once_as_clean_or_quarantined(spark, tiny_dir, tmp_path):
@@ -20,6 +22,38 @@ def test_every_row_is_written_once_as_clean_or_quarantined(spark, tiny_dir, tmp_
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rows_whose_id_comes_once_are_not_shuffled(spark, tmp_path):
+    # Made up for the test: a note of 1 kB that does not compress, so that whole rows show in a shuffle's size.
+    note = F.concat(*(F.sha2(F.concat_ws(":", "id", F.lit(number)), 512) for number in range(8)))
+    rows = spark.range(0, 4000, 1, 2).select(
+        F.col("id").alias("row_ord"), (F.col("id") % 3980).alias("appointment_id"), note.alias("booking_note")
+    )
+    log = rows.unionByName(make_table(spark, "appointments", []), allowMissingColumns=True)
+    with counted_work(spark, tmp_path / "work") as work:
+        quarantine = validate(log, str(tmp_path)).tables["quarantine"]
+
+    assert 0 < work["bytes_shuffled"] < 4000 * 1024 / 10
+    repeats = rule_breaches(quarantine).where(F.col("rule") == "repeated_id")
+    assert sorted(row.row_ord for row in repeats.collect()) == list(range(3980, 4000))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("filter_words", [1, grouping.FILTER_WORDS])
+def test_only_a_later_row_of_a_known_id_is_a_repeat(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(grouping, "FILTER_WORDS", filter_words)
+    without_id = [(1, None, False), (2, None, False)]
+    copies = [(3, 7, False), (3, 7, False), (4, 7, True), (4, 7, True)]
+    without_order = [(None, 8, False), (5, 8, False), (None, 9, False)]
+    expected = [*without_id, *copies, *without_order, *((key, key, False) for key in range(100, 200))]
+    expected += [(key + 100, key, True) for key in range(100, 150)]
+    log = make_table(spark, "appointments", [{"row_ord": row, "appointment_id": key} for row, key, _ in expected])
+
+    quarantine = validate(log, str(tmp_path)).tables["quarantine"]
+    found = quarantine.select("row_ord", "appointment_id", F.array_contains("broken_rules", "repeated_id"))
+    assert_same_rows(tuples(found), expected)
+
+
 def test_absent_columns_are_named(spark, tiny_dir, tmp_path):
     with pytest.raises(MissingColumnsError, match="no_show, age$"):
         validate(read_table(spark, tiny_dir, "appointments").drop("age", "no_show"), str(tmp_path))
