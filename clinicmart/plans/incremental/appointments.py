@@ -25,11 +25,11 @@ def merge_appointments(store: TableStore, load_id: str, load: DataFrame, ids_per
         rows = without_nans(load.where(filled("appointment_id")))
         arrived = rows.withColumns({"versions": F.lit(1), "first_loaded_on": F.col("loaded_on")})
         part = state.range_part("appointment_id", ids_per_part)
-        touched = parts_of(arrived, part)
+        touched = parts_of(arrived, part) if state.parts(CURRENT) else []
         versions = state.read(CURRENT, touched, like=arrived).unionByName(arrived, allowMissingColumns=True)
-        sole, rivals = split_sole_versions(versions, "appointment_id")
+        sole, rivals, counts = split_sole_versions(versions, "appointment_id", part)
         totals = {"versions": F.sum("versions"), "first_loaded_on": F.min("first_loaded_on")}
-        state.replace(CURRENT, latest_versions(rivals, "appointment_id", **totals), part, touched, scanned=sole)
+        state.replace(CURRENT, latest_versions(rivals, "appointment_id", **totals), part, touched, sole, counts)
         state.append(QUARANTINE, load.where(~filled("appointment_id")))
 
     return store.apply(load_id, change)

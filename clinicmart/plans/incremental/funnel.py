@@ -36,7 +36,7 @@ def refresh_funnel(store: TableStore, load_id: str, load: DataFrame, ids_per_par
         contribution = F.struct(*_CELL, *_MEASURES)
         stored = state.read(CONTRIBUTIONS, touched, like=arrived).withColumn("old", contribution)
         versions = stored.unionByName(arrived, allowMissingColumns=True)
-        sole, rivals = split_sole_versions(versions, "appointment_id")
+        sole, rivals, _ = split_sole_versions(versions, "appointment_id")
         winners = materialize(latest_versions(rivals, "appointment_id", old=F.max("old")))
         state.replace(CONTRIBUTIONS, winners.drop("old"), part, touched, scanned=sole.drop("old"))
 

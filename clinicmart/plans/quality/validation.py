@@ -33,8 +33,8 @@ def with_broken_rules(appointments: DataFrame) -> DataFrame:
     Only rows whose id may repeat are joined to its first delivery. The others are checked where they are read.
     """
     require_columns(appointments, CHECKED_COLUMNS, "the appointment log")
-    sole, rivals = split_sole_versions(appointments, "appointment_id")
-    rivals = materialize(rivals)
+    split = split_sole_versions(appointments, "appointment_id")
+    rivals = materialize(split.rivals)
     repeated = materialize(
         rivals.where(filled("appointment_id"))
         .groupBy("appointment_id")
@@ -45,7 +45,7 @@ def with_broken_rules(appointments: DataFrame) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in _rules().items())))
     return (
         lookup(rivals, repeated, ["appointment_id"], [ROW_ORDER])
-        .unionByName(sole, allowMissingColumns=True)
+        .unionByName(split.sole, allowMissingColumns=True)
         .withColumn("broken_rules", broken)
         .drop("_first_delivery")
     )

@@ -160,16 +160,23 @@ class StoreState:
         self.replace(table, combine(self.read(table, touched, like=changes), changes), part, touched)
 
     def replace(
-        self, table: str, rows: DataFrame, part: Column, touched: Iterable[str], scanned: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        part: Column,
+        touched: Iterable[str],
+        scanned: DataFrame | None = None,
+        counts: DataFrame | None = None,
     ) -> None:
         """Make ``rows``, together with any ``scanned`` rows, the whole content of the ``touched`` parts.
 
         ``scanned`` rows come straight from files, and the task that reads them writes them. They are shuffled
         only for a part that would otherwise get more than :data:`SMALL_FILES_PER_PART` small files from them.
+        Finding those parts takes a scan, unless ``counts`` has the ``count`` of these rows per ``part`` and task.
         """
         folder = f"{table}/{uuid4().hex}"
         path = f"{self._store.folder}/{folder}"
-        placed = _gather_parts(rows, scanned, part)
+        placed = _gather_parts(rows, scanned, part, counts)
         placed.write.partitionBy(_PART).parquet(path)
         names = (name for name in self._store.files.names(path) if name.startswith(_PART))
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
@@ -204,12 +211,14 @@ def months_touched(rows: DataFrame, earliest: Column, latest: Column) -> list[st
     return parts_of(spans.select(F.explode(F.sequence("first", "last")).alias("month")), month_label("month"))
 
 
-def _gather_parts(rows: DataFrame, scanned: DataFrame | None, part: Column) -> DataFrame:
+def _gather_parts(rows: DataFrame, scanned: DataFrame | None, part: Column, counts: DataFrame | None) -> DataFrame:
     rows = rows.withColumn(_PART, part)
     if scanned is None:
         return rows.hint("rebalance", _PART)
     scanned = scanned.withColumn(_PART, part)
-    small_files = scanned.groupBy(_PART, F.spark_partition_id()).count().where(F.col("count") < SMALL_FILE_ROWS)
+    if counts is None:
+        counts = scanned.groupBy(F.col(_PART).alias("part"), F.spark_partition_id()).count()
+    small_files = counts.where(F.col("count") < SMALL_FILE_ROWS).select(F.col("part").cast("string").alias(_PART))
     crowded = small_files.groupBy(_PART).count().where(F.col("count") > SMALL_FILES_PER_PART)
     is_scattered = F.col(_PART).cast("string").isin(parts_of(crowded, F.col(_PART)))
     gathered = rows.unionByName(scanned.where(is_scattered)).hint("rebalance", _PART)

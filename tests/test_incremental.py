@@ -14,7 +14,7 @@ from clinicmart.plans.incremental.nightly import merge_nightly_load
 from clinicmart.sources.store import SMALL_FILES_PER_PART, TableStore
 from clinicmart.sources.tables import read_table
 from clinicmart.sqltext import load_sql
-from tests.support import assert_matches_sql, assert_same_rows, make_table, open_duckdb, tuples
+from tests.support import assert_matches_sql, assert_same_rows, counted_work, make_table, open_duckdb, tuples
 
 
 def test_cuts_order_and_replays_of_loads_do_not_matter(spark, tiny_dir, tmp_path):
@@ -135,3 +135,35 @@ def test_small_files_do_not_pile_up_in_a_part(spark, tmp_path):
         stored = store.read(appointments.CURRENT)
         assert len(stored.inputFiles()) <= SMALL_FILES_PER_PART
         assert stored.count() == 100 * day
+
+
+def test_a_merge_makes_no_pass_to_count_files_or_to_search_an_empty_store(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def rows_read(ids, day):
+        numbered_load(ids, day).write.parquet(path := str(tmp_path / f"load-{day}"))
+        with counted_work(spark, tmp_path / f"work-{day}") as work:
+            appointments.merge_appointments(store, str(day), spark.read.parquet(path))
+        return work["rows_read"]
+
+    # The passes are for ids, rivals and sole versions, and over the load alone for quarantine and touched parts.
+    assert 5000 < rows_read(spark.range(0, 5000, 1, 2), day=1) < 4 * 5000 + 100
+    assert 5000 < rows_read(spark.range(4990, 5490, 1, 2), day=2) < 3 * 5000 + 5 * 500 + 100
+    assert sorted(tuples(store.read(appointments.CURRENT).groupBy("versions").count())) == [(1, 5480), (2, 10)]
+
+
+def test_copies_missing_ids_and_nans_are_merged_or_quarantined(spark, tmp_path):
+    def load(*versions):
+        rows = [dict(zip(("row_ord", "appointment_id", "revenue_usd"), version)) for version in versions]
+        return make_table(spark, "appointments", rows)
+
+    store, nan = TableStore(spark, str(tmp_path)), float("nan")
+    appointments.merge_appointments(store, "only rivals", load((1, 7, 5.0), (1, 7, 5.0), (2, None, nan)))
+    appointments.merge_appointments(store, "no rivals", load((3, 8, nan), (4, -9, 1.0)))
+    appointments.merge_appointments(store, "empty", load())
+    appointments.merge_appointments(store, "both", load((5, 7, None), (None, 10, 2.0), (6, None, 3.0)))
+
+    stored = store.read(appointments.CURRENT).select("appointment_id", "row_ord", "revenue_usd", "versions")
+    assert_same_rows(tuples(stored), [(7, 5, None, 3), (8, 3, None, 1), (-9, 4, 1.0, 1), (10, None, None, 1)])
+    quarantine = store.read(appointments.QUARANTINE).select("row_ord", F.isnan("revenue_usd"))
+    assert sorted(tuples(quarantine)) == [(2, True), (6, False)]
