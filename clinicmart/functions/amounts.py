@@ -32,6 +32,11 @@ def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def count_rows(weight: str | None = None) -> Column:
+    """The number of rows. In a table of subtotals, each line stands for ``weight`` of them."""
+    return F.count("*") if weight is None else sum_or_zero(weight)
+
+
 def sum_dollars(amount: ColumnOrName = "revenue_usd", where: Column | None = None) -> Column:
     """The exact sum of an amount over the rows that meet ``where``."""
     return dollars(sum_or_zero(cents(amount), where))

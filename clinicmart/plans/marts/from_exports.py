@@ -10,7 +10,7 @@ from clinicmart.plans.enrichment.catalogs import Catalogs, preset_catalogs
 from clinicmart.plans.enrichment.enrich import enrich_log, write_enriched
 from clinicmart.plans.ingestion.raw_exports import RAW_HEADERS, RAW_TYPES
 from clinicmart.plans.ingestion.records import RECORD_KEY, parse_exports
-from clinicmart.plans.marts.star_schema import mart_reports, write_marts
+from clinicmart.plans.marts.star_schema import mart_reports, shared_cells, write_marts
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import ENRICHED_COLUMNS, EXPORT_HEADERS
 from clinicmart.sources.csv_format import ANY_ID
@@ -45,8 +45,9 @@ def build_from_exports(
     written = write_enriched(enrich_log(exports.log(), catalogs, seed), catalogs, output_folder, export_headers=True)
 
     log = materialize(written["appointments_enriched"])
-    marts = write_marts(log, catalogs.clinics, catalogs.treatments, output_folder, as_of)
-    reports = write_reports(mart_reports(marts, log), output_folder)
+    cells = shared_cells(log)
+    marts = write_marts(log, catalogs.clinics, catalogs.treatments, output_folder, as_of, cells=cells)
+    reports = write_reports(mart_reports(marts, cells), output_folder)
     return JobResult({"appointments_enriched": log, "overlong_records": overlong, **marts}, reports)
 
 

@@ -3,13 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.amounts import mean_positive_dollars, percent_rate, round_half_even, sum_dollars
+from clinicmart.functions.amounts import (
+    cents,
+    mean_positive_dollars,
+    percent_rate,
+    round_half_even,
+    sum_dollars,
+    sum_or_zero,
+)
 from clinicmart.functions.base import filled
 from clinicmart.functions.cleaning import is_attended, is_no_show
 from clinicmart.functions.dates import calendar_parts, month_of, month_start
 
 FUNNEL_LABELS = ("clinic_id", "clinic_tier", "acquisition_channel")
 _MONTH_PARTS = ("yearmonth", "year", "month_num", "month_name", "quarter")
+_MEASURES = ("total_leads", "new_patients", "attended", "no_shows", "total_revenue", "avg_revenue")
 
 
 def in_funnel() -> Column:
@@ -17,28 +25,36 @@ def in_funnel() -> Column:
     return filled("appointment_day", *FUNNEL_LABELS)
 
 
-def build_monthly_funnel(appointments: DataFrame) -> DataFrame:
+def total_by_cell(appointments: DataFrame) -> DataFrame:
+    """Totals per month, clinic, tier and channel. Null is a label like any other, so the cells add up to the log."""
+    return appointments.groupBy(month_of("appointment_day").alias("month"), *FUNNEL_LABELS).agg(
+        F.count("appointment_id").alias("total_leads"),
+        F.count_if("is_first_visit").alias("new_patients"),
+        F.count_if(is_attended()).alias("attended"),
+        F.count_if(is_no_show()).alias("no_shows"),
+        sum_dollars().alias("total_revenue"),
+        round_half_even(mean_positive_dollars(), 2).alias("avg_revenue"),
+        sum_or_zero(cents()).alias("revenue_cents"),
+        sum_or_zero(cents(), is_attended()).alias("attended_cents"),
+    )
+
+
+def build_monthly_funnel(appointments: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """One row per observed month, clinic, tier and channel.
 
     Leads are the rows with an appointment id, whereas attendance counts all rows, so rates can
     exceed 100. The calendar columns are derived after grouping, which keeps the shuffle narrow.
+    Given the log's :func:`total_by_cell` as ``cells``, the log is not read again.
     """
-    cells = (
-        appointments.where(in_funnel())
-        .groupBy(month_of("appointment_day").alias("month"), *FUNNEL_LABELS)
-        .agg(
-            F.count("appointment_id").alias("total_leads"),
-            F.count_if("is_first_visit").alias("new_patients"),
-            F.count_if(is_attended()).alias("attended"),
-            F.count_if(is_no_show()).alias("no_shows"),
-            sum_dollars().alias("total_revenue"),
-            round_half_even(mean_positive_dollars(), 2).alias("avg_revenue"),
-        )
-    )
+    if cells is None:
+        cells = total_by_cell(appointments.where(in_funnel()))
+    else:
+        cells = cells.where(filled("month", *FUNNEL_LABELS))
     parts = calendar_parts(month_start("month"))
     return cells.select(
         *(parts[name].alias(name) for name in _MONTH_PARTS),
-        *cells.drop("month").columns,
+        *FUNNEL_LABELS,
+        *_MEASURES,
         percent_rate("attended", "total_leads").alias("show_up_rate_pct"),
         percent_rate("new_patients", "total_leads").alias("new_patient_rate_pct"),
     ).orderBy("yearmonth", "clinic_id", "acquisition_channel", "clinic_tier")

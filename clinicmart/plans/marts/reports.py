@@ -3,36 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.amounts import ratio, sum_dollars
+from clinicmart.functions.amounts import dollars, ratio, sum_dollars, sum_or_zero
 from clinicmart.functions.base import filled
 from clinicmart.operators.columns import side_by_side
 from clinicmart.operators.grouping import label_distribution, report_position
-
-
-def summarize_marts(fact: DataFrame, patients: DataFrame, funnel: DataFrame) -> DataFrame:
-    """One row: attendance, revenue, new patients, champions and the months covered."""
-    attended = F.col("no_show") == 0
-    champions = F.count_if(F.col("ltv_tier") == "Champion")
+from clinicmart.operators.joins import collect_parameters
+from clinicmart.runtime.literals import literal_table
+
+
+def total_by_tier(patients: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each of the few value tiers, and of the patients without one, counted here and now."""
+    tiers = patients.groupBy("ltv_tier").agg(F.count("*").alias("n_rows"))
+    counted = collect_parameters(tiers, "value tiers")
+    return literal_table(patients.sparkSession, counted, "ltv_tier string, n_rows bigint").coalesce(1)
+
+
+def summarize_marts(fact: DataFrame, patients: DataFrame, funnel: DataFrame, summed: bool = False) -> DataFrame:
+    """One row: attendance, revenue, new patients, champions and the months covered.
+
+    If ``summed``, ``fact`` holds the log's totals by cell and ``patients`` their totals by tier.
+    """
+    is_champion = F.col("ltv_tier") == "Champion"
+    if summed:
+        attended, new_patients = F.sum("attended"), F.sum("new_patients")
+        booked, revenue = attended + F.sum("no_shows"), dollars(sum_or_zero("attended_cents"))
+        champions, n_patients = sum_or_zero("n_rows", is_champion), F.sum("n_rows")
+    else:
+        came = F.col("no_show") == 0
+        attended, new_patients = F.count_if(came), F.sum("is_first_visit")
+        booked, revenue = F.count("*"), sum_dollars(where=came)
+        champions, n_patients = F.count_if(is_champion), F.count("*")
     return side_by_side(
         fact.agg(
-            ratio(F.count_if(attended), F.count("*")).alias("show_up_rate"),
-            sum_dollars(where=attended).alias("attended_revenue"),
-            ratio(sum_dollars(where=attended), F.count_if(attended)).alias("avg_revenue_per_visit"),
-            ratio(F.sum("is_first_visit"), F.count("*")).alias("new_patient_mix"),
+            ratio(attended, booked).alias("show_up_rate"),
+            revenue.alias("attended_revenue"),
+            ratio(revenue, attended).alias("avg_revenue_per_visit"),
+            ratio(new_patients, booked).alias("new_patient_mix"),
         ),
-        patients.agg(champions.alias("champions"), ratio(champions, F.count("*")).alias("champion_share")),
+        patients.agg(champions.alias("champions"), ratio(champions, n_patients).alias("champion_share")),
         funnel.agg(F.min("yearmonth").alias("first_month"), F.max("yearmonth").alias("last_month")),
     )
 
 
-def count_tiers(patients: DataFrame) -> DataFrame:
-    """Patients per value tier, largest tier first."""
-    return label_distribution(patients, ["ltv_tier"]).select(
+def count_tiers(patients: DataFrame, summed: bool = False) -> DataFrame:
+    """Patients per value tier, largest tier first. If ``summed``, ``patients`` holds their totals by tier."""
+    return label_distribution(patients, ["ltv_tier"], "n_rows" if summed else None).select(
         F.col("label").alias("ltv_tier"), F.col("n_rows").alias("patients"), "share_pct", "sort_pos"
     )
 
 
-def rank_clinics_by_revenue(appointments: DataFrame) -> DataFrame:
-    """Revenue per clinic over all rows of the log or fact table, highest first."""
-    totals = appointments.where(filled("clinic_id")).groupBy("clinic_id").agg(sum_dollars().alias("revenue"))
+def rank_clinics_by_revenue(appointments: DataFrame, summed: bool = False) -> DataFrame:
+    """Revenue per clinic, highest first, over the log or fact table or, if ``summed``, its totals by cell."""
+    revenue = dollars(sum_or_zero("revenue_cents")) if summed else sum_dollars()
+    totals = appointments.where(filled("clinic_id")).groupBy("clinic_id").agg(revenue.alias("revenue"))
     return totals.withColumn("sort_pos", report_position(F.desc("revenue"), "clinic_id"))

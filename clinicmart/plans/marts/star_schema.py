@@ -10,9 +10,9 @@ from clinicmart.functions.dates import parse_time_strictly
 from clinicmart.operators.columns import rename_exactly, require_columns
 from clinicmart.plans.marts.cohorts import build_cohort_retention
 from clinicmart.plans.marts.dimensions import PATIENT_ATTRIBUTES, build_dim_clinics, build_dim_patients
-from clinicmart.plans.marts.fact import build_fact_appointments, clean_appointments
-from clinicmart.plans.marts.funnel import build_monthly_funnel
-from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts
+from clinicmart.plans.marts.fact import build_fact_appointments
+from clinicmart.plans.marts.funnel import build_monthly_funnel, total_by_cell
+from clinicmart.plans.marts.reports import count_tiers, rank_clinics_by_revenue, summarize_marts, total_by_tier
 from clinicmart.runtime.scratch import materialize
 from clinicmart.schemas import APPOINTMENTS, EXPORT_HEADERS, ROW_ORDER, TIME_COLUMNS
 from clinicmart.sources.outputs import (
@@ -68,8 +68,15 @@ def run_mart_build(
     if as_text := [name for name, kind in appointments.dtypes if name in TIME_COLUMNS and kind == "string"]:
         times = {name: parse_time_strictly(name, formats=time_formats) for name in as_text}
         appointments = materialize(appointments.withColumns(times))
-    tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format, export_headers)
-    return JobResult(tables, write_reports(mart_reports(tables, appointments), output_folder))
+    cells = shared_cells(appointments)
+    tables = write_marts(appointments, clinics, treatments, output_folder, as_of, file_format, export_headers, cells)
+    return JobResult(tables, write_reports(mart_reports(tables, cells), output_folder))
+
+
+def shared_cells(appointments: DataFrame) -> DataFrame:
+    """The log's totals by cell, computed once for the funnel and the reports."""
+    require_columns(appointments, REQUIRED_LOG_COLUMNS, "the appointment log")
+    return materialize(total_by_cell(appointments))
 
 
 def write_marts(
@@ -80,11 +87,13 @@ def write_marts(
     as_of: date | None = None,
     file_format: str = "csv",
     export_headers: bool = False,
+    cells: DataFrame | None = None,
 ) -> Tables:
     """Write the six tables side by side and return them as read back. If one fails, none is replaced.
 
     As Parquet, the fact table is stored by month so that readers can skip months. ``export_headers``
     spells columns as the booking system does, such as ``PatientId``, for dashboards built on those names.
+    ``cells`` are the log's :func:`shared_cells`, if reports are to follow.
     """
     require_columns(appointments, REQUIRED_LOG_COLUMNS, "the appointment log")
     require_columns(clinics, ("clinic_id", "tier"), "clinics")
@@ -93,7 +102,7 @@ def write_marts(
         "dim_patients": lambda: build_dim_patients(appointments),
         "dim_clinics": lambda: build_dim_clinics(clinics, as_of),
         "dim_treatments": lambda: treatments,
-        "agg_monthly_funnel": lambda: build_monthly_funnel(appointments),
+        "agg_monthly_funnel": lambda: build_monthly_funnel(appointments, cells),
         "agg_cohort_retention": lambda: build_cohort_retention(appointments),
     }
 
@@ -105,15 +114,16 @@ def write_marts(
     return publish_together(appointments.sparkSession, {name: partial(build_and_write, name) for name in builders})
 
 
-def mart_reports(tables: Tables, appointments: DataFrame) -> Tables:
+def mart_reports(tables: Tables, cells: DataFrame) -> Tables:
     """The figures to look at after a build.
 
-    The written fact table is only counted. Its totals come from the log, of which they read four columns.
+    The written fact table is only counted. Its totals come from the log's :func:`shared_cells`, and the written
+    patients are read once for all reports.
     """
-    fact, patients = clean_appointments(appointments), tables["dim_patients"]
+    tiers = total_by_tier(tables["dim_patients"])
     return {
-        "manifest": table_manifest(tables),
-        "mart_kpis": summarize_marts(fact, patients, tables["agg_monthly_funnel"]),
-        "ltv_tier_distribution": count_tiers(patients),
-        "revenue_leaderboard": rank_clinics_by_revenue(fact),
+        "manifest": table_manifest(tables, dim_patients=tiers),
+        "mart_kpis": summarize_marts(cells, tiers, tables["agg_monthly_funnel"], summed=True),
+        "ltv_tier_distribution": count_tiers(tiers, summed=True),
+        "revenue_leaderboard": rank_clinics_by_revenue(cells, summed=True),
     }

@@ -18,7 +18,16 @@ from clinicmart.runtime.files import MissingInputError
 from clinicmart.sources.outputs import write_tables
 from clinicmart.sources.tables import read_table
 from clinicmart.sqltext import load_sql
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, make_table, open_duckdb, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    counted_work,
+    final_plan,
+    make_table,
+    open_duckdb,
+    store_tables,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -123,6 +132,34 @@ def test_marts_built_from_csv_equal_those_from_parquet(spark, awkward_dir, tmp_p
         assert_matches_sql(table, load_sql(name.removeprefix("agg_")), awkward_dir)
 
 
+def test_the_reports_do_not_read_the_log_again(spark, tmp_path):
+    visit = {"appointment_day": datetime(2024, 1, 1), "clinic_id": "C1", "revenue_usd": 10.0}
+    rows = [{"row_ord": number, "patient_id": number % 10, **visit} for number in range(5000)]
+    folder = store_tables(tmp_path, {"appointments": rows, "clinics": [], "treatments": []})
+    with counted_work(spark, tmp_path / "work") as work:
+        reports = run_mart_build(spark, folder, str(tmp_path / "marts")).reports
+
+    # Four tables are built from the log, and the written fact table is counted.
+    assert 5000 < work["rows_read"] < 5 * 5000 + 100
+    assert tuples(reports["revenue_leaderboard"]) == [("C1", 50000.0, 1)]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_reports_count_the_rows_that_the_funnel_leaves_out(spark, tmp_path, copies):
+    cell = {"appointment_day": datetime(2024, 1, 1), "clinic_id": "C1", "clinic_tier": "", "acquisition_channel": "Web"}
+    visit = {"appointment_id": 1, "no_show": "No", "revenue_usd": 10.01, "is_first_visit": True, **cell}
+    oddities = [{name: None} for name in ("patient_id", *visit)]
+    oddities += [{"no_show": "Yes"}, {"revenue_usd": -3.5}, {"clinic_id": "C2", "revenue_usd": float("nan")}]
+    rows = [{"row_ord": number, "patient_id": number, **visit, **odd} for number, odd in enumerate(oddities)]
+    folder = store_tables(tmp_path, {"appointments": rows * copies, "clinics": [], "treatments": []})
+
+    result = run_mart_build(spark, folder, str(tmp_path / "marts"))
+    assert_matches_sql(result.tables["agg_monthly_funnel"], load_sql("monthly_funnel"), folder)
+    assert_matches_sql(result.reports.pop("manifest"), load_sql("build_star_schema"), folder)
+    for name, report in result.reports.items():
+        assert_matches_sql(report, load_sql(name), folder)
+
+
 def test_a_parquet_fact_table_is_stored_by_month(spark, tiny_dir, tmp_path):
     fact = run_mart_build(spark, tiny_dir, str(tmp_path), file_format="parquet").tables["fact_appointments"]
     assert (tmp_path / "fact_appointments.parquet" / "appt_yearmonth=2023-04").is_dir()
